@@ -1,0 +1,57 @@
+"""Models trained and scored on the tables of a data folder, and saved in the work folder."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from carestrata.feed import Feed
+from carestrata.gold.queries import discharge_feature_mart
+from carestrata.models import duplicates, forecast, readmission, segments, stay_length
+from carestrata.silver.identity import persons
+from carestrata.sources.schemas import PATIENT
+from carestrata.sources.tables import stored
+from carestrata.sources.workspace import staged, work_folder
+
+SCORED_FROM = date(2024, 7, 1)
+
+
+def readmission_risk_model(
+    spark: SparkSession, data_dir: str, *, cutoff: date = SCORED_FROM
+) -> DataFrame:
+    """The risk of a 30-day readmission for each discharge from the cutoff on."""
+    stays = discharge_feature_mart(spark, data_dir)
+    return readmission.train_and_score(stays, cutoff, work_folder(spark, "readmission-model"))
+
+
+def length_of_stay_model(
+    spark: SparkSession, data_dir: str, *, cutoff: date = SCORED_FROM
+) -> DataFrame:
+    """The predicted length of each inpatient stay admitted from the cutoff on."""
+    feed = Feed(spark, data_dir)
+    stays = staged(stay_length.admissions(feed.encounters, feed.patients), "admissions")
+    return stay_length.train_and_predict(stays, cutoff, work_folder(spark, "stay-length-model"))
+
+
+def patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's usual vital signs, and which of five segments they put the patient in."""
+    feed = Feed(spark, data_dir)
+    vitals = segments.usual_vitals(feed.patients, feed.readings)
+    return segments.segment(vitals, work_folder(spark, "segment-model"))
+
+
+def encounter_volume_forecast(
+    spark: SparkSession, data_dir: str, *, origin: date = date(2024, 10, 1)
+) -> DataFrame:
+    """Four weeks of daily encounters by facility and class, learned from this year and last."""
+    start = date(origin.year - 1, 1, 1)
+    return forecast.daily_volumes(Feed(spark, data_dir).encounters, start, origin)
+
+
+def probable_duplicate_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of patient records that look like one person, for someone to check."""
+    feed = Feed(spark, data_dir)
+    records = staged(duplicates.profiles(feed.patients, persons(feed.landed(PATIENT))), "profiles")
+    pairs = duplicates.probable_pairs(records, work_folder(spark, "duplicate-model"))
+    pairs = stored(pairs, "probable-duplicates")
+    duplicates.evaluate(pairs, records)
+    return pairs

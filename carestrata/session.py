@@ -21,6 +21,15 @@ LIBRARY_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# A local disk renames atomically and has checksums of its own. Spark's defaults, which are made for
+# remote stores, start about twenty processes for each file of stream state written to it.
+LOCAL_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 APPLICATION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -30,8 +39,14 @@ APPLICATION_DEFAULTS = {
 }
 
 
-def configure(spark: SparkSession, defaults: Mapping[str, str] = LIBRARY_DEFAULTS) -> SparkSession:
-    """Apply defaults to a session, leaving alone whatever its owner has set."""
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def configure(spark: SparkSession) -> SparkSession:
+    """Apply the library's defaults to a session, leaving alone whatever its owner has set."""
+    defaults = LIBRARY_DEFAULTS | (LOCAL_DEFAULTS if is_local(spark) else {})
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

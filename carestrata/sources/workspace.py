@@ -9,6 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from carestrata.session import is_local
 from carestrata.settings import WORK_FOLDER
 
 
@@ -25,7 +26,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     """
     root = spark.conf.get(WORK_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not is_local(spark):
             raise ValueError(f"set {WORK_FOLDER} to a folder that all executors share")
         root = Path(_process_folder().name).as_uri()
     return f"{root.rstrip('/')}/{purpose}-{uuid4().hex}"
