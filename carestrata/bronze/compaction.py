@@ -1,5 +1,8 @@
 """Rewriting the many small files that frequent appends leave in a partitioned table."""
 
+from math import ceil
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,46 +17,68 @@ class CompactionError(RuntimeError):
     """The rewritten files don't hold as many rows as the old ones. The table is unchanged."""
 
 
-def file_layout(rows: DataFrame, partition_by: str) -> DataFrame:
-    """The number of files, bytes and rows in each ``partition`` of rows as read from a table."""
-    per_file = rows.groupBy(
-        F.col(partition_by).cast("string").alias("partition"),
-        "_metadata.file_path",
-        "_metadata.file_size",
-    ).count()
-    return per_file.groupBy("partition").agg(
-        F.count("*").alias("files"), F.sum("file_size").alias("bytes"), F.sum("count").alias("rows")
-    )
+class Layout(NamedTuple):
+    """What one partition consists of."""
+
+    files: int
+    size_bytes: int
+    rows: int
+
+    def files_needed(self, target_bytes: int) -> int:
+        return ceil(self.size_bytes / target_bytes)
+
+
+Layouts = dict[str | None, Layout]
+
 
+def layouts(table: Table) -> Layouts:
+    """The layout of each partition of a table. Only the files' footers are read."""
+    if table.is_empty():
+        return {}
+    partition = F.col(table.partition_by).cast("string").alias("partition")
+    files = table.read().groupBy(partition, "_metadata.file_path", "_metadata.file_size").count()
+    totals = files.groupBy("partition").agg(F.count("*"), F.sum("file_size"), F.sum("count"))
+    return {name: Layout(*figures) for name, *figures in totals.collect()}
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> set[str | None]:
-    """Rewrite the partitions that have more files than their size calls for, and name them.
 
-    The new files replace the old ones in one step, and only once their row counts match.
+def _regrouped(table: Table, crowded: Layouts, target_bytes: int) -> DataFrame:
+    """The rows of some partitions, each partition spread over as many tasks as it needs files."""
+    plan, files = [], 0
+    for name, layout in crowded.items():
+        plan.append((name, files, layout.files_needed(target_bytes)))
+        files += layout.files_needed(target_bytes)
+    plan = small_frame(table.spark, plan, "_partition string, _first_file int, _files int")
+    full_files = sum(layout.size_bytes for layout in crowded.values()) / target_bytes
+    tasks = min(files, max(ceil(full_files), table.spark.sparkContext.defaultParallelism))
+
+    rows = table.read(partitions=crowded)
+    # Where a row was read is the same in a retry, and spreads even identical rows.
+    origin = F.xxhash64("_metadata.file_path", "_metadata.file_block_start", rows[0])
+    partition = F.col(table.partition_by).cast("string")
+    placed = rows.withColumns({"_origin": origin, "_partition": partition})
+    task = (F.col("_first_file") + F.pmod("_origin", "_files")) % tasks
+    regrouped = join_null_safe(placed, plan, ["_partition"]).repartitionById(tasks, task.cast("int"))
+    return regrouped.drop("_origin", *plan.columns)
+
+
+def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Layouts:
+    """Rewrite the partitions that have more files than their size calls for.
+
+    The new files replace the old ones in one step, and only once their row counts match. Returns
+    the rewritten partitions with the layout that they had.
     """
-    spark, column = table.spark, table.partition_by
-    layout = file_layout(table.read(), column)
-    layout = layout.withColumn("wanted", F.ceil(F.col("bytes") / target_bytes))
-    crowded = layout.where("files > wanted").collect()
-    if not crowded:
-        return set()
-    expected = {entry.partition: entry.rows for entry in crowded}
-    partition = F.col(column).cast("string")
+    crowded = {
+        name: layout
+        for name, layout in layouts(table).items()
+        if layout.files > layout.files_needed(target_bytes)
+    }
 
     def check_counts(rewritten: DataFrame) -> None:
-        if dict(rewritten.groupBy(partition).count().collect()) != expected:
+        counts = rewritten.groupBy(F.col(table.partition_by).cast("string")).count()
+        if dict(counts.collect()) != {name: layout.rows for name, layout in crowded.items()}:
             raise CompactionError(f"row counts of {table.path} changed in compaction")
 
-    wanted = [(entry.partition, entry.wanted) for entry in crowded]
-    plan = small_frame(spark, wanted, "_partition string, _files bigint")
-    rows = table.read(partitions=expected)
-    # Rows of one input split stay together, which spreads even identical rows over the new files.
-    origin = F.xxhash64("_metadata.file_path", "_metadata.file_block_start", rows.columns[0])
-    placed = rows.withColumns({"_origin": origin, "_partition": partition})
-    tasks = sum(entry.wanted for entry in crowded)
-    arranged = join_null_safe(placed, plan, ["_partition"]).repartition(
-        tasks, column, F.pmod("_origin", "_files")
-    )
-    arranged = arranged.drop("_origin", "_partition", "_files")
-    table.replace_partitions(arranged, expected, arranged=True, verify=check_counts)
-    return set(expected)
+    if crowded:
+        rows = _regrouped(table, crowded, target_bytes)
+        table.replace_partitions(rows, crowded, arranged=True, verify=check_counts)
+    return crowded

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from carestrata.functions.documents import parse_object
 from carestrata.session import shipped
+from carestrata.sources.workspace import staged
 
 _JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean"}
 _ROOT = "root"
@@ -63,7 +64,9 @@ def field_report(lines: DataFrame) -> DataFrame:
         F.min("batch_id").alias("first_batch_id"),
         F.max("batch_id").alias("last_batch_id"),
     )
-    first_delivery = F.min("first_batch_id").over(Window.partitionBy("resource_type"))
-    types = F.count_if(F.col("json_type") != _ROOT).over(Window.partitionBy("resource_type", "path"))
-    flags = {"is_new": F.col("first_batch_id") > first_delivery, "has_conflict": types > 1}
-    return fields.withColumns(flags).where(F.col("json_type") != _ROOT)
+    fields, is_root = staged(fields, "fields"), F.col("json_type") == _ROOT
+    first_deliveries = fields.groupBy("resource_type").agg(F.min("first_batch_id").alias("start"))
+    types = F.count("*").over(Window.partitionBy("resource_type", "path"))
+    flags = {"is_new": F.col("first_batch_id") > F.col("start"), "has_conflict": types > 1}
+    reported = fields.where(~is_root).join(first_deliveries, "resource_type")
+    return reported.withColumns(flags).drop("start")

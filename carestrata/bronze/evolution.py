@@ -1,11 +1,12 @@
 """A typed bronze table that gains a column whenever senders add a field."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import DataType
 
 from carestrata.functions.documents import conform, parse_object
 from carestrata.sources.schemas import TEXT
@@ -15,17 +16,24 @@ log = logging.getLogger(__name__)
 
 
 def _objects(lines: DataFrame) -> DataFrame:
-    """The lines that are JSON objects, with their non-null members under lower-case names."""
-    document = parse_object(F.col("_raw")).try_cast("map<string,variant>")
-    filled = F.filter(F.map_entries(document), lambda member: ~F.is_variant_null(member["value"]))
-    members = F.transform(filled, lambda member: member.withField("key", F.lower(member["key"])))
+    """The lines that are JSON objects, each with a map of its ``_members``."""
+    members = parse_object(F.col("_raw")).try_cast("map<string,variant>")
     # A filter on the members would parse each line a second time.
     return lines.withColumn("_members", F.explode(F.array_compact(F.array(members))))
 
 
-def _member(name: str) -> Column:
-    named = F.filter("_members", lambda member: member["key"] == name.lower())
-    return F.get(named, 0)["value"]
+def _spellings(objects: DataFrame) -> dict[str, list[str]]:
+    """The lower-case name of each member that has a value anywhere, and how senders spell it."""
+    members = objects.select(F.explode("_members")).where(~F.is_variant_null("value"))
+    spellings = defaultdict(list)
+    for (name,) in sorted(members.select("key").distinct().collect()):
+        spellings[name.lower()].append(name)
+    return spellings
+
+
+def _member(spellings: Sequence[str], data_type: DataType) -> Column:
+    found = (conform(F.col("_members")[name], data_type) for name in spellings)
+    return F.coalesce(*found, F.lit(None).cast(data_type))
 
 
 def _audit_columns() -> dict[str, Column]:
@@ -45,13 +53,13 @@ def append_delivery(table: Table, batch_id: int, lines: DataFrame) -> list[str]:
     values as JSON, so it can change its type later without failing a load. Stored files are not
     touched. Deliveries come in ascending order, and one that was appended before is skipped.
     """
-    objects, stored = _objects(lines), table.read().schema
-    names = objects.select(F.explode("_members.key")).distinct().collect()
-    added = sorted({name for (name,) in names} - {name.lower() for name in stored.names})
+    objects, stored = _objects(lines), table.schema
+    spellings = _spellings(objects)
+    added = sorted(set(spellings) - {name.lower() for name in stored.names})
     if added:
         log.info("delivery %d adds the columns %s to %s", batch_id, added, table.path)
-    fields = [*stored, *(StructField(name, TEXT) for name in added)]
-    columns = {field.name: conform(_member(field.name), field.dataType) for field in fields}
+    types = {field.name: field.dataType for field in stored} | dict.fromkeys(added, TEXT)
+    columns = {name: _member(spellings.get(name.lower(), []), types[name]) for name in types}
     columns |= {name: value for name, value in _audit_columns().items() if name in stored.names}
     rows = objects.select(*(value.alias(name) for name, value in columns.items()))
     table.append(rows, marks={"delivery": batch_id})

@@ -1,11 +1,14 @@
 """Bronze jobs on the tables of a data folder. What they write goes to the work folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.bronze import append, compaction, drift, evolution, ingest, quarantine
 from carestrata.feed import Feed
 from carestrata.functions.times import utc_date
+from carestrata.session import small_frame
 from carestrata.sources.ndjson import archived_lines
 from carestrata.sources.schemas import ENCOUNTER, OBSERVATION, PATIENT, RESOURCES, Resource
 from carestrata.sources.tables import Table
@@ -55,7 +58,7 @@ def bronze_append_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that the deliveries add to the landed observations, and how full they are."""
     feed, table = Feed(spark, data_dir), Table.scratch(spark, "bronze-observations")
-    table.replace(feed.landed(OBSERVATION))
+    table.replace(feed.landed_in_full(OBSERVATION))
     added = []
     for batch_id, lines in append.deliveries(archived_lines(feed.archive, OBSERVATION)):
         added += evolution.append_delivery(table, batch_id, lines)
@@ -78,22 +81,30 @@ def bronze_compaction(
     spark: SparkSession, data_dir: str, *, target_bytes: int = compaction.TARGET_FILE_BYTES
 ) -> DataFrame:
     """Store observations by ingest date as parallel loaders do, then compact each date's files."""
-    landed = Feed(spark, data_dir).landed(OBSERVATION)
+    landed = Feed(spark, data_dir).landed_in_full(OBSERVATION)
     table = Table.scratch(spark, "bronze-observations", "ingest_date")
     tasks = max(spark.sparkContext.defaultParallelism, _LOADERS_PER_FILE)
     loader = F.hash("_source_file").cast("bigint") + F.pmod("_row_id", F.lit(_LOADERS_PER_FILE))
     loaded = landed.repartitionById(tasks, F.pmod(loader, F.lit(tasks)).cast("int"))
     table.replace(loaded.withColumn("ingest_date", utc_date("_ingest_timestamp")), arranged=True)
 
-    files = F.count_distinct("_metadata.file_path")
-    before = table.read().groupBy("ingest_date").agg(files.alias("files_before"))
-    compaction.compact(table, target_bytes)
-    per_date = table.read().groupBy("ingest_date")
-    after = per_date.agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("_row_id").alias("distinct_row_ids"),
+    rewritten = compaction.compact(table, target_bytes)
+    earlier = [(date.fromisoformat(day), layout.files) for day, layout in rewritten.items()]
+    before = small_frame(spark, earlier, "ingest_date date, files_before bigint")
+    rows = table.read()
+    ids = rows.groupBy("ingest_date").agg(F.count_distinct("_row_id").alias("distinct_row_ids"))
+    parts = rows.groupBy("ingest_date", "_source_file", "_metadata.file_path").count()
+    after = parts.groupBy("ingest_date").agg(
+        F.sum("count").alias("row_count"),
         F.count_distinct("_source_file").alias("source_files"),
-        files.alias("files_after"),
+        F.count_distinct("file_path").alias("files_after"),
+    )
+    report = after.join(ids, "ingest_date").join(before, "ingest_date", "left")
+    return report.select(
+        "ingest_date",
+        "row_count",
+        "distinct_row_ids",
+        "source_files",
+        F.coalesce("files_before", "files_after").alias("files_before"),
+        "files_after",
     )
-    counts = ["row_count", "distinct_row_ids", "source_files", "files_before", "files_after"]
-    return after.join(before, "ingest_date").select("ingest_date", *counts)

@@ -9,7 +9,7 @@ from carestrata.silver.flatten import to_silver
 from carestrata.silver.readings import standardise
 from carestrata.sources.files import Folder
 from carestrata.sources.ndjson import unpack_archive
-from carestrata.sources.schemas import ENCOUNTER, OBSERVATION, PATIENT, Resource
+from carestrata.sources.schemas import ENCOUNTER, INPUT_TABLES, OBSERVATION, PATIENT, Resource
 from carestrata.sources.tables import read_table
 from carestrata.sources.workspace import work_folder
 
@@ -28,7 +28,13 @@ class Feed:
         self.data_dir = str(data_dir).rstrip("/")
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.data_dir}/{name}.parquet")
+        """An input table in its declared schema."""
+        return self.spark.read.schema(INPUT_TABLES[name]).parquet(f"{self.data_dir}/{name}.parquet")
+
+    def landed_in_full(self, resource: Resource) -> DataFrame:
+        """A landed table with all the columns in its files, declared or not."""
+        path = f"{self.data_dir}/landed_{resource.table}.parquet"
+        return self.spark.read.parquet(path, mergeSchema=True)
 
     def landed(self, resource: Resource) -> DataFrame:
         return self.table(f"landed_{resource.table}")

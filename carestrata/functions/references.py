@@ -7,7 +7,7 @@ from carestrata.functions.text import present
 
 
 def _pattern(kind: str) -> str:
-    return rf"(?s)(?<![^/]){kind}/([A-Za-z0-9.-]{{1,64}})(/_history/.*)?\z"
+    return rf"(?s)(?<![^/]){kind}/([\p{{Alnum}}.-]{{1,64}}+)(/_history/.*)?\z"
 
 
 def referenced_id(reference: Column | str, kind: str) -> Column:

@@ -11,7 +11,9 @@ NUMBER = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 def present(text: Column | str) -> Column:
     """The text unchanged, or null if it is a placeholder for a missing value."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.when(~text.rlike(PLACEHOLDER), text)
+    # The length rules out most values at a fraction of the pattern's cost.
+    has_placeholder_length = F.octet_length(F.trim(text)).isin(0, len("null"))
+    return F.when(~(has_placeholder_length & text.rlike(PLACEHOLDER)), text)
 
 
 def join_present(texts: Column | str, separator: str) -> Column:
@@ -28,3 +30,8 @@ def parse_number(text: Column) -> Column:
 def finite(number: Column) -> Column:
     """The number, or null if it is infinite or not a number."""
     return F.when(F.abs(number) < float("inf"), number)
+
+
+def unsigned_zero(number: Column) -> Column:
+    """The number with -0.0 made 0.0, for places that compare numbers by their bytes or text."""
+    return number + 0.0

@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 HOUR = 3_600_000_000
 DAY = 24 * HOUR
 
-ZONE = r"(?:Z|[+-]\d\d:\d\d)"
-_CLOCK = rf"T\d\d:\d\d(?::\d\d(?:\.\d+)?)?{ZONE}?"
-_DATE = r"(?s)\A(?!0000)\d{4}(?:-\d\d(?:-\d\d(?:T.*)?)?)?\z"
-_INSTANT = rf"\A(?!0000)\d{{4}}(?:-\d\d(?:-\d\d(?:{_CLOCK})?)?)?\z"
+ZONE = r"(?:Z|([+-]\d\d:\d\d))"
+_YEAR = r"(?!0000)\d\d\d\d"
+_MINUTE = rf"{_YEAR}-\d\d-\d\dT\d\d:\d\d"
+_SECOND = r":\d\d(?:\.\d+)?"
+
+_DATE = rf"(?s)\A{_YEAR}(?:-\d\d(?:-\d\d(?:T.*)?)?)?\z"
+_COMPLETE_INSTANT = rf"\A{_MINUTE}{_SECOND}{ZONE}\z"
+# Group 1 is the local time, as far as it is written, and group 2 its offset from UTC.
+_ANY_INSTANT = rf"\A *({_YEAR}(?:-\d\d){{0,2}}(?= *\z)|{_MINUTE}(?:{_SECOND})?){ZONE}? *\z"
 
 # Supplies the pieces that a shortened time leaves out.
-_EARLIEST = "0000-01-01T00:00:00Z"
-_AFTER_MINUTES = len("0000-01-01T00:00") + 1
+_EARLIEST = "YYYY-01-01T00:00:00"
 
 
 def parse_date(text: Column | str) -> Column:
@@ -32,19 +36,12 @@ def parse_instant(text: Column | str) -> Column:
     """The instant written in ISO 8601, to any precision from a year to a fraction of a second.
 
     Missing pieces are the earliest possible and a missing offset means UTC. Impossible times and
-    other text give null. The pattern comes first because Spark's cast also accepts other forms.
+    other text give null. The patterns come first because Spark's cast also accepts other forms.
     """
-    text = F.trim(text)
-    size = F.length(text)
-    zoned = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
-    has_seconds = F.substring(text, _AFTER_MINUTES, 1) == ":"
-    complete = (
-        F.when(has_seconds & zoned, text)
-        .when(has_seconds, F.concat(text, F.lit("Z")))
-        .when(size < _AFTER_MINUTES, F.overlay(F.lit(_EARLIEST), text, 1))
-        .otherwise(F.overlay(text, F.lit(":00"), _AFTER_MINUTES, 0))
-    )
-    return F.when(text.rlike(_INSTANT), complete.try_cast("timestamp"))
+    text = F.col(text) if isinstance(text, str) else text
+    local, offset = (F.regexp_extract(text, _ANY_INSTANT, group) for group in (1, 2))
+    completed = F.concat(F.overlay(F.lit(_EARLIEST), local, 1), F.lit("UTC"), offset)
+    return F.when(text.rlike(_COMPLETE_INSTANT), text).otherwise(completed).try_cast("timestamp")
 
 
 def instant(moment: date | datetime) -> Column:

@@ -1,6 +1,12 @@
-"""Keeping the encounter mart current without rebuilding it."""
+"""Keeping readmission flags and the encounter mart current without rebuilding them.
+
+A changed encounter can alter the readmission flag of another one in any month, but only for its old
+or its new patient. So only those patients' timelines are read again, only rows that really change
+are stored, and only months with such a row are summed again.
+"""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,66 +14,58 @@ from pyspark.sql import functions as F
 from carestrata.gold.encounters import summarise, with_month
 from carestrata.gold.readmissions import with_readmission_flag
 from carestrata.operators.merges import merge, refresh_partitions
-from carestrata.operators.versions import newer_versions
-from carestrata.silver.flatten import LANDING_ORDER, current_versions, versions
+from carestrata.operators.versions import latest, newer_versions
+from carestrata.silver.flatten import version_order, versions
 from carestrata.sources.schemas import ENCOUNTER
 from carestrata.sources.tables import Table
 from carestrata.sources.workspace import cached
 
 log = logging.getLogger(__name__)
 
-_INPUTS = [
-    "encounter_id",
-    "patient_id",
-    "class_code",
-    "facility_name",
-    "admit_ts",
-    "discharge_ts",
-    *LANDING_ORDER,
-]
-_STORED = [*_INPUTS, "los_hours", "is_readmission", "year_month"]
+_SUMMED = ("encounter_id", "patient_id", "class_code", "facility_name", "admit_ts", "discharge_ts")
 
 
-def affected_patients(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The patients who gain, lose or see a change in one of their encounters."""
-    before = stored.join(changes, "encounter_id", "left_semi")
-    return changes.select("patient_id").union(before.select("patient_id")).dropna().distinct()
+def _affected_timelines(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The changed encounters, and the stored ones of each patient who gains or loses by them."""
+    patients = changes.select(F.explode(F.array("patient_id", "replaced.patient_id")))
+    others = stored.join(patients.toDF("patient_id").distinct(), "patient_id", "left_semi")
+    others = others.join(changes.where(F.col("replaced").isNotNull()), ENCOUNTER.key, "left_anti")
+    return others.unionByName(changes.drop("replaced"), allowMissingColumns=True)
 
 
-class IncrementalSummary:
-    """The encounter mart, and beside it the flagged encounters from which it is summed.
+def upsert_flagged(table: Table, offered: DataFrame, derived: Sequence[str] = ()) -> int:
+    """Merge encounter versions into a table by month that keeps their ``is_readmission`` right.
 
-    A changed encounter can alter the readmission flag of another one in any month, but only for
-    its old or new patient. So only those patients' timelines are read again, only rows that really
-    change are stored, and only months with such a row are summed again.
+    ``derived`` names further columns of ``with_readmission_flag`` to keep right. Versions may come
+    in any order and more than once.
     """
+    key, order, results = ENCOUNTER.key, version_order(offered), ["is_readmission", *derived]
+    columns = [*offered.columns, *results, "year_month"]
+    if table.is_empty():
+        flagged = with_readmission_flag(latest(offered, [key], order))
+        return table.replace(with_month(flagged).select(*columns))
+    stored = table.read()
+    with (
+        cached(newer_versions(offered, stored, key, order, "patient_id")) as changes,
+        cached(_affected_timelines(stored, changes)) as timelines,
+    ):
+        before = timelines.select(*offered.columns, F.struct(*results).alias("before"))
+        differing = with_readmission_flag(before).where(F.struct(*results) != F.col("before"))
+        with cached(with_month(differing).select(*columns)) as rows:
+            return merge(table, [key], replaced=rows, rows=rows)
+
+
+class IncrementalSummary:
+    """The encounter mart in a folder, and beside it the flagged encounters that it sums."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.flagged = Table(spark, f"{folder}/flagged_encounters", "year_month")
         self.mart = Table(spark, f"{folder}/encounter_summary", "year_month")
 
-    def apply(self, landed: DataFrame) -> set[str | None]:
-        """Take in newly landed encounters, in any order or again; return the months replaced."""
-        if self.flagged.exists():
-            self._reflag(versions(landed, ENCOUNTER).select(*_INPUTS))
-        else:
-            flagged = with_month(with_readmission_flag(current_versions(landed, ENCOUNTER)))
-            self.flagged.replace(flagged.select(*_STORED))
+    def apply(self, bronze: DataFrame) -> set[str | None]:
+        """Take in new bronze encounters, in any order or again; return the months replaced."""
+        offered = versions(bronze, ENCOUNTER).select(*_SUMMED, *version_order(bronze))
+        upsert_flagged(self.flagged, offered, ["los_hours"])
         months = refresh_partitions(self.mart, self.flagged, summarise)
         log.info("refreshed %d months of %s", len(months), self.mart.path)
         return months
-
-    def _reflag(self, offered: DataFrame) -> None:
-        stored = self.flagged.read()
-        with cached(newer_versions(offered, stored, ENCOUNTER.key, LANDING_ORDER)) as changes:
-            neighbours = (
-                stored.join(affected_patients(stored, changes), "patient_id", "left_semi")
-                .join(changes, ENCOUNTER.key, "left_anti")
-                .select(*_INPUTS, F.col("is_readmission").alias("stored_flag"))
-            )
-            timelines = neighbours.unionByName(changes, allowMissingColumns=True)
-            with cached(timelines):
-                flagged = with_month(with_readmission_flag(timelines))
-                differs = ~F.col("is_readmission").eqNullSafe(F.col("stored_flag"))
-                with cached(flagged.where(differs).select(*_STORED)) as rows:
-                    merge(self.flagged, [ENCOUNTER.key], replaced=rows, rows=rows)

@@ -5,8 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.operators.versions import newer_versions
-from carestrata.sources.tables import Table
+from carestrata.operators.versions import latest, newer_versions
+from carestrata.sources.tables import Partitions, Table
 from carestrata.sources.workspace import cached
 
 BUCKET = "_bucket"
@@ -17,27 +17,35 @@ def bucket_of(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def merge(table: Table, key: list[str], replaced: DataFrame, rows: DataFrame) -> int:
-    """Delete the stored rows whose key is in ``replaced`` and add ``rows``, in one step.
+def _rewrite(table: Table, touched: Partitions, keys: DataFrame, rows: DataFrame) -> int:
+    kept = table.read(partitions=touched).join(keys, keys.columns, "left_anti")
+    return table.replace_partitions(rows.unionByName(kept), touched)
+
 
-    Only partitions that hold a replaced key are rewritten. Rows for other partitions are added
-    beside the files already there.
+def merge(table: Table, key: Sequence[str], replaced: DataFrame, rows: DataFrame) -> int:
+    """Delete the rows of a partitioned table whose key is in ``replaced`` and add ``rows``.
+
+    Both happen in one step. Only partitions that hold a replaced key are rewritten; rows for other
+    partitions are added beside the files already there.
     """
     if table.is_empty():
         return table.replace(rows)
     keys = replaced.select(*key)
-    if not table.partition_by:
-        kept = table.read().join(keys, key, "left_anti")
-        return table.replace(rows.unionByName(kept))
-    touched = table.partitions_of(table.read().join(keys, key, "left_semi"))
-    kept = table.read(partitions=touched).join(keys, key, "left_anti")
-    return table.replace_partitions(rows.unionByName(kept), touched)
+    touched = table.partitions_of(table.read().join(keys, keys.columns, "left_semi"))
+    return _rewrite(table, touched, keys, rows)
 
 
 def upsert_newer(table: Table, offered: DataFrame, key: str, order: Sequence[str]) -> int:
-    """Keep the latest version of each key. The order and repetition of calls don't matter."""
-    with cached(newer_versions(offered, table.read_or_empty(offered), key, order)) as winners:
-        return merge(table, [key], replaced=winners, rows=winners)
+    """Keep the latest version of each key in a partitioned table.
+
+    The order and the repetition of calls don't matter, and a version that loses rewrites nothing.
+    """
+    if table.is_empty():
+        return table.replace(latest(offered, [key], order))
+    with cached(newer_versions(offered, table.read(), key, order, table.partition_by)) as winners:
+        replaced = winners.where(F.col("replaced").isNotNull())
+        touched = table.partitions_of(replaced.select("replaced.*"))
+        return _rewrite(table, touched, replaced.select(key), winners.drop("replaced"))
 
 
 def refresh_partitions(

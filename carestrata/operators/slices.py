@@ -79,4 +79,6 @@ class Slices:
             further = number + (1 << bit)
             passed = F.try_element_at("_cuts", further) <= position
             rows = rows.withColumn(column, F.when(passed, further).otherwise(number))
-        return rows.drop("_cuts")
+        # Spark can't push a filter through a generator. Pushed through the search, a filter on the
+        # slice would triple in size with every step.
+        return rows.drop("_cuts").withColumn(column, F.explode(F.array(number)))

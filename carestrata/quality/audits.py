@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, TimestampType
 
 from carestrata.functions.references import reference_form, referenced_id
-from carestrata.functions.text import present
+from carestrata.functions.text import present, unsigned_zero
 from carestrata.functions.times import ZONE, parse_date, parse_instant
 from carestrata.operators.joins import labelled_union, union_all
 from carestrata.quality.checks import outside
@@ -101,7 +101,7 @@ def _comparable_text(field: StructField) -> Column:
     if field.dataType == TimestampType():
         value = F.unix_micros(value)
     elif field.dataType == DoubleType():
-        value = value + 0.0  # turns -0.0 into 0.0
+        value = unsigned_zero(value)
     return value.cast("string").alias(field.name)
 
 

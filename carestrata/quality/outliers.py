@@ -26,10 +26,13 @@ def value_fences(observations: DataFrame, spreads: float = 3.0) -> DataFrame:
         "high_fence": upper + spreads * (upper - lower),
     }
     inside = F.col("value_numeric").between(F.col("low_fence"), F.col("high_fence"))
+    outliers = F.sum(F.when(inside, 0).otherwise(F.col("count")))
+    # Equal values are counted first, so a dominant measurement brings few rows to the join.
+    counts = values.groupBy(*values.columns).count()
     return (
-        values.join(quartiles.withColumns(limits), MEASUREMENT)
+        counts.join(quartiles.withColumns(limits), MEASUREMENT)
         .groupBy(*MEASUREMENT, *limits)
-        .agg(F.count("*").alias("value_count"), F.count_if(~inside).alias("outlier_count"))
+        .agg(F.sum("count").alias("value_count"), outliers.alias("outlier_count"))
         .select(*MEASUREMENT, "value_count", *limits, "outlier_count")
     )
 

@@ -19,13 +19,25 @@ LIBRARY_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split the join partition of a dominant patient even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let cached rows be merged and split by size like any others.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
-# A local disk renames atomically and has checksums of its own. Spark's defaults, which are made for
-# remote stores, start about twenty processes for each file of stream state written to it.
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
+# Stream state that outgrows the heap goes to disk, and only its changes are saved per increment.
+CLUSTER_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# A local disk lists quickly, renames atomically and has checksums of its own. Spark's defaults are
+# made for remote stores: they start a job to list a few dozen folders, and about twenty processes
+# for each file of stream state.
 LOCAL_DEFAULTS = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
@@ -46,7 +58,7 @@ def is_local(spark: SparkSession) -> bool:
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's defaults to a session, leaving alone whatever its owner has set."""
-    defaults = LIBRARY_DEFAULTS | (LOCAL_DEFAULTS if is_local(spark) else {})
+    defaults = LIBRARY_DEFAULTS | (LOCAL_DEFAULTS if is_local(spark) else CLUSTER_DEFAULTS)
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -1,10 +1,23 @@
-"""The three kinds of resource in the feed and the fields that are read from each."""
+"""The three kinds of resource in the feed, and the schemas of all input tables.
+
+Inputs are read with these schemas. That saves a pass to infer them, and a field that no file has
+reads as null instead of failing the job.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
-TEXT = StringType()
+TEXT, WHOLE, REAL, INSTANT = StringType(), LongType(), DoubleType(), TimestampType()
 
 
 def _struct(**fields: DataType) -> StructType:
@@ -18,6 +31,7 @@ def _list(**fields: DataType) -> ArrayType:
 _CODING = _struct(system=TEXT, code=TEXT, display=TEXT)
 _CONCEPT = _struct(coding=ArrayType(_CODING))
 _REFERENCE = _struct(reference=TEXT)
+_AUDIT = _struct(_ingest_timestamp=INSTANT, _source_file=TEXT, _resource_type=TEXT, _batch_id=WHOLE)
 
 
 @dataclass(frozen=True)
@@ -29,6 +43,11 @@ class Resource:
     key: str
     schema: StructType
 
+    @property
+    def landed_schema(self) -> StructType:
+        """The resource's fields between a loader's row number and its audit columns."""
+        return StructType([StructField("_row_id", WHOLE), *self.schema, *_AUDIT])
+
 
 PATIENT = Resource(
     "Patient",
@@ -58,7 +77,7 @@ OBSERVATION = Resource(
         code=_CONCEPT,
         subject=_REFERENCE,
         effectiveDateTime=TEXT,
-        valueQuantity=_struct(value=DoubleType(), unit=TEXT, system=TEXT, code=TEXT),
+        valueQuantity=_struct(value=REAL, unit=TEXT, system=TEXT, code=TEXT),
     ),
 )
 
@@ -79,3 +98,20 @@ ENCOUNTER = Resource(
 )
 
 RESOURCES = (PATIENT, OBSERVATION, ENCOUNTER)
+
+INPUT_TABLES = {
+    **{f"landed_{resource.table}": resource.landed_schema for resource in RESOURCES},
+    "export_lines": _struct(
+        line_id=WHOLE,
+        batch_id=WHOLE,
+        delivered_at=INSTANT,
+        source_file=TEXT,
+        resource_type=TEXT,
+        line=TEXT,
+    ),
+    "organizations": _struct(org_id=TEXT, org_name=TEXT, parent_id=TEXT),
+    "vital_ranges": _struct(loinc_code=TEXT, unit=TEXT, low=REAL, high=REAL),
+    "unit_conversions": _struct(
+        loinc_code=TEXT, unit=TEXT, standard_unit=TEXT, factor=REAL, addend=REAL
+    ),
+}

@@ -76,6 +76,10 @@ class Table:
     def partition_by(self) -> str | None:
         return self._partition_by or self.version().partition_by
 
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson(self.version().schema)
+
     def version(self, number: int | None = None) -> Version:
         """A version by its number, or the newest. Version 0 is the time before the first write."""
         if number is not None:
@@ -187,10 +191,11 @@ class Table:
         return self.version().file_format or self.spark.conf.get(TABLE_FORMAT, DEFAULT_TABLE_FORMAT)
 
     def _load(self, folders: list[str], schema: StructType, file_format: str) -> DataFrame:
+        reader = self.spark.read.format(file_format).schema(schema)
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        rows = reader.load([f"{self.path}/{folder}" for folder in folders], format=file_format)
+            return reader.load([]).limit(0)
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        rows = reader.load(paths, basePath=f"{self.path}/data")
         return rows.selectExpr(*map(quoted, schema.names))
 
     @staticmethod

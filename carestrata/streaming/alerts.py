@@ -4,22 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from carestrata.gold.readmissions import with_readmission_flag
-from carestrata.gold.refresh import affected_patients
+from carestrata.functions.text import unsigned_zero
+from carestrata.gold.refresh import upsert_flagged
 from carestrata.gold.stays import is_inpatient
-from carestrata.operators.merges import BUCKET, bucket_of, merge
-from carestrata.operators.versions import newer_versions
+from carestrata.operators.merges import refresh_partitions
 from carestrata.quality.integrity import READING_COLUMNS, range_violations
 from carestrata.silver.flatten import LANDING_ORDER, versions
 from carestrata.silver.readings import not_withdrawn
 from carestrata.sources.schemas import ENCOUNTER, OBSERVATION
 from carestrata.sources.tables import Marks, Table
-from carestrata.sources.workspace import cached
 from carestrata.streaming.runner import catch_up
 
 _READMISSION_ALERT = (
     "encounter_id string, patient_id string, facility_id string, admit_ts timestamp, "
-    f"prior_encounter_id string, prior_discharge_ts timestamp, {BUCKET} int"
+    "prior_encounter_id string, prior_discharge_ts timestamp, year_month string"
 )
 
 
@@ -32,7 +30,7 @@ def alert_on_vitals(landed: DataFrame, ranges: DataFrame, store: str) -> Table:
     rows = (
         range_violations(versions(landed, OBSERVATION).where(not_withdrawn()), ranges)
         .select(*READING_COLUMNS, "direction")
-        .withColumn("value_numeric", F.col("value_numeric") + 0.0)  # turns -0.0 into 0.0
+        .withColumn("value_numeric", unsigned_zero(F.col("value_numeric")))
         .dropDuplicates(list(READING_COLUMNS))
     )
     alerts.create(rows.schema)
@@ -40,38 +38,28 @@ def alert_on_vitals(landed: DataFrame, ranges: DataFrame, store: str) -> Table:
     return alerts
 
 
-def alert_on_readmissions(landed: DataFrame, store: str, buckets: int = 8) -> Table:
+def alert_on_readmissions(landed: DataFrame, store: str) -> Table:
     """Keep an alert for each inpatient stay that starts within 30 days of the one before.
 
-    A late or corrected encounter can raise, change or withdraw the alerts of its old and its new
-    patient, so these patients' alerts are worked out again. Alerts are stored before encounters:
-    if the job stops in between, the retry sees the same changes and gives the same alerts.
+    A late or corrected encounter can raise, change or withdraw the alerts of other encounters, any
+    time later. So the encounters are kept in a table with their flags, not in per-patient state
+    that one patient could overfill, and the alerts of the months that change are replaced.
     """
-    encounters = Table(landed.sparkSession, f"{store}/encounters", BUCKET)
-    alerts = Table(landed.sparkSession, f"{store}/alerts", BUCKET)
+    encounters = Table(landed.sparkSession, f"{store}/encounters", "year_month")
+    alerts = Table(landed.sparkSession, f"{store}/alerts", "year_month")
     alert_schema = StructType.fromDDL(_READMISSION_ALERT)
 
+    def standing_alerts(flagged: DataFrame) -> DataFrame:
+        return flagged.where("is_readmission").select(*alert_schema.names)
+
     def take_in(increment: DataFrame, _: Marks) -> None:
-        stored = encounters.read_or_empty(increment)
-        with cached(newer_versions(increment, stored, ENCOUNTER.key, LANDING_ORDER)) as changes:
-            current = stored.join(changes, ENCOUNTER.key, "left_anti").unionByName(changes)
-            with (
-                cached(affected_patients(stored, changes)) as patients,
-                cached(current.join(patients, "patient_id", "left_semi")) as timelines,
-            ):
-                raised = with_readmission_flag(timelines).where("is_readmission")
-                merge(alerts, ["patient_id"], patients, raised.select(*alert_schema.names))
-            merge(encounters, [ENCOUNTER.key], replaced=changes, rows=changes)
+        upsert_flagged(encounters, increment, ["prior_encounter_id", "prior_discharge_ts"])
+        refresh_partitions(alerts, encounters, standing_alerts)
 
-    # Other encounters are kept without a patient: they join no timeline, but outrank older versions.
+    # Other classes are kept without a patient: they join no timeline, but outrank older versions.
+    inpatient = F.when(is_inpatient(), F.col("patient_id")).alias("patient_id")
     rows = versions(landed, ENCOUNTER).select(
-        ENCOUNTER.key,
-        *(
-            F.when(is_inpatient(), F.col(name)).alias(name)
-            for name in ("patient_id", "facility_id", "admit_ts", "discharge_ts")
-        ),
-        *LANDING_ORDER,
-        bucket_of(ENCOUNTER.key, buckets).alias(BUCKET),
+        ENCOUNTER.key, inpatient, "facility_id", "admit_ts", "discharge_ts", *LANDING_ORDER
     )
     alerts.create(alert_schema)
     catch_up(rows, store, take_in)

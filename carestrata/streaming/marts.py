@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carestrata.functions.text import unsigned_zero
 from carestrata.functions.times import HOUR, micros_between, utc_date, year_month
 from carestrata.gold.encounters import SUMMARY_GROUP, with_month
 from carestrata.gold.stays import los_hours
@@ -59,7 +60,7 @@ def summarise_daily_vitals(landed: DataFrame, store: str, lateness_hours: int =
         .where((F.col("status") == "final") & delay.between(0, lateness_hours * HOUR))
         .select(*READING_COLUMNS)
         .dropna()
-        .withColumn("value_numeric", value + 0.0)  # turns -0.0 into 0.0
+        .withColumn("value_numeric", unsigned_zero(value))
         .withWatermark("effective_datetime", f"{lateness_hours} hours 1 second")
         .dropDuplicates()
         .groupBy(*series, F.window("effective_datetime", "1 day"))

@@ -67,7 +67,8 @@ def stream_vital_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_readmission_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inpatient readmission alerts that stand after all late and corrected encounters."""
-    return _replayed(Feed(spark, data_dir), alerts.alert_on_readmissions, ENCOUNTER).drop(BUCKET)
+    standing = _replayed(Feed(spark, data_dir), alerts.alert_on_readmissions, ENCOUNTER)
+    return standing.drop("year_month")
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

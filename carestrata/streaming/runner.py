@@ -9,11 +9,6 @@ from carestrata.sources.tables import Marks
 
 Sink = Callable[[DataFrame, Marks], object]
 
-_LOADER_COLUMNS = (
-    "_row_id bigint, _ingest_timestamp timestamp, _source_file string, _resource_type string, "
-    "_batch_id bigint"
-)
-
 
 def stream_landed(
     spark: SparkSession, folder: str, resource: Resource, **options: str
@@ -22,7 +17,7 @@ def stream_landed(
 
     ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds the size of an increment.
     """
-    reader = spark.readStream.schema(f"{resource.schema.toDDL()}, {_LOADER_COLUMNS}")
+    reader = spark.readStream.schema(resource.landed_schema)
     return reader.options(**options).parquet(folder, recursiveFileLookup=True)
 
 
