@@ -14,13 +14,14 @@ from carestrata.gold import layer as gold_layer
 from carestrata.gold.refresh import IncrementalSummary
 from carestrata.operators.joins import union_all
 from carestrata.plans.end_to_end import LAYERS, LakeRun
+from carestrata.plans.incremental import GrowingLake
 from carestrata.privacy import raw_lines, secrets
 from carestrata.quality import gate
 from carestrata.session import build_session
 from carestrata.settings import ENCRYPTION_KEY
 from carestrata.silver import layer as silver_layer
 from carestrata.silver import upserts
-from carestrata.silver.flatten import to_silver
+from carestrata.silver.flatten import to_silver, versions
 from carestrata.sources.ndjson import read_lines, stream_lines
 from carestrata.sources.schemas import ENCOUNTER, OBSERVATION, PATIENT, RESOURCES
 from carestrata.sources.tables import Table, read_table
@@ -48,6 +49,10 @@ def _show(rows: DataFrame) -> None:
     rows.show(50, truncate=40)
 
 
+def _increment_limit(args: argparse.Namespace) -> dict[str, str]:
+    return {"maxBytesPerTrigger": args.increment_bytes} if args.increment_bytes else {}
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take NDJSON files through bronze, silver, the quality gate and gold."""
     lake = LakeRun(spark, args.source, args.lake, args.as_of, args.quarantine)
@@ -57,6 +62,11 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         raise gate.QualityGateError(run_log.failed_tables)
 
 
+def update(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take only the NDJSON files that are new through bronze, silver and gold."""
+    GrowingLake(spark, args.source, args.lake, args.as_of).update(**_increment_limit(args))
+
+
 def bronze(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land NDJSON files in the three bronze tables."""
     _show(ingest.run(spark, args.source, args.bronze))
@@ -109,7 +119,8 @@ def merge_observations(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def refresh_summary(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply newly landed encounters to the encounter mart, replacing only affected months."""
-    IncrementalSummary(spark, args.store).apply(read_table(spark, args.increment))
+    increment = versions(read_table(spark, args.increment), ENCOUNTER)
+    IncrementalSummary(spark, args.store).apply(increment)
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -121,7 +132,7 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Let a streaming job take in what has arrived since it last ran."""
     job, resources = STREAMS[args.job]
-    limit = {"maxBytesPerTrigger": args.increment_bytes} if args.increment_bytes else {}
+    limit = _increment_limit(args)
     inputs = [stream_landed(spark, f"{args.inbox}/{r.table}", r, **limit) for r in resources]
     inputs = inputs or [stream_lines(spark, args.inbox, **limit)]
     if "ranges" in inspect.signature(job).parameters:
@@ -145,6 +156,12 @@ def show(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(Table(spark, args.table).read(args.version))
 
 
+def export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy a table's current rows to a new folder of plain Parquet, for tools other than Spark."""
+    table = Table(spark, args.table)
+    table.read().write.parquet(args.output, partitionBy=table.partition_by)
+
+
 def _named_date(text: str) -> tuple[str, date]:
     name, _, value = text.partition("=")
     return name, date.fromisoformat(value)
@@ -170,9 +187,10 @@ def _parser() -> argparse.ArgumentParser:
     whole.add_argument("--quarantine", action="store_true", help="set failing rows aside")
     whole.add_argument("--run-id", help="name the run; the name of a stopped run resumes it")
     whole.add_argument("--stop-after", choices=LAYERS, default=LAYERS[-1])
+    daily = command(update, "source", "lake")
     command(bronze, "source", "bronze")
     command(silver, "bronze", "silver")
-    for dated in (whole, command(quality, "silver"), command(gold, "silver", "gold")):
+    for dated in (whole, daily, command(quality, "silver"), command(gold, "silver", "gold")):
         dated.add_argument("--as-of", type=date.fromisoformat, default=datetime.now(UTC).date())
 
     for action in (append_lines, protect_lines, merge_patients, merge_observations):
@@ -181,12 +199,14 @@ def _parser() -> argparse.ArgumentParser:
     command(compact, "table").add_argument(
         "--target-bytes", type=int, default=compaction.TARGET_FILE_BYTES
     )
+    command(export, "table", "output")
     command(show, "table").add_argument("--version", type=int)
 
     streaming = command(stream, "inbox", "store")
     streaming.add_argument("job", choices=STREAMS)
     streaming.add_argument("--ranges", metavar="PATH", help="the table of physiological limits")
-    streaming.add_argument("--increment-bytes", help="the most input to take in at a time")
+    for incremental in (daily, streaming):
+        incremental.add_argument("--increment-bytes", help="the most input to take in at a time")
 
     named, jobs = command(query, "data"), named_queries()
     named.add_argument("name", choices=jobs, metavar="name")

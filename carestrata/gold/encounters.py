@@ -11,6 +11,10 @@ from carestrata.gold.readmissions import with_readmission_flag
 from carestrata.operators.graphs import ancestors
 
 SUMMARY_GROUP = ("year_month", "class_code", "facility_name")
+SUMMARY_SCHEMA = (
+    "year_month string, class_code string, facility_name string, encounter_count bigint, "
+    "avg_los_hours double, readmission_count bigint, readmission_rate double"
+)
 
 # 2^14 registers: a sketch of at most 8 kB, with a standard error of 0.8%.
 _SKETCH_BITS = 14

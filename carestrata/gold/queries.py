@@ -9,9 +9,11 @@ from carestrata.feed import Feed
 from carestrata.functions.times import instant
 from carestrata.gold import (
     demographics,
+    early_warning,
     encounters,
     episodes,
     features,
+    outcomes,
     patients,
     readmissions,
     stays,
@@ -20,7 +22,9 @@ from carestrata.gold import (
 from carestrata.gold.refresh import IncrementalSummary
 from carestrata.operators.joins import join_null_safe
 from carestrata.settings import AS_OF
-from carestrata.sources.schemas import ENCOUNTER
+from carestrata.silver.flatten import versions
+from carestrata.silver.identity import persons
+from carestrata.sources.schemas import ENCOUNTER, PATIENT
 from carestrata.sources.tables import stored
 from carestrata.sources.workspace import work_folder
 
@@ -48,7 +52,7 @@ def gold_summary_incremental_refresh(
     spark: SparkSession, data_dir: str, *, increment_from: date = date(2024, 12, 1)
 ) -> DataFrame:
     """The encounter mart refreshed with the latest loads, beside each group's earlier count."""
-    landed = Feed(spark, data_dir).landed(ENCOUNTER)
+    landed = versions(Feed(spark, data_dir).landed(ENCOUNTER), ENCOUNTER)
     is_increment = F.col("_ingest_timestamp") >= instant(increment_from)
     summary = IncrementalSummary(spark, work_folder(spark, "gold"))
     summary.apply(landed.where(~is_increment))
@@ -213,3 +217,21 @@ def discharge_feature_mart(spark: SparkSession, data_dir: str, *, as_of: date =
     feed = Feed(spark, data_dir)
     mart = features.discharge_features(feed.patients, feed.encounters, feed.readings, as_of)
     return stored(mart, "discharge-features")
+
+
+def person_readmission_rate(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF
+) -> DataFrame:
+    """Inpatient readmissions by facility, counting returns under another record of the person."""
+    feed = Feed(spark, data_dir)
+    return outcomes.person_rates(feed.encounters, persons(feed.landed(PATIENT)), as_of)
+
+
+def time_to_readmission(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """The share of inpatients who are back by each day after discharge, by type of stay."""
+    return outcomes.time_to_readmission(Feed(spark, data_dir).encounters, as_of)
+
+
+def early_warning_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's early warning score whenever a vital sign was taken."""
+    return early_warning.scores(Feed(spark, data_dir).readings)

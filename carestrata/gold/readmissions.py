@@ -84,14 +84,17 @@ def is_index_stay(as_of: date) -> Column:
     return is_inpatient_stay() & (F.col("discharge_ts") < last_day)
 
 
-def _with_next_admission(encounters: DataFrame, counts: Column, as_of: date) -> DataFrame:
-    """The index stays with ``next_admit_ts``, the first counting admission after discharge."""
+def with_next_admission(encounters: DataFrame, asks: Column, counts: Column) -> DataFrame:
+    """The encounters for which ``asks`` holds, each with its ``next_admit_ts``.
+
+    That is the patient's first admission after the discharge for which ``counts`` holds.
+    """
     return look_ahead(
         encounters,
         "patient_id",
         "encounter_id",
         known_at=F.when(counts, F.unix_micros("admit_ts")),
-        asked_at=[F.when(is_index_stay(as_of), F.unix_micros("discharge_ts"))],
+        asked_at=[F.when(asks, F.unix_micros("discharge_ts"))],
         next_admit_ts=least(F.col("admit_ts")),
     )
 
@@ -101,7 +104,7 @@ def index_stays(encounters: DataFrame, as_of: date) -> DataFrame:
 
     A stay that touches or overlaps is a transfer: it is no readmission, and it hides none.
     """
-    stays = _with_next_admission(encounters, is_inpatient_stay(), as_of)
+    stays = with_next_admission(encounters, is_index_stay(as_of), is_inpatient_stay())
     return stays.withColumn("readmitted", within_window("discharge_ts", "next_admit_ts"))
 
 
@@ -145,8 +148,8 @@ def follow_up_rates(encounters: DataFrame, as_of: date) -> DataFrame:
     is_follow_up = is_finished() & F.col("class_code").isin(*OUTPATIENT_CLASSES)
     wait = micros_between("discharge_ts", "next_admit_ts")
     in_time = wait <= 30 * DAY
-    per_facility = _with_next_admission(encounters, is_follow_up, as_of).groupBy("facility_id")
-    return per_facility.agg(
+    stays = with_next_admission(encounters, is_index_stay(as_of), is_follow_up)
+    return stays.groupBy("facility_id").agg(
         F.count("*").alias("index_stays"),
         F.count_if(wait <= 7 * DAY).alias("within_7_days"),
         F.count_if(in_time).alias("within_30_days"),

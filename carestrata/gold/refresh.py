@@ -8,14 +8,15 @@ are stored, and only months with such a row are summed again.
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from carestrata.gold.encounters import summarise, with_month
+from carestrata.gold.encounters import SUMMARY_SCHEMA, summarise, with_month
 from carestrata.gold.readmissions import with_readmission_flag
 from carestrata.operators.merges import merge, refresh_partitions
 from carestrata.operators.versions import latest, newer_versions
-from carestrata.silver.flatten import version_order, versions
+from carestrata.silver.flatten import version_order
 from carestrata.sources.schemas import ENCOUNTER
 from carestrata.sources.tables import Table
 from carestrata.sources.workspace import cached
@@ -61,11 +62,20 @@ class IncrementalSummary:
     def __init__(self, spark: SparkSession, folder: str):
         self.flagged = Table(spark, f"{folder}/flagged_encounters", "year_month")
         self.mart = Table(spark, f"{folder}/encounter_summary", "year_month")
+        self.mart.create(StructType.fromDDL(SUMMARY_SCHEMA))
 
-    def apply(self, bronze: DataFrame) -> set[str | None]:
-        """Take in new bronze encounters, in any order or again; return the months replaced."""
-        offered = versions(bronze, ENCOUNTER).select(*_SUMMED, *version_order(bronze))
-        upsert_flagged(self.flagged, offered, ["los_hours"])
-        months = refresh_partitions(self.mart, self.flagged, summarise)
+    def apply(self, offered: DataFrame, counts: Column | None = None) -> set[str | None]:
+        """Take in encounter versions, in any order or again, and return the months replaced.
+
+        A version for which ``counts`` is false replaces older ones, but is left out of the mart
+        and of its patient's timeline.
+        """
+        offered = offered.withColumn("counts", F.lit(True) if counts is None else counts)
+        offered = offered.withColumn("patient_id", F.when(F.col("counts"), F.col("patient_id")))
+        columns = [*_SUMMED, "counts", *version_order(offered)]
+        upsert_flagged(self.flagged, offered.select(*columns), ["los_hours"])
+        months = refresh_partitions(
+            self.mart, self.flagged, lambda flagged: summarise(flagged.where("counts"))
+        )
         log.info("refreshed %d months of %s", len(months), self.mart.path)
         return months

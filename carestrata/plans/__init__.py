@@ -1 +1 @@
-"""Runs that take a delivery through all layers, and the log that lets them resume."""
+"""Runs that take deliveries through all layers, in full or incrementally, and their log."""

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from carestrata.feed import Feed
 from carestrata.plans.end_to_end import LakeRun
+from carestrata.plans.incremental import GrowingLake
 from carestrata.settings import AS_OF
 from carestrata.sources.schemas import RESOURCES
 from carestrata.sources.workspace import work_folder
+from carestrata.streaming.replay import Replay
 
 
 def _new_lake(spark: SparkSession, data_dir: str, as_of: date, quarantine: bool) -> LakeRun:
@@ -38,3 +40,12 @@ def restart_with_run_log(spark: SparkSession, data_dir: str, *, as_of: date = AS
     lake = _new_lake(spark, data_dir, as_of, quarantine=True)
     stopped = lake.run(stop_after="silver")
     return lake.run(stopped.run_id).read().drop("status", "failing_rows")
+
+
+def incremental_lake_run(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """Update all layers with each wave of new files, and return the encounter mart."""
+    replay = Replay.of_archive("deliveries", Feed(spark, data_dir).archive)
+    lake = GrowingLake(spark, replay.inbox("deliveries"), work_folder(spark, "lake"), as_of)
+    for _ in replay:
+        lake.update()
+    return lake.summary.mart.read()

@@ -6,7 +6,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from carestrata.feed import Feed
-from carestrata.privacy import encryption, pseudonyms, raw_lines, secrets
+from carestrata.privacy import encryption, pseudonyms, raw_lines, releases, secrets
 from carestrata.settings import ENCRYPTION_KEY, PSEUDONYM_SALT
 from carestrata.sources.ndjson import archived_lines
 from carestrata.sources.schemas import PATIENT
@@ -25,12 +25,16 @@ def _key(spark: SparkSession) -> bytes:
     return os.urandom(32)
 
 
+def _salt(spark: SparkSession) -> str:
+    if salt := secrets.pseudonym_salt(spark):
+        return salt
+    log.warning("%s is unset: using the public trial salt", PSEUDONYM_SALT)
+    return TRIAL_SALT
+
+
 def patient_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patient table with stable tokens in place of direct identifiers."""
-    salt = secrets.pseudonym_salt(spark)
-    if not salt:
-        log.warning("%s is unset: using the public trial salt", PSEUDONYM_SALT)
-    tokens = pseudonyms.pseudonymise(Feed(spark, data_dir).patients, salt or TRIAL_SALT)
+    tokens = pseudonyms.pseudonymise(Feed(spark, data_dir).patients, _salt(spark))
     return stored(tokens, "patient-pseudonyms")
 
 
@@ -47,3 +51,15 @@ def raw_line_identifier_protection(spark: SparkSession, data_dir: str) -> DataFr
     """The delivered lines as stored for replay, with the identifiers inside them encrypted."""
     lines = archived_lines(Feed(spark, data_dir).archive)
     return stored(raw_lines.protect_lines(lines, _key(spark)), "protected-lines")
+
+
+def research_encounter_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounters for researchers: under pseudonyms, with shifted times and exact intervals."""
+    feed = Feed(spark, data_dir)
+    extract = releases.research_encounters(feed.encounters, feed.patients, _salt(spark))
+    return stored(extract, "research-encounters")
+
+
+def publishable_patient_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patient counts by birth year, gender and place, coarsened until none singles anyone out."""
+    return releases.publishable_counts(Feed(spark, data_dir).patients)

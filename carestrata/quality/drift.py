@@ -11,15 +11,13 @@ from carestrata.operators.joins import labelled_union
 from carestrata.operators.ranks import ranked_values, value_at_rank
 from carestrata.operators.versions import latest_value
 from carestrata.quality.audits import stacked
-from carestrata.silver.flatten import LANDING_ORDER, versions
-from carestrata.sources.schemas import ENCOUNTER, OBSERVATION, Resource
+from carestrata.silver.flatten import EVENT_TIMES, LANDING_ORDER, versions
+from carestrata.sources.schemas import Resource
 from carestrata.sources.workspace import staged
 
 MEASUREMENT = ["loinc_code", "value_unit"]
 BUCKETS = 10
 
-_EVENT_TIMES = {OBSERVATION: "effective_datetime", ENCOUNTER: "admit_ts"}
-
 
 def load_size_drift(landed: Mapping[Resource, DataFrame], tolerance: float = 0.5) -> DataFrame:
     """Each table's rows per load beside the load before; a table that got nothing counts 0."""
@@ -91,7 +89,7 @@ def distribution_drift(
 def _first_arrivals(landed: DataFrame, resource: Resource) -> DataFrame:
     per_id = versions(landed, resource).groupBy(resource.key)
     arrivals = per_id.agg(
-        latest_value(_EVENT_TIMES[resource], LANDING_ORDER).alias("happened"),
+        latest_value(EVENT_TIMES[resource], LANDING_ORDER).alias("happened"),
         F.min("_ingest_timestamp").alias("first_landed"),
     )
     return arrivals.where(F.col("happened").isNotNull()).drop(resource.key)

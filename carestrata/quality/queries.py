@@ -5,11 +5,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from carestrata.feed import Feed
-from carestrata.quality import audits, drift, gate, integrity, outliers
+from carestrata.quality import audits, drift, gate, integrity, outliers, plausibility
 from carestrata.quality.suites import suite_for
 from carestrata.session import concurrently, small_frame
 from carestrata.settings import AS_OF
 from carestrata.silver.flatten import LANDING_ORDER, flatten
+from carestrata.silver.readings import exclusions
 from carestrata.sources.schemas import ENCOUNTER, OBSERVATION, PATIENT, RESOURCES, Resource
 from carestrata.sources.tables import Table
 from carestrata.sources.workspace import work_folder
@@ -136,3 +137,25 @@ def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patients and codes that hold 1% or more of the landed observations."""
     rows = flatten(Feed(spark, data_dir).landed(OBSERVATION), OBSERVATION)
     return outliers.frequent_values(rows, ["patient_id", "loinc_code"])
+
+
+def misdated_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observations and encounters dated before the patient's birth or after their landing."""
+    feed = Feed(spark, data_dir)
+    return plausibility.misdated_events({kind: feed.landed(kind) for kind in _FACTS}, feed.patients)
+
+
+def repeated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measurements that were delivered under more than one observation id."""
+    return plausibility.repeated_readings(Feed(spark, data_dir).observations)
+
+
+def result_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How results move between statuses, and how often a verified one is overwritten."""
+    return plausibility.status_transitions(Feed(spark, data_dir).landed(OBSERVATION))
+
+
+def reading_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which observations never reach the clinical marts, and why, by code and unit."""
+    feed = Feed(spark, data_dir)
+    return exclusions(feed.observations, feed.table("unit_conversions"), feed.vital_ranges)

@@ -20,6 +20,9 @@ from carestrata.sources.schemas import ENCOUNTER, OBSERVATION, PATIENT, Resource
 LANDING_ORDER = ("_ingest_timestamp", "_row_id")
 DELIVERY_ORDER = ("_delivered_at", "_source_file", "_content_key")
 
+# The silver column that says when a fact happened.
+EVENT_TIMES = {OBSERVATION: "effective_datetime", ENCOUNTER: "admit_ts"}
+
 
 def _patient_columns() -> dict[str, Column]:
     first_name = present(F.get(F.get("name.given", 0), 0))

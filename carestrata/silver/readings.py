@@ -1,5 +1,8 @@
 """Numeric observations in one unit per code, and their physiological limits."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,27 +40,52 @@ def with_range_check(observations: DataFrame, ranges: DataFrame) -> DataFrame:
     return checked.withColumn("direction", _breach("value_numeric"))
 
 
+def _converted(observations: DataFrame, conversions: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Add the ``standard_value``, its unit and its limits; null where no conversion is known."""
+    limits = ranges.select("loinc_code", F.col("unit").alias("standard_unit"), "low", "high")
+    rules = conversions.withColumnRenamed("unit", "value_unit")
+    rules = rules.join(limits, ["loinc_code", "standard_unit"], "left")
+    value = F.col("value_numeric") * F.col("factor") + F.col("addend")
+    matched = observations.join(rules, ["loinc_code", "value_unit"], "left")
+    return matched.withColumn("standard_value", value)
+
+
+def _requirements() -> dict[str, Column]:
+    """What a usable reading must meet, each under the name of the reason for failing it."""
+    return {
+        "withdrawn": not_withdrawn(),
+        "no_patient": F.col("patient_id").isNotNull(),
+        "no_time": F.col("effective_datetime").isNotNull(),
+        "no_value": F.col("value_numeric").isNotNull(),
+        "no_conversion": F.col("standard_unit").isNotNull(),
+        "out_of_range": _breach("standard_value").isNull(),
+    }
+
+
 def standardise(observations: DataFrame, conversions: DataFrame, ranges: DataFrame) -> DataFrame:
     """The silver observations that clinical marts can use, converted to their standard unit.
 
     Left out are withdrawn results, those without patient, time or value, those in a unit that has
     no conversion, and those that are physiologically impossible after conversion.
     """
-    limits = ranges.select("loinc_code", F.col("unit").alias("standard_unit"), "low", "high")
-    rules = conversions.withColumnRenamed("unit", "value_unit")
-    rules = rules.join(limits, ["loinc_code", "standard_unit"], "left")
-    complete = observations.dropna(subset=["patient_id", "effective_datetime", "value_numeric"])
-    return (
-        complete.where(not_withdrawn())
-        .join(rules, ["loinc_code", "value_unit"])
-        .withColumn("standard_value", F.col("value_numeric") * F.col("factor") + F.col("addend"))
-        .where(_breach("standard_value").isNull())
-        .select(
-            "observation_id",
-            "patient_id",
-            "loinc_code",
-            "effective_datetime",
-            "standard_value",
-            "standard_unit",
-        )
+    converted = _converted(observations, conversions, ranges)
+    return converted.where(reduce(and_, _requirements().values())).select(
+        "observation_id",
+        "patient_id",
+        "loinc_code",
+        "effective_datetime",
+        "standard_value",
+        "standard_unit",
     )
+
+
+def exclusions(observations: DataFrame, conversions: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Per code and unit, how many observations ``standardise`` uses, and why not the others.
+
+    The rows with ``no_conversion`` are the work list for whoever maintains the conversions.
+    """
+    reasons = (F.when(~met, reason) for reason, met in _requirements().items())
+    outcome = F.coalesce(*reasons, F.lit("used")).alias("outcome")
+    converted = _converted(observations, conversions, ranges)
+    per_outcome = converted.groupBy("loinc_code", "value_unit", outcome)
+    return per_outcome.agg(F.count("*").alias("observation_count"))

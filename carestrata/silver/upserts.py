@@ -5,12 +5,28 @@ from pyspark.sql import functions as F
 
 from carestrata.functions.times import year_month
 from carestrata.operators.merges import merge
-from carestrata.silver.flatten import silver_columns
+from carestrata.silver.flatten import EVENT_TIMES, silver_columns
 from carestrata.silver.readings import ENTERED_IN_ERROR
-from carestrata.sources.schemas import OBSERVATION, PATIENT
+from carestrata.sources.schemas import ENCOUNTER, OBSERVATION, PATIENT, Resource
 from carestrata.sources.tables import Table
 from carestrata.sources.workspace import cached
 
+PARTITION_COLUMNS = {PATIENT: "_bucket", OBSERVATION: "year_month", ENCOUNTER: "year_month"}
+PATIENT_BUCKETS = 8
+
+
+def with_partition(rows: DataFrame, resource: Resource) -> DataFrame:
+    """Add the partition column of a silver table that takes frequent merges.
+
+    Facts go by month, since most changes concern recent care. Patients have no such order and go
+    by a hash of their id. A large partition is written as many files by many tasks.
+    """
+    if resource == PATIENT:
+        partition = F.pmod(F.xxhash64(PATIENT.key), F.lit(PATIENT_BUCKETS)).cast("int")
+    else:
+        partition = year_month(EVENT_TIMES[resource])
+    return rows.withColumn(PARTITION_COLUMNS[resource], partition)
+
 
 def merge_patients(table: Table, delivered: DataFrame) -> int:
     """Insert new patients and replace known ones whole; nothing is deleted.

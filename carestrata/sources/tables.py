@@ -109,6 +109,12 @@ class Table:
         wanted = [f for f in state.folders if partitions is None or _partition_of(f) in partitions]
         return self._load(wanted, StructType.fromJson(state.schema), state.file_format)
 
+    def read_last_write(self) -> DataFrame:
+        """The rows that the newest version added."""
+        state = self.version()
+        added = sorted(set(state.folders) - set(self.version(state.number - 1).folders))
+        return self._load(added, self.schema, state.file_format)
+
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """The newest rows, or no rows with the columns of ``like`` before the first write."""
         return self.read() if self.exists() else like.limit(0)

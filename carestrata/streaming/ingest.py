@@ -7,12 +7,13 @@ since its last call, stops, and returns its main table.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.functions.times import utc_date, year_month
-from carestrata.operators.merges import BUCKET, bucket_of, upsert_newer
+from carestrata.functions.times import utc_date
+from carestrata.operators.merges import upsert_newer
 from carestrata.quality.gate import split_failing
 from carestrata.quality.suites import suite_for
 from carestrata.settings import AS_OF
 from carestrata.silver.flatten import LANDING_ORDER, flatten, versions
+from carestrata.silver.upserts import PARTITION_COLUMNS, with_partition
 from carestrata.sources.schemas import OBSERVATION, PATIENT
 from carestrata.sources.tables import Marks, Table
 from carestrata.sources.workspace import cached
@@ -30,10 +31,10 @@ def land_lines(lines: DataFrame, store: str) -> Table:
     return bronze
 
 
-def upsert_patients(landed: DataFrame, store: str, buckets: int = 8) -> Table:
+def upsert_patients(landed: DataFrame, store: str) -> Table:
     """Keep each patient's latest version. An older one that arrives late never wins."""
-    patients = Table(landed.sparkSession, f"{store}/patients", BUCKET)
-    rows = versions(landed, PATIENT).withColumn(BUCKET, bucket_of(PATIENT.key, buckets))
+    patients = Table(landed.sparkSession, f"{store}/patients", PARTITION_COLUMNS[PATIENT])
+    rows = with_partition(versions(landed, PATIENT), PATIENT)
     patients.create(rows.schema)
     catch_up(rows, store, lambda new, _: upsert_newer(patients, new, PATIENT.key, LANDING_ORDER))
     return patients
@@ -42,7 +43,7 @@ def upsert_patients(landed: DataFrame, store: str, buckets: int = 8) -> Table:
 def upsert_valid_observations(landed: DataFrame, store: str) -> Table:
     """Keep each observation's latest version that passes its suite; quarantine the others."""
     spark = landed.sparkSession
-    observations = Table(spark, f"{store}/observations", "year_month")
+    observations = Table(spark, f"{store}/observations", PARTITION_COLUMNS[OBSERVATION])
     quarantine = Table(spark, f"{store}/quarantine")
     suite = suite_for(OBSERVATION, AS_OF)
 
@@ -52,7 +53,7 @@ def upsert_valid_observations(landed: DataFrame, store: str) -> Table:
             quarantine.append(failing, marks=marks)
             upsert_newer(observations, passing, OBSERVATION.key, LANDING_ORDER)
 
-    rows = flatten(landed, OBSERVATION).withColumn("year_month", year_month("effective_datetime"))
+    rows = with_partition(flatten(landed, OBSERVATION), OBSERVATION)
     observations.create(rows.schema)
     catch_up(rows, store, take_in)
     return observations

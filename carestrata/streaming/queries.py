@@ -8,8 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from carestrata.feed import Feed
-from carestrata.operators.merges import BUCKET
-from carestrata.silver.flatten import silver_columns
+from carestrata.silver.flatten import LANDING_ORDER, silver_columns
 from carestrata.sources.ndjson import stream_lines
 from carestrata.sources.schemas import ENCOUNTER, OBSERVATION, PATIENT, Resource
 from carestrata.sources.tables import Table
@@ -39,7 +38,8 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_patient_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patient dimension, kept current from the stream of landed versions."""
-    return _replayed(Feed(spark, data_dir), ingest.upsert_patients, PATIENT).drop(BUCKET)
+    rows = _replayed(Feed(spark, data_dir), ingest.upsert_patients, PATIENT)
+    return rows.select(*silver_columns(PATIENT), *LANDING_ORDER)
 
 
 def stream_silver_observations(spark: SparkSession, data_dir: str) -> DataFrame:
