@@ -1,10 +1,10 @@
 """The command line: ``python -m carestrata <command>``, or the same through ``spark-submit``."""
 
 import argparse
-import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,8 +22,8 @@ from carestrata.settings import ENCRYPTION_KEY
 from carestrata.silver import layer as silver_layer
 from carestrata.silver import upserts
 from carestrata.silver.flatten import to_silver, versions
-from carestrata.sources.ndjson import read_lines, stream_lines
-from carestrata.sources.schemas import ENCOUNTER, OBSERVATION, PATIENT, RESOURCES
+from carestrata.sources.ndjson import as_archive, read_lines, stream_lines, unpack_archive
+from carestrata.sources.schemas import ENCOUNTER, OBSERVATION, PATIENT, RESOURCES, Resource
 from carestrata.sources.tables import Table, read_table
 from carestrata.streaming import alerts, marts, monitors
 from carestrata.streaming import ingest as stream_ingest
@@ -31,17 +31,25 @@ from carestrata.streaming.runner import stream_landed
 
 log = logging.getLogger(__name__)
 
-# Each streaming job, and the landed tables that it reads; none means NDJSON files.
+
+class Stream(NamedTuple):
+    """A streaming job and the landed tables that it reads; none means NDJSON files."""
+
+    job: Callable[..., Table]
+    inputs: Sequence[Resource] = ()
+    needs_ranges: bool = False
+
+
 STREAMS = {
-    "bronze": (stream_ingest.land_lines, ()),
-    "patients": (stream_ingest.upsert_patients, (PATIENT,)),
-    "observations": (stream_ingest.upsert_valid_observations, (OBSERVATION,)),
-    "encounter-summary": (marts.summarise_encounters, (ENCOUNTER,)),
-    "daily-vitals": (marts.summarise_daily_vitals, (OBSERVATION,)),
-    "vital-alerts": (alerts.alert_on_vitals, (OBSERVATION,)),
-    "readmission-alerts": (alerts.alert_on_readmissions, (ENCOUNTER,)),
-    "load-quality": (monitors.monitor_loads, (OBSERVATION,)),
-    "unregistered-patients": (monitors.track_unregistered, (OBSERVATION, PATIENT)),
+    "bronze": Stream(stream_ingest.land_lines),
+    "patients": Stream(stream_ingest.upsert_patients, [PATIENT]),
+    "observations": Stream(stream_ingest.upsert_valid_observations, [OBSERVATION]),
+    "encounter-summary": Stream(marts.summarise_encounters, [ENCOUNTER]),
+    "daily-vitals": Stream(marts.summarise_daily_vitals, [OBSERVATION]),
+    "vital-alerts": Stream(alerts.alert_on_vitals, [OBSERVATION], needs_ranges=True),
+    "readmission-alerts": Stream(alerts.alert_on_readmissions, [ENCOUNTER]),
+    "load-quality": Stream(monitors.monitor_loads, [OBSERVATION], needs_ranges=True),
+    "unregistered-patients": Stream(monitors.track_unregistered, [OBSERVATION, PATIENT]),
 }
 
 
@@ -49,6 +57,16 @@ def _show(rows: DataFrame) -> None:
     rows.show(50, truncate=40)
 
 
+def _all_lines(spark: SparkSession, source: str) -> DataFrame:
+    return union_all(read_lines(spark, source, resource) for resource in RESOURCES)
+
+
+def _key(spark: SparkSession) -> bytes:
+    if key := secrets.encryption_key(spark):
+        return key
+    raise SystemExit(f"set {ENCRYPTION_KEY}")
+
+
 def _increment_limit(args: argparse.Namespace) -> dict[str, str]:
     return {"maxBytesPerTrigger": args.increment_bytes} if args.increment_bytes else {}
 
@@ -91,17 +109,19 @@ def gold(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def append_lines(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add a delivery's unseen lines to an append-only table."""
-    for resource in RESOURCES:
-        append.append_new_lines(Table(spark, args.table), read_lines(spark, args.source, resource))
+    append.append_new_lines(Table(spark, args.table), _all_lines(spark, args.source))
 
 
 def protect_lines(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store a delivery's lines with the identifiers inside them encrypted."""
-    key = secrets.encryption_key(spark)
-    if not key:
-        raise SystemExit(f"set {ENCRYPTION_KEY}")
-    lines = union_all(read_lines(spark, args.source, resource) for resource in RESOURCES)
-    Table(spark, args.table).replace(raw_lines.protect_lines(lines, key))
+    protected = raw_lines.protect_lines(_all_lines(spark, args.source), _key(spark))
+    Table(spark, args.table).replace(protected)
+
+
+def restore_lines(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write protected lines out as they were delivered, to a new source folder for replay."""
+    lines = raw_lines.restore_lines(read_table(spark, args.table), _key(spark))
+    unpack_archive(as_archive(lines), args.output)
 
 
 def merge_patients(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -131,11 +151,11 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Let a streaming job take in what has arrived since it last ran."""
-    job, resources = STREAMS[args.job]
+    job, resources, needs_ranges = STREAMS[args.job]
     limit = _increment_limit(args)
     inputs = [stream_landed(spark, f"{args.inbox}/{r.table}", r, **limit) for r in resources]
     inputs = inputs or [stream_lines(spark, args.inbox, **limit)]
-    if "ranges" in inspect.signature(job).parameters:
+    if needs_ranges:
         if not args.ranges:
             raise SystemExit(f"{args.job} needs --ranges")
         inputs.append(read_table(spark, args.ranges))
@@ -199,7 +219,8 @@ def _parser() -> argparse.ArgumentParser:
     command(compact, "table").add_argument(
         "--target-bytes", type=int, default=compaction.TARGET_FILE_BYTES
     )
-    command(export, "table", "output")
+    for action in (restore_lines, export):
+        command(action, "table", "output")
     command(show, "table").add_argument("--version", type=int)
 
     streaming = command(stream, "inbox", "store")

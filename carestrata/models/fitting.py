@@ -1,11 +1,30 @@
-"""Fitting a model and keeping it."""
+"""Preparing a model's inputs, fitting it and keeping it."""
+
+import logging
+from collections.abc import Mapping
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.sql import Column, DataFrame
+
+log = logging.getLogger(__name__)
 
 # Predictions are cut to this many decimals, which hides the order in which tasks were summed.
 DECIMALS = 6
 
+_CATEGORY_SLOTS = 512
+
+
+def with_features(rows: DataFrame, numbers: Mapping[str, Column], category: str) -> DataFrame:
+    """Add the vector ``features`` of some non-null numbers and one category.
+
+    The category is hashed. That needs no fitted vocabulary, so null and unseen values are fine.
+    """
+    hasher = FeatureHasher(inputCols=[category], outputCol="_hashed", numFeatures=_CATEGORY_SLOTS)
+    assembler = VectorAssembler(inputCols=[*numbers, "_hashed"], outputCol="features")
+    assembled = assembler.transform(hasher.transform(rows.withColumns(numbers)))
+    return assembled.select(*rows.columns, "features")
+
 
 def fit_and_save(estimator: Estimator, training: DataFrame, path: str) -> Model:
     """Fit a model, save it at a new path and return it as loaded from there.
@@ -14,4 +33,5 @@ def fit_and_save(estimator: Estimator, training: DataFrame, path: str) -> Model:
     """
     fitted = estimator.fit(training)
     fitted.save(path)
+    log.info("saved the model at %s", path)
     return type(fitted).load(path)

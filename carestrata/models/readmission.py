@@ -3,78 +3,68 @@
 import logging
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.functions.times import instant
 from carestrata.gold.readmissions import READMISSION_DAYS
-from carestrata.models.fitting import DECIMALS, fit_and_save
+from carestrata.models.fitting import DECIMALS, fit_and_save, with_features
 
 log = logging.getLogger(__name__)
 
 # What a missing input is taken to be, and how far from that an input may count.
 _TYPICAL = {"age_years": (60, 60), "last_pulse": (80, 80), "last_oxygen": (96, 20)}
-_RISK_STEPS = 1_000
 
 
 def _with_features(stays: DataFrame) -> DataFrame:
-    """Add ``features``. Hashing needs no fitted vocabulary, so unseen categories are no problem."""
     inputs = {f"log_{n}": F.log1p(n) for n in ("los_hours", "prior_encounters", "prior_inpatient")}
     for name, (typical, reach) in _TYPICAL.items():
         deviation = F.zeroifnull((F.col(name) - typical) / reach)
         inputs[f"{name}_deviation"] = F.least(F.greatest(deviation, F.lit(-1.0)), F.lit(1.0))
-    hasher = FeatureHasher(inputCols=[*inputs, "type_code"], outputCol="features", numFeatures=4096)
-    return hasher.transform(stays.withColumns(inputs)).drop(*inputs)
+    return with_features(stays, inputs, "type_code")
 
 
-def score(model: LogisticRegressionModel, stays: DataFrame) -> DataFrame:
+def _labelled(stays: DataFrame) -> DataFrame:
+    return stays.withColumn("label", F.col("readmitted").cast("double"))
+
+
+def score(model: GeneralizedLinearRegressionModel, stays: DataFrame) -> DataFrame:
     """Add the ``risk`` of rows of the discharge feature mart."""
-    risk = F.round(vector_to_array(F.col("probability"))[1], DECIMALS)
-    return model.transform(_with_features(stays)).select(*stays.columns, risk.alias("risk"))
+    scored = model.transform(_with_features(stays))
+    return scored.select(*stays.columns, F.round("prediction", DECIMALS).alias("risk"))
 
 
 def _log_loss(risk: Column) -> Column:
     likelihood = F.when(F.col("readmitted"), risk).otherwise(1 - risk)
-    return -F.log(F.greatest(likelihood, F.lit(10.0**-DECIMALS)))
+    return F.avg(-F.log(F.greatest(likelihood, F.lit(10.0**-DECIMALS))))
 
 
 def evaluate(scored: DataFrame, baseline_rate: float) -> dict[str, float | None]:
     """The area under the ROC curve and the log loss, beside the loss of a constant rate."""
-    steps = scored.groupBy(F.floor(F.col("risk") * _RISK_STEPS).alias("step")).agg(
-        F.count_if("readmitted").alias("returned"),
-        F.count_if(~F.col("readmitted")).alias("stayed_away"),
-        F.sum(_log_loss(F.col("risk"))).alias("loss"),
-        F.sum(_log_loss(F.lit(baseline_rate))).alias("baseline_loss"),
-    )
-    all_steps = Window.partitionBy(F.col("step").isNull()).orderBy("step")
-    outranked = F.sum("stayed_away").over(all_steps) - F.col("stayed_away") / 2
-    pairs, stays = F.sum("returned") * F.sum(F.col("stayed_away") * 1.0), F.sum("stays")
-    figures = steps.withColumns(
-        {"outranked": outranked, "stays": F.col("returned") + F.col("stayed_away")}
-    ).agg(
-        F.try_divide(F.sum(F.col("returned") * F.col("outranked")), pairs).alias("auc"),
-        (F.sum("loss") / stays).alias("log_loss"),
-        (F.sum("baseline_loss") / stays).alias("baseline_log_loss"),
-    )
-    return figures.first().asDict()
+    has_both_outcomes = F.min("readmitted") != F.max("readmitted")
+    losses = _log_loss(F.col("risk")), _log_loss(F.lit(baseline_rate))
+    can_rank, loss, baseline_loss = scored.agg(has_both_outcomes, *losses).first()
+    ranking = BinaryClassificationEvaluator(rawPredictionCol="risk")
+    auc = ranking.evaluate(_labelled(scored)) if can_rank else None
+    return {"auc": auc, "log_loss": loss, "baseline_log_loss": baseline_loss}
 
 
 def train_and_score(stays: DataFrame, cutoff: date, model_path: str) -> DataFrame:
     """Score the discharges from ``cutoff`` on with a logistic regression on earlier ones.
 
-    Training ends 30 days before the cutoff, so every training outcome was known by then. Without
-    both outcomes to learn from, all stays get the smoothed training rate.
+    Training ends 30 days before the cutoff, so every training outcome was known by then. Fitting
+    by reweighted least squares takes about six passes over the stays. Without both outcomes to
+    learn from, all stays get the smoothed training rate.
     """
     training = stays.where(F.col("discharge_ts") < instant(cutoff - timedelta(READMISSION_DAYS)))
     later = stays.where(F.col("discharge_ts") >= instant(cutoff))
     size, returned = training.agg(F.count("*"), F.count_if("readmitted")).first()
     if 0 < returned < size:
         rate = returned / size
-        examples = _with_features(training).withColumn("label", F.col("readmitted").cast("double"))
-        model = fit_and_save(LogisticRegression(regParam=10 / size), examples, model_path)
+        regression = GeneralizedLinearRegression(family="binomial", regParam=5 / size)
+        model = fit_and_save(regression, _labelled(_with_features(training)), model_path)
         scored = score(model, later)
     else:
         rate = (returned + 0.5) / (size + 1)

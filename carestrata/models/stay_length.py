@@ -3,7 +3,6 @@
 import logging
 from datetime import date
 
-from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from carestrata.functions.times import instant
 from carestrata.gold.features import with_patient_at_admission
 from carestrata.gold.stays import is_inpatient_stay, los_hours
-from carestrata.models.fitting import DECIMALS, fit_and_save
+from carestrata.models.fitting import DECIMALS, fit_and_save, with_features
 from carestrata.operators.ranks import approximate_quantiles
 
 log = logging.getLogger(__name__)
@@ -29,8 +28,7 @@ def admissions(encounters: DataFrame, patients: DataFrame) -> DataFrame:
 
 def _with_features(stays: DataFrame) -> DataFrame:
     age = F.least(F.coalesce("age_years", F.lit(60)), F.lit(100)) / 100
-    hasher = FeatureHasher(inputCols=["type_code", "age"], outputCol="features", numFeatures=1024)
-    return hasher.transform(stays.withColumn("age", age)).drop("age")
+    return with_features(stays, {"age": age}, "type_code")
 
 
 def predict(model: LinearRegressionModel, stays: DataFrame) -> DataFrame:

@@ -7,8 +7,10 @@ The marts equal those of a full run with quarantine, in whatever order the files
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
+from operator import call
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.bronze.ingest import parse_lines
@@ -21,11 +23,15 @@ from carestrata.session import concurrently
 from carestrata.silver.flatten import DELIVERY_ORDER, versions
 from carestrata.silver.upserts import PARTITION_COLUMNS, with_partition
 from carestrata.sources.ndjson import stream_lines
-from carestrata.sources.schemas import ENCOUNTER, PATIENT, RESOURCES, Resource
+from carestrata.sources.schemas import ENCOUNTER, OBSERVATION, PATIENT, RESOURCES, Resource
 from carestrata.sources.tables import Marks, Table
 from carestrata.streaming.runner import catch_up
 
 
+def _passes() -> Column:
+    return F.size("failed_checks") == 0
+
+
 @dataclass(frozen=True)
 class GrowingLake:
     """Keeps a lake up to date with a source folder to which deliveries are added.
@@ -39,33 +45,43 @@ class GrowingLake:
     lake: str
     as_of: date
 
-    @property
-    def summary(self) -> IncrementalSummary:
-        return IncrementalSummary(self.spark, f"{self.lake}/gold")
+    def table(self, layer: str, name: str, partition_by: str | None = None) -> Table:
+        return Table(self.spark, f"{self.lake}/{layer}/{name}", partition_by)
 
     def update(self, **source_options: str) -> None:
         """Take in the files that have arrived since the last call, or that it left unfinished."""
+        summary = IncrementalSummary(self.spark, f"{self.lake}/gold")
 
         def take_in(lines: DataFrame, marks: Marks) -> None:
-            concurrently(self.spark, lambda kind: self._take_in(kind, lines, marks), RESOURCES)
+            landings = [partial(self._land, resource, lines, marks) for resource in RESOURCES]
+            patients, observations, encounters = concurrently(self.spark, call, landings)
+            merges = [
+                partial(self._merge_patients, patients),
+                partial(self._merge, OBSERVATION, observations),
+                partial(self._merge, ENCOUNTER, encounters),
+                partial(summary.apply, encounters, counts=_passes()),
+            ]
+            concurrently(self.spark, call, merges)
 
         catch_up(stream_lines(self.spark, self.source, **source_options), self.lake, take_in)
 
-    def _take_in(self, resource: Resource, lines: DataFrame, marks: Marks) -> None:
-        bronze = Table(self.spark, f"{self.lake}/bronze/{resource.table}", "ingest_date")
+    def _land(self, resource: Resource, lines: DataFrame, marks: Marks) -> DataFrame:
+        """Append one resource's lines to bronze, and return them as checked silver versions."""
+        bronze = self.table("bronze", resource.table, "ingest_date")
         parsed = parse_lines(lines.where(F.col("_resource_type") == resource.label), resource)
         dated = parsed.withColumn("ingest_date", utc_date("_ingest_timestamp"))
         bronze.append(dated, marks=marks, arranged=True)
-
         # In a retry the append is skipped, and the last one still holds this increment.
         new = versions(bronze.read_last_write(), resource)
-        new = new.withColumn("failed_checks", suite_for(resource, self.as_of).broken_rules())
-        partition_by, passes = PARTITION_COLUMNS[resource], F.size("failed_checks") == 0
-        silver = Table(self.spark, f"{self.lake}/silver/{resource.table}", partition_by)
+        return new.withColumn("failed_checks", suite_for(resource, self.as_of).broken_rules())
+
+    def _merge(self, resource: Resource, new: DataFrame) -> Table:
+        silver = self.table("silver", resource.table, PARTITION_COLUMNS[resource])
         upsert_newer(silver, with_partition(new, resource), resource.key, DELIVERY_ORDER)
+        return silver
 
-        if resource == ENCOUNTER:
-            self.summary.apply(new, counts=passes)
-        elif resource == PATIENT:
-            mart = patient_demographics(silver.read().where(passes), self.as_of)
-            Table(self.spark, f"{self.lake}/gold/patient_demographics").replace(mart)
+    def _merge_patients(self, new: DataFrame) -> None:
+        """Ages move with the date, so the demographics mart is rebuilt from all patients."""
+        patients = self._merge(PATIENT, new).read().where(_passes())
+        mart = patient_demographics(patients, self.as_of)
+        self.table("gold", "patient_demographics").replace(mart)

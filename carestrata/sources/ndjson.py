@@ -20,6 +20,14 @@ from carestrata.sources.tables import NULL_PARTITION
 
 _BYTE_ORDER_MARK = "\ufeff"
 
+_ARCHIVE_COLUMNS = {
+    "line": "_raw",
+    "source_file": "_source_file",
+    "resource_type": "_resource_type",
+    "batch_id": "_batch_id",
+    "delivered_at": "_delivered_at",
+}
+
 
 def _unescaped(text: Column) -> Column:
     decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
@@ -78,13 +86,13 @@ def archived_lines(archive: DataFrame, resource: Resource | None = None) -> Data
     """The non-blank lines of an archive table, all or of one kind, as ``read_lines`` gives them."""
     if resource:
         archive = archive.where(F.col("resource_type") == resource.label)
-    return archive.where(has_content(F.col("line"))).select(
-        F.col("line").alias("_raw"),
-        F.col("source_file").alias("_source_file"),
-        F.col("resource_type").alias("_resource_type"),
-        F.col("batch_id").alias("_batch_id"),
-        F.col("delivered_at").alias("_delivered_at"),
-    )
+    columns = (F.col(name).alias(line_name) for name, line_name in _ARCHIVE_COLUMNS.items())
+    return archive.where(has_content(F.col("line"))).select(*columns)
+
+
+def as_archive(lines: DataFrame) -> DataFrame:
+    """Lines under the column names of an archive table."""
+    return lines.select(*_ARCHIVE_COLUMNS.values()).toDF(*_ARCHIVE_COLUMNS)
 
 
 def unpack_archive(archive: DataFrame, target: str, *outer_folders: str) -> str:

@@ -1,6 +1,8 @@
 """Comparing results with each other and with SQL."""
 
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -30,6 +32,13 @@ def values_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in rows_of(frame.select(*columns))), key=repr)
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[dict]]:
     """The column names and rows of a DuckDB query over the tables of a data folder."""
     with duckdb.connect() as connection:

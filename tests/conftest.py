@@ -2,8 +2,10 @@
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from typing import NamedTuple
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import SparkSession
@@ -11,6 +13,7 @@ from pyspark.sql import SparkSession
 from carestrata.catalog import named_queries
 from carestrata.session import build_session, configure
 from carestrata.settings import SLICE_ROWS, WORK_FOLDER
+from carestrata.sources.tables import Table, Version
 from tests.compare import rows_of
 from tests.records import write_awkward_feed, write_feed
 
@@ -50,6 +53,26 @@ def strained(spark) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def stop_before_publishing(tmp_path):
+    """Makes a job die after it has written a table's files, but before the table has them."""
+    publish = Table._publish
+
+    @contextmanager
+    def stopping(table_name: str):
+        def publish_or_stop(table: Table, state: Version) -> None:
+            is_target = table.path.startswith(str(tmp_path)) and table.path.endswith(table_name)
+            if is_target and state.folders:
+                raise RuntimeError("the job was stopped")
+            publish(table, state)
+
+        with patch.object(Table, "_publish", publish_or_stop):
+            with pytest.raises(Exception, match="the job was stopped"):
+                yield
+
+    return stopping
+
+
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
