@@ -56,8 +56,8 @@ def _regrouped(table: Table, crowded: Layouts, target_bytes: int) -> DataFrame:
     origin = F.xxhash64("_metadata.file_path", "_metadata.file_block_start", rows[0])
     partition = F.col(table.partition_by).cast("string")
     placed = rows.withColumns({"_origin": origin, "_partition": partition})
-    task = (F.col("_first_file") + F.pmod("_origin", "_files")) % tasks
-    regrouped = join_null_safe(placed, plan, ["_partition"]).repartitionById(tasks, task.cast("int"))
+    task = ((F.col("_first_file") + F.pmod("_origin", "_files")) % tasks).cast("int")
+    regrouped = join_null_safe(placed, plan, ["_partition"]).repartitionById(tasks, task)
     return regrouped.drop("_origin", *plan.columns)
 
 

@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carestrata.functions.documents import parse_object
+from carestrata.functions.documents import is_object
+from carestrata.operators.columns import computed_once, on_all_cores
 from carestrata.session import shipped
 from carestrata.sources.workspace import staged
 
@@ -53,8 +54,9 @@ def field_report(lines: DataFrame) -> DataFrame:
     comes in several types. Spark has no function that walks JSON of unknown depth, so each task
     walks its own lines.
     """
-    objects = lines.where(parse_object(F.col("_raw")).isNotNull())
-    counted = objects.select("_resource_type", "_batch_id", "_raw").mapInArrow(
+    checked = on_all_cores(lines).withColumn("_is_object", computed_once(is_object(F.col("_raw"))))
+    objects = checked.where("_is_object").select("_resource_type", "_batch_id", "_raw")
+    counted = objects.mapInArrow(
         _count_paths,
         "resource_type string, batch_id bigint, path binary, json_type string, lines bigint",
     )

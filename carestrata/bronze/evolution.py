@@ -2,40 +2,34 @@
 
 import logging
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
-
-from carestrata.functions.documents import conform, parse_object
+from pyspark.sql.types import StructField, StructType
+
+from carestrata.functions.documents import (
+    numbers_as_text,
+    parse_object,
+    read_numbers,
+    with_document,
+)
 from carestrata.sources.schemas import TEXT
 from carestrata.sources.tables import Table, quoted
 
 log = logging.getLogger(__name__)
 
 
-def _objects(lines: DataFrame) -> DataFrame:
-    """The lines that are JSON objects, each with a map of its ``_members``."""
-    members = parse_object(F.col("_raw")).try_cast("map<string,variant>")
-    # A filter on the members would parse each line a second time.
-    return lines.withColumn("_members", F.explode(F.array_compact(F.array(members))))
-
-
-def _spellings(objects: DataFrame) -> dict[str, list[str]]:
-    """The lower-case name of each member that has a value anywhere, and how senders spell it."""
-    members = objects.select(F.explode("_members")).where(~F.is_variant_null("value"))
+def _spellings(lines: DataFrame) -> dict[str, list[str]]:
+    """The lower-case name of each field that has a value anywhere, and how senders spell it."""
+    members = lines.select(F.explode(parse_object(F.col("_raw")).try_cast("map<string,variant>")))
+    names = members.where(~F.is_variant_null("value")).select("key").distinct()
     spellings = defaultdict(list)
-    for (name,) in sorted(members.select("key").distinct().collect()):
+    for (name,) in sorted(names.collect()):
         spellings[name.lower()].append(name)
     return spellings
 
 
-def _member(spellings: Sequence[str], data_type: DataType) -> Column:
-    found = (conform(F.col("_members")[name], data_type) for name in spellings)
-    return F.coalesce(*found, F.lit(None).cast(data_type))
-
-
 def _audit_columns() -> dict[str, Column]:
     return {
         "_row_id": F.xxhash64("_batch_id", "_source_file", "_raw"),
@@ -46,6 +40,26 @@ def _audit_columns() -> dict[str, Column]:
     }
 
 
+def _typed_rows(
+    lines: DataFrame, fields: Sequence[StructField], spellings: Mapping[str, list[str]]
+) -> DataFrame:
+    """The lines that are JSON objects, each field taken from its first spelling with a value."""
+    columns, as_sent, numbered = _audit_columns(), StructType(), StructType()
+    for field in [field for field in fields if field.name not in columns]:
+        values = []
+        for spelling in spellings.get(field.name.lower(), [field.name]):
+            # Spark can't select among names that differ only in case, so members get numbers.
+            member = f"member_{len(numbered)}"
+            as_sent.add(spelling, numbers_as_text(field.dataType))
+            numbered.add(member, field.dataType)
+            values.append(F.col("_members")[member])
+        columns[field.name] = F.coalesce(*values)
+    objects = with_document(lines, F.col("_raw"), as_sent).where(F.col("_document").isNotNull())
+    members = read_numbers(F.col("_document").cast(numbers_as_text(numbered)), numbered)
+    objects = objects.withColumn("_members", members)
+    return objects.select(*(columns[field.name].alias(field.name) for field in fields))
+
+
 def append_delivery(table: Table, batch_id: int, lines: DataFrame) -> list[str]:
     """Append a delivery's JSON objects to a landed table; return the columns that this adds.
 
@@ -53,16 +67,12 @@ def append_delivery(table: Table, batch_id: int, lines: DataFrame) -> list[str]:
     values as JSON, so it can change its type later without failing a load. Stored files are not
     touched. Deliveries come in ascending order, and one that was appended before is skipped.
     """
-    objects, stored = _objects(lines), table.schema
-    spellings = _spellings(objects)
+    spellings, stored = _spellings(lines), table.schema
     added = sorted(set(spellings) - {name.lower() for name in stored.names})
     if added:
         log.info("delivery %d adds the columns %s to %s", batch_id, added, table.path)
-    types = {field.name: field.dataType for field in stored} | dict.fromkeys(added, TEXT)
-    columns = {name: _member(spellings.get(name.lower(), []), types[name]) for name in types}
-    columns |= {name: value for name, value in _audit_columns().items() if name in stored.names}
-    rows = objects.select(*(value.alias(name) for name, value in columns.items()))
-    table.append(rows, marks={"delivery": batch_id})
+    fields = [*stored, *(StructField(name, TEXT) for name in added)]
+    table.append(_typed_rows(lines, fields, spellings), marks={"delivery": batch_id})
     return added
 
 

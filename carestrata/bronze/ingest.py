@@ -7,7 +7,7 @@ fields that no schema lists yet can be recovered later.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestrata.functions.documents import conform, parse_object
+from carestrata.functions.documents import with_document
 from carestrata.operators.joins import union_all
 from carestrata.session import concurrently
 from carestrata.sources.ndjson import read_lines
@@ -20,8 +20,8 @@ DELIVERY_COLUMNS = ("_batch_id", "_delivered_at")
 def parse_lines(lines: DataFrame, resource: Resource) -> DataFrame:
     """Bronze rows for delivered lines. A line that isn't one JSON object is ``_malformed``."""
     document = F.col("_document")
-    return lines.withColumn("_document", parse_object(F.col("_raw"))).select(
-        *(conform(document, f.dataType, f"$.{f.name}").alias(f.name) for f in resource.schema),
+    return with_document(lines, F.col("_raw"), resource.schema).select(
+        *(document[name].alias(name) for name in resource.schema.names),
         "_raw",
         document.isNull().alias("_malformed"),
         F.current_timestamp().alias("_ingest_timestamp"),

@@ -4,34 +4,36 @@ import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from carestrata.functions.documents import conform, has_content, parse_object
+from carestrata.functions.documents import has_content, with_document
 from carestrata.functions.text import present
+from carestrata.operators.columns import on_all_cores
 from carestrata.sources.schemas import TEXT
 from carestrata.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+_HEADER = StructType().add("resourceType", TEXT).add("id", TEXT)
+
 
 def rejected_lines(archive: DataFrame) -> DataFrame:
     """The archived lines that are malformed, of the wrong type for their file, or without id."""
-    document = F.col("_document")
-    claimed_type = conform(document, TEXT, "$.resourceType")
+    document, line = F.col("_document"), F.col("line")
     reason = (
         F.when(document.isNull(), "malformed")
-        .when(~claimed_type.eqNullSafe(F.col("resource_type")), "wrong_type")
-        .when(present(conform(document, TEXT, "$.id")).isNull(), "missing_id")
+        .when(~document["resourceType"].eqNullSafe(F.col("resource_type")), "wrong_type")
+        .when(present(document["id"]).isNull(), "missing_id")
     )
-    lines = archive.where(has_content(F.col("line")))
-    return lines.withColumn("_document", parse_object(F.col("line"))).select(
+    judged = with_document(on_all_cores(archive.where(has_content(line))), line, _HEADER).select(
         "line_id",
         "batch_id",
         "source_file",
         "resource_type",
-        # A filter on the reason would parse each line again for every rule.
-        F.explode(F.array_compact(F.array(reason))).alias("reason"),
-        F.col("line").alias("raw"),
+        reason.alias("reason"),
+        line.alias("raw"),
     )
+    return judged.where(F.col("reason").isNotNull())
 
 
 def quarantine(archive: DataFrame, target: Table) -> dict[str, int]:

@@ -1,51 +1,98 @@
-"""Reading the JSON document on an NDJSON line."""
+"""Reading the JSON document on an NDJSON line.
 
-from pyspark.sql import Column
+Spark's parsers stop after the first value and would accept ``{...} rubbish``. So a line is parsed
+as the first element of an array whose second element is a seal that no sender can know. The seal is
+found in second place only if nothing stands between the object and the end of the line.
+"""
+
+from secrets import token_hex
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DoubleType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from carestrata.functions.text import parse_number
+from carestrata.operators.columns import computed_once
+
+_SEAL = f"seal_{token_hex(8)}"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
 
 
 def has_content(line: Column) -> Column:
     """Whether a line holds anything but spaces and tabs."""
-    return F.btrim(line, F.lit(" \t")) != ""
+    return F.ltrim(line, F.lit(" \t")) != ""
 
 
-def parse_object(line: Column) -> Column:
-    """The line as a variant if it is exactly one JSON object, otherwise null.
+def _sealed(line: Column, before: str = "", after: str = "") -> Column:
+    """The JSON text of a line and the seal in one array; null unless the line opens an object."""
+    text = F.concat(F.lit(f"{before}["), line, F.lit(f',{{"{_SEAL}":true}}]{after}'))
+    return F.when(F.ltrim(line, F.lit(" \t")).startswith("{"), text)
 
-    Spark's parsers stop after the first value and would accept ``{...} rubbish``. So the line is
-    parsed as the first element of an array whose second element is the line's own hash: the hash
-    is found in second place only if nothing stands between the object and the end of the line.
-    """
-    seal = F.xxhash64(line).cast("string")
-    pair = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), seal, F.lit("]")))
 
-    def sealed_object(parsed: Column) -> Column:
-        intact = F.try_variant_get(parsed, "$[1]", "string") == seal
-        return F.when(intact, F.try_variant_get(parsed, "$[0]", "variant"))
+def is_object(line: Column) -> Column:
+    """Whether a line is exactly one JSON object. This checks its syntax and keeps nothing."""
+    pair = F.from_json(_sealed(line), f"array<struct<{_SEAL}:boolean>>", _STRICT)
+    return F.get(pair, 1)[_SEAL].eqNullSafe(True)
+
+
+def parse_object(line: Column) -> Column:
+    """The line as a variant if it is exactly one JSON object, otherwise null."""
+
+    def first_if_sealed(pair: Column) -> Column:
+        sealed = F.try_variant_get(pair, f"$[1].{_SEAL}", "variant").isNotNull()
+        return F.when(sealed, F.try_variant_get(pair, "$[0]", "variant"))
 
     # Passing the pair through a one-element array lets both look-ups share one parse.
-    document = F.get(F.transform(F.array(pair), sealed_object), 0)
-    return F.when(F.ltrim(line, F.lit(" \t")).startswith("{"), document)
+    return F.get(F.transform(F.array(F.try_parse_json(_sealed(line))), first_if_sealed), 0)
+
+
+def numbers_as_text(data_type: DataType) -> DataType:
+    """The type with text in place of its numbers; Spark's casts would take ``true`` for one."""
+    if isinstance(data_type, StructType):
+        fields = [StructField(f.name, numbers_as_text(f.dataType)) for f in data_type]
+        return StructType(fields)
+    return StringType() if data_type == DoubleType() else data_type
+
+
+def read_numbers(value: Column, data_type: DataType) -> Column:
+    """Bring a value from the ``numbers_as_text`` form of a type to that type."""
+    if data_type == DoubleType():
+        return parse_number(value)
+    for field in data_type if isinstance(data_type, StructType) else ():
+        if numbers_as_text(field.dataType) != field.dataType:
+            number = read_numbers(value[field.name], field.dataType)
+            value = value.withField(field.name, number)
+    return value
 
 
-def conform(value: Column, data_type: DataType, path: str = "$") -> Column:
-    """The part of a variant at ``path`` in a declared type.
+def with_document(rows: DataFrame, line: Column, schema: StructType) -> DataFrame:
+    """Add ``_document``: the line's object in a declared schema, or null if it isn't one object.
 
-    A list or struct of another shape becomes null without harming its neighbours, and a text field
-    keeps the JSON text of whatever it was given. A struct's numbers may be quoted; they are read
-    from their text, because Spark's cast would also take ``true`` and ``"NaN"`` for numbers.
+    A list or struct of another shape becomes null without harming its neighbours, a text field
+    keeps the JSON text of whatever it was given, and a number may be quoted. ``from_json`` reads
+    the lines that fit the schema. It loses the fields after a misshapen one, so such lines are read
+    again as a variant, which is several times slower.
     """
-    fields = data_type.fields if isinstance(data_type, StructType) else []
-    numbers = [field.name for field in fields if field.dataType == DoubleType()]
-    if numbers:
-        data_type = StructType(
-            [StructField(f.name, StringType()) if f.name in numbers else f for f in fields]
-        )
-    typed = F.try_variant_get(value, path, data_type.simpleString())
-    for name in numbers:
-        text = F.try_variant_get(value, f"{path}.{name}", "string")
-        typed = typed.withField(name, parse_number(text))
-    return typed
+    element = numbers_as_text(schema).add(_SEAL, BooleanType())
+    wrapper = StructType().add(_SEAL, ArrayType(element)).add("misfit", StringType())
+    parsed = F.from_json(_sealed(line, f'{{"{_SEAL}":', "}"), wrapper, _STRICT)
+    document = F.col("_document")
+    fits = document["misfit"].isNull() & F.get(document[_SEAL], 1)[_SEAL]
+    read = F.when(fits, F.get(document[_SEAL], 0)).otherwise(parse_object(line).try_cast(element))
+    return (
+        rows.withColumn("_document", computed_once(parsed))
+        .withColumn("_document", computed_once(read))
+        .withColumn("_document", read_numbers(document, schema).dropFields(_SEAL))
+    )

@@ -41,7 +41,8 @@ def scores(readings: DataFrame, valid_hours: int = 24) -> DataFrame:
     sets = staged(relevant.groupBy(*moment).agg(*taken), "vital-sets")
 
     def dated(sign: str) -> Column:
-        return F.when(F.col(sign).isNotNull(), F.struct(now.alias("at"), F.col(sign).alias("value")))
+        value = F.col(sign)
+        return F.when(value.isNotNull(), F.struct(now.alias("at"), value.alias("value")))
 
     def current(sign: str) -> Column:
         last = F.col(f"last_{sign}")

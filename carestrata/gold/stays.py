@@ -49,11 +49,12 @@ def lengths_by_class(encounters: DataFrame) -> DataFrame:
     def stays(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
+    measured = stays(hours.isNotNull())
     totals = counts.groupBy("class_code").agg(
         F.sum("count").alias("encounter_count"),
-        stays(hours.isNotNull()).alias("measured_count"),
+        measured.alias("measured_count"),
         stays(hours < 0).alias("negative_count"),
-        F.try_divide(F.sum(hours * F.col("count")), stays(hours.isNotNull())).alias("avg_los_hours"),
+        F.try_divide(F.sum(hours * F.col("count")), measured).alias("avg_los_hours"),
     )
     middle = value_at_rank(F.ceil(size / 2)) + value_at_rank(F.floor(size / 2) + 1)
     ranked = ranked_values(counts.where(hours.isNotNull()), ["class_code"])

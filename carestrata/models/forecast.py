@@ -36,7 +36,8 @@ def _network_forecast(history: DataFrame, first: date, origin: date, last: date)
     inputs = {f"weekday_{n}": (F.weekday("day") == n).cast("double") for n in range(1, 7)}
     # With less than a year of history, trend and season can't be told apart.
     if (origin - first).days > _YEAR_DAYS:
-        inputs |= {"trend": years, "sine": F.sin(math.tau * years), "cosine": F.cos(math.tau * years)}
+        season = math.tau * years
+        inputs |= {"trend": years, "sine": F.sin(season), "cosine": F.cos(season)}
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
     examples = assembler.transform(totals.withColumns(inputs))
     regression = GeneralizedLinearRegression(family="poisson", regParam=1e-3, predictionCol="total")
@@ -45,7 +46,7 @@ def _network_forecast(history: DataFrame, first: date, origin: date, last: date)
 
 
 def _weekday_shares(history: DataFrame, origin: date) -> DataFrame:
-    """Each series' ``share`` of the network on each ``weekday``; its class sets the weekly shape."""
+    """Each series' ``share`` of the network by ``weekday``; its class sets the weekly shape."""
     weight = F.pow(0.5, F.datediff(F.lit(origin), "day") / _SHARE_HALF_LIFE_DAYS)
     volume = F.col("count") * weight
     by_weekday = (F.sum(F.when(F.weekday("day") == n, volume).otherwise(0)) for n in range(7))

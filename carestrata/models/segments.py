@@ -38,6 +38,7 @@ def segment(vitals: DataFrame, model_path: str, segments: int = 5) -> DataFrame:
     ]
     # The first centres are drawn partition by partition, so the layout must follow from the data.
     tasks = min(math.ceil(size / _PATIENTS_PER_TASK), _MAX_TASKS)
-    with cached(vitals.repartition(tasks, "patient_id").sortWithinPartitions("patient_id")) as points:
+    points = vitals.repartition(tasks, "patient_id").sortWithinPartitions("patient_id")
+    with cached(points):
         model = fit_and_save(Pipeline(stages=steps), points, model_path)
     return model.transform(vitals).select(*vitals.columns, "segment")

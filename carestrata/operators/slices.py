@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carestrata.operators.columns import computed_once
 from carestrata.operators.joins import join_null_safe
 from carestrata.settings import DEFAULT_SLICE_ROWS, SLICE_ROWS
 
@@ -79,6 +80,5 @@ class Slices:
             further = number + (1 << bit)
             passed = F.try_element_at("_cuts", further) <= position
             rows = rows.withColumn(column, F.when(passed, further).otherwise(number))
-        # Spark can't push a filter through a generator. Pushed through the search, a filter on the
-        # slice would triple in size with every step.
-        return rows.drop("_cuts").withColumn(column, F.explode(F.array(number)))
+        # Pushed through the search, a filter on the slice would triple in size with every step.
+        return rows.drop("_cuts").withColumn(column, computed_once(number))

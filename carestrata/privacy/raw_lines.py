@@ -12,7 +12,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.functions.documents import parse_object
+from carestrata.functions.documents import is_object
+from carestrata.operators.columns import on_all_cores
 from carestrata.privacy.secrets import secret_column
 from carestrata.session import shipped
 
@@ -26,9 +27,20 @@ _TOKEN = rf'"{_PREFIX}([A-Za-z0-9+/=]++)"'
 _JSON_STRING = re.compile(r'("(?:[^"\\]++|\\.)*+")([ \t]*:[ \t]*)?')
 
 
-def _split(line: str, decoder: json.JSONDecoder) -> list[str]:
-    """A well-formed line in pieces that are in turn clear and secret."""
+def _may_hold_secrets(line: str) -> bool:
+    """A quick test that most observations and encounters fail."""
+    strings = line.lower().split('"')
+    return "\\" in line or _PREFIX in line or not IDENTIFYING_MEMBERS.isdisjoint(strings)
+
+
+def _split(line: str, malformed: bool) -> list[str]:
+    """A line in pieces that are in turn clear and secret."""
+    if malformed:
+        return ["", line, ""]
+    if not _may_hold_secrets(line):
+        return [line]
     pieces, clear_from, position = [], 0, 0
+    decoder = json.JSONDecoder(parse_int=float)
     while found := _JSON_STRING.search(line, position):
         text, colon = found.groups()
         position = found.end()
@@ -36,7 +48,7 @@ def _split(line: str, decoder: json.JSONDecoder) -> list[str]:
             # Text that looks like a token is hidden too, or decryption would take it for one.
             pieces += [line[clear_from : found.start()], text]
             clear_from = found.end(1)
-        if colon and (json.loads(text) if "\\" in text else text[1:-1]).lower() in IDENTIFYING_MEMBERS:
+        if colon and decoder.decode(text).lower() in IDENTIFYING_MEMBERS:
             _, value_end = decoder.raw_decode(line, position)
             pieces += [line[clear_from:position], line[position:value_end]]
             clear_from = position = value_end
@@ -45,13 +57,11 @@ def _split(line: str, decoder: json.JSONDecoder) -> list[str]:
 
 @shipped
 def _split_lines(lines: pd.Series, malformed: pd.Series) -> pd.Series:
-    decoder = json.JSONDecoder(parse_int=float)
-    pieces = (["", line, ""] if bad else _split(line, decoder) for line, bad in zip(lines, malformed))
-    return pd.Series(pieces, dtype=object)
+    return pd.Series(map(_split, lines, malformed), dtype=object)
 
 
 def protect_lines(lines: DataFrame, key: bytes) -> DataFrame:
-    """Encrypt the identifiers in ``_raw``; add ``_malformed`` and the number of encrypted values."""
+    """Encrypt the identifiers in ``_raw``; add ``_malformed`` and how many values are hidden."""
 
     def protected(piece: Column, place: Column) -> Column:
         cipher = F.translate(F.base64(F.aes_encrypt(piece, "_key")), "\r\n", "")
@@ -60,7 +70,8 @@ def protect_lines(lines: DataFrame, key: bytes) -> DataFrame:
 
     split = F.pandas_udf(_split_lines, "array<string>")
     return (
-        lines.withColumn("_malformed", parse_object(F.col("_raw")).isNull())
+        on_all_cores(lines)
+        .withColumn("_malformed", ~is_object(F.col("_raw")))
         .withColumn("_pieces", split("_raw", "_malformed"))
         .withColumn("_key", secret_column(lines.sparkSession, key))
         .withColumn("_raw", F.array_join(F.transform("_pieces", protected), ""))
@@ -75,7 +86,8 @@ def restore_lines(protected: DataFrame, key: bytes) -> DataFrame:
     def restored(clear: Column, cipher: Column) -> Column:
         return F.concat_ws("", clear, F.aes_decrypt(F.unbase64(cipher), "_key").cast("string"))
 
-    pieces = F.zip_with(F.split("_raw", _TOKEN), F.regexp_extract_all("_raw", F.lit(_TOKEN)), restored)
+    ciphers = F.regexp_extract_all("_raw", F.lit(_TOKEN))
+    pieces = F.zip_with(F.split("_raw", _TOKEN), ciphers, restored)
     keyed = protected.withColumn("_key", secret_column(protected.sparkSession, key))
     clear = keyed.withColumn("_raw", F.array_join(pieces, ""))
     return clear.drop("_key", "_malformed", "_protected_values")

@@ -68,6 +68,7 @@ def publishable_counts(patients: DataFrame, smallest_cell: int = SMALLEST_CELL)
     size = F.col("patient_count")
     cells = details.groupBy(*details.columns).agg(F.count("*").alias("patient_count"))
     for name, coarser in coarsenings:
-        cells = cells.withColumn(name, F.when(size >= smallest_cell, F.col(name)).otherwise(coarser))
-        cells = cells.groupBy(*details.columns).agg(F.sum(size).alias("patient_count"))
+        detail = F.when(size >= smallest_cell, F.col(name)).otherwise(coarser)
+        per_cell = cells.withColumn(name, detail).groupBy(*details.columns)
+        cells = per_cell.agg(F.sum(size).alias("patient_count"))
     return cells

@@ -94,7 +94,8 @@ class Suite:
 
     def _flagged(self, rows: DataFrame) -> DataFrame:
         """Add ``_flags``, which has one bit set for each rule that a row breaks."""
-        bits = (F.when(fails, 1 << bit).otherwise(0) for bit, fails in enumerate(self.rules.values()))
+        rules = enumerate(self.rules.values())
+        bits = (F.when(fails, 1 << bit).otherwise(0) for bit, fails in rules)
         return rows.withColumn("_flags", sum(bits, F.lit(0).cast("bigint")))
 
     def _rule_counts(self) -> list[Column]:

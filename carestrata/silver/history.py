@@ -42,7 +42,8 @@ def recent_versions(landed: DataFrame, resource: Resource, count: int) -> DataFr
     """The last ``count`` versions of each resource. A write that was retried is one version."""
     distinct = versions(landed, resource).distinct()
     ranked = top_versions(distinct, [resource.key], LANDING_ORDER, count, "version_rank")
-    return ranked.select(*dict.fromkeys([*silver_columns(resource), "version_rank", *LANDING_ORDER]))
+    content = [name for name in silver_columns(resource) if name not in LANDING_ORDER]
+    return ranked.select(*content, "version_rank", *LANDING_ORDER)
 
 
 def snapshot(landed: DataFrame, resource: Resource, moment: date | datetime) -> DataFrame:

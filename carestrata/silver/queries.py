@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carestrata.bronze.ingest import parse_lines
 from carestrata.feed import Feed
+from carestrata.operators.columns import on_all_cores
 from carestrata.silver import children, history, identity, layer, upserts
 from carestrata.silver.flatten import to_silver
 from carestrata.sources.ndjson import archived_lines
@@ -21,7 +22,8 @@ def _rebuilt(feed: Feed, resource: Resource) -> DataFrame:
 
 
 def _delivered(feed: Feed, resource: Resource) -> DataFrame:
-    return to_silver(parse_lines(archived_lines(feed.archive, resource), resource), resource)
+    lines = on_all_cores(archived_lines(feed.archive, resource))
+    return to_silver(parse_lines(lines, resource), resource)
 
 
 def silver_patients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ def utc(text: str) -> datetime:
 
 
 def patient(patient_id, first="Ada", last="Quill", born="1980-05-17", **fields) -> dict:
+    home = {"line": ["1 Elm Row"], "city": "Eastby", "state": "QV", "postalCode": "00400"}
     return {
         "resourceType": "Patient",
         "id": patient_id,
@@ -31,7 +32,7 @@ def patient(patient_id, first="Ada", last="Quill", born="1980-05-17", **fields)
         "name": [{"use": "official", "family": last, "given": [first]}],
         "gender": "female",
         "birthDate": born,
-        "address": [{"line": ["1 Elm Row"], "city": "Eastby", "state": "QV", "postalCode": "00400"}],
+        "address": [home],
         **fields,
     }
 
@@ -165,6 +166,8 @@ _ORGANIZATIONS = [
     ("idle", "Idle", None),
 ]
 _MISSING = [None, "", " ", "null", " NULL ", "Null"]
+_ODD_IDS = ["P1", " p1", "\uff5e", "😀"]
+_RARE_STATUSES = ["amended", "cancelled", "entered-in-error", "FINAL", None]
 _ODD_TIMES = [
     "2024",
     "2024-02",
@@ -262,7 +265,7 @@ class _Sender:
 
         return {
             "resourceType": self.mostly("Patient", "patient", "Group", *_MISSING),
-            "id": self.mostly(f"p{self.random.randrange(40)}", "P1", " p1", "\uff5e", "😀", *_MISSING),
+            "id": self.mostly(f"p{self.random.randrange(40)}", *_ODD_IDS, *_MISSING),
             "identifier": self.entries(identifier),
             "name": self.entries(name),
             "gender": self.mostly(self.pick("male", "female"), "Male", "F", "unknown", *_MISSING),
@@ -282,7 +285,7 @@ class _Sender:
         return {
             "resourceType": self.mostly("Observation", "Patient", *_MISSING),
             "id": self.text(f"o{self.random.randrange(1500)}"),
-            "status": self.mostly("final", "amended", "cancelled", "entered-in-error", "FINAL", None),
+            "status": self.mostly("final", *_RARE_STATUSES),
             "code": self.concept(code),
             "subject": self.subject(),
             "effectiveDateTime": self.spelled(self.moment()),
@@ -293,12 +296,14 @@ class _Sender:
         start = self.moment()
         end = start + timedelta(self.pick(0, 0, 1, 1, 6, 7, 23, 365, -1))
         facility = self.pick("north", "south", "east", "west", "ring-b", "unlisted")
-        provider = {"reference": self.text(f"Organization/{facility}"), "display": self.text("A", "B")}
+        reference = self.text(f"Organization/{facility}")
+        provider = {"reference": reference, "display": self.text("A", "B")}
+        classes = ["IMP", "IMP", "EMER", "AMB", "VR", "imp"]
         return {
             "resourceType": self.mostly("Encounter", "Patient", *_MISSING),
             "id": self.text(self.pick("e", "E", "\uff5e", "😀") + str(self.random.randrange(150))),
             "status": self.mostly("finished", "in-progress", "in-progress", "Finished", None),
-            "class": self.mostly({"code": self.pick("IMP", "IMP", "EMER", "AMB", "VR", "imp")}, None),
+            "class": self.mostly({"code": self.pick(*classes)}, None),
             "subject": self.subject(),
             "period": {"start": self.spelled(start), "end": self.mostly(self.spelled(end), None)},
             "serviceProvider": self.mostly(provider, None),
@@ -326,7 +331,7 @@ class _Sender:
 
 
 def write_awkward_feed(folder: Path, seed: int = 1) -> str:
-    """A small feed dense with bad values, ties and boundary times. One patient has a third of it."""
+    """A small feed dense with bad values, ties and boundary times; one patient has a third."""
     sender = _Sender(seed)
     makers = {PATIENT: sender.patient, OBSERVATION: sender.observation, ENCOUNTER: sender.encounter}
     sizes = {PATIENT: 120, OBSERVATION: 1800, ENCOUNTER: 900}

@@ -24,3 +24,12 @@ def test_new_fields_become_columns_without_rewriting_stored_rows(spark, tmp_path
         ("old", "Patient/p1", None, None),
     ]
     assert stored_files < set(table.read().inputFiles())
+
+
+def test_spellings_of_one_field_share_its_column(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.replace(landed(spark, OBSERVATION))
+    spellings = ["valueQuantity", "ValueQuantity", "VALUEQUANTITY"]
+    lines = lines_frame(spark, *({name: {"value": n}} for n, name in enumerate(spellings)))
+    assert append_delivery(table, 1, lines) == []
+    assert values_of(table.read(), "valueQuantity.value") == [(0.0,), (1.0,), (2.0,)]

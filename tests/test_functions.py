@@ -1,17 +1,18 @@
 """Cleaning and typing of single values."""
 
+from collections.abc import Iterable
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from carestrata.functions.ages import age_band, age_years
-from carestrata.functions.documents import conform, has_content, parse_object
+from carestrata.functions.documents import has_content, is_object, parse_object, with_document
 from carestrata.functions.references import reference_form, referenced_id
 from carestrata.functions.text import finite, join_present, present
 from carestrata.functions.times import parse_date, parse_instant, utc_date, year_month
 from carestrata.session import small_frame
-from carestrata.sources.schemas import OBSERVATION, PATIENT
+from carestrata.sources.schemas import OBSERVATION, PATIENT, Resource
 from tests.compare import rows_of
 
 
@@ -52,8 +53,9 @@ def test_dates_are_widened_or_refused(assert_maps):
         "1972-04-12T23:30:00-11:00": date(1972, 4, 12),
         "1972-04-12Tnoon": date(1972, 4, 12),
     }
-    unreadable = ["1900-02-29", "1972-13", "1972-4-12", "12/04/1972", "1972-04-12 x", "19720", "0000"]
-    assert_maps(parse_date, readable | dict.fromkeys([*unreadable, "1972-04T10", "null", None]))
+    impossible = ["1900-02-29", "1972-13", "0000"]
+    other = ["1972-4-12", "12/04/1972", "1972-04-12 x", "19720", "1972-04T10", "null", None]
+    assert_maps(parse_date, readable | dict.fromkeys(impossible + other))
 
 
 def test_instants_are_read_in_utc_whatever_the_session_zone(assert_maps):
@@ -118,31 +120,49 @@ def test_a_leap_day_birthday_passes_on_the_first_of_march(assert_maps):
     assert_maps(lambda day: age_years(F.lit(date(2000, 2, 29)), day), ages, "date")
 
 
-def test_a_line_must_be_exactly_one_json_object(assert_maps):
+def _documents(spark, resource: Resource, lines: Iterable[str]) -> list[dict | None]:
+    rows = small_frame(spark, [(line,) for line in lines], "line string")
+    parsed = with_document(rows, F.col("line"), resource.schema)
+    return [row["_document"] for row in rows_of(parsed)]
+
+
+def test_a_line_must_be_exactly_one_json_object(spark, assert_maps):
     # The broken lines are made up for the test.
-    objects = ["{}", ' \t{"a" : [1, {}]} ', '{"a":1,"a":2}', '{"a":"],1]"}']
-    broken = ['{"a":1', '{"a":1}}', '{"a":1}]', "{},{}", "{} x", "[{}]", "null", "{'a':1}", "<p>"]
-    assert_maps(
-        lambda line: parse_object(line).isNotNull(),
-        dict.fromkeys(objects, True) | dict.fromkeys(broken, False),
-    )
+    objects = ["{}", ' \t{"a" : [1, {}]} ', '{"a":1,"a":2}', '{"a":"],1]"}', '{"misfit":"x"}']
+    unfinished = ['{"a":1', '{"name":[', '{"name":[{}', '{"id":"', '{"a":[{}', "{", '{"a":1,}']
+    overlong = ['{"a":1}}', '{"a":1}]', '{"name":1}]', "{},{}", "{} x", '{}],"a":[{}', "{},{}]}"]
+    other = ["[{}]", "null", "{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":"\t"}', '{"a":"\\x"}', "<p>"]
+    expected = dict.fromkeys(objects, True) | dict.fromkeys(unfinished + overlong + other, False)
+    assert_maps(is_object, expected)
+    assert_maps(lambda line: parse_object(line).isNotNull(), expected)
+    documents = _documents(spark, PATIENT, expected)
+    assert {line: found is not None for line, found in zip(expected, documents)} == expected
+
+
+def test_only_spaces_and_tabs_make_a_line_blank(assert_maps):
     assert_maps(has_content, {"": False, " \t ": False, " x": True, " ": True})
 
 
-def test_a_misshapen_field_spares_its_neighbours(assert_maps):
+def test_a_misshapen_field_spares_its_neighbours(spark):
+    kept = {"use": None, "family": "42", "given": None}
     names = {
-        '{"name":"plain"}': None,
-        '{"name":[]}': [],
-        '{"name":[7,{"family":42,"given":"x"}]}': [None, {"use": None, "family": "42", "given": None}],
+        '"plain"': None,
+        '""': None,
+        '{"family":"x"}': None,
+        "[]": [],
+        '[null,{"family":42}]': [None, kept],
+        '[7,{"given":"x","family":42},[{}]]': [None, kept, None],
     }
-    name_type = PATIENT.schema["name"].dataType
-    assert_maps(lambda line: conform(parse_object(line), name_type, "$.name"), names)
-
-
-def test_a_quantity_takes_numbers_with_or_without_quotes(assert_maps):
-    values = {"12": 12.0, '"1.5e2"': 150.0, '"high"': None, "true": None, '"NaN"': None, "[1]": None}
-    quantity = OBSERVATION.schema["valueQuantity"].dataType
-    assert_maps(
-        lambda line: conform(parse_object(line), quantity)["value"],
-        {f'{{"value":{text}}}': number for text, number in values.items()},
-    )
+    lines = [f'{{"id":17,"name":{name},"gender":true}}' for name in names]
+    found = [(doc["id"], doc["name"], doc["gender"]) for doc in _documents(spark, PATIENT, lines)]
+    assert found == [("17", name, "true") for name in names.values()]
+
+
+@pytest.mark.parametrize("subject", ["{}", '"plain"'], ids=["fitting", "misshapen"])
+def test_a_quantity_takes_numbers_with_or_without_quotes(spark, subject):
+    numbers = {"12": 12.0, '"1.5e2"': 150.0, "0.30000000000000004": 0.1 + 0.2, "-1E-7": -1e-7}
+    values = numbers | dict.fromkeys(['"high"', '""', '"7,5"', '"NaN"', "true", "[1]", "null"])
+    lines = [f'{{"subject":{subject},"valueQuantity":{{"value":{v},"unit":"%"}}}}' for v in values]
+    quantities = [document["valueQuantity"] for document in _documents(spark, OBSERVATION, lines)]
+    assert [quantity["value"] for quantity in quantities] == list(values.values())
+    assert {quantity["unit"] for quantity in quantities} == {"%"}

@@ -34,7 +34,8 @@ def _assert_same_outcome(train, rows, altered, *columns: str) -> None:
 
 
 def test_risks_ignore_the_labels_of_scored_stays(feed):
-    stays = staged(discharge_features(feed.patients, feed.encounters, feed.readings, AS_OF), "stays")
+    mart = discharge_features(feed.patients, feed.encounters, feed.readings, AS_OF)
+    stays = staged(mart, "stays")
     is_scored = F.col("discharge_ts") >= instant(CUTOFF)
     _assert_same_outcome(
         lambda rows, path: readmission.train_and_score(rows, CUTOFF, path),

@@ -94,7 +94,8 @@ def test_each_point_gets_the_last_started_interval_that_holds_it(session):
     spans.append(("hot", "open", origin, None, "open"))
 
     def holder(key: str | None, at: datetime | None) -> str | None:
-        holding = [(s, n) for k, n, s, e, _ in spans if key and k == key and at and e and s <= at <= e]
+        closed = [(start, end, name) for k, name, start, end, _ in spans if k and k == key and end]
+        holding = [(start, name) for start, end, name in closed if at and start <= at <= end]
         return max(holding)[1] if holding else None
 
     found = holding_interval(

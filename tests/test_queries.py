@@ -192,7 +192,8 @@ def test_readmission_risks_beat_the_base_rate(result):
     stays = _spec_rows("index_stays", result)
     training = [s["readmitted"] for s in stays if s["discharge_ts"] < datetime(2024, 6, 1)]
     scored = [s for s in stays if s["discharge_ts"] >= datetime(2024, 7, 1)]
-    expected = [{c: stay[c] for c in ("encounter_id", "patient_id", "readmitted")} for stay in scored]
+    copied = ("encounter_id", "patient_id", "readmitted")
+    expected = [{name: stay[name] for name in copied} for stay in scored]
     assert_same_rows(_without(result.rows, "risk"), expected)
     assert all(0 <= row["risk"] <= 1 for row in result.rows)
     if len(training) >= 2_000:
@@ -220,8 +221,10 @@ def test_predicted_stays_beat_the_median(result):
 
 @results_of("patient_segments", feeds=MODEL_FEEDS)
 def test_segments_are_tight(result):
-    codes = {"systolic": "V101-1", "diastolic": "V102-9", "pulse": "V103-7", "weight_index": "V109-4"}
-    means = ", ".join(f"avg(standard_value) FILTER (loinc_code = '{c}') {n}" for n, c in codes.items())
+    codes = dict(systolic="V101-1", diastolic="V102-9", pulse="V103-7", weight_index="V109-4")
+    means = ", ".join(
+        f"avg(standard_value) FILTER (loinc_code = '{code}') {name}" for name, code in codes.items()
+    )
     expected = sql_rows(
         f"FROM (SELECT patient_id, {means} FROM ({spec_sql('standard_readings')}) "
         f"JOIN ({spec_sql('silver_patients')}) USING (patient_id) GROUP BY 1) "
@@ -264,7 +267,8 @@ def test_forecast_beats_repeating_the_last_week(result):
 
 @results_of("probable_duplicate_patients", feeds=MODEL_FEEDS)
 def test_duplicates_are_found_among_held_out_patients(result):
-    persons = _sorted_groups(_spec_rows("patient_identity_clusters", result), "patient_id", "person_id")
+    records = _spec_rows("patient_identity_clusters", result)
+    persons = _sorted_groups(records, "patient_id", "person_id")
     held_out = [ids for (name,), ids in persons.items() if sha256(name.encode()).hexdigest() >= "8"]
     true_pairs = {pair for ids in held_out for pair in combinations(ids, 2)}
     returned = {(row["patient_id_a"], row["patient_id_b"]): row for row in result.rows}

@@ -81,7 +81,7 @@ def test_a_failed_gate_blocks_gold_until_the_rows_are_quarantined(spark, tmp_pat
     assert values_of(set_aside, "patient_id", "failed_checks") == [("p3", failed)]
 
 
-def test_a_crashed_run_resumes_at_its_half_written_table(spark, source, lake, stop_before_publishing):
+def test_a_run_resumes_at_its_half_written_table(spark, source, lake, stop_before_publishing):
     command = ["run", f"--source={source}", f"--lake={lake}", "--run-id=monday", AS_OF]
     with stop_before_publishing("silver/encounters"):
         main(command)
@@ -125,7 +125,8 @@ def test_redelivered_lines_are_appended_once_even_from_compressed_files(spark, s
     for _ in range(2):
         main(["append-lines", f"--source={source}", f"--table={lake}"])
     stored = read_table(spark, str(lake)).where("resource_type = 'Patient'")
-    assert values_of(stored, "source_file") == [("Patient.2.ndjson.gz",)] * 2 + [("patients.ndjson",)]
+    per_file = dict(values_of(stored.groupBy("source_file").count(), "*"))
+    assert per_file == {"Patient.2.ndjson.gz": 2, "patients.ndjson": 1}
 
 
 def test_deliveries_are_merged_into_stored_tables(spark, source, tmp_path, lake):

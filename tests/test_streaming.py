@@ -115,7 +115,8 @@ def test_each_file_lands_once_despite_a_stop(spark, tmp_path, stop_before_publis
         cli.main(command)
     lines = read_table(spark, f"{tmp_path}/store/lines")
     assert values_of(lines, "_batch_id") == [(1,), (1,), (2,)]
-    assert set(values_of(lines, "_resource_type", "_source_file")) == {("Patient", "patients.ndjson")}
+    origins = set(values_of(lines, "_resource_type", "_source_file"))
+    assert origins == {("Patient", "patients.ndjson")}
 
 
 def test_daily_windows_keep_no_state_for_closed_days(spark, tmp_path):
