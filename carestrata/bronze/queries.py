@@ -14,8 +14,8 @@ from carestrata.sources.schemas import ENCOUNTER, OBSERVATION, PATIENT, RESOURCE
 from carestrata.sources.tables import Table
 from carestrata.sources.workspace import work_folder
 
-# How many loader tasks land each source file, each of them leaving a file of its own.
-_LOADERS_PER_FILE = 3
+# How many loader tasks share each block of a source file, each of them leaving a file of its own.
+_LOADERS = 3
 
 
 def _ingested(feed: Feed, resource: Resource) -> DataFrame:
@@ -83,8 +83,9 @@ def bronze_compaction(
     """Store observations by ingest date as parallel loaders do, then compact each date's files."""
     landed = Feed(spark, data_dir).landed_in_full(OBSERVATION)
     table = Table.scratch(spark, "bronze-observations", "ingest_date")
-    tasks = max(spark.sparkContext.defaultParallelism, _LOADERS_PER_FILE)
-    loader = F.hash("_source_file").cast("bigint") + F.pmod("_row_id", F.lit(_LOADERS_PER_FILE))
+    tasks = max(spark.sparkContext.defaultParallelism, _LOADERS)
+    block = F.hash("_source_file", "_metadata.file_path", "_metadata.file_block_start")
+    loader = block.cast("bigint") + F.pmod("_row_id", F.lit(_LOADERS))
     loaded = landed.repartitionById(tasks, F.pmod(loader, F.lit(tasks)).cast("int"))
     table.replace(loaded.withColumn("ingest_date", utc_date("_ingest_timestamp")), arranged=True)
 

@@ -30,8 +30,3 @@ def parse_number(text: Column) -> Column:
 def finite(number: Column) -> Column:
     """The number, or null if it is infinite or not a number."""
     return F.when(F.abs(number) < float("inf"), number)
-
-
-def unsigned_zero(number: Column) -> Column:
-    """The number with -0.0 made 0.0, for places that compare numbers by their bytes or text."""
-    return number + 0.0

@@ -125,9 +125,11 @@ def risk_adjusted_rates(encounters: DataFrame, patients: DataFrame, as_of: date)
     This is indirect standardisation: a stay is expected to be readmitted as often as stays of its
     type and age band are across the network.
     """
-    stays = with_demographics(index_stays(encounters, as_of), patients, as_of)
-    cells = stays.groupBy("facility_id", "type_code", "age_band").agg(
-        F.count("*").alias("stays"), F.count_if("readmitted").alias("readmissions")
+    per_patient = index_stays(encounters, as_of).groupBy("patient_id", "facility_id", "type_code")
+    counts = per_patient.agg(F.count("*").alias("stays"), F.count_if("readmitted").alias("returns"))
+    banded = with_demographics(counts, patients, as_of)
+    cells = banded.groupBy("facility_id", "type_code", "age_band").agg(
+        F.sum("stays").alias("stays"), F.sum("returns").alias("readmissions")
     )
     stratum = Window.partitionBy("type_code", "age_band")
     network_rate = F.sum("readmissions").over(stratum) / F.sum("stays").over(stratum)

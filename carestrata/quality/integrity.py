@@ -1,15 +1,16 @@
 """Checks across tables: references, physiological limits and freshness."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.functions.times import instant, utc_date
-from carestrata.operators.joins import labelled_union
+from carestrata.operators.joins import join_null_safe, labelled_union, union_all
 from carestrata.silver.readings import with_range_check
 from carestrata.sources.schemas import Resource
+from carestrata.sources.workspace import staged
 
 READING_COLUMNS = (
     "observation_id",
@@ -21,17 +22,28 @@ READING_COLUMNS = (
 )
 
 
-def orphans(facts: Mapping[Resource, DataFrame], patients: DataFrame) -> DataFrame:
-    """The silver records that name no patient, or one that the patient table doesn't have."""
+def unknown_patient_ids(facts: Iterable[DataFrame], patients: DataFrame) -> DataFrame:
+    """The distinct patient ids that facts name and the patient table lacks, null included."""
+    named = union_all(rows.select("patient_id") for rows in facts).distinct()
+    return named.join(patients.select("patient_id").distinct(), "patient_id", "left_anti")
+
+
+def orphans(facts: Mapping[Resource, DataFrame], unknown_ids: DataFrame) -> DataFrame:
+    """The silver records that name no patient, or one of the ``unknown_patient_ids``.
+
+    The ids are written out first. Spark then knows their size, and while they are few it
+    broadcasts them instead of shuffling every fact by its patient.
+    """
     records = labelled_union(
         {
             resource.table: rows.select(F.col(resource.key).alias("resource_id"), "patient_id")
             for resource, rows in facts.items()
         }
     )
+    unknown = staged(unknown_ids, "unknown-patients")
     reason = F.when(F.col("patient_id").isNull(), "no_reference").otherwise("unknown_patient")
-    unmatched = records.join(patients.select("patient_id"), "patient_id", "left_anti")
-    return unmatched.select(*records.columns, reason.alias("reason"))
+    unmatched = join_null_safe(records, unknown, ["patient_id"], "left_semi")
+    return unmatched.withColumn("reason", reason)
 
 
 def range_violations(observations: DataFrame, ranges: DataFrame) -> DataFrame:

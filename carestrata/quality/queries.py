@@ -92,7 +92,10 @@ def silver_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations and encounters whose patient isn't in the patient table."""
     feed = Feed(spark, data_dir)
-    return integrity.orphans({kind: feed.silver(kind) for kind in _FACTS}, feed.patients)
+    # The ids are taken from all versions, which reads one column and needs no deduplication.
+    patients, *facts = (flatten(feed.landed(kind), kind) for kind in (PATIENT, *_FACTS))
+    unknown_ids = integrity.unknown_patient_ids(facts, patients)
+    return integrity.orphans({kind: feed.silver(kind) for kind in _FACTS}, unknown_ids)
 
 
 def vital_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:

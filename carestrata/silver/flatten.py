@@ -4,8 +4,9 @@ Where a resource has a list of names, addresses, identifiers or codings, the fir
 primary one and is the one kept here; ``children`` holds the rest.
 """
 
-from functools import cache
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,11 +81,16 @@ _COLUMNS = {
 }
 
 
-@cache
-def _expressions(resource: Resource) -> dict[str, Column]:
+@lru_cache
+def _built_in(_: SparkContext, resource: Resource) -> dict[str, Column]:
     return {name: value.alias(name) for name, value in _COLUMNS[resource]().items()}
 
 
+def _expressions(resource: Resource) -> dict[str, Column]:
+    """A table's columns. Building them takes hundreds of calls to the JVM, so it is done once."""
+    return _built_in(SparkContext.getOrCreate(), resource)
+
+
 def silver_columns(resource: Resource) -> list[str]:
     """The column names of a silver table, in order."""
     return list(_expressions(resource))

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from carestrata.functions.text import unsigned_zero
 from carestrata.gold.refresh import upsert_flagged
 from carestrata.gold.stays import is_inpatient
 from carestrata.operators.merges import refresh_partitions
@@ -13,7 +12,8 @@ from carestrata.silver.flatten import LANDING_ORDER, versions
 from carestrata.silver.readings import not_withdrawn
 from carestrata.sources.schemas import ENCOUNTER, OBSERVATION
 from carestrata.sources.tables import Marks, Table
-from carestrata.streaming.runner import catch_up
+from carestrata.sources.workspace import cached
+from carestrata.streaming.runner import catch_up, first_sightings
 
 _READMISSION_ALERT = (
     "encounter_id string, patient_id string, facility_id string, admit_ts timestamp, "
@@ -27,14 +27,16 @@ def alert_on_vitals(landed: DataFrame, ranges: DataFrame, store: str) -> Table:
     A redelivery may be any time late, so there is no watermark; the state holds alerts only.
     """
     alerts = Table(landed.sparkSession, f"{store}/alerts")
-    rows = (
-        range_violations(versions(landed, OBSERVATION).where(not_withdrawn()), ranges)
-        .select(*READING_COLUMNS, "direction")
-        .withColumn("value_numeric", unsigned_zero(F.col("value_numeric")))
-        .dropDuplicates(list(READING_COLUMNS))
-    )
+    breaches = range_violations(versions(landed, OBSERVATION).where(not_withdrawn()), ranges)
+    rows = first_sightings(breaches.select(*READING_COLUMNS, "direction"))
+
+    def take_in(new: DataFrame, marks: Marks) -> None:
+        with cached(new):
+            if new.count():
+                alerts.append(new, marks=marks)
+
     alerts.create(rows.schema)
-    catch_up(rows, store, lambda new, marks: alerts.append(new, marks=marks))
+    catch_up(rows, store, take_in, "update")
     return alerts
 
 

@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.functions.text import unsigned_zero
 from carestrata.functions.times import HOUR, micros_between, utc_date, year_month
 from carestrata.gold.encounters import SUMMARY_GROUP, with_month
 from carestrata.gold.stays import los_hours
-from carestrata.operators.merges import merge, refresh_partitions, upsert_newer
+from carestrata.operators.columns import computed_once
+from carestrata.operators.merges import refresh_partitions, upsert_newer
 from carestrata.quality.integrity import READING_COLUMNS
 from carestrata.silver.flatten import LANDING_ORDER, flatten, versions
 from carestrata.sources.schemas import ENCOUNTER, OBSERVATION
 from carestrata.sources.tables import Marks, Table
 from carestrata.sources.workspace import cached
-from carestrata.streaming.runner import catch_up
+from carestrata.streaming.runner import catch_up, first_sightings
+
+_SERIES = ("patient_id", "loinc_code", "value_unit")
 
 
 def _monthly_counts(encounters: DataFrame) -> DataFrame:
@@ -45,47 +47,54 @@ def summarise_encounters(landed: DataFrame, store: str) -> Table:
     return mart
 
 
+def _as_windows(readings: DataFrame) -> DataFrame:
+    """Each reading as a daily window of its own."""
+    value = F.col("value_numeric")
+    return readings.select(
+        *_SERIES,
+        utc_date("effective_datetime").alias("reading_date"),
+        year_month("effective_datetime").alias("year_month"),
+        F.lit(1).cast("bigint").alias("reading_count"),
+        *(value.alias(name) for name in ("min_value", "max_value", "mean_value", "value_sum")),
+    )
+
+
+def _combined(windows: DataFrame) -> DataFrame:
+    return windows.groupBy(*_SERIES, "reading_date", "year_month").agg(
+        F.sum("reading_count").alias("reading_count"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        (F.sum("value_sum") / F.sum("reading_count")).alias("mean_value"),
+        F.sum("value_sum").alias("value_sum"),
+    )
+
+
 def summarise_daily_vitals(landed: DataFrame, store: str, lateness_hours: int = 720) -> Table:
     """Keep each patient's daily count, minimum, maximum and mean of every final measurement.
 
     Readings that land before they were taken, or over ``lateness_hours`` after, are left out, and
     a redelivery counts once. Rows must arrive in the order of landing. The watermark then never
-    passes a reading that is on time, and Spark forgets a day once it can no longer change.
+    passes a reading that is on time, and Spark forgets a reading once it can't come again. New
+    readings are added to the stored windows, of which only their own months are read.
     """
     days = Table(landed.sparkSession, f"{store}/daily_vitals", "year_month")
-    series, value = ["patient_id", "loinc_code", "value_unit"], F.col("value_numeric")
     delay = micros_between("effective_datetime", "_ingest_timestamp")
-    windows = (
+    on_time = (
         flatten(landed, OBSERVATION)
+        .withColumn("effective_datetime", computed_once(F.col("effective_datetime")))
         .where((F.col("status") == "final") & delay.between(0, lateness_hours * HOUR))
         .select(*READING_COLUMNS)
         .dropna()
-        .withColumn("value_numeric", unsigned_zero(value))
         .withWatermark("effective_datetime", f"{lateness_hours} hours 1 second")
-        .dropDuplicates()
-        .groupBy(*series, F.window("effective_datetime", "1 day"))
-        .agg(
-            F.count("*").alias("reading_count"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-            F.avg(value).alias("mean_value"),
-        )
-    )
-    rows = windows.select(
-        *series,
-        utc_date("window.start").alias("reading_date"),
-        "reading_count",
-        "min_value",
-        "max_value",
-        "mean_value",
-        year_month("window.start").alias("year_month"),
     )
 
-    def take_in(changed: DataFrame, _: Marks) -> None:
-        with cached(changed):
-            if changed.count():
-                merge(days, [*series, "reading_date"], replaced=changed, rows=changed)
+    def take_in(new: DataFrame, marks: Marks) -> None:
+        with cached(new):
+            if months := days.partitions_of(new):
+                windows = _combined(days.read(partitions=months).unionByName(new))
+                days.replace_partitions(windows, months, marks=marks)
 
+    rows = _as_windows(first_sightings(on_time))
     days.create(rows.schema)
     catch_up(rows, store, take_in, "update")
     return days

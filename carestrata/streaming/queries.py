@@ -56,7 +56,7 @@ def stream_encounter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's readings in daily event-time windows."""
     days = _replayed(Feed(spark, data_dir), marts.summarise_daily_vitals, OBSERVATION)
-    return days.drop("year_month")
+    return days.drop("year_month", "value_sum")
 
 
 def stream_vital_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

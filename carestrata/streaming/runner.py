@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carestrata.sources.schemas import Resource
 from carestrata.sources.tables import Marks
@@ -21,11 +22,24 @@ def stream_landed(
     return reader.options(**options).parquet(folder, recursiveFileLookup=True)
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the increment that first brings it. Needs the update mode.
+
+    ``dropDuplicates`` would send every copy of a row to one task; an aggregate merges them before
+    the shuffle. The clock stands still during an increment and its retries, so a row is new if it
+    was seen at one time only.
+    """
+    sightings = stream.withColumn("_seen_at", F.current_timestamp()).groupBy(*stream.columns)
+    is_new = (F.min("_seen_at") == F.max("_seen_at")).alias("_is_new")
+    return sightings.agg(is_new).where("_is_new").drop("_is_new")
+
+
 def catch_up(stream: DataFrame, store: str, sink: Sink, output_mode: str = "append") -> None:
     """Hand all input that is new since the last call to ``sink``, and then stop.
 
     Progress is saved in ``<store>/progress``. After a failure Spark offers the last increment
-    again, with the same marks; a table that is written with them takes each increment once.
+    again, with the same marks; a table that is written with them takes each increment once. The
+    sink of a stream with state must read all rows even then, because that is what saves the state.
     """
     query = (
         stream.writeStream.outputMode(output_mode)

@@ -12,13 +12,18 @@ from carestrata.settings import AS_OF
 from carestrata.sources.schemas import ENCOUNTER
 from tests.compare import plan_of
 
+
+def _unknown_ids(feed: Feed):
+    return integrity.unknown_patient_ids([feed.encounters], feed.patients)
+
+
 MARTS = {
     "census": lambda f: episodes.daily_census(f.encounters, AS_OF.replace(year=2024), AS_OF),
     "demographics": lambda f: encounters.by_demographics(f.encounters, f.patients, AS_OF),
     "episodes": lambda f: episodes.episodes(f.encounters),
     "features": lambda f: features.discharge_features(f.patients, f.encounters, f.readings, AS_OF),
     "fences": lambda f: outliers.value_fences(f.observations),
-    "orphans": lambda f: integrity.orphans({ENCOUNTER: f.encounters}, f.patients),
+    "orphans": lambda f: integrity.orphans({ENCOUNTER: f.encounters}, _unknown_ids(f)),
     "patients": lambda f: patients.summary(f.patients, f.encounters, f.observations, AS_OF),
     "postal codes": lambda f: demographics.by_postal_code(f.patients),
     "pressure": lambda f: vitals.pressure_control(f.patients, f.readings, 2024, AS_OF),

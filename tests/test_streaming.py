@@ -32,18 +32,17 @@ OUTPUTS = {
 }
 
 
-def _deliver_half(feed: str, inbox: Path, job: str, half: int) -> None:
-    """Put half of a job's rows in its inbox: in the order of landing only if it needs that."""
+def _deliver_third(feed: str, inbox: Path, job: str, third: int) -> None:
+    """Put a third of a job's rows in its inbox: in the order of landing only if it needs that."""
     for resource in cli.STREAMS[job].inputs:
         rows = pq.read_table(f"{feed}/landed_{resource.table}.parquet")
         if job == "daily-vitals":
             rows = rows.sort_by("_ingest_timestamp")
         else:
             rows = rows.take(random.Random(2).sample(range(len(rows)), len(rows)))
-        middle = len(rows) // 2
         (inbox / resource.table).mkdir(parents=True, exist_ok=True)
-        part = rows[middle:] if half else rows[:middle]
-        pq.write_table(part, inbox / resource.table / f"{half}.parquet")
+        part = rows[len(rows) * third // 3 : len(rows) * (third + 1) // 3]
+        pq.write_table(part, inbox / resource.table / f"{third}.parquet")
 
 
 @pytest.fixture(scope="module")
@@ -53,31 +52,38 @@ def feed(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def interrupted(spark, feed, tmp_path_factory) -> dict[str, tuple[Path, int]]:
-    """Each job's store and number of stops: its second increment dies once at every table."""
+    """Each job's store and number of stops.
+
+    In its second increment a job dies just before, and then just after, each table takes its rows.
+    """
     root, publish = tmp_path_factory.mktemp("streams"), Table._publish
-    unstable_stores, failed_tables = set(), set()
+    unstable_stores, past_stops = set(), set()
 
-    def publish_or_stop(table: Table, state: Version) -> None:
-        if Path(table.path).parent in unstable_stores and table.path not in failed_tables:
-            failed_tables.add(table.path)
+    def stop_once(table: Table, moment: str) -> None:
+        if Path(table.path).parent in unstable_stores and (table.path, moment) not in past_stops:
+            past_stops.add((table.path, moment))
             raise RuntimeError("the job was stopped")
+
+    def publish_or_stop(table: Table, state: Version) -> None:
+        stop_once(table, "before")
         publish(table, state)
+        stop_once(table, "after")
+
+    def stops_until_done(command: list[str]) -> int:
+        try:
+            return cli.main(command)
+        except StreamingQueryException as error:
+            assert "the job was stopped" in str(error)
+        return 1 + stops_until_done(command)
 
     def run(job: str) -> tuple[Path, int]:
         inbox, store, stops = root / job / "inbox", root / job / "store", 0
         command = ["stream", job, f"--inbox={inbox}", f"--store={store}"]
-        command.append(f"--ranges={feed}/vital_ranges.parquet")
-        _deliver_half(feed, inbox, job, 0)
-        cli.main(command)
-        _deliver_half(feed, inbox, job, 1)
-        unstable_stores.add(store)
-        while True:
-            try:
-                cli.main(command)
-                return store, stops
-            except StreamingQueryException as error:
-                assert "the job was stopped" in str(error)
-                stops += 1
+        for third in range(3):
+            _deliver_third(feed, inbox, job, third)
+            stops += stops_until_done([*command, f"--ranges={feed}/vital_ranges.parquet"])
+            unstable_stores.add(store)
+        return store, stops
 
     with patch.object(Table, "_publish", publish_or_stop), ThreadPoolExecutor() as pool:
         return dict(zip(OUTPUTS, pool.map(run, OUTPUTS)))
@@ -130,6 +136,7 @@ def test_daily_windows_keep_no_state_for_closed_days(spark, tmp_path):
         days = summarise_daily_vitals(stream_landed(spark, str(inbox), OBSERVATION), store)
     stored = {day for (day,) in values_of(days.read(), "reading_date")}
     assert stored == set(map(date.fromisoformat, loads.values()))
-    for operator in (0, 1):
-        state = spark.read.load(f"{store}/progress", format="statestore", operatorId=operator)
-        assert state.count() == 2
+    operators = values_of(spark.read.load(f"{store}/progress", "state-metadata"), "operatorId")
+    assert operators
+    for (operator,) in operators:
+        assert spark.read.load(f"{store}/progress", "statestore", operatorId=operator).count() == 2
