@@ -1,4 +1,4 @@
-"""Rewriting the many small files that frequent appends leave in a partitioned table."""
+"""Rewriting the many small files that frequent appends leave in a table."""
 
 from math import ceil
 from typing import NamedTuple
@@ -35,7 +35,7 @@ def layouts(table: Table) -> Layouts:
     """The layout of each partition of a table. Only the files' footers are read."""
     if table.is_empty():
         return {}
-    partition = F.col(table.partition_by).cast("string").alias("partition")
+    partition = table.partition_name.alias("partition")
     files = table.read().groupBy(partition, "_metadata.file_path", "_metadata.file_size").count()
     totals = files.groupBy("partition").agg(F.count("*"), F.sum("file_size"), F.sum("count"))
     return {name: Layout(*figures) for name, *figures in totals.collect()}
@@ -54,8 +54,7 @@ def _regrouped(table: Table, crowded: Layouts, target_bytes: int) -> DataFrame:
     rows = table.read(partitions=crowded)
     # Where a row was read is the same in a retry, and spreads even identical rows.
     origin = F.xxhash64("_metadata.file_path", "_metadata.file_block_start", rows[0])
-    partition = F.col(table.partition_by).cast("string")
-    placed = rows.withColumns({"_origin": origin, "_partition": partition})
+    placed = rows.withColumns({"_origin": origin, "_partition": table.partition_name})
     task = ((F.col("_first_file") + F.pmod("_origin", "_files")) % tasks).cast("int")
     regrouped = join_null_safe(placed, plan, ["_partition"]).repartitionById(tasks, task)
     return regrouped.drop("_origin", *plan.columns)
@@ -74,7 +73,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Layouts:
     }
 
     def check_counts(rewritten: DataFrame) -> None:
-        counts = rewritten.groupBy(F.col(table.partition_by).cast("string")).count()
+        counts = rewritten.groupBy(table.partition_name).count()
         if dict(counts.collect()) != {name: layout.rows for name, layout in crowded.items()}:
             raise CompactionError(f"row counts of {table.path} changed in compaction")
 

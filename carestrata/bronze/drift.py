@@ -1,74 +1,72 @@
-"""Which fields and types the senders really use, at any depth of their JSON."""
+"""Which fields and types the senders really use, at any depth of their JSON.
+
+Billions of lines come in few shapes. So each line is emptied of its values, equal shapes are
+counted, and only the distinct ones are walked in Python; Spark has no function for unknown depths.
+"""
 
 import json
-from collections import Counter
-from collections.abc import Iterator
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestrata.functions.documents import is_object
-from carestrata.operators.columns import computed_once, on_all_cores
+from carestrata.operators.columns import on_all_cores
 from carestrata.session import shipped
 from carestrata.sources.workspace import staged
 
-_JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean"}
-_ROOT = "root"
+_JSON_TYPES = {dict: "object", list: "array", str: "string", int: "number", bool: "boolean"}
+_TEXT = r'(?:[^"\\]++|\\.)*+'
+
 
+def _shape(line: Column) -> Column:
+    """A JSON text with its keys kept, its strings emptied and its numbers cut to one digit."""
+    key, string, number = rf'("{_TEXT}"\s*+:)', rf'("){_TEXT}(")', r"-?(\d)[\d.eE+-]*+"
+    return F.regexp_replace(line, f"{key}|{string}|{number}", "$1$2$3$4")
 
-def _typed_paths(document: dict) -> frozenset[tuple[str, str]]:
-    found, pending = {("", _ROOT)}, list(document.items())
+
+def _typed_paths(shape: str) -> list[dict[str, str]]:
+    found, pending = set(), list(json.loads(shape).items())
     while pending:
         path, value = pending.pop()
-        if value is None:
-            continue
-        found.add((path, _JSON_TYPES[type(value)]))
-        if type(value) is dict:
+        if value is not None:
+            # Half a surrogate pair is valid JSON, but can't be stored as text.
+            found.add((path.encode(errors="replace").decode(), _JSON_TYPES[type(value)]))
+        if isinstance(value, dict):
             pending += [(f"{path}.{key}", member) for key, member in value.items()]
-        elif type(value) is list:
+        elif isinstance(value, list):
             pending += [(f"{path}[]", element) for element in value]
-    return frozenset(found)
+    return [{"path": path, "json_type": json_type} for path, json_type in found]
 
 
 @shipped
-def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count lines per delivery, path and type within each batch, so little is left to shuffle."""
-    decode = json.JSONDecoder(parse_int=float).decode
-    for batch in batches:
-        labels, batch_ids, lines = (column.to_pylist() for column in batch.columns)
-        shapes = Counter(zip(labels, batch_ids, (_typed_paths(decode(line)) for line in lines)))
-        counts = Counter()
-        for (label, batch_id, paths), line_count in shapes.items():
-            for path, json_type in paths:
-                counts[label, batch_id, path.encode(errors="replace"), json_type] += line_count
-        if counts:
-            names = ["resource_type", "batch_id", "path", "json_type", "lines"]
-            yield pa.record_batch([*zip(*counts), list(counts.values())], names=names)
+def _paths_of_shapes(shapes: pd.Series) -> pd.Series:
+    return shapes.map(_typed_paths)
 
 
 def field_report(lines: DataFrame) -> DataFrame:
     """One row per label, JSON path and type, with the deliveries in which it was first and last.
 
     ``is_new`` marks what the label's first delivery didn't have, and ``has_conflict`` a path that
-    comes in several types. Spark has no function that walks JSON of unknown depth, so each task
-    walks its own lines.
+    comes in several types.
     """
-    checked = on_all_cores(lines).withColumn("_is_object", computed_once(is_object(F.col("_raw"))))
-    objects = checked.where("_is_object").select("_resource_type", "_batch_id", "_raw")
-    counted = objects.mapInArrow(
-        _count_paths,
-        "resource_type string, batch_id bigint, path binary, json_type string, lines bigint",
+    shape = F.when(is_object(F.col("_raw")), _shape(F.col("_raw"))).alias("shape")
+    per_shape = on_all_cores(lines).groupBy(F.col("_resource_type").alias("resource_type"), shape)
+    shapes = per_shape.agg(
+        F.count("*").alias("lines"),
+        F.min("_batch_id").alias("first"),
+        F.max("_batch_id").alias("last"),
     )
-    path = F.col("path").cast("string").alias("path")
-    fields = counted.groupBy("resource_type", path, "json_type").agg(
+    shapes = staged(shapes, "line-shapes").where(F.col("shape").isNotNull())
+
+    paths = F.pandas_udf(_paths_of_shapes, "array<struct<path:string,json_type:string>>")
+    per_field = shapes.select("*", F.inline(paths("shape")))
+    fields = per_field.groupBy("resource_type", "path", "json_type").agg(
         F.sum("lines").alias("line_count"),
-        F.min("batch_id").alias("first_batch_id"),
-        F.max("batch_id").alias("last_batch_id"),
+        F.min("first").alias("first_batch_id"),
+        F.max("last").alias("last_batch_id"),
     )
-    fields, is_root = staged(fields, "fields"), F.col("json_type") == _ROOT
-    first_deliveries = fields.groupBy("resource_type").agg(F.min("first_batch_id").alias("start"))
+    first_deliveries = shapes.groupBy("resource_type").agg(F.min("first").alias("start"))
     types = F.count("*").over(Window.partitionBy("resource_type", "path"))
     flags = {"is_new": F.col("first_batch_id") > F.col("start"), "has_conflict": types > 1}
-    reported = fields.where(~is_root).join(first_deliveries, "resource_type")
-    return reported.withColumns(flags).drop("start")
+    return fields.join(first_deliveries, "resource_type").withColumns(flags).drop("start")

@@ -94,7 +94,8 @@ def bronze_compaction(
     before = small_frame(spark, earlier, "ingest_date date, files_before bigint")
     rows = table.read()
     ids = rows.groupBy("ingest_date").agg(F.count_distinct("_row_id").alias("distinct_row_ids"))
-    parts = rows.groupBy("ingest_date", "_source_file", "_metadata.file_path").count()
+    file_path = F.input_file_name().alias("file_path")
+    parts = rows.groupBy("ingest_date", "_source_file", file_path).count()
     after = parts.groupBy("ingest_date").agg(
         F.sum("count").alias("row_count"),
         F.count_distinct("_source_file").alias("source_files"),

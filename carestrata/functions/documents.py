@@ -32,13 +32,13 @@ _STRICT = {
 
 def has_content(line: Column) -> Column:
     """Whether a line holds anything but spaces and tabs."""
-    return F.ltrim(line, F.lit(" \t")) != ""
+    return line.rlike(r"[^ \t]")
 
 
 def _sealed(line: Column, before: str = "", after: str = "") -> Column:
     """The JSON text of a line and the seal in one array; null unless the line opens an object."""
     text = F.concat(F.lit(f"{before}["), line, F.lit(f',{{"{_SEAL}":true}}]{after}'))
-    return F.when(F.ltrim(line, F.lit(" \t")).startswith("{"), text)
+    return F.when(line.rlike(r"\A[ \t]*\{"), text)
 
 
 def is_object(line: Column) -> Column:

@@ -16,7 +16,7 @@ def _rewrite(table: Table, touched: Partitions, keys: DataFrame, rows: DataFrame
 
 
 def merge(table: Table, key: Sequence[str], replaced: DataFrame, rows: DataFrame) -> int:
-    """Delete the rows of a partitioned table whose key is in ``replaced`` and add ``rows``.
+    """Delete the stored rows whose key is in ``replaced`` and add ``rows``.
 
     Both happen in one step. Only partitions that hold a replaced key are rewritten; rows for other
     partitions are added beside the files already there.

@@ -5,6 +5,7 @@ bronze is appended to, and silver and the encounter mart rewrite only the partit
 The marts equal those of a full run with quarantine, in whatever order the files arrive.
 """
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -27,6 +28,8 @@ from carestrata.sources.schemas import ENCOUNTER, OBSERVATION, PATIENT, RESOURCE
 from carestrata.sources.tables import Marks, Table
 from carestrata.streaming.runner import catch_up
 
+log = logging.getLogger(__name__)
+
 
 def _passes() -> Column:
     return F.size("failed_checks") == 0
@@ -60,6 +63,7 @@ class GrowingLake:
                 partial(self._merge, OBSERVATION, observations),
                 partial(self._merge, ENCOUNTER, encounters),
                 partial(summary.apply, encounters, counts=_passes()),
+                partial(self._keep_other_lines, lines, marks),
             ]
             concurrently(self.spark, call, merges)
 
@@ -75,6 +79,13 @@ class GrowingLake:
         new = versions(bronze.read_last_write(), resource)
         return new.withColumn("failed_checks", suite_for(resource, self.as_of).broken_rules())
 
+    def _keep_other_lines(self, lines: DataFrame, marks: Marks) -> None:
+        """No file is offered twice, so those of no known kind are kept instead of passed over."""
+        is_known = F.col("_resource_type").isin([resource.label for resource in RESOURCES])
+        table = self.table("bronze", "other_lines")
+        if count := table.append(lines.where(~is_known.eqNullSafe(True)), marks=marks):
+            log.warning("%d lines are in files of no known kind; see %s", count, table.path)
+
     def _merge(self, resource: Resource, new: DataFrame) -> Table:
         silver = self.table("silver", resource.table, PARTITION_COLUMNS[resource])
         upsert_newer(silver, with_partition(new, resource), resource.key, DELIVERY_ORDER)

@@ -59,19 +59,27 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply the library's defaults to a session, leaving alone whatever its owner has set."""
-    defaults = LIBRARY_DEFAULTS | (LOCAL_DEFAULTS if is_local(spark) else CLUSTER_DEFAULTS)
+def _set_where_unset(spark: SparkSession, defaults: Mapping[str, str]) -> None:
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+
+
+def configure(spark: SparkSession) -> SparkSession:
+    """Apply the library's defaults to a session, leaving alone whatever its owner has set."""
+    _set_where_unset(spark, LIBRARY_DEFAULTS)
+    _set_where_unset(spark, LOCAL_DEFAULTS if is_local(spark) else CLUSTER_DEFAULTS)
     return spark
 
 
 def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. The master and all sizing come from ``options`` or ``spark-submit``."""
+    """Start a session. A cluster's master and sizing come from ``options`` or ``spark-submit``."""
     builder = SparkSession.builder.appName("carestrata")
-    return configure(builder.config(map={**APPLICATION_DEFAULTS, **(options or {})}).getOrCreate())
+    spark = builder.config(map={**APPLICATION_DEFAULTS, **(options or {})}).getOrCreate()
+    if is_local(spark):
+        cores = spark.sparkContext.defaultParallelism
+        _set_where_unset(spark, {"spark.sql.shuffle.partitions": str(cores)})
+    return configure(spark)
 
 
 def concurrently(

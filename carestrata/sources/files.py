@@ -4,6 +4,10 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Options of a file stream. By default Spark skips a file that is a week older than the newest one,
+# and a late delivery that is moved into place keeps its old modification time.
+EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system, which needn't exist yet."""
@@ -17,9 +21,17 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(self._root, name) if name else self._root
 
+    @property
+    def depth(self) -> int:
+        """The number of names in the folder's absolute path."""
+        return self._store.makeQualified(self._root).depth()
+
     def exists(self, name: str = "") -> bool:
         return self._store.exists(self._at(name))
 
+    def is_folder(self, name: str) -> bool:
+        return self._store.getFileStatus(self._at(name)).isDirectory()
+
     def create(self, name: str = "") -> None:
         self._store.mkdirs(self._at(name))
 

@@ -1,23 +1,27 @@
 """NDJSON deliveries as lines with their provenance.
 
-A source folder holds the files of each kind of resource under a name that starts with its label or
-table name, such as ``Patient.000.ndjson``, ``patients.ndjson.gz`` or ``patients/``. Folders named
-``key=value`` anywhere on a file's path say more about it:
+A file holds the kind of resource that is named first on its path below the source folder, as in
+``b105-Patient-000.ndjson``, ``2025-01-06/patients.ndjson.gz`` or ``Patient/part-7``. Folders named
+``key=value`` on that path say more about it:
 
-``resource_type=Patient``    the label
+``resource_type=Patient``    the label, whatever the names say
 ``batch_id=105``             the delivery's number
 ``delivered_at=<micros>``    the delivery's time; by default the file's modification time
 ``source_file=<name>``       the files below are the parts of one large file of that name
 """
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.functions.documents import has_content
-from carestrata.sources.files import Folder
+from carestrata.sources.files import EVERY_FILE, Folder
 from carestrata.sources.schemas import RESOURCES, Resource
 from carestrata.sources.tables import NULL_PARTITION
 
+_NAMED_KIND = f"(?i:(?<![a-z])({'|'.join(resource.label for resource in RESOURCES)}))"
 _BYTE_ORDER_MARK = "\ufeff"
 
 _ARCHIVE_COLUMNS = {
@@ -47,14 +51,24 @@ def _folder_text(key: str) -> Column:
     return F.when(value.contains("%"), _unescaped(_unescaped(value))).otherwise(value)
 
 
-def _label_from_path() -> Column:
-    path = F.col("_metadata.file_path")
-    by_name = [
-        F.when(path.rlike(rf"/(?:{kind.label}|{kind.table})[^/]*{below}\z"), kind.label)
-        for below in ("", "/.*")
-        for kind in RESOURCES
-    ]
-    return F.coalesce(_folder_text("resource_type"), *by_name)
+def _label_from_path(source: Folder) -> Column:
+    """The label of a row's file; null if its path names no kind of resource."""
+    source_folder = f"^[^/]*+(?://[^/]*+)?(?:/[^/]++){{{source.depth}}}"
+    named = F.regexp_extract("_metadata.file_path", f"{source_folder}.*?{_NAMED_KIND}", 1)
+    return F.coalesce(_folder_text("resource_type"), F.nullif(F.initcap(named), F.lit("")))
+
+
+def _paths_of(resource: Resource, source: Folder, below: str = "") -> Iterator[str]:
+    """The files and whole folders of one kind of resource, relative to the source."""
+    for name in source.names(below):
+        if name.startswith("resource_type="):
+            label = name.removeprefix("resource_type=")
+        else:
+            label = next((named.title() for named in re.findall(_NAMED_KIND, name)), None)
+        if label == resource.label:
+            yield below + name
+        elif label is None and source.is_folder(below + name):
+            yield from _paths_of(resource, source, f"{below}{name}/")
 
 
 def _with_provenance(text: DataFrame, label: Column) -> DataFrame:
@@ -70,16 +84,18 @@ def _with_provenance(text: DataFrame, label: Column) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, source: str, resource: Resource) -> DataFrame:
-    """The non-blank lines of one kind of resource. Fails if the source holds no such name."""
-    names = f"{{{resource.label}*,{resource.table}*,resource_type={resource.label}}}"
-    text = spark.read.text(f"{source}/{names}", recursiveFileLookup=True)
+    """The non-blank lines of one kind of resource. Fails if nothing in the source names it."""
+    paths = [f"{source}/{path}" for path in _paths_of(resource, Folder(spark, source))]
+    if not paths:
+        raise FileNotFoundError(f"no {resource.label} files in {source}")
+    text = spark.read.text(paths, recursiveFileLookup=True)
     return _with_provenance(text, F.lit(resource.label))
 
 
 def stream_lines(spark: SparkSession, source: str, **options: str) -> DataFrame:
     """The non-blank lines of all files in a source, each file once, as they appear."""
-    text = spark.readStream.options(**options).text(source, recursiveFileLookup=True)
-    return _with_provenance(text, _label_from_path())
+    text = spark.readStream.options(**EVERY_FILE | options).text(source)
+    return _with_provenance(text, _label_from_path(Folder(spark, source)))
 
 
 def archived_lines(archive: DataFrame, resource: Resource | None = None) -> DataFrame:

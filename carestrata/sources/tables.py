@@ -17,7 +17,7 @@ from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +29,7 @@ log = logging.getLogger(__name__)
 
 # Spark's folder name for a null or empty partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_WRITES = "data/_write"
 
 Partitions = Collection[str | None]
 Marks = Mapping[str, int]
@@ -40,8 +41,9 @@ def quoted(name: str) -> str:
 
 
 def _partition_of(folder: str) -> str | None:
-    value = unquote(folder.rpartition("=")[2])
-    return None if value == NULL_PARTITION else value
+    """A folder's partition. An unpartitioned table counts as one null partition."""
+    key, _, value = folder.rpartition("=")
+    return None if key == _WRITES or value == NULL_PARTITION else unquote(value)
 
 
 @dataclass(frozen=True)
@@ -76,6 +78,11 @@ class Table:
     def partition_by(self) -> str | None:
         return self._partition_by or self.version().partition_by
 
+    @property
+    def partition_name(self) -> Column:
+        """The partition of a row, as methods that take ``partitions`` name it."""
+        return (F.col(self.partition_by) if self.partition_by else F.lit(None)).cast("string")
+
     @property
     def schema(self) -> StructType:
         return StructType.fromJson(self.version().schema)
@@ -121,8 +128,7 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[str | None]:
         """The names of the partitions that rows belong to."""
-        values = rows.select(F.col(self.partition_by).cast("string")).distinct()
-        return {value for (value,) in values.collect()}
+        return {name for (name,) in rows.select(self.partition_name).distinct().collect()}
 
     def partitions_changed_since(self, version: int) -> set[str | None]:
         """The partitions that have gained, lost or changed rows after a version."""
@@ -165,7 +171,7 @@ class Table:
         if column and not arranged:
             rows = rows.hint("rebalance", column)
 
-        write, seen = f"data/_write={uuid4()}", Observation()
+        write, seen = f"{_WRITES}={uuid4()}", Observation()
         counted = rows.observe(seen, F.count("*").alias("rows"))
         counted.write.save(f"{self.path}/{write}", format=file_format, partitionBy=column)
         written = seen.get["rows"]
@@ -197,11 +203,10 @@ class Table:
         return self.version().file_format or self.spark.conf.get(TABLE_FORMAT, DEFAULT_TABLE_FORMAT)
 
     def _load(self, folders: list[str], schema: StructType, file_format: str) -> DataFrame:
-        reader = self.spark.read.format(file_format).schema(schema)
         if not folders:
-            return reader.load([]).limit(0)
+            return self.spark.createDataFrame([], schema).limit(0)
         paths = [f"{self.path}/{folder}" for folder in folders]
-        rows = reader.load(paths, basePath=f"{self.path}/data")
+        rows = self.spark.read.load(paths, file_format, schema, basePath=f"{self.path}/data")
         return rows.selectExpr(*map(quoted, schema.names))
 
     @staticmethod

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestrata.sources.files import EVERY_FILE
 from carestrata.sources.schemas import Resource
 from carestrata.sources.tables import Marks
 
@@ -19,7 +20,7 @@ def stream_landed(
     ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds the size of an increment.
     """
     reader = spark.readStream.schema(resource.landed_schema)
-    return reader.options(**options).parquet(folder, recursiveFileLookup=True)
+    return reader.options(**EVERY_FILE | options).parquet(folder)
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

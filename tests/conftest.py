@@ -78,9 +78,9 @@ def test_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def pending_results(request, spark, strained, test_data, tmp_path_factory):
-    """Starts the named jobs that the selected tests need, several at a time."""
+    """Starts the named jobs that the selected tests need, so they run beside the other tests."""
     feeds = {
         "sample": (spark, str(test_data / "sf0.01")),
         "large": (spark, str(test_data / "sf0.1")),

@@ -1,12 +1,34 @@
-"""A typed bronze table that grows with its deliveries."""
+"""Finding delivered files, and a typed bronze table that grows with them."""
 
 from carestrata.bronze.evolution import append_delivery
-from carestrata.sources.schemas import OBSERVATION
+from carestrata.operators.joins import union_all
+from carestrata.sources.ndjson import read_lines, stream_lines
+from carestrata.sources.schemas import OBSERVATION, RESOURCES
 from carestrata.sources.tables import Table
+from carestrata.streaming.ingest import land_lines
 from tests.compare import values_of
 from tests.records import landed, lines_frame, observation
 
 
+def test_batches_and_streams_label_files_alike(spark, tmp_path):
+    labels = {
+        "b105-Patient-000.ndjson": "Patient",
+        "2025-01-06/late/observations.ndjson": "Observation",
+        "inpatient_ENCOUNTERS.ndjson": "Encounter",
+        "Observation/of patient 7": "Observation",
+        "resource_type=Encounter/patients.ndjson": "Encounter",
+        "manifest.json": None,
+    }
+    source = tmp_path / "patient feed"
+    for path in labels:
+        (source / path).parent.mkdir(parents=True, exist_ok=True)
+        (source / path).write_text(path)
+    batch = union_all(read_lines(spark, str(source), resource) for resource in RESOURCES)
+    streamed = land_lines(stream_lines(spark, str(source)), str(tmp_path / "store")).read()
+    assert dict(values_of(streamed, "_raw", "_resource_type")) == labels
+    assert dict(values_of(batch, "_raw", "_resource_type")) | {"manifest.json": None} == labels
+
+
 def test_new_fields_become_columns_without_rewriting_stored_rows(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.replace(landed(spark, OBSERVATION, observation("old", "p1", "2024")))

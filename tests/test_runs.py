@@ -5,7 +5,6 @@ import json
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from carestrata.cli import main
 from carestrata.plans.run_log import read_log
@@ -96,7 +95,9 @@ def test_a_run_resumes_at_its_half_written_table(spark, source, lake, stop_befor
 def test_an_update_takes_in_only_what_is_new(spark, tmp_path, lake, stop_before_publishing):
     command = ["update", f"--source={tmp_path}/source", f"--lake={lake}", AS_OF]
     write_source(tmp_path / "source" / "delivered_at=1", PATIENTS, OBSERVATIONS, ENCOUNTERS)
+    (tmp_path / "source" / "Condition.ndjson").write_text("{}")
     main(command)
+    assert values_of(read_table(spark, f"{lake}/bronze/other_lines"), "_raw") == [("{}",)]
     mart = Table(spark, f"{lake}/gold/encounter_summary")
     march = mart.read(partitions=["2024-03"]).inputFiles()
 
@@ -114,7 +115,7 @@ def test_an_update_takes_in_only_what_is_new(spark, tmp_path, lake, stop_before_
 
 def test_a_missing_source_fails_before_anything_is_written(spark, tmp_path, lake):
     (tmp_path / "patients.ndjson").write_text("{}\n")
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError, match="no Observation files"):
         main(["bronze", f"--source={tmp_path}", f"--bronze={lake}"])
     assert not lake.exists()
 

@@ -1,5 +1,6 @@
 """Streams give the same tables however their input is cut and wherever they are stopped."""
 
+import os
 import random
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
@@ -110,11 +111,13 @@ def test_every_failing_observation_is_quarantined_once_with_its_reasons(spark, f
         assert sum(check in failed for (failed,) in reasons) == sum(load[column] for load in loads)
 
 
-def test_each_file_lands_once_despite_a_stop(spark, tmp_path, stop_before_publishing):
-    command = ["stream", "bronze", f"--inbox={tmp_path}/inbox", f"--store={tmp_path}/store"]
-    write_source(tmp_path / "inbox" / "batch_id=1", [patient("p1")] * 2)
+def test_each_file_lands_once_however_old_it_is(spark, tmp_path, stop_before_publishing):
+    inbox = tmp_path / "encounters-and-more"
+    command = ["stream", "bronze", f"--inbox={inbox}", f"--store={tmp_path}/store"]
+    write_source(inbox / "batch_id=1", [patient("p1")] * 2)
     cli.main(command)
-    write_source(tmp_path / "inbox" / "batch_id=2", [patient("p1")])
+    late = write_source(inbox / "batch_id=2", [patient("p1")])
+    os.utime(f"{late}/patients.ndjson", (1_000_000_000, 1_000_000_000))
     with stop_before_publishing("lines"):
         cli.main(command)
     for _ in range(2):

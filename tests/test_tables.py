@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carestrata.bronze import compaction
+from carestrata.cli import main
 from carestrata.operators.merges import merge, refresh_partitions, upsert_newer
 from carestrata.session import configure, small_frame
 from carestrata.settings import TABLE_FORMAT, WORK_FOLDER
@@ -124,6 +125,14 @@ def test_compaction_reaches_the_target_size_and_keeps_every_row(fragmented):
     assert not compaction.compact(fragmented, target)
 
 
+def test_an_unpartitioned_table_is_compacted_as_a_whole(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for _ in range(2):
+        table.append(spark.range(10, numPartitions=3))
+    main(["compact", f"--table={tmp_path}"])
+    assert (len(table.read().inputFiles()), table.read().count()) == (1, 20)
+
+
 def test_compaction_refuses_files_that_lost_rows(fragmented, monkeypatch):
     monkeypatch.setattr(compaction, "_regrouped", lambda table, *_: table.read().where("id > 9"))
     with pytest.raises(compaction.CompactionError):
