@@ -72,6 +72,7 @@ def append_delivery(table: Table, batch_id: int, lines: DataFrame) -> list[str]:
     if added:
         log.info("delivery %d adds the columns %s to %s", batch_id, added, table.path)
     fields = [*stored, *(StructField(name, TEXT) for name in added)]
+    lines = lines.withColumn("_batch_id", F.lit(batch_id).cast("bigint"))
     table.append(_typed_rows(lines, fields, spellings), marks={"delivery": batch_id})
     return added
 

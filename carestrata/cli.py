@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carestrata.bronze import append, compaction, ingest
+from carestrata.bronze import append, compaction, evolution, ingest
 from carestrata.catalog import named_queries
 from carestrata.gold import layer as gold_layer
 from carestrata.gold.refresh import IncrementalSummary
@@ -31,6 +31,8 @@ from carestrata.streaming.runner import stream_landed
 
 log = logging.getLogger(__name__)
 
+_KINDS = {resource.table: resource for resource in RESOURCES}
+
 
 class Stream(NamedTuple):
     """A streaming job and the landed tables that it reads; none means NDJSON files."""
@@ -38,10 +40,12 @@ class Stream(NamedTuple):
     job: Callable[..., Table]
     inputs: Sequence[Resource] = ()
     needs_ranges: bool = False
+    needs_key: bool = False
 
 
 STREAMS = {
     "bronze": Stream(stream_ingest.land_lines),
+    "protected-bronze": Stream(stream_ingest.land_lines, needs_key=True),
     "patients": Stream(stream_ingest.upsert_patients, [PATIENT]),
     "observations": Stream(stream_ingest.upsert_valid_observations, [OBSERVATION]),
     "encounter-summary": Stream(marts.summarise_encounters, [ENCOUNTER]),
@@ -112,8 +116,15 @@ def append_lines(spark: SparkSession, args: argparse.Namespace) -> None:
     append.append_new_lines(Table(spark, args.table), _all_lines(spark, args.source))
 
 
+def append_typed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a delivery to a typed bronze table, which gains a column for every new field."""
+    resource, table = _KINDS[args.kind], Table(spark, args.table)
+    table.create(resource.landed_schema)
+    evolution.append_delivery(table, args.batch_id, read_lines(spark, args.source, resource))
+
+
 def protect_lines(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Store a delivery's lines with the identifiers inside them encrypted."""
+    """Store all lines of a source with the identifiers inside them encrypted."""
     protected = raw_lines.protect_lines(_all_lines(spark, args.source), _key(spark))
     Table(spark, args.table).replace(protected)
 
@@ -151,7 +162,7 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Let a streaming job take in what has arrived since it last ran."""
-    job, resources, needs_ranges = STREAMS[args.job]
+    job, resources, needs_ranges, needs_key = STREAMS[args.job]
     limit = _increment_limit(args)
     inputs = [stream_landed(spark, f"{args.inbox}/{r.table}", r, **limit) for r in resources]
     inputs = inputs or [stream_lines(spark, args.inbox, **limit)]
@@ -159,7 +170,8 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
         if not args.ranges:
             raise SystemExit(f"{args.job} needs --ranges")
         inputs.append(read_table(spark, args.ranges))
-    log.info("%s is up to date", job(*inputs, args.store).path)
+    options = {"key": _key(spark)} if needs_key else {}
+    log.info("%s is up to date", job(*inputs, args.store, **options).path)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -215,6 +227,9 @@ def _parser() -> argparse.ArgumentParser:
 
     for action in (append_lines, protect_lines, merge_patients, merge_observations):
         command(action, "source", "table")
+    typed = command(append_typed, "source", "table")
+    typed.add_argument("kind", choices=_KINDS)
+    typed.add_argument("--batch-id", type=int, required=True, help="rises with each delivery")
     command(refresh_summary, "increment", "store")
     command(compact, "table").add_argument(
         "--target-bytes", type=int, default=compaction.TARGET_FILE_BYTES

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carestrata.functions.times import year_month
 from carestrata.gold.demographics import with_demographics
-from carestrata.gold.readmissions import with_readmission_flag
+from carestrata.gold.readmissions import periods, with_readmission_flag
 from carestrata.operators.graphs import ancestors
 
 SUMMARY_GROUP = ("year_month", "class_code", "facility_name")
@@ -37,7 +37,8 @@ def summarise(flagged: DataFrame) -> DataFrame:
 
 def encounter_summary(encounters: DataFrame) -> DataFrame:
     """The encounter mart: count, mean stay and readmissions by month, class and facility."""
-    return summarise(with_month(with_readmission_flag(encounters)))
+    flagged = with_readmission_flag(periods(encounters, "class_code", "facility_name"))
+    return summarise(with_month(flagged))
 
 
 def volume_by_type(encounters: DataFrame) -> DataFrame:
@@ -53,8 +54,8 @@ def by_demographics(encounters: DataFrame, patients: DataFrame, as_of: date) ->
 
     Encounters are summed per patient and class first, so the join sees no dominant patient.
     """
-    per_patient = with_readmission_flag(encounters).groupBy("patient_id", "class_code")
-    sums = per_patient.agg(
+    flagged = with_readmission_flag(periods(encounters, "class_code"))
+    sums = flagged.groupBy("patient_id", "class_code").agg(
         F.count("*").alias("encounters"),
         F.count("los_hours").alias("measured"),
         F.sum("los_hours").alias("hours"),
@@ -77,7 +78,7 @@ def by_owner(encounters: DataFrame, organizations: DataFrame) -> DataFrame:
     counts = ("encounter_count", "readmission_count")
     sums = [F.sum(name).alias(name) for name in counts]
     totals = (
-        with_readmission_flag(encounters)
+        with_readmission_flag(periods(encounters, "facility_id"))
         .groupBy("patient_id", "facility_id")
         .agg(F.count("*").alias(counts[0]), F.count_if("is_readmission").alias(counts[1]))
         .join(members, "facility_id")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestrata.functions.times import hours_between, utc_date
+from carestrata.gold.readmissions import periods
 from carestrata.gold.stays import has_ordered_period, is_completed, is_finished, is_inpatient
 from carestrata.operators.intervals import holding_interval
 from carestrata.operators.timelines import Timeline, greatest, total
@@ -13,7 +14,7 @@ from carestrata.operators.timelines import Timeline, greatest, total
 
 def episodes(encounters: DataFrame) -> DataFrame:
     """Join each patient's overlapping and touching encounters, so that a transfer counts once."""
-    completed = encounters.where(is_completed())
+    completed = periods(encounters.where(is_completed()), "class_code", "facility_id")
     opens = F.coalesce(F.col("admit_ts") > F.col("covered_until"), F.lit(True))
     timeline = (
         Timeline.of(completed, ["patient_id"], ["admit_ts", "encounter_id"])
@@ -80,10 +81,10 @@ def link_observations(observations: DataFrame, encounters: DataFrame) -> DataFra
     """
     points = observations.select("patient_id", "observation_id", "effective_datetime")
     detail = F.struct("encounter_id", "class_code", "facility_id", "admit_ts")
-    periods = encounters.select("patient_id", "encounter_id", "admit_ts", "discharge_ts", detail)
+    spans = encounters.select("patient_id", "encounter_id", "admit_ts", "discharge_ts", detail)
     linked = holding_interval(
         points.toDF("patient_id", "id", "at"),
-        periods.toDF("patient_id", "id", "start", "end", "detail"),
+        spans.toDF("patient_id", "id", "start", "end", "detail"),
         "patient_id",
     )
     return linked.select(

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from carestrata.functions.ages import age_years
 from carestrata.functions.times import DAY, utc_date
-from carestrata.gold.readmissions import READMISSION_DAYS, is_index_stay
+from carestrata.gold.readmissions import READMISSION_DAYS, is_index_stay, periods
 from carestrata.gold.stays import is_inpatient, is_inpatient_stay, los_hours
 from carestrata.gold.vitals import READING_ORDER
-from carestrata.operators.joins import union_all
+from carestrata.operators.joins import join_skewed, union_all
 from carestrata.operators.timelines import Running, greatest, look_back, total
 from carestrata.silver.readings import is_vital
 
@@ -19,7 +19,8 @@ _STAY = ("encounter_id", "patient_id", "facility_id", "type_code", "discharge_ts
 
 def with_patient_at_admission(stays: DataFrame, patients: DataFrame) -> DataFrame:
     """Add the patient's ``gender`` and ``age_years`` at admission; null for unknown patients."""
-    joined = stays.join(patients.select("patient_id", "gender", "birth_date"), "patient_id", "left")
+    details = patients.select("patient_id", "gender", "birth_date")
+    joined = join_skewed(stays, details, ["patient_id"], "left")
     age = age_years(F.col("birth_date"), utc_date("admit_ts"))
     return joined.withColumn("age_years", age).drop("birth_date")
 
@@ -43,7 +44,8 @@ def discharge_features(
         "discharge": discharged,
         "month_after": discharged + READMISSION_DAYS * DAY,
     }
-    events = union_all([encounters, readings.where(is_vital("pulse") | is_vital("oxygen"))])
+    visits = periods(encounters, "status", "class_code", "type_code", "facility_id")
+    events = union_all([visits, readings.where(is_vital("pulse") | is_vital("oxygen"))])
     totals = look_back(
         events.withColumn("event_id", F.coalesce("encounter_id", "observation_id")),
         "patient_id",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carestrata.functions.times import DAY, instant, micros_between
 from carestrata.gold.readmissions import index_stays, with_next_admission
 from carestrata.gold.stays import is_inpatient_stay
-from carestrata.operators.joins import labelled_union
+from carestrata.operators.joins import join_skewed, labelled_union
 from carestrata.sources.workspace import staged
 
 
@@ -19,7 +19,7 @@ def person_rates(encounters: DataFrame, persons: DataFrame, as_of: date) -> Data
     discharging facility. ``persons`` maps each ``patient_id`` to its ``person_id``.
     """
     stays = encounters.where(is_inpatient_stay())
-    stays = staged(stays.join(persons, "patient_id", "left"), "stays-of-persons")
+    stays = staged(join_skewed(stays, persons, ["patient_id"], "left"), "stays-of-persons")
     rekeyed = stays.withColumn("patient_id", F.coalesce("person_id", "patient_id"))
     keyed_by = {"record": index_stays(stays, as_of), "person": index_stays(rekeyed, as_of)}
     by_person, readmitted = F.col("keyed_by") == "person", F.col("readmitted")

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from carestrata.functions.times import in_year
 from carestrata.gold.demographics import with_age_band
-from carestrata.gold.readmissions import with_readmission_flag
+from carestrata.gold.readmissions import periods, with_readmission_flag
 from carestrata.gold.stays import EMERGENCY, is_finished, is_inpatient
 
 _ENCOUNTER_COUNTS = ("encounter_count", "inpatient_count", "emergency_count", "readmission_count")
 
 
 def _use_of_care(encounters: DataFrame) -> DataFrame:
-    per_facility = with_readmission_flag(encounters).groupBy("patient_id", "facility_id")
-    visits = per_facility.agg(
+    flagged = with_readmission_flag(periods(encounters, "class_code", "facility_id"))
+    visits = flagged.groupBy("patient_id", "facility_id").agg(
         F.count("*").alias("encounter_count"),
         F.count_if(is_inpatient()).alias("inpatient_count"),
         F.count_if(F.col("class_code") == EMERGENCY).alias("emergency_count"),

@@ -65,34 +65,20 @@ def gold_summary_incremental_refresh(
 
 def readmission_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each encounter's length of stay, and whether it came within 30 days of the one before."""
-    return readmissions.with_readmission_flag(Feed(spark, data_dir).encounters).select(
-        "encounter_id",
-        "patient_id",
-        "admit_ts",
-        "discharge_ts",
-        "los_hours",
-        "prior_discharge_ts",
-        "is_readmission",
-    )
+    periods = readmissions.periods(Feed(spark, data_dir).encounters)
+    return readmissions.with_readmission_flag(periods).drop("prior_encounter_id")
 
 
 def readmission_any_prior(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each encounter came within 30 days of any earlier discharge of its patient."""
-    return readmissions.with_any_prior_flag(Feed(spark, data_dir).encounters).select(
-        "encounter_id", "patient_id", "admit_ts", "last_discharge_ts", "gap_hours", "is_readmission"
-    )
+    periods = readmissions.periods(Feed(spark, data_dir).encounters)
+    return readmissions.with_any_prior_flag(periods).drop("discharge_ts")
 
 
 def followed_by_readmission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the patient came back within 30 days after each encounter."""
-    return readmissions.with_return_flag(Feed(spark, data_dir).encounters).select(
-        "encounter_id",
-        "patient_id",
-        "discharge_ts",
-        "next_encounter_id",
-        "next_admit_ts",
-        "readmitted",
-    )
+    periods = readmissions.periods(Feed(spark, data_dir).encounters)
+    return readmissions.with_return_flag(periods).drop("admit_ts")
 
 
 def inpatient_readmission_rate(

@@ -28,6 +28,11 @@ def within_window(discharge: str, admission: str) -> Column:
     return F.coalesce(micros_between(discharge, admission) <= READMISSION_DAYS * DAY, F.lit(False))
 
 
+def periods(encounters: DataFrame, *kept: str) -> DataFrame:
+    """The columns that place encounters on their patient's timeline, and some ``kept`` others."""
+    return encounters.select("encounter_id", "patient_id", "admit_ts", "discharge_ts", *kept)
+
+
 def _on_timeline(value: Column) -> Column:
     """The value for encounters with a patient and an admission time, and null for the others."""
     return F.when(F.col("patient_id").isNotNull() & F.col("admit_ts").isNotNull(), value)
@@ -90,7 +95,7 @@ def with_next_admission(encounters: DataFrame, asks: Column, counts: Column) ->
     That is the patient's first admission after the discharge for which ``counts`` holds.
     """
     return look_ahead(
-        encounters,
+        periods(encounters, "status", "class_code", "type_code", "facility_id"),
         "patient_id",
         "encounter_id",
         known_at=F.when(counts, F.unix_micros("admit_ts")),

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from carestrata.gold.encounters import SUMMARY_SCHEMA, summarise, with_month
 from carestrata.gold.readmissions import with_readmission_flag
+from carestrata.operators.joins import join_skewed
 from carestrata.operators.merges import merge, refresh_partitions
 from carestrata.operators.versions import latest, newer_versions
 from carestrata.silver.flatten import version_order
@@ -28,8 +29,9 @@ _SUMMED = ("encounter_id", "patient_id", "class_code", "facility_name", "admit_t
 
 def _affected_timelines(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The changed encounters, and the stored ones of each patient who gains or loses by them."""
-    patients = changes.select(F.explode(F.array("patient_id", "replaced.patient_id")))
-    others = stored.join(patients.toDF("patient_id").distinct(), "patient_id", "left_semi")
+    old_and_new = F.array("patient_id", "replaced.patient_id")
+    patients = changes.select(F.explode(old_and_new).alias("patient_id"))
+    others = join_skewed(stored, patients.distinct(), ["patient_id"], "left_semi")
     others = others.join(changes.where(F.col("replaced").isNotNull()), ENCOUNTER.key, "left_anti")
     return others.unionByName(changes.drop("replaced"), allowMissingColumns=True)
 

@@ -7,6 +7,7 @@ written to the work folder, which keeps plans short and survives the loss of exe
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carestrata.operators.joins import join_skewed
 from carestrata.sources.workspace import staged, staged_and_measured
 
 
@@ -16,13 +17,13 @@ def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours over to its least one."""
-    joined = edges.join(_least_neighbours(edges, "low"), "low", "left")
+    joined = join_skewed(edges, _least_neighbours(edges, "low"), ["low"], "left")
     return joined.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
-    joined = edges.join(_least_neighbours(edges, "high"), "high")
+    joined = join_skewed(edges, _least_neighbours(edges, "high"), ["high"], "left")
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("least").alias("low")).distinct()
 

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carestrata.operators.columns import computed_once
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames, matched by column name; missing columns are null."""
@@ -24,3 +26,14 @@ def join_null_safe(
     renamed = {key: f"_right_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def join_skewed(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join rows in which one key may dominate to a table that has one row per key.
+
+    Spark splits an oversized join partition among tasks, but only if both sides come straight from
+    a shuffle. A table that was just deduplicated or aggregated by the key isn't shuffled again,
+    which silently turns the splitting off. Deriving its key anew brings the shuffle back.
+    """
+    rekeyed = per_key.withColumn(keys[0], computed_once(F.col(keys[0])))
+    return rows.join(rekeyed, list(keys), how)

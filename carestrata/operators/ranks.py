@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.operators.joins import join_null_safe
 from carestrata.operators.timelines import Timeline, total
 
 
@@ -17,8 +16,8 @@ def ranked_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     own exact percentile would gather all distinct values of a group in one task's memory.
     """
     timeline = Timeline.of(counts, keys, ["value"], identity=[*keys, "value"])
-    sizes = counts.groupBy(*keys).agg(F.sum("count").alias("size"))
-    return join_null_safe(timeline.before(below=total(F.col("count"))).rows, sizes, keys)
+    placed = timeline.before(below=total(F.col("count"))).after(above=total(F.col("count"))).rows
+    return placed.withColumn("size", F.col("below") + F.col("count") + F.col("above")).drop("above")
 
 
 def value_at_rank(rank: Column) -> Column:

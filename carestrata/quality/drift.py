@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestrata.functions.times import DAY, instant, micros_between, year_month
-from carestrata.operators.joins import labelled_union
+from carestrata.operators.joins import join_skewed, labelled_union
 from carestrata.operators.ranks import ranked_values, value_at_rank
 from carestrata.operators.versions import latest_value
 from carestrata.quality.audits import stacked
@@ -68,7 +68,7 @@ def distribution_drift(
 
     bucket = sum((F.col(f"cut_{k}") < F.col("value")).cast("int") for k in range(1, BUCKETS))
     histograms = (
-        counts.join(_cut_points(counts.where(is_baseline)), MEASUREMENT)
+        join_skewed(counts, _cut_points(counts.where(is_baseline)), MEASUREMENT, "inner")
         .withColumn("bucket", bucket)
         .groupBy(*MEASUREMENT, "year_month")
         .agg(F.sum("count").alias("size"), _smoothed_shares().alias("shares"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carestrata.operators.joins import join_skewed
 from carestrata.operators.ranks import approximate_quantiles
 from carestrata.quality.drift import MEASUREMENT
 
@@ -30,7 +31,7 @@ def value_fences(observations: DataFrame, spreads: float = 3.0) -> DataFrame:
     # Equal values are counted first, so a dominant measurement brings few rows to the join.
     counts = values.groupBy(*values.columns).count()
     return (
-        counts.join(quartiles.withColumns(limits), MEASUREMENT)
+        join_skewed(counts, quartiles.withColumns(limits), MEASUREMENT, "inner")
         .groupBy(*MEASUREMENT, *limits)
         .agg(F.sum("count").alias("value_count"), outliers.alias("outlier_count"))
         .select(*MEASUREMENT, "value_count", *limits, "outlier_count")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.functions.times import hours_between, utc_date
-from carestrata.operators.joins import labelled_union
+from carestrata.operators.joins import join_skewed, labelled_union
 from carestrata.operators.timelines import Timeline, greatest
 from carestrata.quality.integrity import READING_COLUMNS
 from carestrata.silver.flatten import EVENT_TIMES, LANDING_ORDER, current_versions, versions
@@ -41,7 +41,7 @@ def misdated_events(landed: Mapping[Resource, DataFrame], patients: DataFrame) -
         (F.col("event_ts") > F.col("_ingest_timestamp")) & ~may_lie_ahead, "after_landing"
     )
     return (
-        events.join(patients.select("patient_id", "birth_date"), "patient_id", "left")
+        join_skewed(events, patients.select("patient_id", "birth_date"), ["patient_id"], "left")
         .select("table_name", "resource_id", "patient_id", "event_ts", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from carestrata.functions.references import referenced_id
 from carestrata.functions.text import present
 from carestrata.operators.graphs import connected_components, follow_to_end
+from carestrata.operators.joins import join_skewed
 from carestrata.operators.versions import top_versions
 from carestrata.silver.flatten import current_fields
 from carestrata.sources.schemas import PATIENT
@@ -36,7 +37,7 @@ def persons(patients: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
     members = connected_components(_ties(current, max_holders)).toDF("patient_id", "person_id")
     sizes = members.groupBy("person_id").agg((F.count("*") + 1).alias("record_count"))
     roots = sizes.withColumn("patient_id", F.col("person_id"))
-    tied = members.join(sizes, "person_id").unionByName(roots)
+    tied = join_skewed(members, sizes, ["person_id"], "inner").unionByName(roots)
     return current.join(tied, "patient_id", "left").select(
         "patient_id",
         F.coalesce("person_id", "patient_id").alias("person_id"),

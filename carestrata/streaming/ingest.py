@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from carestrata.functions.times import utc_date
 from carestrata.operators.merges import upsert_newer
+from carestrata.privacy.raw_lines import protect_lines
 from carestrata.quality.gate import split_failing
 from carestrata.quality.suites import suite_for
 from carestrata.settings import AS_OF
@@ -20,14 +21,21 @@ from carestrata.sources.workspace import cached
 from carestrata.streaming.runner import catch_up
 
 
-def land_lines(lines: DataFrame, store: str) -> Table:
-    """Append delivered lines to a bronze table partitioned by ingest date, each file once."""
+def land_lines(lines: DataFrame, store: str, key: bytes | None = None) -> Table:
+    """Append delivered lines to a bronze table partitioned by ingest date, each file once.
+
+    With a ``key``, the identifiers inside the lines are encrypted before anything is stored.
+    """
     bronze = Table(lines.sparkSession, f"{store}/lines", "ingest_date")
     stamped = lines.withColumn("_ingest_timestamp", F.current_timestamp())
     rows = stamped.withColumn("ingest_date", utc_date("_ingest_timestamp"))
+
+    def take_in(new: DataFrame, marks: Marks) -> None:
+        # An increment has a single ingest date, so its tasks can write without a shuffle.
+        bronze.append(protect_lines(new, key) if key else new, marks=marks, arranged=True)
+
     bronze.create(rows.schema)
-    # An increment has a single ingest date, so its tasks can write without a shuffle.
-    catch_up(rows, store, lambda new, marks: bronze.append(new, marks=marks, arranged=True))
+    catch_up(rows, store, take_in)
     return bronze
 
 

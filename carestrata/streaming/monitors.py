@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.operators.joins import union_all
+from carestrata.operators.joins import join_skewed, union_all
 from carestrata.quality.checks import is_null, outside
 from carestrata.quality.suites import OBSERVATION_STATUSES
 from carestrata.silver.flatten import flatten
@@ -67,7 +67,8 @@ def track_unregistered(observations: DataFrame, patients: DataFrame, store: str)
             registrations.append(first_registrations(records), marks=marks)
             new = increment.where(registered_at.isNull()).select(*result_columns)
             results = early.read_or_empty(new).select(*result_columns).union(new)
-            matched = results.join(first_registrations(registrations.read()), "patient_id", "left")
+            known = first_registrations(registrations.read())
+            matched = join_skewed(results, known, ["patient_id"], "left")
             is_early = registered_at.isNull() | (registered_at > F.col("_ingest_timestamp"))
             early.replace(matched.where(is_early).distinct())
         listed.replace(_waiting_list(early.read()))

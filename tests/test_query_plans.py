@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from carestrata.feed import Feed
 from carestrata.gold import demographics, encounters, episodes, features, patients, vitals
@@ -56,3 +57,21 @@ def test_the_encounter_mart_shuffles_once_per_key_and_reads_only_its_fields(feed
     (fields,) = re.findall("ReadSchema: (.*)", plan)
     assert "class:struct<code:string>" in fields
     assert "type:" not in fields and "status:" not in fields
+
+
+def test_a_dominant_patient_is_split_in_the_join_with_the_patient_table(spark, test_data):
+    session = configure(spark.newSession())
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Spark's size limits, scaled down like the data.
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    number = F.col("id")
+    stays = session.range(60_000, numPartitions=4).select(
+        F.when(number % 3 == 0, 0).otherwise(number).cast("string").alias("patient_id"),
+        F.timestamp_seconds(F.hash(number)).alias("admit_ts"),
+    )
+    deduplicated = Feed(session, test_data / "sf0.001").patients
+    joined = features.with_patient_at_admission(stays, deduplicated)
+    assert len(joined.collect()) == 60_000
+    assert "skew=true" in plan_of(joined)

@@ -152,9 +152,21 @@ def test_protected_lines_can_be_replayed(spark, source, lake, monkeypatch):
     # The key is made up for the test.
     monkeypatch.setattr("carestrata.cli._key", lambda _: b"k" * 16)
     main(protect)
-    main(["restore-lines", f"--table={lake}/protected", f"--output={lake}/replay"])
-    delivered, replayed = (read_lines(spark, path, PATIENT) for path in (source, f"{lake}/replay"))
-    assert values_of(replayed, "*") == values_of(delivered, "*")
+    main(["stream", "protected-bronze", f"--inbox={source}", f"--store={lake}"])
+    delivered = values_of(read_lines(spark, source, PATIENT), "*")
+    for table in (f"{lake}/protected", f"{lake}/lines"):
+        assert read_table(spark, table).where("contains(_raw, 'Elm Row')").isEmpty()
+        main(["restore-lines", f"--table={table}", f"--output={table}-replay"])
+        assert values_of(read_lines(spark, f"{table}-replay", PATIENT), "*") == delivered
+
+
+def test_a_typed_table_takes_each_delivery_once(spark, tmp_path, lake):
+    source = write_source(tmp_path / "source", [patient("p1", active=True)])
+    for batch_id in (7, 7, 8):
+        where = [f"--source={source}", f"--table={lake}"]
+        main(["append-typed", "patients", *where, f"--batch-id={batch_id}"])
+    stored = read_table(spark, str(lake))
+    assert values_of(stored, "_batch_id", "id", "active") == [(7, "p1", "true"), (8, "p1", "true")]
 
 
 def test_a_named_job_takes_its_date_as_a_parameter(spark, test_data, lake):
