@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestrata.operators.joins import union_all
@@ -60,25 +60,41 @@ def _sweep(partition: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Itera
         yield batch.take(np.array(points, dtype=np.int64)).set_column(place, "_interval", found)
 
 
-def _reaching_into_later_slices(starts: DataFrame, slices: Slices) -> DataFrame:
-    """Copies of intervals for the slices after their first.
-
-    Every interval is copied to the slice in which it ends. Of those that span a whole slice only
-    the last started can be chosen there, so only that one is copied.
-    """
-    ending = slices.assign(slices.assign(starts), "_last", ["_end", F.lit(_END), "_id"])
-    crossing = ending.where(F.col("_last") > F.col(SLICE))
-    interval = F.struct(*_ORDER, "_end", "_interval")
-    spanning = (
+def _spanning(crossing: DataFrame, slices: Slices) -> DataFrame:
+    """For each slice, the last started of the intervals that begin before and end after it."""
+    longest_first = Window.partitionBy(*slices.partition).orderBy(F.desc("_last"))
+    # Each starting slice offers one interval to each later slice: its best that reaches past it.
+    offers = {
+        "_best": F.max("_best").over(longest_first),
+        "_first": F.coalesce(F.lead("_last").over(longest_first), F.col(SLICE) + 1),
+    }
+    return (
         crossing.where(F.col("_last") > F.col(SLICE) + 1)
         .groupBy(*slices.partition, "_last")
-        .agg(F.max(interval).alias("_best"))
-        .withColumn(SLICE, F.explode(F.sequence(F.col(SLICE) + 1, F.col("_last") - 1)))
+        .agg(F.max(F.struct(*_ORDER, "_end", "_interval")).alias("_best"))
+        .withColumns(offers)
+        .withColumn(SLICE, F.explode(F.sequence("_first", F.col("_last") - 1)))
         .groupBy(*slices.partition)
         .agg(F.max("_best").alias("_best"))
         .select(*slices.partition, "_best.*")
     )
-    return spanning.unionByName(crossing.withColumn(SLICE, F.col("_last")).drop("_last"))
+
+
+def _in_slices(starts: DataFrame, probes: DataFrame, key: str) -> tuple[DataFrame, list[str]]:
+    """Points and intervals in slices that can be swept apart, and the columns that name a slice.
+
+    An interval is also copied to the slice in which it ends, so ends count when cuts are chosen.
+    Of those that span a whole slice only the last started can win there, and only it is copied.
+    """
+    ends = starts.withColumns({"_at": F.col("_end"), "_kind": F.lit(_END)})
+    slices = Slices(union_all([starts, probes, ends]), [key], _ORDER, ["_id"])
+    events = slices.assign(union_all([starts, probes]))
+    if slices.needed:
+        ending = slices.assign(slices.assign(starts), "_last", ["_end", F.lit(_END), "_id"])
+        crossing = ending.where(F.col("_last") > F.col(SLICE))
+        in_last_slice = crossing.withColumn(SLICE, F.col("_last")).drop("_last")
+        events = union_all([events, _spanning(crossing, slices), in_last_slice])
+    return events, slices.partition
 
 
 def holding_interval(points: DataFrame, intervals: DataFrame, key: str) -> DataFrame:
@@ -104,13 +120,9 @@ def holding_interval(points: DataFrame, intervals: DataFrame, key: str) -> DataF
         F.lit(_POINT).alias("_kind"),
         F.col("id").alias("_id"),
     )
-    events = union_all([starts, probes])
-    slices = Slices(events, [key], _ORDER, ["_id"])
-    events = slices.assign(events)
-    if slices.needed:
-        events = events.unionByName(_reaching_into_later_slices(starts, slices))
-    ordered = events.repartition(*slices.partition).sortWithinPartitions(*slices.partition, *_ORDER)
-    return ordered.mapInArrow(partial(_sweep, slices.partition), ordered.schema).select(
+    events, partition = _in_slices(starts, probes, key)
+    ordered = events.repartition(*partition).sortWithinPartitions(*partition, *_ORDER)
+    return ordered.mapInArrow(partial(_sweep, partition), ordered.schema).select(
         key,
         F.col("_id").alias("id"),
         F.timestamp_micros(F.nullif("_at", before_all)).alias("at"),

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carestrata.operators.graphs import ancestors, connected_components, follow_to_end
-from carestrata.operators.intervals import holding_interval
+from carestrata.operators.intervals import _in_slices, holding_interval
 from carestrata.operators.ranks import ranked_values, value_at_rank
 from carestrata.operators.slices import MAX_CUTS, SLICE, Slices
 from carestrata.operators.timelines import Timeline, greatest, least, look_ahead, look_back, total
@@ -92,6 +92,9 @@ def test_each_point_gets_the_last_started_interval_that_holds_it(session):
         for n, start in enumerate(starts)
     ]
     spans.append(("hot", "open", origin, None, "open"))
+    shared_period = origin + timedelta(hours=60), origin + timedelta(hours=90)
+    spans += [("hot", f"copy{n}", *shared_period, f"copy{n}") for n in range(60)]
+    points += [("hot", f"edge{n}", shared_period[n % 2]) for n in range(30)]
 
     def holder(key: str | None, at: datetime | None) -> str | None:
         closed = [(start, end, name) for k, name, start, end, _ in spans if k and k == key and end]
@@ -109,6 +112,15 @@ def test_each_point_gets_the_last_started_interval_that_holds_it(session):
     assert values_of(found, "id", "detail") == sorted(expected, key=repr)
 
 
+def test_intervals_with_one_shared_end_do_not_pile_up_in_its_slice(strained):
+    event = {"key": F.lit("hot"), "_at": F.col("id"), "_id": F.col("id")}
+    interval = {"_kind": F.lit(0), "_end": F.lit(10**12), "_interval": F.col("id")}
+    starts = strained.range(3_000).withColumns(event | interval).drop("id")
+    probes = strained.range(3_000).withColumns(event | {"_kind": F.lit(1)}).drop("id")
+    events, partition = _in_slices(starts, probes, "key")
+    assert max(values_of(events.groupBy(*partition).count(), "count")) < (20,)
+
+
 def test_ranks_give_exact_medians(session, events):
     counts = _frame(session, events).dropna(subset=["value"]).groupBy("key", "value").count()
     middle = value_at_rank(F.ceil(F.col("size") / 2)).alias("median")
