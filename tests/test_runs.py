@@ -7,13 +7,14 @@ from pathlib import Path
 import pytest
 
 from carestrata.cli import main
+from carestrata.feed import Feed
 from carestrata.plans.run_log import read_log
 from carestrata.settings import ENCRYPTION_KEY
 from carestrata.sources.ndjson import read_lines
-from carestrata.sources.schemas import PATIENT
+from carestrata.sources.schemas import ENCOUNTER, PATIENT
 from carestrata.sources.tables import Table, read_table
 from tests.compare import values_of
-from tests.records import encounter, observation, patient, write_source
+from tests.records import encounter, landed, observation, patient, write_feed, write_source
 
 PATIENTS = [patient("p1"), patient("p2", born="2010", gender="male")]
 OBSERVATIONS = [observation("o1", "p1", "2024-01-02"), observation("o2", "p2", "2024-03-01")]
@@ -169,6 +170,25 @@ def test_a_typed_table_takes_each_delivery_once(spark, tmp_path, lake):
     assert values_of(stored, "_batch_id", "id", "active") == [(7, "p1", "true"), (8, "p1", "true")]
 
 
+def test_a_refresh_removes_an_emptied_month_and_can_be_repeated(spark, tmp_path, lake):
+    moved = encounter("after-30-days", "p2", "2024-03-01T00:00Z", "2024-03-01T06:00Z")
+    increments = [("2024-04-01", ENCOUNTERS), ("2024-05-01", [moved]), ("2024-05-01", [moved])]
+    for number, (day, records) in enumerate(increments):
+        landed(spark, ENCOUNTER, *records, at=day).write.parquet(f"{tmp_path}/{number}")
+        main(["refresh-summary", f"--increment={tmp_path}/{number}", f"--store={lake}/gold"])
+        refreshed = [*MART[:2], ("2024-03", "IMP", 2, 6.0, 0)]
+        assert _mart(spark, lake) == (refreshed if number else MART)
+
+
+def test_named_jobs_read_silver_once_it_is_stored(spark, tmp_path):
+    data = write_feed(tmp_path, {ENCOUNTER: ENCOUNTERS}, [])
+    derived = values_of(Feed(spark, data).encounters, "*")
+    main(["silver", f"--bronze={data}", f"--silver={data}/silver"])
+    stored = Feed(spark, data).encounters
+    assert all("/silver/" in path for path in stored.inputFiles())
+    assert values_of(stored, "*") == derived
+
+
 def test_a_named_job_takes_its_date_as_a_parameter(spark, test_data, lake):
     command = ["query", "patients_as_of", f"--data={test_data}/sf0.001", f"--output={lake}"]
     main([*command, "--set", "as_of=2030-01-01"])
