@@ -3,7 +3,7 @@
 Overwriting a Parquet folder deletes the old rows before the new ones exist. Here Spark writes each
 result to a fresh folder, and a small version file, published last, lists the folders to read::
 
-    <table>/data/_write=<id>/[<column>=<value>/]part-*.parquet
+    <table>/data/_table_write=<id>/[<column>=<value>/]part-*.parquet
     <table>/versions/0000000007.json
 
 Nothing is changed or removed afterwards, so a job can read the table that it replaces, and earlier
@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 
 # Spark's folder name for a null or empty partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_WRITES = "data/_write"
+_WRITES = "data/_table_write"
 
 Partitions = Collection[str | None]
 Marks = Mapping[str, int]
