@@ -1,6 +1,7 @@
 """Sessions and data folders shared by all tests."""
 
 import os
+import sys
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
@@ -96,6 +97,8 @@ def pending_results(request, spark, strained, test_data, tmp_path_factory):
 
     tests = (item for item in request.session.items if "result" in item.fixturenames)
     wanted = dict.fromkeys(test.callspec.params["result"] for test in tests)
+    # Otherwise each call to the JVM waits 5 ms for a test that is busy comparing rows.
+    sys.setswitchinterval(0.0002)
     pool = ThreadPoolExecutor(6)
     yield {case: pool.submit(run, *case) for case in wanted}
     pool.shutdown(cancel_futures=True)

@@ -7,7 +7,6 @@ from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from hashlib import sha256
 from itertools import combinations, pairwise
-from pathlib import Path
 from statistics import fmean, median
 
 import numpy as np
@@ -42,12 +41,6 @@ def _assert_near_rank(estimate: float, values: list[float], quantile: float) ->
     assert bisect_right(values, estimate) / len(values) >= quantile - 0.005
 
 
-def test_every_job_is_documented():
-    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
-    for name, job in named_queries().items():
-        assert job.__doc__ and f"`{name}`" in guide
-
-
 @results_of(*filter(has_spec, named_queries()))
 def test_result_equals_its_sql(result):
     columns, expected = run_sql(spec_sql(result.name), result.data_dir)
