@@ -4,21 +4,34 @@ The folder holds the Parquet tables ``documents`` (doc_id, text), ``labels`` (do
 toxic) and ``benchmark`` (item_id, text). Bulky results are reported by their checksums.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.llm.decontamination import mark_contamination
 from carestrata.llm.exact_dedup import mark_exact_duplicates
-from carestrata.llm.frames import text
+from carestrata.llm.frames import in_fold, text
+from carestrata.llm.lattice import Vocabulary
+from carestrata.llm.likelihood import fit_language_model, score_likelihood
 from carestrata.llm.packing import pack_documents
+from carestrata.llm.personal_data import find_personal_data, fit_tagger, pattern_labels
+from carestrata.llm.private_patterns import KINDS
+from carestrata.llm.quality import fit_quality_model, score_quality
 from carestrata.llm.sharding import shard_documents
+from carestrata.llm.similarity import similarity_classes
 from carestrata.llm.token_files import read_token_files, write_token_files
 from carestrata.llm.tokens import vocabulary_file
+from carestrata.llm.toxicity import fit_toxicity_model, score_toxicity
 from carestrata.operators.columns import on_all_cores
 from carestrata.session import configure
 from carestrata.sources.workspace import work_folder
 
 TOKENIZER = "byte_bpe_50k.json"
+SUBWORD_VOCABULARY = "piece_bpe_32k.model"
+
+# The documents that each model never learns from: a number of folds, and one of them.
+LIKELIHOOD_HELD_OUT = (7, 2)
+QUALITY_HELD_OUT = (3, 1)
+TOXICITY_HELD_OUT = (4, 2)
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -29,6 +42,18 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def training_labels(
+    spark: SparkSession, data_dir: str, column: str, held_out: tuple[int, int]
+) -> DataFrame:
+    labels = read_input(spark, data_dir, "labels").where(~in_fold(*held_out))
+    return labels.select("doc_id", F.col(column).alias("label"))
+
+
+def _predictions(held_out: tuple[int, int], threshold: float) -> list[Column | str]:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return ["doc_id", in_fold(*held_out).alias("held_out"), "score", predicted]
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1024 tokens."""
     docs = on_all_cores(_documents(spark, data_dir))
@@ -39,6 +64,40 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def document_likelihoods(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's probability under a subword model, beside that under plain word counts."""
+    docs, held_out = on_all_cores(_documents(spark, data_dir)), in_fold(*LIKELIHOOD_HELD_OUT)
+    vocabulary = Vocabulary.read(vocabulary_file(SUBWORD_VOCABULARY, tokenizer_dir))
+    model = fit_language_model(docs.where(~held_out), vocabulary)
+    return score_likelihood(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "log_perplexity",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good prose."""
+    docs = on_all_cores(_documents(spark, data_dir))
+    model = fit_quality_model(docs, training_labels(spark, data_dir, "quality", QUALITY_HELD_OUT))
+    return score_quality(docs, model).select(_predictions(QUALITY_HELD_OUT, 0.5))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, and the number of clauses behind it."""
+    docs = on_all_cores(_documents(spark, data_dir))
+    model = fit_toxicity_model(docs, training_labels(spark, data_dir, "toxic", TOXICITY_HELD_OUT))
+    clauses = F.size("clauses").cast("bigint").alias("n_clauses")
+    return score_toxicity(docs, model).select(*_predictions(TOXICITY_HELD_OUT, 0.3), clauses)
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shards of near-equal bytes."""
     return shard_documents(_documents(spark, data_dir), 8).select(
@@ -78,6 +137,32 @@ def stored_token_ids(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mail and IP addresses, card numbers and phone numbers in each document."""
+    docs = on_all_cores(_documents(spark, data_dir))
+    found = find_personal_data(docs, fit_tagger(pattern_labels(docs)))
+    base = F.filter("spans", lambda span: span["found_by"] == "pattern")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("bigint")
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, at a similarity of 0.8 on five-word shingles."""
+    return similarity_classes(on_all_cores(_documents(spark, data_dir)))
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, of which the largest id stays."""
     docs = _documents(spark, data_dir).withColumn("text_sha256", F.sha2(text(), 256))
