@@ -183,8 +183,8 @@ def redacted(original: Column, spans: Column) -> Column:
         return F.struct(written.alias("text"), F.greatest(state["done"], span["end"]).alias("done"))
 
     def placed(span: Column) -> Column:
-        ends = (span[name].cast("int").alias(name) for name in ("start", "end"))
-        return F.struct(*ends, span["kind"].alias("kind"))
+        start, end = (span[name].cast("int").alias(name) for name in ("start", "end"))
+        return F.struct(start, (-span["end"]).alias("longest"), end, span["kind"].alias("kind"))
 
     return F.aggregate(
         F.sort_array(F.transform(spans, placed)),
