@@ -79,7 +79,7 @@ def _outbox(docs: DataFrame, spare_bits: int) -> DataFrame:
 def _answer(inbox: pa.Table) -> dict:
     received = [decode(code) for code in inbox["code"].to_pylist()]
     _, which, senders = np.unique(np.concatenate(received), return_inverse=True, return_counts=True)
-    shared = np.split(senders[which] > 1, np.cumsum([len(part) for part in received[:-1]], dtype=int))
+    shared = np.split(senders[which] > 1, bounds_of(list(map(len, received)))[1:-1])
     bitmaps = [np.packbits(bits).tobytes() for bits in shared]
     return {"sender": inbox["sender"], "owner": inbox["owner"], "bitmap": bitmaps}
 
@@ -105,8 +105,8 @@ def suspect_ids(docs: DataFrame, spare_bits: int = 10) -> DataFrame:
 
 def _verified(suspects: DataFrame) -> DataFrame:
     """Group suspects by their bytes. The staged row number tells repeated rows apart."""
-    numbered = staged(suspects.select("row", F.monotonically_increasing_id().alias("n")), "suspects")
-    keyed = numbered.select(
+    numbered = suspects.select("row", F.monotonically_increasing_id().alias("n"))
+    keyed = staged(numbered, "suspects").select(
         "row",
         F.xxhash64(text("row.text")).alias("hash"),
         text("row.text").cast("binary").alias("bytes"),

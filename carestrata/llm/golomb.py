@@ -12,7 +12,7 @@ _HEADER = "<IB"
 
 
 def encode(ascending: np.ndarray) -> bytes:
-    """Code one or more integers from 0 up. Random ones take about 1.5 bits + log2(mean gap) each."""
+    """Code one or more integers from 0 up. Random ones take about log2(mean gap) + 1.5 bits."""
     gaps = np.diff(ascending, prepend=0)
     exponent = max((int(ascending[-1]) // len(gaps)).bit_length() - 1, 0)
     bits = np.unpackbits(gaps.astype("<u8").view(np.uint8), bitorder="little").reshape(-1, 64)

@@ -65,7 +65,8 @@ def _count_words(batches):
     for batch in sliced(batches):
         words = Words.of(batch["text"])
         spelled = pa.concat_arrays([words.vocabulary.cast(pa.string()), pa.array([""])])
-        held.append(pa.table([spelled, np.append(np.bincount(words.ids), len(batch))], ["word", "count"]))
+        counts = np.append(np.bincount(words.ids), len(batch))
+        held.append(pa.table({"word": spelled, "count": counts}))
         if sum(map(len, held)) >= _WORDS_HELD:
             yield merged(held)
             held = []
@@ -156,7 +157,7 @@ def _partly_scored(docs: DataFrame, model: LanguageModel, frequent_words: int) -
 def score_likelihood(
     docs: DataFrame, model: LanguageModel, frequent_words: int = 1 << 18
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score``, ``log_perplexity``.
+    """Each row's ``doc_id``, its ``n_tokens`` and its scores.
 
     ``score`` is the log10 of the text's marginal probability, and ``log_perplexity`` is its
     negative per token. For comparison, ``base_score`` is the log10 probability under add-one
@@ -177,12 +178,13 @@ def score_likelihood(
     )
     n_tokens = F.col("n_words") + 1
     numerators = F.col("frequent_sum") + F.zeroifnull("rare_sum") + log10(model.documents + 1)
+    denominators = n_tokens * log10(model.tokens + model.distinct_tokens + 1)
     score = (F.col("log_marginal") + log(model.end_probability)) / log(10)
     return partly.join(rare, "row", "left").select(
         "doc_id",
         n_tokens.alias("n_tokens"),
         (F.col("n_frequent") + F.zeroifnull("n_rare") + min(model.documents, 1)).alias("n_known"),
-        (numerators - n_tokens * log10(model.tokens + model.distinct_tokens + 1)).alias("base_score"),
+        (numerators - denominators).alias("base_score"),
         score.alias("score"),
         (-score / n_tokens).alias("log_perplexity"),
     )

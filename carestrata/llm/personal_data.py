@@ -101,7 +101,7 @@ def fit_tagger(
     """
     columns = f"text string, spans array<struct<{_SPAN}>>"
     excerpts = map_batches(labelled.select(text(), "spans"), _cut_excerpts, columns).distinct()
-    sample = excerpts.orderBy(F.xxhash64(F.lit(seed), "text", "spans")).limit(max_excerpts).collect()
+    sample = excerpts.orderBy(F.xxhash64(F.lit(seed), "text", "spans")).take(max_excerpts)
     return train(Tagger.untrained(len(KINDS), seed=seed), training_batches(sample, 32, seed), steps)
 
 
@@ -122,7 +122,8 @@ def tagged_spans(tagger: Tagger, texts: Sequence[str]) -> list[list[Span]]:
     for first in range(0, len(windows), _WINDOWS_AT_ONCE):
         some = slice(first, first + _WINDOWS_AT_ONCE)
         emissions = tagger.emissions(windows[some].T.astype(np.intp, order="C"))
-        cores[:, :, some], has_spans[some] = emissions[MARGIN:-MARGIN], tagger.finds_spans(emissions)
+        cores[:, :, some] = emissions[MARGIN:-MARGIN]
+        has_spans[some] = tagger.finds_spans(emissions)
 
     follows = offsets > 0
     before, after = np.roll(has_spans & follows, -1), np.roll(has_spans, 1) & follows
@@ -140,7 +141,8 @@ def tagged_spans(tagger: Tagger, texts: Sequence[str]) -> list[list[Span]]:
         window = chosen[begin // CORE]
         row, start = owners[window], int(offsets[window]) + begin % CORE
         if start < lengths[row]:
-            found[row].append(Span(KINDS[tags[begin] // 2], start, min(start + size, len(texts[row]))))
+            end = min(start + size, len(texts[row]))
+            found[row].append(Span(KINDS[tags[begin] // 2], start, end))
     return found
 
 

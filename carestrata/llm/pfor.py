@@ -49,7 +49,8 @@ def encode(values: np.ndarray, percentile: float = 90) -> tuple[bytes, np.ndarra
     headers["exceptions"] = exceptions = is_exception.sum(axis=1)
     headers["high"] = (ascending[:, -1] - widths + 7) // 8
 
-    bounds = bounds_of(_HEADER.itemsize + _packed_bytes(widths) + exceptions * (1 + headers["high"]))
+    list_bytes = exceptions * (1 + headers["high"])
+    bounds = bounds_of(_HEADER.itemsize + _packed_bytes(widths) + list_bytes)
     data, starts = np.zeros(bounds[-1], np.uint8), bounds[:-1]
     data[_cells(starts, _HEADER.itemsize)] = headers.view(np.uint8).reshape(-1, _HEADER.itemsize)
     for width in np.unique(widths[widths > 0]):

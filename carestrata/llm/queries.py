@@ -54,7 +54,9 @@ def _predictions(held_out: tuple[int, int], threshold: float) -> list[Column | s
     return ["doc_id", in_fold(*held_out).alias("held_out"), "score", predicted]
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1024 tokens."""
     docs = on_all_cores(_documents(spark, data_dir))
     pieces = pack_documents(docs, vocabulary_file(TOKENIZER, tokenizer_dir), 1024, end_id=0)

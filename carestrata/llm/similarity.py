@@ -85,7 +85,8 @@ def _signature(settings: JoinSettings) -> Column:
 
 def _nodes(signed: DataFrame) -> DataFrame:
     """One row per distinct text: its copy with the least id, and the number of ``copies``."""
-    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "node", "size", "signature"))
+    no_id = F.isnull("doc_id").alias("no_id")
+    first = F.min(F.struct(no_id, "doc_id", "node", "size", "signature"))
     distinct = signed.groupBy("digest").agg(first.alias("first"), F.count("*").alias("copies"))
     return distinct.select("digest", "copies", "first.*")
 
@@ -175,7 +176,8 @@ def _verified(tiles: DataFrame, settings: JoinSettings) -> DataFrame:
 def _links(docs: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFrame:
     entries = staged(_shared_buckets(nodes, settings), "buckets")
     tiles = _tiles(entries, staged(_cells(entries, nodes, settings), "cells"))
-    tiles = staged(_pruned(tiles.join(nodes.select("node", "signature"), "node"), settings), "tiles")
+    tiles = tiles.join(nodes.select("node", "signature"), "node")
+    tiles = staged(_pruned(tiles, settings), "tiles")
 
     wanted = nodes.select("node", "copies", *_ROW_KEY).join(tiles, "node", "left_semi")
     texts = docs.select(doc_id(), digest(), text())
@@ -185,7 +187,8 @@ def _links(docs: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFra
 
 
 def _judged(docs: DataFrame, settings: JoinSettings) -> DataFrame:
-    signed = docs.select(doc_id(), digest(), F.octet_length(text()).alias("size"), _signature(settings))
+    size = F.octet_length(text()).alias("size")
+    signed = docs.select(doc_id(), digest(), size, _signature(settings))
     signed = staged(signed.withColumn("node", F.monotonically_increasing_id()), "signatures")
     nodes = staged(_nodes(signed), "distinct-texts")
     links = _links(docs, nodes, settings)

@@ -21,9 +21,9 @@ _OTHER_FORMS = {
     "phone": ("(%##) ###-####", "%##-###-####", "%##.###.####", "+%# %# #### ####", "+%##########"),
 }
 _HARMLESS_FORMS = (
-    *("%", "%#", "%##", "19##", "%#####", "%.#", "%.##", "v%.#.#", "%.#.#", "%#,###.##", "$%#.##"),
-    *("20##-0%-1#", "1#.0%.20##", "%/1#/20##", "1#:0#", "19##-20##", "(20##)", "%#-%#", "+%", "% + %"),
-    *("~" * 8, "~" * 32, "@team", "at home", "at %", "www.example.org", "notes.txt", "e.g.", "[%]"),
+    *"% %# %## 19## %##### %.# %.## v%.#.# %.#.# %#,###.## $%#.## %#-%# +% [%]".split(),
+    *"20##-0%-1# 1#.0%.20## %/1#/20## 1#:0# 19##-20## (20##)".split(),
+    *("~" * 8, "~" * 32, "% + %", "@team", "at home", "www.example.org", "notes.txt", "e.g."),
 )
 _AT_AND_DOT = (("@", "."), (" [at] ", " [dot] "), ("(at)", "."), ("[at]", "."), (" @ ", "."))
 _ENDINGS = ("com", "org", "net", "edu", "de", "fr", "es", "co.uk", "io")

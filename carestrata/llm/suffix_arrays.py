@@ -48,7 +48,7 @@ class SuffixArray:
         return documents, positions - self._first_words[documents]
 
     def _common(self, query, starts, positions, limits) -> np.ndarray:
-        """For how many words, up to a limit, each query suffix agrees with a suffix of the shard."""
+        """For how many words, up to a limit, each query suffix agrees with one of the shard."""
         lengths, going = np.zeros(len(starts), np.int64), np.flatnonzero(limits > 0)
         while len(going):
             done = lengths[going]

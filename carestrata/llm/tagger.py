@@ -100,7 +100,8 @@ class Tagger(NamedTuple):
             d_cell = d_cell * keep[step]
 
         d_embedded = d_inputs[:-1, 0, :embedded] + d_inputs[-2::-1, 1, :embedded]
-        rows = [np.bincount(symbols.ravel(), d.ravel(), ALPHABET) for d in d_embedded.swapaxes(0, 1)]
+        dimensions = d_embedded.swapaxes(0, 1).reshape(embedded, -1)
+        rows = [np.bincount(symbols.ravel(), slopes, ALPHABET) for slopes in dimensions]
         d_readout = (d_scores @ np.insert(show * cell, 0, 1, axis=2).mT).sum(axis=0)
         d_weights = (d_gates @ inputs.mT).sum(axis=0)
         return loss, Tagger(np.stack(rows), d_weights, d_readout, d_transitions)
@@ -123,7 +124,8 @@ class Tagger(NamedTuple):
         best, sources = emissions[starts] + scores[OUTSIDE], np.zeros(emissions.shape, np.uint8)
         for step, count in enumerate(active[1:], 1):
             paths, places = best[:count, None, :] + scores.T, starts[:count] + step
-            sources[places], best[:count] = paths.argmax(axis=2), paths.max(axis=2) + emissions[places]
+            sources[places] = paths.argmax(axis=2)
+            best[:count] = paths.max(axis=2) + emissions[places]
         tags, current = np.zeros(len(emissions), np.uint8), best.argmax(axis=1)
         for step in reversed(range(len(active))):
             places = starts[: active[step]] + step

@@ -87,7 +87,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._by_word = Memo(self._encode_each) if _splits_at_words(json.loads(definition)) else None
+        by_word = _splits_at_words(json.loads(definition))
+        self._by_word = Memo(self._encode_each) if by_word else None
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:
         lengths, parts = [], [np.empty(0, np.uint32)]

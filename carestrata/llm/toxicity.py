@@ -142,7 +142,8 @@ class ClauseMatcher:
         is_cut = np.append(is_end, True) | np.append(True, is_end)
         is_cut[words.bounds] = True
         cuts = np.flatnonzero(is_cut)
-        after = np.unique(np.searchsorted(cuts, np.flatnonzero(np.isin(symbols, TRIGGERS)), "right"))
+        triggers = np.flatnonzero(np.isin(symbols, TRIGGERS))
+        after = np.unique(np.searchsorted(cuts, triggers, "right"))
         starts, lengths = cuts[after - 1], cuts[after] - cuts[after - 1]
 
         places, bounds = ranges(starts, lengths), bounds_of(lengths)
@@ -219,7 +220,8 @@ def _logistic_curve(cells: np.ndarray) -> tuple[float, float]:
     curve = np.array(_PRIOR_CURVE)
     for _ in range(100):
         predicted = np.exp(-np.logaddexp(0, -inputs @ curve))
-        slopes = inputs.T @ (counts * (predicted - labels)) + _PRIOR_STRENGTH * (curve - _PRIOR_CURVE)
+        slopes = inputs.T @ (counts * (predicted - labels))
+        slopes += _PRIOR_STRENGTH * (curve - _PRIOR_CURVE)
         bends = inputs.T * (counts * predicted * (1 - predicted)) @ inputs
         step = np.linalg.solve(bends + _PRIOR_STRENGTH * np.eye(2), slopes)
         curve -= step / max(1, np.abs(step).max())

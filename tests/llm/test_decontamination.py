@@ -59,8 +59,8 @@ def test_hit_words_and_items_equal_a_scan_of_all_windows(strained, block_bytes):
     docs = documents(strained, rows)
     marked = mark_contamination(docs, _benchmark(strained, items), 6, block_bytes=block_bytes)
     found = [
-        (row["doc_id"], row["n_words"], row["n_hit"], sorted({m["item_id"] for m in row["matches"]}))
-        for row in rows_of(marked)
+        (r["doc_id"], r["n_words"], r["n_hit"], sorted({m["item_id"] for m in r["matches"]}))
+        for r in rows_of(marked)
     ]
     assert in_order(found) == in_order((n, *_hits(text, items, 6)) for n, text in rows)
 

@@ -62,7 +62,8 @@ def _whole_text_forward(text: str | None, log_shares: dict[bytes, float]) -> flo
     spelled, forward = b"".join(b" " + word for word in _tokens(text)[:-1]), [0.0]
     for end in range(1, len(spelled) + 1):
         starts = (at for at in range(max(end - 16, 0), end) if spelled[at:end] in log_shares)
-        forward.append(np.logaddexp.reduce([forward[a] + log_shares[spelled[a:end]] for a in starts]))
+        paths = [forward[at] + log_shares[spelled[at:end]] for at in starts]
+        forward.append(np.logaddexp.reduce(paths))
     return forward[-1]
 
 

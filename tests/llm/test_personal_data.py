@@ -30,7 +30,10 @@ def _digits(text: str) -> list[str]:
 PLAIN_PATTERNS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda m: max(map(int, m.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda m: 16 <= len(_digits(m)) <= 19 and passes_luhn(_digits(m))),
+    "card": (
+        r"[0-9]([ -]?[0-9])+",
+        lambda m: 16 <= len(_digits(m)) <= 19 and passes_luhn(_digits(m)),
+    ),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 8 <= len(_digits(m)) <= 15),
 }
 
@@ -97,7 +100,8 @@ def _with_value(number: int) -> str:
         str(draw.randrange(10**15, 10**16)),
         f"+1 ({draw.randrange(200, 999)}) 555-01{draw.randrange(10, 99)}",
     ]
-    return f"{prose(9, number)}. {prose(3, -number)} {values[number % 4]} {prose(2, 1)}, {prose(9, 2)}."
+    before, after = f"{prose(9, number)}. {prose(3, -number)}", f"{prose(2, 1)}, {prose(9, 2)}."
+    return f"{before} {values[number % 4]} {after}"
 
 
 @pytest.fixture(scope="module")
@@ -107,7 +111,8 @@ def tagger(spark) -> Tagger:
 
 
 def test_held_out_values_are_tagged_whole_wherever_windows_cut_them(tagger):
-    texts = [f"é {prose(200, n)[: CORE - 110 + n % 90]} {_with_value(n)}" for n in range(1_000, 1_360)]
+    unseen = range(1_000, 1_360)
+    texts = [f"é {prose(200, n)[: CORE - 110 + n % 90]} {_with_value(n)}" for n in unseen]
     expected = [pattern_spans(text, check_cards=False) for text in texts]
     assert sum(span.start < CORE < span.end for (span,) in expected) > 40
     found = tagged_spans(tagger, texts)

@@ -14,7 +14,7 @@ from carestrata.llm.private_patterns import pattern_spans
 from carestrata.session import concurrently
 from carestrata.sources.workspace import staged
 from carestrata.specs import has_spec, spec_sql
-from tests.compare import assert_same_rows, rows_of, run_sql, sql_rows, values_of
+from tests.compare import assert_same_rows, rows_of, run_sql, values_of
 from tests.llm.corpora import ODD_ROWS, documents, token_ids, unpacked
 
 JOBS = {
@@ -123,13 +123,13 @@ def test_pattern_spans_stay_and_texts_without_digits_get_none(results, texts):
         assert any(map(str.isdigit, text)) or not row["spans"]
 
 
-def test_the_pipeline_packs_good_distinct_and_clean_documents(results, sample, texts):
+def test_the_pipeline_packs_good_distinct_and_clean_documents(results, texts):
     packed = {}
     for row in sorted(results["run"], key=lambda row: row["start"]):
         packed.setdefault(row["doc_id"], []).extend(unpacked(row["ids"]))
     assert packed == {doc_id: token_ids(texts[doc_id], 0) for doc_id in packed}
 
-    classes = {r["doc_id"]: r["class_id"] for r in sql_rows(spec_sql("near_duplicate_classes"), sample)}
+    classes = {row["doc_id"]: row["class_id"] for row in results["near_duplicate_classes"]}
     unfit = {row["doc_id"] for row in results["quality_scores"] if not row["predicted"]}
     unfit |= {row["doc_id"] for row in results["benchmark_overlap"] if row["contaminated"]}
     kept_classes = Counter(map(classes.get, packed))

@@ -39,7 +39,7 @@ def test_skewed_keys_are_sorted_into_shards_within_the_tolerance(spark):
 
 def test_only_a_group_of_copies_that_would_break_the_balance_is_split(spark):
     group = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 3_000)
-    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.md5(F.bin(group)).alias("text"))
+    docs = spark.range(30_000).select("id", F.md5(F.bin(group))).toDF("doc_id", "text")
     rows = _placed(shard_documents(docs, 8))
     totals = _bytes_per_shard(rows)
     assert list(totals.values()) == pytest.approx([totals.total() / 8] * 8, rel=0.02)
