@@ -22,7 +22,7 @@ from carestrata.llm.frames import (
     unwrapped,
     whole_row,
 )
-from carestrata.llm.texts import Words, bytes_of, owners_of, sliced, tally
+from carestrata.llm.texts import Words, bytes_of, lists_of, owners_of, sliced, tally
 
 STATISTICS = (
     "words",
@@ -75,8 +75,22 @@ def _repeats(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return np.bincount(distinct_rows, counts - 1, size)
 
 
+def _distinct_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The texts with each line once, and their numbers of distinct and of all non-empty lines."""
+    lines = Words.from_lists(pc.split_pattern(texts.cast(pa.string()), "\n"))
+    rows = owners_of(lines.bounds)
+    firsts = np.sort(np.unique(rows << 32 | lines.ids, return_index=True)[1])
+    kept = lists_of(lines.vocabulary.take(lines.ids[firsts]), rows[firsts], len(texts))
+    return pc.binary_join(kept, "\n"), kept.value_lengths().to_numpy(), lines.lengths
+
+
 def text_statistics(texts: pa.Array) -> np.ndarray:
-    """A row of transformed ``STATISTICS`` for each whole text."""
+    """A row of transformed ``STATISTICS`` for each whole text.
+
+    Repeats of a line count only in their own statistic. Otherwise a header that comes again as a
+    footer would make a short page look like a text that loops.
+    """
+    texts, n_distinct_lines, n_lines = _distinct_lines(texts)
     words, size = Words.of(texts), len(texts)
     rows, n_words = owners_of(words.bounds), words.lengths
     lengths = pc.utf8_length(words.vocabulary).to_numpy()[words.ids].astype(float)
@@ -92,20 +106,19 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
         longer = trigrams[:-1].astype(np.int64) << 32 | words.ids[offset:]
         trigrams = pa.array(longer).dictionary_encode().indices.to_numpy()
     within = rows[2:] == rows[:-2]
-    lines = Words.from_lists(pc.split_pattern(texts, "\n"))
 
     return np.column_stack(
         [
             np.log1p(n_words),
             np.log1p(mean_length),
             np.log1p(np.sqrt(np.maximum(variance, 0))),
-            np.log1p(n_words / np.maximum(lines.lengths, 1)),
+            np.log1p(n_words / np.maximum(n_distinct_lines, 1)),
             *(_log_odds(count, characters) for count in _character_counts(texts)),
             _log_odds(np.bincount(rows, lengths <= 3, size), n_words),
             _log_odds(np.bincount(distinct_rows, minlength=size), n_words),
             _log_odds(top_count, n_words),
             _log_odds(_repeats(rows[2:][within], trigrams[within], size), n_words),
-            _log_odds(_repeats(owners_of(lines.bounds), lines.ids, size), lines.lengths),
+            _log_odds(n_lines - n_distinct_lines, n_lines),
         ]
     )
 
@@ -163,7 +176,7 @@ def _add_up_moments(batches):
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, pooling: float = 0.1, shrinkage: float = 0.1
+    docs: DataFrame, labels: DataFrame, pooling: float = 0.3, shrinkage: float = 0.1
 ) -> QualityModel:
     """Learn from all documents that ``labels`` (``doc_id``, ``label``) marks 1 (good) or 0.
 

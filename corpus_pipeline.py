@@ -21,10 +21,13 @@ from carestrata.sources.workspace import staged
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier scores below 0.5. A tie stays, as does everything without labels."""
-    docs = on_all_cores(docs)
+    """Drop what scores below 0.5 by the folder's labelled documents. A tie stays.
+
+    If the folder has no labels, everything ties.
+    """
+    examples = on_all_cores(read_input(spark, sf_dir, "documents"))
     labels = training_labels(spark, sf_dir, "quality", QUALITY_HELD_OUT)
-    return drop_low_quality(docs, fit_quality_model(docs, labels))
+    return drop_low_quality(on_all_cores(docs), fit_quality_model(examples, labels))
 
 
 def keep_one_of_each_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 
 from carestrata.llm import abuse_grammar as grammar
 from carestrata.llm.quality import (
+    STATISTICS,
     QualityModel,
     drop_low_quality,
     fit_quality_model,
@@ -29,6 +30,11 @@ def test_statistics_of_a_text_do_not_depend_on_its_neighbours():
     assert text_statistics(pa.array(texts)) == pytest.approx(alone)
 
 
+def test_a_repeated_line_changes_only_its_own_statistic():
+    once, twice = text_statistics(pa.array(["Our shop\nNew toys", "Our shop\nNew toys\nOur shop"]))
+    assert np.array(STATISTICS)[once != twice].tolist() == ["repeated_line_share"]
+
+
 def test_scores_follow_from_the_shrunk_class_densities():
     draw = np.random.default_rng(1)
     classes = [draw.normal(size=(size, 3)) @ draw.normal(size=(3, 3)) for size in (49, 149)]
