@@ -127,7 +127,8 @@ def _partly_scored(docs: DataFrame, model: LanguageModel, frequent_words: int) -
     """All that can be told of a document in its own task, and its list of ``rare`` words."""
     frequent = model.words.where(F.octet_length("word") <= _LONGEST_FREQUENT_WORD)
     least_count, room = model.tokens + 1, frequent_words
-    for count, words in sorted(frequent.groupBy("count").agg(F.count("*")).collect(), reverse=True):
+    ties = frequent.groupBy("count").agg(F.count("*")).orderBy(F.desc("count"))
+    for count, words in ties.take(frequent_words):
         if (room := room - words) >= 0:
             least_count = count
     frequent = frequent.where(F.col("count") >= least_count).toArrow()

@@ -117,26 +117,27 @@ def tagged_spans(tagger: Tagger, texts: Sequence[str]) -> list[list[Span]]:
     windows = np.lib.stride_tricks.sliding_window_view(stream, CORE + 2 * MARGIN)
     windows = windows[np.arange(len(owners)) * CORE + owners * MARGIN]
 
-    cores = np.empty((CORE, len(tagger.transitions), len(windows)), np.float32)
-    has_spans = np.zeros(len(windows), bool)
-    for first in range(0, len(windows), _WINDOWS_AT_ONCE):
-        some = slice(first, first + _WINDOWS_AT_ONCE)
-        emissions = tagger.emissions(windows[some].T.astype(np.intp, order="C"))
-        cores[:, :, some] = emissions[MARGIN:-MARGIN]
-        has_spans[some] = tagger.finds_spans(emissions)
+    def emissions(some: np.ndarray) -> Iterator[np.ndarray]:
+        for first in range(0, len(some), _WINDOWS_AT_ONCE):
+            yield tagger.emissions(some[first:][:_WINDOWS_AT_ONCE].T.astype(np.intp, order="C"))
 
+    found = [[] for _ in texts]
+    has_spans = np.concatenate([np.empty(0, bool), *map(tagger.finds_spans, emissions(windows))])
+    if not has_spans.any():
+        return found
+
+    # Scoring these few windows again takes far less memory than keeping the scores of all.
     follows = offsets > 0
     before, after = np.roll(has_spans & follows, -1), np.roll(has_spans, 1) & follows
     chosen = np.flatnonzero(has_spans | before | after)
     opens = (np.diff(chosen, prepend=-2) > 1) | ~follows[chosen]
     stretches = np.append(np.flatnonzero(opens), len(chosen)) * CORE
-    stitched = cores[:, :, chosen].transpose(2, 0, 1).reshape(-1, cores.shape[1])
-    tags = tagger.best_tags(stitched, stretches)
+    cores = [scores[MARGIN:-MARGIN].transpose(2, 0, 1) for scores in emissions(windows[chosen])]
+    tags = tagger.best_tags(np.concatenate(cores).reshape(stretches[-1], -1), stretches)
 
     begins = np.flatnonzero(tags % 2)
     breaks = np.append(np.flatnonzero((tags == 0) | (tags % 2 == 1)), len(tags))
     sizes = breaks[np.searchsorted(breaks, begins, "right")] - begins
-    found = [[] for _ in texts]
     for begin, size in zip(begins.tolist(), sizes.tolist()):
         window = chosen[begin // CORE]
         row, start = owners[window], int(offsets[window]) + begin % CORE
