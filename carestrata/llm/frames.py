@@ -91,6 +91,11 @@ def per_worker(spark: SparkSession, build: Callable[..., Built], *arguments) ->
     return built
 
 
+def _release_memory() -> None:
+    """Arrow keeps what it has freed. An executor has several workers, most of them idle."""
+    pa.default_memory_pool().release_unused()
+
+
 def map_batches(
     rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[Mapping]], columns: str
 ) -> DataFrame:
@@ -101,6 +106,7 @@ def map_batches(
     def typed(batches):
         for result in task(batches):
             yield pa.RecordBatch.from_pydict(result, arrow_schema)
+        _release_memory()
 
     return rows.mapInArrow(typed, schema)
 
@@ -127,6 +133,7 @@ def text_function(
 
     def over_texts(texts: pa.Array) -> pa.Array:
         parts = [compute(texts[rows]).cast(arrow_kind) for rows in text_slices(texts, slice_bytes)]
+        _release_memory()
         return pa.chunked_array(parts, arrow_kind).combine_chunks()
 
     return F.arrow_udf(over_texts, kind)
