@@ -29,7 +29,8 @@ def scores(readings: DataFrame, valid_hours: int = 24) -> DataFrame:
     """The signs and the score of each patient at every instant when one of the signs was taken.
 
     Signs are rarely all taken together, so each keeps its value for ``valid_hours`` unless it is
-    taken again. A sign without a valid value is null and adds no points.
+    taken again. A sign without a valid value is null and adds no points, so a score from fewer
+    than four ``signs_scored`` is only a lower bound.
     """
     now = F.col("effective_datetime")
     relevant = readings.where(F.col("loinc_code").isin([VITAL_CODES[s] for s in SCORE_BANDS]))
@@ -52,4 +53,5 @@ def scores(readings: DataFrame, valid_hours: int = 24) -> DataFrame:
     timeline = Timeline.of(sets, ["patient_id"], ["effective_datetime"], identity=moment)
     carried = timeline.before(**{f"last_{sign}": greatest(dated(sign)) for sign in SCORE_BANDS})
     signs = carried.rows.select(*moment, *map(current, SCORE_BANDS))
-    return signs.withColumn("score", sum(map(_points, SCORE_BANDS)))
+    scored = sum(F.col(sign).isNotNull().cast("int") for sign in SCORE_BANDS)
+    return signs.withColumns({"score": sum(map(_points, SCORE_BANDS)), "signs_scored": scored})

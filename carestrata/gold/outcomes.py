@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carestrata.functions.times import DAY, instant, micros_between
 from carestrata.gold.readmissions import index_stays, with_next_admission
-from carestrata.gold.stays import is_inpatient_stay
+from carestrata.gold.stays import is_inpatient_admission, is_inpatient_stay
 from carestrata.operators.joins import join_skewed, labelled_union
 from carestrata.sources.workspace import staged
 
@@ -33,20 +33,21 @@ def person_rates(encounters: DataFrame, persons: DataFrame, as_of: date) -> Data
     return counts.withColumn("readmission_rate", rate)
 
 
-def time_to_readmission(encounters: DataFrame, as_of: date, days: int = 180) -> DataFrame:
+def time_to_readmission(encounters: DataFrame, as_of: date) -> DataFrame:
     """For each type of stay, the share of patients who are back by each day after discharge.
 
     This is the Kaplan-Meier estimate, so recent discharges count for as long as they could be
-    followed. There is a row for each day on which a stay is readmitted or reaches ``as_of``.
+    followed. There is a row for each day on which a stay is readmitted or reaches ``as_of``. A
+    patient is back from the moment of admission, whether or not that stay has ended.
     """
     now = instant(as_of)
     stays = with_next_admission(
         encounters,
         asks=is_inpatient_stay() & (F.col("discharge_ts") < now),
-        counts=is_inpatient_stay() & (F.col("admit_ts") < now),
+        counts=is_inpatient_admission() & (F.col("admit_ts") < now),
     )
     followed_for = micros_between("discharge_ts", F.coalesce("next_admit_ts", now))
-    last_day = F.least(F.ceil(followed_for / DAY), F.lit(days + 1)).cast("int").alias("day")
+    last_day = F.ceil(followed_for / DAY).cast("int").alias("day")
     exits = stays.groupBy("type_code", last_day).agg(
         F.count("*").alias("leaving"), F.count("next_admit_ts").alias("readmitted")
     )
@@ -54,5 +55,4 @@ def time_to_readmission(encounters: DataFrame, as_of: date, days: int = 180) ->
     at_risk = F.sum("leaving").over(so_far.rowsBetween(0, Window.unboundedFollowing))
     still_home = F.product(1 - F.col("readmitted") / F.col("at_risk")).over(so_far)
     curve = exits.withColumn("at_risk", at_risk).withColumn("share_readmitted", 1 - still_home)
-    columns = ["type_code", "day", "at_risk", "readmitted", "share_readmitted"]
-    return curve.where(F.col("day") <= days).select(*columns)
+    return curve.select("type_code", "day", "at_risk", "readmitted", "share_readmitted")

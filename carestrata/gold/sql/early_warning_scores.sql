@@ -20,5 +20,6 @@ SELECT *,
         WHEN systolic <= 110 THEN 1 ELSE 0 END
     + CASE WHEN temperature <= 35 THEN 3 WHEN temperature > 39 THEN 2
         WHEN temperature <= 36 OR temperature > 38 THEN 1 ELSE 0 END
-    + CASE WHEN oxygen <= 91 THEN 3 WHEN oxygen <= 93 THEN 2 WHEN oxygen <= 95 THEN 1 ELSE 0 END AS score
+    + CASE WHEN oxygen <= 91 THEN 3 WHEN oxygen <= 93 THEN 2 WHEN oxygen <= 95 THEN 1 ELSE 0 END AS score,
+    list_count([pulse, systolic, temperature, oxygen])::INTEGER AS signs_scored
 FROM signs

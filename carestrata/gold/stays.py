@@ -13,6 +13,9 @@ INPATIENT = "IMP"
 EMERGENCY = "EMER"
 OUTPATIENT_CLASSES = ("AMB", "VR", "HH")
 
+# The statuses of an encounter that has begun and not ended.
+UNDER_WAY_STATUSES = ("arrived", "triaged", "in-progress", "onleave")
+
 
 def los_hours() -> Column:
     """The length of stay. It is negative where a sender put the end before the start."""
@@ -40,6 +43,11 @@ def is_inpatient_stay() -> Column:
     return is_inpatient() & is_completed()
 
 
+def is_inpatient_admission() -> Column:
+    """A completed inpatient stay, or one that is still under way."""
+    return is_inpatient() & (is_completed() | F.col("status").isin(*UNDER_WAY_STATUSES))
+
+
 def lengths_by_class(encounters: DataFrame) -> DataFrame:
     """The exact mean, median and maximum length of stay of each encounter class."""
     counts = encounters.groupBy("class_code", los_hours().alias("value")).count()

@@ -5,11 +5,13 @@ The model has two stages, both learned from patients whose duplicates are known.
 The first judges whole blocks, a block being the records that agree on a combination of fields. It
 only counts: how often two records are one person, given the combination and the block's size. Five
 people born on one day with one surname are worth a closer look; a million records named "Unknown"
-are not, and neither is a combination that a growing population has made common. Such records are
-still compared wherever they agree on more, since every combination is also tried with more fields.
+are not, and neither is a combination that a growing population has made common. All pairs of a
+promising block are candidates. Any other block is split by the fields that it hasn't used: its
+identical profiles collapse to one, the rest are sorted by those fields, and each is compared with
+the one before. So no block is passed over, and none is compared pair by pair.
 
-The second stage, a logistic regression, judges the pairs in promising blocks. Their number follows
-the number of true duplicates, not the square of the population.
+The second stage, a logistic regression, judges the candidates. Their number follows the size of
+the population and not its square.
 """
 
 import logging
@@ -20,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.models.fitting import DECIMALS, fit_and_save
+from carestrata.operators.joins import join_skewed
+from carestrata.operators.timelines import Timeline, greatest
 from carestrata.sources.workspace import staged, staged_and_measured
 
 log = logging.getLogger(__name__)
@@ -41,6 +45,10 @@ PROMISING_SHARE = 0.05
 
 _SPELLED = ("first", "last", "born", "postal")
 _CODED = ("gender", "city", "state")
+_BLOCK = ["for_training", "key", "block"]
+
+# Neighbours in a large block are candidates unless a spelled field is more edits apart than this.
+_NEIGHBOUR_EDITS = 2
 
 
 def _normalised(text: Column | str) -> Column:
@@ -73,23 +81,22 @@ def _block_members(records: DataFrame) -> DataFrame:
         return F.when(F.concat(*values).isNotNull(), F.xxhash64(*values))
 
     blocks = F.posexplode(F.array(*map(block, BLOCKING_KEYS))).alias("key", "block")
-    return records.select("patient_id", "person_id", "for_training", blocks).dropna()
+    return records.select("patient_id", "person_id", "for_training", "fields", blocks).dropna()
 
 
-def _promising_blocks(members: DataFrame) -> DataFrame:
-    """The blocks worth comparing, with the ``share`` of true pairs that is expected in them.
+def _judged_blocks(members: DataFrame) -> DataFrame:
+    """The blocks of several records, with the ``share`` of true pairs that is expected in them.
 
     The share is that of the training blocks of the same key and similar size, together with one
     assumed block that holds the person with the most records. The assumed block decides for sizes
     that training hasn't seen.
     """
-    block = ["for_training", "key", "block"]
     known_person = F.when(F.col("for_training"), F.col("person_id"))
     known_records = F.when(F.col("for_training"), F.col("count"))
     blocks = (
-        members.groupBy(*block, known_person)
+        members.groupBy(*_BLOCK, known_person)
         .count()
-        .groupBy(*block)
+        .groupBy(*_BLOCK)
         .agg(
             F.sum("count").alias("size"),
             F.sum(_pair_count(known_records)).alias("true_pairs"),
@@ -104,8 +111,33 @@ def _promising_blocks(members: DataFrame) -> DataFrame:
     seen = per_class.agg(F.sum("true_pairs").alias("seen_true"), F.sum(pairs).alias("seen"))
     assumed_true = _pair_count(F.least("size", F.lit(most_records or 1)))
     share = (F.zeroifnull("seen_true") + assumed_true) / (F.zeroifnull("seen") + pairs)
-    judged = blocks.join(seen, ["key", "size_class"], "left").select(*block, share.alias("share"))
-    return judged.where(F.col("share") >= PROMISING_SHARE)
+    return blocks.join(seen, ["key", "size_class"], "left").select(*_BLOCK, share.alias("share"))
+
+
+def _all_pairs(members: DataFrame) -> DataFrame:
+    left = members.select(*_BLOCK, "share", F.col("patient_id").alias("patient_id_a"))
+    right = members.select(*_BLOCK, F.col("patient_id").alias("patient_id_b"))
+    return left.join(right, _BLOCK).where("patient_id_a < patient_id_b").drop(*_BLOCK)
+
+
+def _neighbours(members: DataFrame) -> DataFrame:
+    """The near pairs among the distinct profiles that follow each other in their block."""
+    distinct = members.groupBy(*_BLOCK, "share", "fields").agg(F.min("patient_id").alias("id"))
+    line = Timeline.of(staged(distinct, "large-blocks"), _BLOCK, ["fields"], identity=["id", "key"])
+    pairs = line.before(previous=greatest(F.struct("fields", "id"))).rows.dropna(subset="previous")
+    for name in _SPELLED:
+        edits = F.levenshtein(f"fields.{name}", f"previous.fields.{name}", _NEIGHBOUR_EDITS)
+        pairs = pairs.where(~edits.eqNullSafe(-1))
+    return pairs.select("share", F.least("id", "previous.id"), F.greatest("id", "previous.id"))
+
+
+def _report_uncompared(members: DataFrame) -> None:
+    """Identical profiles that are too many to be one person can't be told apart by any model."""
+    best = members.groupBy("patient_id", "for_training", "fields").agg(F.max("share").alias("best"))
+    alike = best.where(F.col("best") < PROMISING_SHARE).groupBy("for_training", "fields").count()
+    (records,) = alike.agg(F.zeroifnull(F.sum(F.col("count") - 1))).first()
+    level = logging.WARNING if records else logging.INFO
+    log.log(level, "%d records are uncompared: too many others equal them in every field", records)
 
 
 def _comparisons() -> dict[str, Column]:
@@ -121,17 +153,13 @@ def _comparisons() -> dict[str, Column]:
 
 
 def candidate_pairs(records: DataFrame) -> DataFrame:
-    """The pairs that share a promising block, with their comparison ``features``."""
-    block, members = ["for_training", "key", "block"], _block_members(records)
-    promising = members.join(_promising_blocks(members), block)
-    left = promising.select(*block, "share", F.col("patient_id").alias("patient_id_a"))
-    right = promising.select(*block, "share", F.col("patient_id").alias("patient_id_b"))
-    pairs = (
-        left.join(right, [*block, "share"])
-        .where("patient_id_a < patient_id_b")
-        .groupBy("patient_id_a", "patient_id_b")
-        .agg(F.max("share").alias("share"))
-    )
+    """The pairs worth a closer look, with their comparison ``features``."""
+    members = _block_members(records)
+    members = staged(join_skewed(members, _judged_blocks(members), _BLOCK, "inner"), "blocked")
+    _report_uncompared(members)
+    is_promising = F.col("share") >= PROMISING_SHARE
+    pairs = _all_pairs(members.where(is_promising)).union(_neighbours(members.where(~is_promising)))
+    pairs = pairs.groupBy("patient_id_a", "patient_id_b").agg(F.max("share").alias("share"))
     for side in "ab":
         record = records.select("patient_id", F.struct("*")).toDF(f"patient_id_{side}", side)
         pairs = pairs.join(record, f"patient_id_{side}")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from carestrata.functions.times import utc_date
 from carestrata.models.fitting import DECIMALS
-from carestrata.sources.workspace import staged
+from carestrata.sources.workspace import staged, staged_and_measured
 
 log = logging.getLogger(__name__)
 
@@ -24,23 +24,26 @@ SERIES = ["facility_id", "class_code"]
 _YEAR_DAYS = 365.25
 _SHARE_HALF_LIFE_DAYS = 180
 
+# Effects are drawn towards none as if by this many more encounters. That holds trend and season in
+# check where a short history can't tell them apart, and fades as the history grows.
+_PRIOR_ENCOUNTERS = 10
+
 
 def _network_forecast(history: DataFrame, first: date, origin: date, last: date) -> DataFrame:
     """The expected ``total`` of all series on each ``day`` from ``origin`` to ``last``."""
     days = F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day")
     calendar = history.sparkSession.range(1, numPartitions=1).select(days, F.lit(0).alias("count"))
     totals = history.select("day", "count").union(calendar).groupBy("day")
-    totals = staged(totals.agg(F.sum("count").alias("label")), "daily-totals")
+    totals = totals.agg(F.sum("count").alias("label"))
+    totals, encounters = staged_and_measured(totals, "daily-totals", F.sum("label"))
 
     years = F.datediff("day", F.lit(origin)) / _YEAR_DAYS
     inputs = {f"weekday_{n}": (F.weekday("day") == n).cast("double") for n in range(1, 7)}
-    # With less than a year of history, trend and season can't be told apart.
-    if (origin - first).days > _YEAR_DAYS:
-        season = math.tau * years
-        inputs |= {"trend": years, "sine": F.sin(season), "cosine": F.cos(season)}
+    inputs |= {"trend": years, "sine": F.sin(math.tau * years), "cosine": F.cos(math.tau * years)}
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
     examples = assembler.transform(totals.withColumns(inputs))
-    regression = GeneralizedLinearRegression(family="poisson", regParam=1e-3, predictionCol="total")
+    regression = GeneralizedLinearRegression(family="poisson", predictionCol="total")
+    regression.setRegParam(_PRIOR_ENCOUNTERS / encounters)
     model = regression.fit(examples.where(F.col("day") < origin))
     return model.transform(examples.where(F.col("day") >= origin)).select("day", "total")
 

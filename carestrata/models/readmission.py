@@ -14,7 +14,7 @@ from carestrata.models.fitting import DECIMALS, fit_and_save, with_features
 
 log = logging.getLogger(__name__)
 
-# What a missing input is taken to be, and how far from that an input may count.
+# What a missing input is taken to be, and the distance from that at which its effect levels off.
 _TYPICAL = {"age_years": (60, 60), "last_pulse": (80, 80), "last_oxygen": (96, 20)}
 
 
@@ -22,7 +22,7 @@ def _with_features(stays: DataFrame) -> DataFrame:
     inputs = {f"log_{n}": F.log1p(n) for n in ("los_hours", "prior_encounters", "prior_inpatient")}
     for name, (typical, reach) in _TYPICAL.items():
         deviation = F.zeroifnull((F.col(name) - typical) / reach)
-        inputs[f"{name}_deviation"] = F.least(F.greatest(deviation, F.lit(-1.0)), F.lit(1.0))
+        inputs[f"{name}_deviation"] = F.tanh(deviation)
     return with_features(stays, inputs, "type_code")
 
 

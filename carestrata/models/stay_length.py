@@ -15,9 +15,6 @@ from carestrata.operators.ranks import approximate_quantiles
 
 log = logging.getLogger(__name__)
 
-# Inpatient stays outside these lengths mostly have a wrong date; they are trained on as the limit.
-PLAUSIBLE_HOURS = (4, 90 * 24)
-
 
 def admissions(encounters: DataFrame, patients: DataFrame) -> DataFrame:
     """The finished inpatient stays with what was known at admission, and their ``los_hours``."""
@@ -27,7 +24,7 @@ def admissions(encounters: DataFrame, patients: DataFrame) -> DataFrame:
 
 
 def _with_features(stays: DataFrame) -> DataFrame:
-    age = F.least(F.coalesce("age_years", F.lit(60)), F.lit(100)) / 100
+    age = F.tanh((F.coalesce("age_years", F.lit(60)) - 60) / 100)
     return with_features(stays, {"age": age}, "type_code")
 
 
@@ -55,12 +52,12 @@ def train_and_predict(stays: DataFrame, cutoff: date, model_path: str) -> DataFr
     """Predict the stays admitted from ``cutoff`` on from those that had ended by then.
 
     The regression is on the logarithm of the length, so it aims at the typical stay and not at the
-    mean. If the training stays don't differ, their length is the prediction.
+    mean, and a misdated stay weighs little. If the training stays don't differ, their length is the
+    prediction.
     """
     training = stays.where(F.col("discharge_ts") < instant(cutoff))
     later = stays.where(F.col("admit_ts") >= instant(cutoff))
-    shortest, longest = map(F.lit, PLAUSIBLE_HOURS)
-    label = F.log1p(F.least(F.greatest("los_hours", shortest), longest))
+    label = F.log1p("los_hours")
     middle = F.zeroifnull(approximate_quantiles("los_hours", [0.5])[0])
     median, differ = training.agg(middle, F.min(label) < F.max(label)).first()
     if differ:

@@ -1,6 +1,7 @@
 """Models learn only from what they may know, and don't depend on how their input is laid out."""
 
 from datetime import date
+from hashlib import md5
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from carestrata.feed import Feed
 from carestrata.functions.times import instant
 from carestrata.gold.features import discharge_features
 from carestrata.models import duplicates, readmission, segments, stay_length
-from carestrata.session import concurrently
+from carestrata.session import concurrently, small_frame
 from carestrata.settings import AS_OF
 from carestrata.sources.workspace import staged, work_folder
 from tests.compare import values_of
@@ -79,3 +80,20 @@ def test_a_shared_placeholder_identity_gives_no_candidate_pairs(spark):
     records = duplicates.profiles(rows.drop("person_id"), rows.select("patient_id", "person_id"))
     pairs = duplicates.candidate_pairs(staged(records, "profiles"))
     assert values_of(pairs.groupBy("is_true_pair").count(), "*") == [(True, 2_000)]
+
+
+def test_a_duplicate_inside_a_large_block_is_found(spark, caplog):
+    """All share surname, birth date and place; one pair differs by a letter, and 200 in nothing."""
+    names = {f"p{n}": (f"person{n}", md5(b"%d" % n).hexdigest()) for n in range(600)}
+    names |= {"anna": ("anna", "Annabel"), "twin": ("anna", "Annabell")}
+    names |= {f"filler{n}": (f"filler{n}", "Unknown") for n in range(200)}
+    rows = small_frame(
+        spark,
+        [(key, *values) for key, values in names.items()],
+        "patient_id string, person_id string, first_name string",
+    )
+    same = dict.fromkeys(["last_name", "gender", "city", "state", "postal_code"], F.lit("same"))
+    patients = rows.drop("person_id").withColumns(same | {"birth_date": F.lit(CUTOFF)})
+    pairs = duplicates.candidate_pairs(duplicates.profiles(patients, rows.drop("first_name")))
+    assert values_of(pairs, "patient_id_a", "patient_id_b") == [("anna", "twin")]
+    assert "198 records are uncompared" in caplog.text
