@@ -1,8 +1,10 @@
 """Finding the interval that holds each point in time, without pairing points with intervals.
 
 A range join compares every point of a key with every interval of that key, which is quadratic for a
-dominant key. Here both are sorted into one sequence and read once with a stack of open intervals.
-No window function keeps such a stack, so that step runs on Arrow batches.
+dominant key. Here both are sorted into one sequence, and a window hands each point the interval
+that started last. If that one is over, an earlier and longer one may still be open. Which one is
+worked out beforehand from the nested intervals alone, with a stack; no window function keeps a
+stack, so that small step runs on Arrow batches. Points never leave the JVM.
 """
 
 from collections.abc import Iterator, Sequence
@@ -11,7 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestrata.operators.joins import union_all
@@ -97,6 +99,25 @@ def _in_slices(starts: DataFrame, probes: DataFrame, key: str) -> tuple[DataFram
     return events, slices.partition
 
 
+def _resumptions(starts: DataFrame, partition: Sequence[str]) -> DataFrame:
+    """For the end of each interval that lies in or around another, the interval that holds on."""
+    in_order = Window.partitionBy(*partition).orderBy(*_ORDER)
+    backwards = Window.partitionBy(*partition).orderBy(*map(F.desc, _ORDER))
+    end = F.col("_end")
+    is_nested = (F.max(end).over(in_order) > end) | (F.min(end).over(backwards) < end)
+    nested = starts.withColumn("_nested", is_nested).where("_nested").drop("_nested")
+    is_start = F.col("_kind") == _START
+    events = nested.withColumn("_kind", F.explode(F.lit([_START, _POINT]))).withColumns(
+        {
+            "_at": F.when(is_start, F.col("_at")).otherwise(end + 1),
+            "_interval": F.when(is_start, F.col("_interval")),
+        }
+    )
+    ordered = events.repartition(*partition).sortWithinPartitions(*partition, *_ORDER)
+    answered = ordered.mapInArrow(partial(_sweep, partition), ordered.schema)
+    return answered.withColumns({"_at": end, "_kind": F.lit(_END)})
+
+
 def holding_interval(points: DataFrame, intervals: DataFrame, key: str) -> DataFrame:
     """Give each point the interval of its key that holds it and started last.
 
@@ -121,10 +142,20 @@ def holding_interval(points: DataFrame, intervals: DataFrame, key: str) -> DataF
         F.col("id").alias("_id"),
     )
     events, partition = _in_slices(starts, probes, key)
-    ordered = events.repartition(*partition).sortWithinPartitions(*partition, *_ORDER)
-    return ordered.mapInArrow(partial(_sweep, partition), ordered.schema).select(
+    resumptions = _resumptions(events.where(F.col("_kind") == _START), partition)
+    in_order = Window.partitionBy(*partition).orderBy(*_ORDER)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+
+    def last(kind: int) -> Column:
+        event = F.when(F.col("_kind") == kind, F.struct("_end", "_interval"))
+        return F.last(event, ignorenulls=True).over(so_far)
+
+    placed = union_all([events, resumptions])
+    placed = placed.withColumns({"_started": last(_START), "_resumed": last(_END)})
+    holder = F.when(F.col("_started._end") >= F.col("_at"), F.col("_started"))
+    return placed.where(F.col("_kind") == _POINT).select(
         key,
         F.col("_id").alias("id"),
         F.timestamp_micros(F.nullif("_at", before_all)).alias("at"),
-        F.col("_interval").alias("detail"),
+        F.coalesce(holder, "_resumed")["_interval"].alias("detail"),
     )

@@ -1,7 +1,8 @@
 """Running aggregates and as-of look-ups along the ordered rows of each key.
 
 Ordinary keys cost one shuffle and one window. A dominant key is cut into slices: each slice runs
-the same window, and then takes in the totals of the slices before it.
+the same window, and then takes in the totals of the slices before it. Those totals come from a
+staged copy of the dominant keys' rows, so a chain of scans still reads the whole input only once.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from carestrata.operators.joins import join_null_safe
 from carestrata.operators.slices import SLICE, Slices
+from carestrata.sources.workspace import staged
 
 
 @dataclass(frozen=True)
@@ -44,6 +46,7 @@ class Timeline:
 
     _rows: DataFrame
     _slices: Slices
+    _dominant: DataFrame | None
 
     @classmethod
     def of(
@@ -55,14 +58,17 @@ class Timeline:
     ) -> "Timeline":
         """Order rows within keys. ``identity``, by default the last of ``order``, names a row."""
         slices = Slices(rows, keys, order, identity or order[-1:])
-        return cls(slices.assign(rows), slices)
+        if not slices.needed:
+            return cls(rows, slices, None)
+        rows = slices.assign(rows)
+        return cls(rows, slices, staged(rows.where(F.col(SLICE).isNotNull()), "dominant-keys"))
 
     @property
     def rows(self) -> DataFrame:
         return self._rows.drop(SLICE)
 
     def where(self, condition: Column) -> "Timeline":
-        return replace(self, _rows=self._rows.where(condition))
+        return self._changed_by(lambda rows: rows.where(condition))
 
     def before(self, **columns: Running) -> "Timeline":
         """Add aggregates over the rows of the same key that come before each row."""
@@ -72,6 +78,10 @@ class Timeline:
         """Add aggregates over the rows of the same key that come after each row."""
         return self._scan(columns, F.desc)
 
+    def _changed_by(self, change: Callable[[DataFrame], DataFrame]) -> "Timeline":
+        dominant = change(self._dominant) if self._slices.needed else None
+        return Timeline(change(self._rows), self._slices, dominant)
+
     def _scan(self, columns: Mapping[str, Running], direction: Callable) -> "Timeline":
         def passed(partition: Sequence[str], order: Sequence[str]):
             window = Window.partitionBy(*partition).orderBy(*map(direction, order))
@@ -80,20 +90,24 @@ class Timeline:
         slices = self._slices
         aggregates = {name: run.aggregate(run.value) for name, run in columns.items()}
         passed_rows = passed(slices.partition, slices.order)
-        rows = self._rows.withColumns({n: a.over(passed_rows) for n, a in aggregates.items()})
+        windows = {name: aggregate.over(passed_rows) for name, aggregate in aggregates.items()}
         if not slices.needed:
             whole = {n: run.combine(F.col(n), F.lit(None)) for n, run in columns.items()}
-            return replace(self, _rows=rows.withColumns(whole))
+            return self._changed_by(lambda rows: rows.withColumns(windows).withColumns(whole))
 
-        sliced = self._rows.where(F.col(SLICE).isNotNull()).groupBy(*slices.partition)
+        sliced = self._dominant.groupBy(*slices.partition)
         per_slice = sliced.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
         passed_slices = passed(slices.keys, [SLICE])
         carry = [run.aggregate(F.col(n)).over(passed_slices).alias(n) for n, run in columns.items()]
         # One row per slice, and there are at most twice MAX_CUTS slices.
         carried = F.broadcast(per_slice.select(*slices.partition, F.struct(*carry).alias("_carry")))
-        rows = join_null_safe(rows, carried, slices.partition, "left")
         whole = {n: run.combine(F.col(n), F.col("_carry")[n]) for n, run in columns.items()}
-        return replace(self, _rows=rows.withColumns(whole).drop("_carry"))
+
+        def scanned(rows: DataFrame) -> DataFrame:
+            rows = join_null_safe(rows.withColumns(windows), carried, slices.partition, "left")
+            return rows.withColumns(whole).drop("_carry")
+
+        return self._changed_by(scanned)
 
 
 def _look(

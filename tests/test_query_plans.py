@@ -1,6 +1,7 @@
 """The physical plans have the shape that large tables need."""
 
 import re
+from itertools import takewhile
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,6 +60,15 @@ def test_the_encounter_mart_shuffles_once_per_key_and_reads_only_its_fields(feed
     assert "type:" not in fields and "status:" not in fields
 
 
+def test_no_observation_passes_through_python_on_its_way_to_an_encounter(feed):
+    linked = episodes.link_observations(feed.observations, feed.encounters)
+    lines = plan_of(linked).splitlines()
+    ((place, node),) = (pair for pair in enumerate(lines) if re.search("Arrow|Python", pair[1]))
+    depth = node.index("MapInArrow")
+    inputs = takewhile(lambda line: not line[: depth + 1].strip(" :+-"), lines[place + 1 :])
+    assert set(re.findall(r"landed_\w+", "".join(inputs))) == {"landed_encounters"}
+
+
 def test_a_dominant_patient_is_split_in_the_join_with_the_patient_table(spark, test_data):
     session = configure(spark.newSession())
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
