@@ -77,22 +77,60 @@ def read_numbers(value: Column, data_type: DataType) -> Column:
     return value
 
 
+def _as_written(shaped: str, text: str, data_type: DataType, depth: int = 0) -> str:
+    """SQL for a value in its ``shaped`` form, with every text read from its JSON ``text`` instead.
+
+    A variant sorts keys and shortens numbers, so it decides only which lists and structs are null.
+    """
+    shape, part = f"_shape_{depth}", f"_part_{depth}"
+    if isinstance(data_type, ArrayType):
+        entry = _as_written(shape, part, data_type.elementType, depth + 1)
+        parts = f"from_json({text}, 'array<string>')"
+        return f"zip_with({shaped}, {parts}, ({shape}, {part}) -> {entry})"
+    if not isinstance(data_type, StructType):
+        return text if data_type == StringType() else shaped
+    # Spark can't select among names that differ only in case, so members go by their number.
+    texts = StructType([StructField(name, StringType()) for name in data_type.names])
+    members = f"from_json({text}, string(x'{texts.json().encode().hex()}'))"
+    numbered = ", ".join(f"_{place}: string" for place in range(len(data_type)))
+    values = ", ".join(
+        _as_written(f"{shaped}._{place}", f"{part}._{place}", field.dataType, depth + 1)
+        for place, field in enumerate(data_type)
+    )
+    members = f"array(cast({members} AS struct<{numbered}>))"
+    return f"if({shaped} IS NULL, NULL, transform({members}, {part} -> struct({values}))[0])"
+
+
+def _numbered(data_type: DataType) -> DataType:
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_numbered(data_type.elementType))
+    if isinstance(data_type, StructType):
+        members = enumerate(_numbered(field.dataType) for field in data_type)
+        return StructType([StructField(f"_{place}", member) for place, member in members])
+    return data_type
+
+
 def with_document(rows: DataFrame, line: Column, schema: StructType) -> DataFrame:
     """Add ``_document``: the line's object in a declared schema, or null if it isn't one object.
 
     A list or struct of another shape becomes null without harming its neighbours, a text field
     keeps the JSON text of whatever it was given, and a number may be quoted. ``from_json`` reads
     the lines that fit the schema. It loses the fields after a misshapen one, so such lines are read
-    again as a variant, which is several times slower.
+    again as a variant and level by level, which is several times slower and gives the same texts.
     """
     element = numbers_as_text(schema).add(_SEAL, BooleanType())
     wrapper = StructType().add(_SEAL, ArrayType(element)).add("misfit", StringType())
     parsed = F.from_json(_sealed(line, f'{{"{_SEAL}":', "}"), wrapper, _STRICT)
     document = F.col("_document")
     fits = document["misfit"].isNull() & F.get(document[_SEAL], 1)[_SEAL]
-    read = F.when(fits, F.get(document[_SEAL], 0)).otherwise(parse_object(line).try_cast(element))
+    shaped = F.when(~fits.eqNullSafe(True), parse_object(line).try_cast(element))
+    repaired = F.expr(_as_written("_shaped", "_line", element)).cast(element)
+    read = F.when(fits, F.get(document[_SEAL], 0)).otherwise(repaired)
     return (
         rows.withColumn("_document", computed_once(parsed))
+        .withColumn("_line", line)
+        .withColumn("_shaped", computed_once(shaped.cast(_numbered(element))))
         .withColumn("_document", computed_once(read))
         .withColumn("_document", read_numbers(document, schema).dropFields(_SEAL))
+        .drop("_line", "_shaped")
     )

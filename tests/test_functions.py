@@ -166,3 +166,14 @@ def test_a_quantity_takes_numbers_with_or_without_quotes(spark, subject):
     quantities = [document["valueQuantity"] for document in _documents(spark, OBSERVATION, lines)]
     assert [quantity["value"] for quantity in quantities] == list(values.values())
     assert {quantity["unit"] for quantity in quantities} == {"%"}
+
+
+def test_a_misshapen_field_never_changes_the_text_of_another(spark):
+    values = ["10.0", "1.50", "1e3", "-0.0", '{"b":1,"a":[2.0]}', "[1, 2.50]", '"[{}]"']
+    members = [f'"id":{value},"name":[{{"family":{value},"given":[{value}]}}]' for value in values]
+    fitting, misshapen = (
+        _documents(spark, PATIENT, [f'{{"address":{address},{rest}}}' for rest in members])
+        for address in ("null", '"[{}]"')
+    )
+    assert fitting == misshapen
+    assert [document["id"] for document in fitting[::4]] == ["10.0", '{"b":1,"a":[2.0]}']
