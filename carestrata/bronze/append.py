@@ -1,12 +1,15 @@
 """An append-only store of delivered lines in which every line is kept once."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carestrata.operators.joins import join_null_safe
 from carestrata.silver.flatten import content_key
 from carestrata.sources.tables import Table
+from carestrata.sources.workspace import sized
 
 _LINE_KEY = ["resource_type", "content_key"]
 
@@ -17,6 +20,17 @@ def deliveries(lines: DataFrame) -> Iterator[tuple[int, DataFrame]]:
         yield batch_id, lines.where(F.col("_batch_id") == batch_id)
 
 
+@contextmanager
+def unseen(store: Table, offered: DataFrame, key: Sequence[str]) -> Iterator[DataFrame]:
+    """The offered rows whose key the store lacks. Its keys are narrowed before they can move."""
+    if store.is_empty():
+        yield offered
+        return
+    with sized(offered):
+        held = store.read().select(*key).join(offered.select(*key), list(key), "left_semi")
+        yield join_null_safe(offered, held, key, "left_anti")
+
+
 def append_new_lines(store: Table, lines: DataFrame) -> int:
     """Append the lines that the store doesn't hold yet, and return how many those are.
 
@@ -31,7 +45,6 @@ def append_new_lines(store: Table, lines: DataFrame) -> int:
         F.col("_raw").alias("raw"),
     )
     first_copy = F.min(F.struct("batch_id", "source_file", "raw")).alias("first")
-    new = offered.groupBy(*_LINE_KEY).agg(first_copy).select(*_LINE_KEY, "first.*")
-    if store.exists():
-        new = new.join(store.read().select(*_LINE_KEY), _LINE_KEY, "left_anti")
-    return store.append(new)
+    distinct = offered.groupBy(*_LINE_KEY).agg(first_copy).select(*_LINE_KEY, "first.*")
+    with unseen(store, distinct, _LINE_KEY) as new:
+        return store.append(new)

@@ -9,25 +9,70 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from carestrata.functions.documents import (
+    is_object,
     numbers_as_text,
     parse_object,
     read_numbers,
     with_document,
 )
+from carestrata.operators.columns import computed_once
 from carestrata.sources.schemas import TEXT
 from carestrata.sources.tables import Table, quoted
 
 log = logging.getLogger(__name__)
 
+# Senders choose the names, so their number needs a bound. Rarer names than these, and very long
+# ones, share one column that holds them as a JSON object.
+MAX_FIELDS = 1_000
+OTHER_FIELDS = "_other_fields"
+_LONGEST_NAME = 250
 
-def _spellings(lines: DataFrame) -> dict[str, list[str]]:
-    """The lower-case name of each field that has a value anywhere, and how senders spell it."""
-    members = lines.select(F.explode(parse_object(F.col("_raw")).try_cast("map<string,variant>")))
-    names = members.where(~F.is_variant_null("value")).select("key").distinct()
+
+def _members(lines: DataFrame) -> DataFrame:
+    members = parse_object(F.col("_raw")).try_cast("map<string,variant>")
+    return lines.select(F.explode(members)).where(~F.is_variant_null("value"))
+
+
+def _spellings(lines: DataFrame) -> tuple[dict[str, list[str]], bool]:
+    """How senders spell each lower-case field name that has a value, and whether there are more."""
+    name = F.when(F.length("key").between(1, _LONGEST_NAME), F.col("key")).alias("name")
+    by_use = _members(lines).groupBy(name).count().orderBy(F.desc("count"), "name")
+    found = [name for name, _ in by_use.take(MAX_FIELDS + 1)]
     spellings = defaultdict(list)
-    for (name,) in sorted(names.collect()):
+    for name in sorted(filter(None, found[:MAX_FIELDS])):
         spellings[name.lower()].append(name)
-    return spellings
+    spellings.pop(OTHER_FIELDS, None)
+    return spellings, len(found) > sum(map(len, spellings.values()))
+
+
+def _texts() -> Column:
+    return F.when(is_object(F.col("_raw")), F.from_json("_raw", "map<string,string>"))
+
+
+def _other_fields(spellings: Mapping[str, list[str]]) -> Column:
+    named = [spelling for field in spellings.values() for spelling in field]
+    others = F.filter(F.map_entries(_texts()), lambda member: ~member["key"].isin(named))
+    objects = F.transform(others, lambda member: F.to_json(F.map_from_entries(F.array(member))))
+    members = F.array_join(F.transform(objects, lambda o: F.substring(o, 2, F.length(o) - 2)), ",")
+    return F.when(F.size(others) > 0, F.concat(F.lit("{"), members, F.lit("}")))
+
+
+def with_new_fields(lines: DataFrame, known: Sequence[str]) -> DataFrame:
+    """Lines with a text column for each top-level field but the ``known`` ones.
+
+    Names that begin with an underscore are the loader's. Like those beyond ``MAX_FIELDS``, such
+    fields are found only in the line itself.
+    """
+    known = [name.lower() for name in known]
+    has_news = F.exists(F.json_object_keys("_raw"), lambda name: ~F.lower(name).isin(known))
+    spellings, _ = _spellings(lines.where(has_news))
+    added = [
+        F.coalesce(*(F.col("_texts")[spelling] for spelling in spellings[name])).alias(name)
+        for name in sorted(spellings)
+        if name not in known and not name.startswith("_")
+    ]
+    texts = lines.withColumn("_texts", computed_once(F.when(has_news, _texts())))
+    return texts.select(*lines.columns, *added) if added else lines
 
 
 def _audit_columns() -> dict[str, Column]:
@@ -45,6 +90,8 @@ def _typed_rows(
 ) -> DataFrame:
     """The lines that are JSON objects, each field taken from its first spelling with a value."""
     columns, as_sent, numbered = _audit_columns(), StructType(), StructType()
+    if OTHER_FIELDS in (field.name for field in fields):
+        columns[OTHER_FIELDS] = _other_fields(spellings)
     for field in [field for field in fields if field.name not in columns]:
         values = []
         for spelling in spellings.get(field.name.lower(), [field.name]):
@@ -65,15 +112,20 @@ def append_delivery(table: Table, batch_id: int, lines: DataFrame) -> list[str]:
 
     Field names are matched ignoring case. A new field becomes a text column that holds nested
     values as JSON, so it can change its type later without failing a load. Stored files are not
-    touched. Deliveries come in ascending order, and one that was appended before is skipped.
+    touched. Deliveries may come in any order, and one that was appended before is skipped.
     """
-    spellings, stored = _spellings(lines), table.schema
-    added = sorted(set(spellings) - {name.lower() for name in stored.names})
+    marks, stored = {f"delivery {batch_id}": 1}, table.schema
+    if table.has_reached(marks):
+        log.info("delivery %d is already in %s", batch_id, table.path)
+        return []
+    spellings, has_more = _spellings(lines)
+    names = [*spellings, OTHER_FIELDS] if has_more else spellings
+    added = sorted(set(names) - {name.lower() for name in stored.names})
     if added:
         log.info("delivery %d adds the columns %s to %s", batch_id, added, table.path)
     fields = [*stored, *(StructField(name, TEXT) for name in added)]
     lines = lines.withColumn("_batch_id", F.lit(batch_id).cast("bigint"))
-    table.append(_typed_rows(lines, fields, spellings), marks={"delivery": batch_id})
+    table.append(_typed_rows(lines, fields, spellings), marks=marks)
     return added
 
 

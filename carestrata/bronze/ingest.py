@@ -9,31 +9,53 @@ from pyspark.sql import functions as F
 
 from carestrata.functions.documents import with_document
 from carestrata.operators.joins import union_all
+from carestrata.privacy.raw_lines import protect_lines, restore_lines
+from carestrata.privacy.secrets import MissingSecret
 from carestrata.session import concurrently
+from carestrata.settings import ENCRYPTION_KEY
 from carestrata.sources.ndjson import read_lines
 from carestrata.sources.schemas import RESOURCES, Resource
-from carestrata.sources.tables import Table
+from carestrata.sources.tables import Table, quoted
 
 DELIVERY_COLUMNS = ("_batch_id", "_delivered_at")
 
 
+def _stamped(lines: DataFrame) -> DataFrame:
+    if "_ingest_timestamp" in lines.columns:
+        return lines
+    return lines.withColumn("_ingest_timestamp", F.current_timestamp())
+
+
 def parse_lines(lines: DataFrame, resource: Resource) -> DataFrame:
     """Bronze rows for delivered lines. A line that isn't one JSON object is ``_malformed``."""
     document = F.col("_document")
-    return with_document(lines, F.col("_raw"), resource.schema).select(
+    audit = ["_ingest_timestamp", "_source_file", "_resource_type", *DELIVERY_COLUMNS]
+    return with_document(_stamped(lines), F.col("_raw"), resource.schema).select(
         *(document[name].alias(name) for name in resource.schema.names),
         "_raw",
         document.isNull().alias("_malformed"),
-        F.current_timestamp().alias("_ingest_timestamp"),
-        "_source_file",
-        "_resource_type",
-        *DELIVERY_COLUMNS,
+        *audit,
+        *(quoted(name) for name in lines.columns if name not in ("_raw", *audit)),
     )
 
 
-def ingest(source: str, resource: Resource, target: Table) -> int:
+def to_bronze(lines: DataFrame, resource: Resource, key: bytes | None = None) -> DataFrame:
+    """Bronze rows to store. With a ``key`` they have only the protected line and its origin."""
+    return protect_lines(_stamped(lines), key) if key else parse_lines(lines, resource)
+
+
+def opened(stored: DataFrame, resource: Resource, key: bytes | None) -> DataFrame:
+    """Stored bronze rows as they would be without protection."""
+    if "_protected_values" not in stored.columns:
+        return stored
+    if key is None:
+        raise MissingSecret(ENCRYPTION_KEY)
+    return parse_lines(restore_lines(stored, key), resource)
+
+
+def ingest(source: str, resource: Resource, target: Table, key: bytes | None = None) -> int:
     """Replace a bronze table by the files of one kind of resource, reading them once."""
-    return target.replace(parse_lines(read_lines(target.spark, source, resource), resource))
+    return target.replace(to_bronze(read_lines(target.spark, source, resource), resource, key))
 
 
 def lineage(bronze: DataFrame) -> DataFrame:
@@ -46,7 +68,7 @@ def lineage(bronze: DataFrame) -> DataFrame:
     )
 
 
-def run(spark: SparkSession, source: str, bronze: str) -> DataFrame:
+def run(spark: SparkSession, source: str, bronze: str, key: bytes | None = None) -> DataFrame:
     """Land all kinds of resource and return the lineage of the stored rows.
 
     If the files of any kind are missing, the run fails before it writes anything.
@@ -55,7 +77,7 @@ def run(spark: SparkSession, source: str, bronze: str) -> DataFrame:
 
     def land(resource: Resource) -> DataFrame:
         table = Table(spark, f"{bronze}/{resource.table}")
-        table.replace(parse_lines(lines[resource], resource))
+        table.replace(to_bronze(lines[resource], resource, key))
         return table.read().select("_resource_type", "_source_file", "_malformed")
 
     return lineage(union_all(concurrently(spark, land, RESOURCES)))

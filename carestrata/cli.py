@@ -1,6 +1,7 @@
 """The command line: ``python -m carestrata <command>``, or the same through ``spark-submit``."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -12,32 +13,42 @@ from carestrata.bronze import append, compaction, evolution, ingest
 from carestrata.catalog import named_queries
 from carestrata.gold import layer as gold_layer
 from carestrata.gold.refresh import IncrementalSummary
+from carestrata.lake import Lake
 from carestrata.operators.joins import union_all
 from carestrata.plans.end_to_end import LAYERS, LakeRun
-from carestrata.plans.incremental import GrowingLake
-from carestrata.privacy import raw_lines, secrets
-from carestrata.quality import gate
-from carestrata.session import build_session
-from carestrata.settings import ENCRYPTION_KEY
+from carestrata.plans.incremental import DailyRun
+from carestrata.plans.patient_tables import build as build_patient_tables
+from carestrata.plans.rollback import roll_back
+from carestrata.plans.run_log import RunLog
+from carestrata.privacy import encryption, erasure, raw_lines, secrets
+from carestrata.quality import gate, production
+from carestrata.session import build_session, configure
+from carestrata.settings import PREVIOUS_ENCRYPTION_KEY, STORED_SILVER
 from carestrata.silver import layer as silver_layer
 from carestrata.silver import upserts
 from carestrata.silver.flatten import to_silver, versions
+from carestrata.sources.keyed import KeyedTable, read_table
 from carestrata.sources.ndjson import as_archive, read_lines, stream_lines, unpack_archive
-from carestrata.sources.schemas import ENCOUNTER, OBSERVATION, PATIENT, RESOURCES, Resource
-from carestrata.sources.tables import Table, read_table
+from carestrata.sources.schemas import (
+    BY_TABLE,
+    ENCOUNTER,
+    OBSERVATION,
+    PATIENT,
+    RESOURCES,
+    Resource,
+)
+from carestrata.sources.tables import Table
 from carestrata.streaming import alerts, marts, monitors
 from carestrata.streaming import ingest as stream_ingest
 from carestrata.streaming.runner import stream_landed
 
 log = logging.getLogger(__name__)
 
-_KINDS = {resource.table: resource for resource in RESOURCES}
-
 
 class Stream(NamedTuple):
     """A streaming job and the landed tables that it reads; none means NDJSON files."""
 
-    job: Callable[..., Table]
+    job: Callable[..., Table | KeyedTable]
     inputs: Sequence[Resource] = ()
     needs_ranges: bool = False
     needs_key: bool = False
@@ -66,9 +77,30 @@ def _all_lines(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _key(spark: SparkSession) -> bytes:
-    if key := secrets.encryption_key(spark):
-        return key
-    raise SystemExit(f"set {ENCRYPTION_KEY}")
+    return secrets.key_for_job(spark, trial=False)
+
+
+def _protection(spark: SparkSession, args: argparse.Namespace) -> bytes | None:
+    return _key(spark) if args.protect else None
+
+
+def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
+    return Lake(spark, args.lake, _protection(spark, args))
+
+
+def _gate(spark: SparkSession, args: argparse.Namespace) -> production.Gate:
+    ranges = read_table(spark, args.ranges) if args.ranges else None
+    return production.Gate(_lake(spark, args), args.as_of, args.checks, ranges)
+
+
+def _enforce(run_log: RunLog) -> None:
+    if run_log.failed_tables:
+        raise gate.QualityGateError(sorted(run_log.failed_tables))
+
+
+def _insist_on_expiry(folders: Sequence[str]) -> None:
+    if folders:
+        raise SystemExit("\n".join(["To finish, remove these folders of earlier runs:", *folders]))
 
 
 def _increment_limit(args: argparse.Namespace) -> dict[str, str]:
@@ -77,38 +109,69 @@ def _increment_limit(args: argparse.Namespace) -> dict[str, str]:
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take NDJSON files through bronze, silver, the quality gate and gold."""
-    lake = LakeRun(spark, args.source, args.lake, args.as_of, args.quarantine)
-    run_log = lake.run(args.run_id, args.stop_after)
+    job = LakeRun(args.source, _gate(spark, args), args.quarantine)
+    run_log = job.run(args.run_id, args.stop_after)
     _show(run_log.read().orderBy("start_time"))
-    if run_log.failed_tables:
-        raise gate.QualityGateError(run_log.failed_tables)
+    _enforce(run_log)
 
 
 def update(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Take only the NDJSON files that are new through bronze, silver and gold."""
-    GrowingLake(spark, args.source, args.lake, args.as_of).update(**_increment_limit(args))
+    """Take only the NDJSON files that are new through bronze, silver, the gate and gold."""
+    _enforce(DailyRun(args.source, _gate(spark, args)).update(**_increment_limit(args)))
 
 
 def bronze(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land NDJSON files in the three bronze tables."""
-    _show(ingest.run(spark, args.source, args.bronze))
+    _show(ingest.run(spark, args.source, args.bronze, _protection(spark, args)))
 
 
 def silver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the three silver tables from bronze."""
-    _show(silver_layer.run(spark, args.bronze, args.silver))
+    _show(silver_layer.run(spark, args.bronze, args.silver, _protection(spark, args)))
 
 
 def quality(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check stored silver, and fail unless every suite passes."""
-    verdicts = gate.run(spark, args.silver, args.as_of)
+    verdicts = gate.run(spark, args.silver, args.as_of, _protection(spark, args))
     _show(gate.summary(spark, verdicts))
     gate.enforce(verdicts)
 
 
 def gold(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the encounter and demographics marts from silver."""
-    _show(gold_layer.run(spark, args.silver, args.gold, args.as_of))
+    _show(gold_layer.run(spark, args.silver, args.gold, args.as_of, _protection(spark, args)))
+
+
+def production_gate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run every production check on a lake, and build gold unless a blocking one fails."""
+    results, failed = production.check_and_publish(_gate(spark, args))
+    _show(results)
+    if failed:
+        raise gate.QualityGateError(failed)
+
+
+def patient_tables(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build history, a snapshot, child tables, identity clusters and orphans from a lake."""
+    build_patient_tables(_lake(spark, args), args.snapshot_at, args.output)
+
+
+def rollback(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Back the load of one day out of a lake's silver and gold."""
+    _show(roll_back(_lake(spark, args), args.day, args.as_of))
+
+
+def erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Remove the patients in a table of requests from every layer of a lake."""
+    requests = read_table(spark, args.requests)
+    account, left = erasure.erase(_lake(spark, args), requests, args.as_of, args.run_id)
+    _show(account)
+    _insist_on_expiry(left)
+
+
+def rotate_key(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Re-encrypt a table of encrypted landed patients from the previous key to the current one."""
+    keys = secrets.key_for_job(spark, False, PREVIOUS_ENCRYPTION_KEY), _key(spark)
+    _insist_on_expiry(encryption.rotate_key(Table(spark, args.table), *keys, args.key_version))
 
 
 def append_lines(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -118,7 +181,7 @@ def append_lines(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def append_typed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add a delivery to a typed bronze table, which gains a column for every new field."""
-    resource, table = _KINDS[args.kind], Table(spark, args.table)
+    resource, table = BY_TABLE[args.kind], Table(spark, args.table)
     table.create(resource.landed_schema)
     evolution.append_delivery(table, args.batch_id, read_lines(spark, args.source, resource))
 
@@ -138,7 +201,8 @@ def restore_lines(spark: SparkSession, args: argparse.Namespace) -> None:
 def merge_patients(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a delivery's patients into a stored patient table."""
     delivered = ingest.parse_lines(read_lines(spark, args.source, PATIENT), PATIENT)
-    upserts.merge_patients(Table(spark, args.table), to_silver(delivered, PATIENT))
+    merged = upserts.merge_patients(KeyedTable(spark, args.table), to_silver(delivered, PATIENT))
+    _show(merged.groupBy("action").count())
 
 
 def merge_observations(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -155,7 +219,8 @@ def refresh_summary(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite the partitions of a table that have too many small files."""
+    """Fold a table's changes in, and rewrite its partitions that have too many small files."""
+    KeyedTable(spark, args.table).fold()
     rewritten = compaction.compact(Table(spark, args.table), args.target_bytes)
     log.info("compacted %d partitions", len(rewritten))
 
@@ -176,7 +241,13 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named job on a data folder, and show or store its result."""
-    rows = named_queries()[args.name](spark, args.data, **dict(args.dates))
+    job, options = named_queries()[args.name], dict(args.dates)
+    if args.output and "trial" in inspect.signature(job).parameters:
+        options["trial"] = False
+    if args.silver:
+        spark = configure(spark.newSession())
+        spark.conf.set(STORED_SILVER, args.silver)
+    rows = job(spark, args.data, **options)
     if args.output:
         Table(spark, args.output).replace(rows)
     else:
@@ -184,14 +255,14 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def show(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show the first rows of a table, now or at an earlier version."""
-    _show(Table(spark, args.table).read(args.version))
+    """Show the first rows of a table."""
+    _show(read_table(spark, args.table))
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy a table's current rows to a new folder of plain Parquet, for tools other than Spark."""
-    table = Table(spark, args.table)
-    table.read().write.parquet(args.output, partitionBy=table.partition_by)
+    table = KeyedTable(spark, args.table)
+    table.read().write.parquet(args.output, partitionBy=table.base.partition_by)
 
 
 def _named_date(text: str) -> tuple[str, date]:
@@ -220,23 +291,40 @@ def _parser() -> argparse.ArgumentParser:
     whole.add_argument("--run-id", help="name the run; the name of a stopped run resumes it")
     whole.add_argument("--stop-after", choices=LAYERS, default=LAYERS[-1])
     daily = command(update, "source", "lake")
-    command(bronze, "source", "bronze")
-    command(silver, "bronze", "silver")
-    for dated in (whole, daily, command(quality, "silver"), command(gold, "silver", "gold")):
-        dated.add_argument("--as-of", type=date.fromisoformat, default=datetime.now(UTC).date())
+    gated = whole, daily, command(production_gate, "lake")
+    for added in gated:
+        blocking = {"action": "append", "default": [], "choices": production.OPTIONAL_CHECKS}
+        added.add_argument("--check", dest="checks", help="let this check block gold", **blocking)
+        added.add_argument("--ranges", metavar="PATH", help="the table of physiological limits")
+
+    histories = command(patient_tables, "lake")
+    histories.add_argument("--snapshot-at", type=datetime.fromisoformat, required=True)
+    histories.add_argument("--output", metavar="PATH", help="a folder outside the lake")
+    undoing = command(rollback, "lake")
+    undoing.add_argument("--day", type=date.fromisoformat, required=True)
+    erasing = command(erase, "lake", "requests")
+    erasing.add_argument("--run-id", help="name the erasure; that of a stopped one finishes it")
+    command(rotate_key, "table").add_argument("--key-version", type=int, required=True)
+
+    dated = *gated, undoing, erasing, command(quality, "silver"), command(gold, "silver", "gold")
+    for added in dated:
+        added.add_argument("--as-of", type=date.fromisoformat, default=datetime.now(UTC).date())
+    early_layers = command(bronze, "source", "bronze"), command(silver, "bronze", "silver")
+    for added in (*early_layers, *dated, histories):
+        added.add_argument("--protect", action="store_true", help="identifiers are encrypted")
 
     for action in (append_lines, protect_lines, merge_patients, merge_observations):
         command(action, "source", "table")
     typed = command(append_typed, "source", "table")
-    typed.add_argument("kind", choices=_KINDS)
-    typed.add_argument("--batch-id", type=int, required=True, help="rises with each delivery")
+    typed.add_argument("kind", choices=BY_TABLE)
+    typed.add_argument("--batch-id", type=int, required=True, help="the number of the delivery")
     command(refresh_summary, "increment", "store")
     command(compact, "table").add_argument(
         "--target-bytes", type=int, default=compaction.TARGET_FILE_BYTES
     )
     for action in (restore_lines, export):
         command(action, "table", "output")
-    command(show, "table").add_argument("--version", type=int)
+    command(show, "table")
 
     streaming = command(stream, "inbox", "store")
     streaming.add_argument("job", choices=STREAMS)
@@ -247,6 +335,7 @@ def _parser() -> argparse.ArgumentParser:
     named, jobs = command(query, "data"), named_queries()
     named.add_argument("name", choices=jobs, metavar="name")
     named.add_argument("--output", metavar="PATH", help="store the result as a table")
+    named.add_argument("--silver", metavar="PATH", help="read this silver instead of deriving it")
     named.add_argument(
         "--set", dest="dates", metavar="NAME=DATE", type=_named_date, action="append", default=[]
     )
@@ -264,4 +353,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     except gate.QualityGateError as error:
         log.error("%s", error)
         return 1
+    except secrets.MissingSecret as error:
+        raise SystemExit(str(error)) from None
     return 0

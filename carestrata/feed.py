@@ -1,16 +1,28 @@
 """The input tables of a data folder."""
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carestrata.session import configure
+from carestrata.gold.layer import MARTS
+from carestrata.lake import Lake
+from carestrata.privacy.encryption import open_patients
+from carestrata.privacy.secrets import encryption_key
+from carestrata.session import concurrently, configure
+from carestrata.settings import STORED_SILVER
 from carestrata.silver.flatten import to_silver
 from carestrata.silver.readings import standardise
-from carestrata.sources.files import Folder
+from carestrata.sources.keyed import read_table
 from carestrata.sources.ndjson import unpack_archive
-from carestrata.sources.schemas import ENCOUNTER, INPUT_TABLES, OBSERVATION, PATIENT, Resource
-from carestrata.sources.tables import read_table
+from carestrata.sources.schemas import (
+    ENCOUNTER,
+    INPUT_TABLES,
+    OBSERVATION,
+    PATIENT,
+    RESOURCES,
+    Resource,
+)
 from carestrata.sources.workspace import work_folder
 
 
@@ -19,13 +31,14 @@ class Feed:
 
     ``landed_<table>.parquet`` is the bronze layer so far and ``export_lines.parquet`` an archive of
     NDJSON deliveries. ``organizations``, ``vital_ranges`` and ``unit_conversions`` are look-up
-    tables. Silver is read from ``silver/<table>`` where a run has stored it, and is otherwise
-    derived from the landed tables.
+    tables. The folder may also be a lake, whose bronze then stands in for the landed tables.
+    Silver is derived from these, unless the session names a stored one in ``STORED_SILVER``.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = configure(spark)
         self.data_dir = str(data_dir).rstrip("/")
+        self.stored_silver = spark.conf.get(STORED_SILVER, None)
 
     def table(self, name: str) -> DataFrame:
         """An input table in its declared schema."""
@@ -33,23 +46,42 @@ class Feed:
 
     def landed_in_full(self, resource: Resource) -> DataFrame:
         """A landed table with all the columns in its files, declared or not."""
+        if self._lake:
+            return self.landed(resource)
         path = f"{self.data_dir}/landed_{resource.table}.parquet"
         return self.spark.read.parquet(path, mergeSchema=True)
 
     def landed(self, resource: Resource) -> DataFrame:
-        return self.table(f"landed_{resource.table}")
+        return self._lake.landed(resource) if self._lake else self.table(f"landed_{resource.table}")
 
     def silver(self, resource: Resource) -> DataFrame:
-        stored = f"{self.data_dir}/silver/{resource.table}"
-        if Folder(self.spark, stored).exists():
-            return read_table(self.spark, stored)
+        if self.stored_silver:
+            stored = read_table(self.spark, f"{self.stored_silver}/{resource.table}")
+            return open_patients(stored, encryption_key(self.spark))
         return to_silver(self.landed(resource), resource)
 
+    def copied_lake(self, as_of: date, marts: tuple[str, ...] = MARTS) -> Lake:
+        """A new lake in the work folder: the landed tables as bronze, their silver, and marts."""
+        lake = Lake(self.spark, work_folder(self.spark, "lake"))
+
+        def store(resource: Resource) -> None:
+            lake.table("bronze", resource.table).replace(self.landed_in_full(resource))
+            lake.rebuild_silver(resource, as_of, quarantine=False)
+
+        concurrently(self.spark, store, RESOURCES)
+        concurrently(self.spark, lambda mart: lake.build_mart(mart, as_of), marts)
+        return lake
+
     def unpacked_deliveries(self, *resources: Resource) -> str:
         """Lay the archived deliveries of some resources out as NDJSON files; return the folder."""
         wanted = self.archive["resource_type"].isin([resource.label for resource in resources])
         return unpack_archive(self.archive.where(wanted), work_folder(self.spark, "deliveries"))
 
+    @cached_property
+    def _lake(self) -> Lake | None:
+        lake = Lake(self.spark, self.data_dir, encryption_key(self.spark))
+        return lake if lake.has("bronze") and not lake.has("landed_patients.parquet") else None
+
     @cached_property
     def archive(self) -> DataFrame:
         return self.table("export_lines")

@@ -6,24 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carestrata.gold.demographics import patient_demographics
 from carestrata.gold.encounters import encounter_summary
+from carestrata.privacy.encryption import open_patients
 from carestrata.session import concurrently, small_frame
-from carestrata.sources.tables import Table, read_table
+from carestrata.sources.keyed import read_table
+from carestrata.sources.tables import Table
 
 MARTS = ("encounter_summary", "patient_demographics")
 
 
-def build_mart(spark: SparkSession, silver: str, gold: str, mart: str, as_of: date) -> int:
+def build_mart(
+    spark: SparkSession, silver: str, gold: str, mart: str, as_of: date, key: bytes | None = None
+) -> int:
     """Replace one of the ``MARTS`` and return its number of rows."""
     if mart == "encounter_summary":
         rows = encounter_summary(read_table(spark, f"{silver}/encounters"))
         return Table(spark, f"{gold}/{mart}", "year_month").replace(rows)
     if mart == "patient_demographics":
-        rows = patient_demographics(read_table(spark, f"{silver}/patients"), as_of)
-        return Table(spark, f"{gold}/{mart}").replace(rows)
+        patients = open_patients(read_table(spark, f"{silver}/patients"), key)
+        return Table(spark, f"{gold}/{mart}").replace(patient_demographics(patients, as_of))
     raise ValueError(f"unknown mart {mart}")
 
 
-def run(spark: SparkSession, silver: str, gold: str, as_of: date) -> DataFrame:
+def run(
+    spark: SparkSession, silver: str, gold: str, as_of: date, key: bytes | None = None
+) -> DataFrame:
     """Replace all marts and return their row counts."""
-    counts = concurrently(spark, lambda mart: build_mart(spark, silver, gold, mart, as_of), MARTS)
+    counts = concurrently(spark, lambda m: build_mart(spark, silver, gold, m, as_of, key), MARTS)
     return small_frame(spark, zip(MARTS, counts), "table_name string, row_count bigint")

@@ -16,6 +16,7 @@ from carestrata.gold import (
     outcomes,
     patients,
     readmissions,
+    star,
     stays,
     vitals,
 )
@@ -23,6 +24,7 @@ from carestrata.gold.refresh import IncrementalSummary
 from carestrata.operators.joins import join_null_safe
 from carestrata.settings import AS_OF
 from carestrata.silver.flatten import versions
+from carestrata.silver.history import validity_periods
 from carestrata.silver.identity import persons
 from carestrata.sources.schemas import ENCOUNTER, PATIENT
 from carestrata.sources.tables import stored
@@ -221,3 +223,10 @@ def time_to_readmission(spark: SparkSession, data_dir: str, *, as_of: date = AS_
 def early_warning_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's early warning score whenever a vital sign was taken."""
     return early_warning.scores(Feed(spark, data_dir).readings)
+
+
+def encounter_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounter facts joined to their dimensions, with each patient as known at admission."""
+    feed, folder = Feed(spark, data_dir), work_folder(spark, "star")
+    history = validity_periods(feed.landed(PATIENT), PATIENT)
+    return star.publish(feed.encounters, history, feed.table("organizations"), folder)

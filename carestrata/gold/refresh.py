@@ -14,13 +14,13 @@ from pyspark.sql.types import StructType
 
 from carestrata.gold.encounters import SUMMARY_SCHEMA, summarise, with_month
 from carestrata.gold.readmissions import with_readmission_flag
-from carestrata.operators.joins import join_skewed
-from carestrata.operators.merges import merge, refresh_partitions
+from carestrata.operators.joins import union_all
+from carestrata.operators.merges import refresh_partitions, rewrite
 from carestrata.operators.versions import latest, newer_versions
 from carestrata.silver.flatten import version_order
 from carestrata.sources.schemas import ENCOUNTER
 from carestrata.sources.tables import Table
-from carestrata.sources.workspace import cached
+from carestrata.sources.workspace import cached, sized
 
 log = logging.getLogger(__name__)
 
@@ -28,56 +28,73 @@ _SUMMED = ("encounter_id", "patient_id", "class_code", "facility_name", "admit_t
 
 
 def _affected_timelines(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The changed encounters, and the stored ones of each patient who gains or loses by them."""
-    old_and_new = F.array("patient_id", "replaced.patient_id")
-    patients = changes.select(F.explode(old_and_new).alias("patient_id"))
-    others = join_skewed(stored, patients.distinct(), ["patient_id"], "left_semi")
-    others = others.join(changes.where(F.col("replaced").isNotNull()), ENCOUNTER.key, "left_anti")
-    return others.unionByName(changes.drop("replaced"), allowMissingColumns=True)
+    """The changed encounters, and the stored ones of each patient who gains or loses by them.
+
+    ``held`` has the month in which an encounter is stored, and is null for a new one.
+    """
+    patients = changes.select("patient_id").union(changes.select("replaced.patient_id"))
+    others = stored.join(patients, "patient_id", "left_semi")
+    others = others.join(changes.select(ENCOUNTER.key), ENCOUNTER.key, "left_anti")
+    held = F.when(F.col("replaced").isNotNull(), F.struct("replaced.year_month"))
+    changed = changes.withColumn("held", held).drop("replaced")
+    return union_all([others.withColumn("held", F.struct("year_month")), changed])
 
 
-def upsert_flagged(table: Table, offered: DataFrame, derived: Sequence[str] = ()) -> int:
+def upsert_flagged(
+    table: Table, offered: DataFrame, derived: Sequence[str] = (), afresh: bool = False
+) -> int:
     """Merge encounter versions into a table by month that keeps their ``is_readmission`` right.
 
     ``derived`` names further columns of ``with_readmission_flag`` to keep right. Versions may come
-    in any order and more than once.
+    in any order and more than once. With ``afresh`` they replace all that is stored.
     """
     key, order, results = ENCOUNTER.key, version_order(offered), ["is_readmission", *derived]
     columns = [*offered.columns, *results, "year_month"]
-    if table.is_empty():
-        flagged = with_readmission_flag(latest(offered, [key], order))
-        return table.replace(with_month(flagged).select(*columns))
+    newest = latest(offered, [key], order)
+    if afresh or table.is_empty():
+        return table.replace(with_month(with_readmission_flag(newest)).select(*columns))
     stored = table.read()
+    held = stored.join(newest.select(key), key, "left_semi")
     with (
-        cached(newer_versions(offered, stored, key, order, "patient_id")) as changes,
+        sized(newest),
+        sized(newer_versions(newest, held, key, order, "patient_id", "year_month")) as changes,
         cached(_affected_timelines(stored, changes)) as timelines,
     ):
-        before = timelines.select(*offered.columns, F.struct(*results).alias("before"))
+        before = timelines.select(*offered.columns, "held", F.struct(*results).alias("before"))
         differing = with_readmission_flag(before).where(F.struct(*results) != F.col("before"))
-        with cached(with_month(differing).select(*columns)) as rows:
-            return merge(table, [key], replaced=rows, rows=rows)
+        with cached(with_month(differing).select(*columns, "held")) as rows:
+            replaced = rows.where(F.col("held").isNotNull()).select(key, "held.*")
+            return rewrite(table, key, replaced, rows.drop("held"))
 
 
 class IncrementalSummary:
-    """The encounter mart in a folder, and beside it the flagged encounters that it sums."""
+    """The encounter mart in a folder, and there or in ``state`` the flagged encounters it sums."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.flagged = Table(spark, f"{folder}/flagged_encounters", "year_month")
+    def __init__(self, spark: SparkSession, folder: str, state: str | None = None):
+        self.flagged = Table(spark, f"{state or folder}/flagged_encounters", "year_month")
         self.mart = Table(spark, f"{folder}/encounter_summary", "year_month")
         self.mart.create(StructType.fromDDL(SUMMARY_SCHEMA))
 
-    def apply(self, offered: DataFrame, counts: Column | None = None) -> set[str | None]:
-        """Take in encounter versions, in any order or again, and return the months replaced.
+    def take_in(self, offered: DataFrame, counts: Column, afresh: bool = False) -> int:
+        """Take in encounter versions, in any order or again, without touching the mart yet.
 
         A version for which ``counts`` is false replaces older ones, but is left out of the mart
         and of its patient's timeline.
         """
-        offered = offered.withColumn("counts", F.lit(True) if counts is None else counts)
+        offered = offered.withColumn("counts", counts)
         offered = offered.withColumn("patient_id", F.when(F.col("counts"), F.col("patient_id")))
         columns = [*_SUMMED, "counts", *version_order(offered)]
-        upsert_flagged(self.flagged, offered.select(*columns), ["los_hours"])
+        return upsert_flagged(self.flagged, offered.select(*columns), ["los_hours"], afresh)
+
+    def refresh(self) -> set[str | None]:
+        """Replace the months of the mart that have changed since the last call, and name them."""
         months = refresh_partitions(
             self.mart, self.flagged, lambda flagged: summarise(flagged.where("counts"))
         )
         log.info("refreshed %d months of %s", len(months), self.mart.path)
         return months
+
+    def apply(self, offered: DataFrame) -> set[str | None]:
+        """Take in versions that all count, and refresh the mart."""
+        self.take_in(offered, F.lit(True))
+        return self.refresh()

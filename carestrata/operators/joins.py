@@ -22,7 +22,7 @@ def labelled_union(frames: Mapping[str, DataFrame], column: str = "table_name")
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner, left or semi join in which a null key matches a null key."""
+    """An inner, left, semi or anti join in which a null key matches a null key."""
     renamed = {key: f"_right_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

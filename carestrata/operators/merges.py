@@ -1,4 +1,8 @@
-"""Applying changes to stored tables while rewriting as little as possible."""
+"""Applying changes to stored tables while rewriting as little as possible.
+
+Stored rows are first narrowed to the keys at hand, whose size Spark knows by then. So a small
+increment reads the key column of a large table, but doesn't shuffle it.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -6,39 +10,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.operators.versions import latest, newer_versions
-from carestrata.sources.tables import Partitions, Table
-from carestrata.sources.workspace import cached
+from carestrata.sources.keyed import KeyedTable
+from carestrata.sources.tables import Table
+from carestrata.sources.workspace import cached, sized
 
 
-def _rewrite(table: Table, touched: Partitions, keys: DataFrame, rows: DataFrame) -> int:
-    kept = table.read(partitions=touched).join(keys, keys.columns, "left_anti")
-    return table.replace_partitions(rows.unionByName(kept), touched)
+def rewrite(table: Table, key: str, replaced: DataFrame, rows: DataFrame) -> int:
+    """Delete the ``replaced`` rows, given by key and partition, and add ``rows`` in one step.
 
+    Only partitions that hold a replaced key are rewritten, each by the tasks that read it. Rows
+    for other partitions are added beside the files already there.
+    """
+    touched = table.partitions_of(replaced)
+    kept = table.read(partitions=touched).join(replaced.select(key), key, "left_anti")
+    new = rows.hint("rebalance", *filter(None, [table.partition_by]))
+    return table.replace_partitions(new.unionByName(kept), touched, arranged=True)
 
-def merge(table: Table, key: Sequence[str], replaced: DataFrame, rows: DataFrame) -> int:
-    """Delete the stored rows whose key is in ``replaced`` and add ``rows``.
 
-    Both happen in one step. Only partitions that hold a replaced key are rewritten; rows for other
-    partitions are added beside the files already there.
-    """
+def merge(table: Table, key: str, replaced: DataFrame, rows: DataFrame) -> int:
+    """Like ``rewrite``, for replaced keys whose partitions have to be looked up."""
     if table.is_empty():
         return table.replace(rows)
-    keys = replaced.select(*key)
-    touched = table.partitions_of(table.read().join(keys, keys.columns, "left_semi"))
-    return _rewrite(table, touched, keys, rows)
+    with sized(replaced.select(key)) as keys:
+        held = table.read().join(keys, key, "left_semi")
+        with cached(held.select(*filter(None, (key, table.partition_by)))) as found:
+            return rewrite(table, key, found, rows)
 
 
-def upsert_newer(table: Table, offered: DataFrame, key: str, order: Sequence[str]) -> int:
-    """Keep the latest version of each key in a partitioned table.
+def append_newer(table: KeyedTable, offered: DataFrame, order: Sequence[str]) -> int:
+    """Keep the latest version of each key, writing nothing but the versions that win.
 
-    The order and the repetition of calls don't matter, and a version that loses rewrites nothing.
+    The order and the repetition of calls don't matter.
     """
+    key = offered.columns[0]
+    newest = latest(offered, [key], order)
+    if table.is_empty():
+        return table.replace(newest)
+    with sized(newest):
+        return table.amend(newer_versions(newest, table.read(newest), key, order).drop("replaced"))
+
+
+def upsert_newer(table: Table, offered: DataFrame, key: str, order: Sequence[str]) -> int:
+    """Like ``append_newer``, for a table that is summed again by its changed partitions."""
+    newest = latest(offered, [key], order)
     if table.is_empty():
-        return table.replace(latest(offered, [key], order))
-    with cached(newer_versions(offered, table.read(), key, order, table.partition_by)) as winners:
-        replaced = winners.where(F.col("replaced").isNotNull())
-        touched = table.partitions_of(replaced.select("replaced.*"))
-        return _rewrite(table, touched, replaced.select(key), winners.drop("replaced"))
+        return table.replace(newest)
+    with sized(newest):
+        held = table.read().join(newest.select(key), key, "left_semi")
+        with cached(newer_versions(newest, held, key, order, table.partition_by)) as winners:
+            replaced = winners.where(F.col("replaced").isNotNull()).select(key, "replaced.*")
+            return rewrite(table, key, replaced, winners.drop("replaced"))
 
 
 def refresh_partitions(

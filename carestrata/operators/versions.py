@@ -30,14 +30,13 @@ def latest_value(value: Column | str, order: Sequence[str], among: Column | None
 
 
 def newer_versions(
-    offered: DataFrame, stored: DataFrame, key: str, order: Sequence[str], *carried: str
+    offered: DataFrame, held: DataFrame, key: str, order: Sequence[str], *carried: str
 ) -> DataFrame:
-    """The latest offered row of each key, unless the stored row is as late or later.
+    """The offered rows, one per key, unless the row ``held`` for that key is as late or later.
 
-    The added struct ``replaced`` holds the ``carried`` columns of the stored row, so that callers
+    The added struct ``replaced`` holds the ``carried`` columns of the held row, so that callers
     needn't search the table for it again. It is null for a new key.
     """
-    held = stored.select(key, F.struct(F.struct(*order).alias("order"), *carried).alias("replaced"))
-    candidates = latest(offered, [key], order).join(held, key, "left")
+    held = held.select(key, F.struct(F.struct(*order).alias("order"), *carried).alias("replaced"))
     is_newer = F.col("replaced").isNull() | (F.struct(*order) > F.col("replaced.order"))
-    return candidates.where(is_newer).select(*offered.columns, "replaced")
+    return offered.join(held, key, "left").where(is_newer).select(*offered.columns, "replaced")

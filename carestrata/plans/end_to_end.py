@@ -1,84 +1,62 @@
 """One run through all layers: NDJSON files to bronze, silver, the quality gate and gold."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
-from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
-
 from carestrata.bronze.ingest import ingest
-from carestrata.gold.layer import MARTS, build_mart
-from carestrata.plans.run_log import BLOCKED, FAILED, PASSED, WRITTEN, Outcome, RunLog
-from carestrata.quality import gate
-from carestrata.quality.suites import suite_for
-from carestrata.session import concurrently
-from carestrata.silver.flatten import to_silver
-from carestrata.sources.schemas import RESOURCES, Resource
-from carestrata.sources.tables import Table
-from carestrata.sources.workspace import cached
+from carestrata.gold.layer import MARTS
+from carestrata.plans.run_log import BLOCKED, WRITTEN, Outcome, RunLog
+from carestrata.quality.production import Gate
+from carestrata.sources.schemas import BY_TABLE
 
 LAYERS = ("bronze", "silver", "quality", "gold")
 
 
 @dataclass(frozen=True)
 class LakeRun:
-    """Builds a lake, a folder with a subfolder for each layer, from a folder of NDJSON files.
+    """Builds the lake of a gate anew from a folder of NDJSON files.
 
     One bad silver row fails the gate and blocks gold. With ``quarantine``, such rows are moved to
     ``quarantine/<table>`` instead, and gold is built from the rest.
     """
 
-    spark: SparkSession
     source: str
-    lake: str
-    as_of: date
+    gate: Gate
     quarantine: bool = False
 
-    def table(self, layer: str, name: str) -> Table:
-        return Table(self.spark, f"{self.lake}/{layer}/{name}")
-
     def run(self, run_id: str | None = None, stop_after: str = LAYERS[-1]) -> RunLog:
         """Run the layers in order, and the tables of a layer side by side.
 
-        Given the id of a stopped run, only what that run left unfinished is done.
+        Given the id of a stopped run, it does only what that run left unfinished, or did with other
+        options than these.
         """
-        log = RunLog(self.spark, f"{self.lake}/run_log", run_id or uuid4().hex)
+        gate, lake, as_of = self.gate, self.gate.lake, self.gate.as_of
+        if lake.has("state"):
+            raise ValueError(f"{lake.path} is kept up to date by the daily run")
+        lake.check_key()
+        log = RunLog(lake.spark, f"{lake.path}/run_log", run_id or uuid4().hex)
+
+        def land(table: str) -> Outcome:
+            target = lake.table("bronze", table)
+            return Outcome(WRITTEN, ingest(self.source, BY_TABLE[table], target, lake.key))
+
+        def refine(table: str) -> Outcome:
+            return Outcome(WRITTEN, *lake.rebuild_silver(BY_TABLE[table], as_of, self.quarantine))
+
+        def publish(mart: str) -> Outcome:
+            if log.failed_tables:
+                return Outcome(BLOCKED)
+            return Outcome(WRITTEN, lake.build_mart(mart, as_of))
+
+        steps = {
+            "bronze": (BY_TABLE, land, {"source": self.source}),
+            "silver": (BY_TABLE, refine, {"as_of": as_of, "quarantine": self.quarantine}),
+            "quality": (gate.blocking, lambda name: Outcome.of(gate.verdict(name)), {}),
+            "gold": (MARTS, publish, {"checks": gate.blocking}),
+        }
+        options = {}
         for layer in LAYERS[: LAYERS.index(stop_after) + 1]:
-            steps = [(layer, table, work) for table, work in self._work(layer, log).items()]
-            concurrently(self.spark, lambda step: log.step(*step), steps)
+            tables, work, further_options = steps[layer]
+            options |= further_options
+            log.layer(layer, tables, work, **options)
         return log
-
-    def _work(self, layer: str, log: RunLog) -> dict[str, Callable[[], Outcome]]:
-        if layer == "bronze":
-            return {resource.table: partial(self._land, resource) for resource in RESOURCES}
-        if layer == "silver":
-            return {resource.table: partial(self._refine, resource) for resource in RESOURCES}
-        if layer == "quality":
-            return {resource.table: partial(self._check, resource) for resource in gate.GATED}
-        if log.failed_tables:
-            return {mart: partial(Outcome, BLOCKED) for mart in MARTS}
-        return {mart: partial(self._publish, mart) for mart in MARTS}
-
-    def _land(self, resource: Resource) -> Outcome:
-        return Outcome(WRITTEN, ingest(self.source, resource, self.table("bronze", resource.table)))
-
-    def _refine(self, resource: Resource) -> Outcome:
-        rows = to_silver(self.table("bronze", resource.table).read(), resource)
-        silver = self.table("silver", resource.table)
-        if not self.quarantine:
-            return Outcome(WRITTEN, silver.replace(rows))
-        with cached(rows):
-            passing, failing = gate.split_failing(rows, suite_for(resource, self.as_of))
-            set_aside = self.table("quarantine", resource.table).replace(failing)
-            return Outcome(WRITTEN, silver.replace(passing), set_aside)
-
-    def _check(self, resource: Resource) -> Outcome:
-        verdict = gate.check_table(self.spark, f"{self.lake}/silver", resource, self.as_of)
-        status = PASSED if verdict.passed else FAILED
-        return Outcome(status, verdict.total_rows, verdict.failing_rows)
-
-    def _publish(self, mart: str) -> Outcome:
-        silver, gold = f"{self.lake}/silver", f"{self.lake}/gold"
-        return Outcome(WRITTEN, build_mart(self.spark, silver, gold, mart, self.as_of))

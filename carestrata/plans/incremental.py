@@ -1,98 +1,150 @@
-"""The daily run: take only the files that are new through bronze, silver and gold.
+"""The daily run: take only the files that are new through bronze, silver, the gate and gold.
 
 A full run reads and rewrites the whole history, which a large lake can't afford every day. Here
-bronze is appended to, and silver and the encounter mart rewrite only the partitions that change.
-The marts equal those of a full run with quarantine, in whatever order the files arrive.
+bronze and silver are appended to, and the encounter mart replaces only the months that change. The
+tables equal those of a full run with quarantine on the first delivery of each line.
 """
 
 import logging
 from dataclasses import dataclass
-from datetime import date
-from functools import partial
-from operator import call
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carestrata.bronze.ingest import parse_lines
+from carestrata.bronze.append import unseen
+from carestrata.bronze.evolution import with_new_fields
+from carestrata.bronze.ingest import opened, to_bronze
+from carestrata.bronze.stored import without_loads
 from carestrata.functions.times import utc_date
-from carestrata.gold.demographics import patient_demographics
-from carestrata.gold.refresh import IncrementalSummary
-from carestrata.operators.merges import upsert_newer
+from carestrata.gold.layer import MARTS
+from carestrata.lake import Lake, passes_checks
+from carestrata.operators.versions import newer_versions
+from carestrata.plans.run_log import BLOCKED, WRITTEN, Outcome, RunLog
+from carestrata.privacy.encryption import open_patients
+from carestrata.privacy.raw_lines import protect_lines
+from carestrata.privacy.secrets import secret_column
+from carestrata.quality.production import Gate
 from carestrata.quality.suites import suite_for
-from carestrata.session import concurrently
-from carestrata.silver.flatten import DELIVERY_ORDER, versions
-from carestrata.silver.upserts import PARTITION_COLUMNS, with_partition
+from carestrata.silver.flatten import DELIVERY_ORDER, content_key, current_versions
+from carestrata.sources.files import Folder
 from carestrata.sources.ndjson import stream_lines
-from carestrata.sources.schemas import ENCOUNTER, OBSERVATION, PATIENT, RESOURCES, Resource
-from carestrata.sources.tables import Marks, Table
+from carestrata.sources.schemas import BY_TABLE, ENCOUNTER, PATIENT, RESOURCES, Resource
+from carestrata.sources.tables import Marks
+from carestrata.sources.workspace import cached, sized
 from carestrata.streaming.runner import catch_up
 
 log = logging.getLogger(__name__)
 
+# The step that keeps the readmission flags behind the encounter mart.
+_FLAGS = "flagged_encounters"
 
-def _passes() -> Column:
-    return F.size("failed_checks") == 0
+
+def _line_key(lake: Lake) -> Column:
+    """A line's hash. In a protected lake it is keyed, or it would confirm a guess at the line."""
+    line_hash = F.unhex(content_key("_raw"))
+    if lake.key:
+        return F.unhex(content_key(F.concat(secret_column(lake.spark, lake.key), line_hash)))
+    return line_hash
+
+
+def land_new_lines(lake: Lake, lines: DataFrame, resource: Resource, marks: Marks) -> int:
+    """Append the lines of one kind that bronze lacks, each as of its first delivery.
+
+    A top-level field that senders have added becomes a text column, unless the lake is protected.
+    """
+    bronze = lake.table("bronze", resource.table, "ingest_date")
+    if bronze.has_reached(marks):
+        return bronze.read_last_write().count()
+    lines = lines.where(F.col("_resource_type") == resource.label)
+    if not lake.key:
+        lines = with_new_fields(lines, [*resource.schema.names, "ingest_date"])
+    copies = Window.partitionBy("_line_key").orderBy("_delivered_at", "_source_file", "_batch_id")
+    lines = lines.withColumn("_line_key", _line_key(lake))
+    firsts = lines.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
+    with unseen(bronze, firsts, ["_line_key"]) as new:
+        rows = to_bronze(new, resource, lake.key)
+        rows = rows.withColumn("ingest_date", utc_date("_ingest_timestamp"))
+        return bronze.append(rows, marks=marks, arranged=True)
+
+
+def _keep_other_lines(lake: Lake, lines: DataFrame, marks: Marks) -> None:
+    """No file is offered twice, so those of no known kind are kept instead of passed over."""
+    is_known = F.col("_resource_type").isin([resource.label for resource in RESOURCES])
+    table, others = lake.table("bronze", "other_lines"), lines.where(~is_known.eqNullSafe(True))
+    if not others.isEmpty():
+        count = table.append(protect_lines(others, lake.key) if lake.key else others, marks=marks)
+        log.warning("%d lines are in files of no known kind; see %s", count, table.path)
 
 
 @dataclass(frozen=True)
-class GrowingLake:
-    """Keeps a lake up to date with a source folder to which deliveries are added.
+class DailyRun:
+    """Keeps the lake of a gate up to date with a source folder to which deliveries are added.
 
-    A row that fails a quality check stays in silver, where it keeps older versions from coming
-    back, and names its ``failed_checks``. Such rows don't reach gold.
+    A current version that fails a check is moved to the quarantine, and the lake's state keeps the
+    older ones from coming back. The suites read the silver rows changed since the last compaction.
+    Checks across tables read whole tables; if one blocks gold, gold catches up once it passes.
     """
 
-    spark: SparkSession
     source: str
-    lake: str
-    as_of: date
-
-    def table(self, layer: str, name: str, partition_by: str | None = None) -> Table:
-        return Table(self.spark, f"{self.lake}/{layer}/{name}", partition_by)
+    gate: Gate
 
-    def update(self, **source_options: str) -> None:
+    def update(self, **source_options: str) -> RunLog:
         """Take in the files that have arrived since the last call, or that it left unfinished."""
-        summary = IncrementalSummary(self.spark, f"{self.lake}/gold")
+        lake, logs = self.gate.lake, {}
+        lake.check_key()
+        for layer in ("state", "quarantine"):
+            Folder(lake.spark, lake.path).create(layer)
+        summary = lake.running_summary()
+
+        def log_of(marks: Marks) -> RunLog:
+            run_id = f"increment-{marks.get('increment', 0):06d}"
+            return logs.setdefault(run_id, RunLog(lake.spark, f"{lake.path}/run_log", run_id))
 
         def take_in(lines: DataFrame, marks: Marks) -> None:
-            landings = [partial(self._land, resource, lines, marks) for resource in RESOURCES]
-            patients, observations, encounters = concurrently(self.spark, call, landings)
-            merges = [
-                partial(self._merge_patients, patients),
-                partial(self._merge, OBSERVATION, observations),
-                partial(self._merge, ENCOUNTER, encounters),
-                partial(summary.apply, encounters, counts=_passes()),
-                partial(self._keep_other_lines, lines, marks),
-            ]
-            concurrently(self.spark, call, merges)
-
-        catch_up(stream_lines(self.spark, self.source, **source_options), self.lake, take_in)
-
-    def _land(self, resource: Resource, lines: DataFrame, marks: Marks) -> DataFrame:
-        """Append one resource's lines to bronze, and return them as checked silver versions."""
-        bronze = self.table("bronze", resource.table, "ingest_date")
-        parsed = parse_lines(lines.where(F.col("_resource_type") == resource.label), resource)
-        dated = parsed.withColumn("ingest_date", utc_date("_ingest_timestamp"))
-        bronze.append(dated, marks=marks, arranged=True)
-        # In a retry the append is skipped, and the last one still holds this increment.
-        new = versions(bronze.read_last_write(), resource)
-        return new.withColumn("failed_checks", suite_for(resource, self.as_of).broken_rules())
-
-    def _keep_other_lines(self, lines: DataFrame, marks: Marks) -> None:
-        """No file is offered twice, so those of no known kind are kept instead of passed over."""
-        is_known = F.col("_resource_type").isin([resource.label for resource in RESOURCES])
-        table = self.table("bronze", "other_lines")
-        if count := table.append(lines.where(~is_known.eqNullSafe(True)), marks=marks):
-            log.warning("%d lines are in files of no known kind; see %s", count, table.path)
-
-    def _merge(self, resource: Resource, new: DataFrame) -> Table:
-        silver = self.table("silver", resource.table, PARTITION_COLUMNS[resource])
-        upsert_newer(silver, with_partition(new, resource), resource.key, DELIVERY_ORDER)
-        return silver
-
-    def _merge_patients(self, new: DataFrame) -> None:
-        """Ages move with the date, so the demographics mart is rebuilt from all patients."""
-        patients = self._merge(PATIENT, new).read().where(_passes())
-        mart = patient_demographics(patients, self.as_of)
-        self.table("gold", "patient_demographics").replace(mart)
+            def land(table: str) -> Outcome:
+                return Outcome(WRITTEN, land_new_lines(lake, lines, BY_TABLE[table], marks))
+
+            with cached(lines):
+                _keep_other_lines(lake, lines, marks)
+                log_of(marks).layer("bronze", BY_TABLE, land)
+            log_of(marks).layer("silver", [*BY_TABLE, _FLAGS], self._merge)
+
+        def publish(mart: str) -> Outcome:
+            if run_log.failed_tables:
+                return Outcome(BLOCKED)
+            if mart != "encounter_summary":
+                # Ages move with the date, so the demographics are counted anew.
+                return Outcome(WRITTEN, lake.build_mart(mart, self.gate.as_of))
+            summary.refresh()
+            return Outcome(WRITTEN, summary.mart.read_last_write().count())
+
+        catch_up(stream_lines(lake.spark, self.source, **source_options), lake.path, take_in)
+        run_log = log_of(reached := lake.table("bronze", PATIENT.table).version().marks)
+        if reached:
+            options = {"as_of": self.gate.as_of, "checks": self.gate.blocking}
+            run_log.layer("quality", self.gate.blocking, self._check, **options)
+            run_log.layer("gold", MARTS, publish, **options)
+        return run_log
+
+    def _merge(self, table: str) -> Outcome:
+        """Merge the last write to bronze, which is this increment's even in a retry."""
+        lake, as_of, resource = self.gate.lake, self.gate.as_of, BY_TABLE.get(table, ENCOUNTER)
+        landed = opened(lake.table("bronze", resource.table).read_last_write(), resource, lake.key)
+        newest = current_versions(without_loads(landed, lake.withdrawn_loads), resource)
+        if table == _FLAGS:
+            written = lake.running_summary().take_in(newest, passes_checks(resource, as_of))
+            return Outcome(WRITTEN, written)
+        state = lake.keyed("state", resource)
+        state.base.create(newest.select(resource.key, *DELIVERY_ORDER).schema)
+        winners = newer_versions(newest, state.read(newest), resource.key, DELIVERY_ORDER)
+        with sized(newest), sized(winners):
+            return Outcome(WRITTEN, *lake.amend_silver(resource, winners, winners, as_of))
+
+    def _check(self, name: str) -> Outcome:
+        if name not in BY_TABLE:
+            return Outcome.of(self.gate.verdict(name))
+        lake, resource = self.gate.lake, BY_TABLE[name]
+        rows = open_patients(lake.keyed("silver", resource).read_recent(), lake.key)
+        verdict = suite_for(resource, self.gate.as_of).check(rows)
+        verdict.report()
+        return Outcome.of(verdict)

@@ -1,27 +1,38 @@
 """Whole runs on the archived deliveries of a data folder, into a new lake in the work folder."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.feed import Feed
+from carestrata.lake import Lake
+from carestrata.plans import patient_tables
 from carestrata.plans.end_to_end import LakeRun
-from carestrata.plans.incremental import GrowingLake
+from carestrata.plans.incremental import DailyRun, land_new_lines
+from carestrata.plans.rollback import roll_back
+from carestrata.privacy.secrets import key_for_job
+from carestrata.quality.production import Gate
+from carestrata.session import concurrently
 from carestrata.settings import AS_OF
-from carestrata.sources.schemas import RESOURCES
+from carestrata.sources.ndjson import read_lines
+from carestrata.sources.schemas import RESOURCES, Resource
 from carestrata.sources.workspace import work_folder
 from carestrata.streaming.replay import Replay
 
 
-def _new_lake(spark: SparkSession, data_dir: str, as_of: date, quarantine: bool) -> LakeRun:
-    source = Feed(spark, data_dir).unpacked_deliveries(*RESOURCES)
-    return LakeRun(spark, source, work_folder(spark, "lake"), as_of, quarantine)
+def _new_lake(spark: SparkSession, key: bytes | None = None) -> Lake:
+    return Lake(spark, work_folder(spark, "lake"), key)
+
+
+def _full_run(lake: Lake, data_dir: str, as_of: date, quarantine: bool) -> LakeRun:
+    source = Feed(lake.spark, data_dir).unpacked_deliveries(*RESOURCES)
+    return LakeRun(source, Gate(lake, as_of), quarantine)
 
 
 def end_to_end_run(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Run all layers; tell each table's status and its rows written or, at the gate, failing."""
-    log = _new_lake(spark, data_dir, as_of, quarantine=False).run()
+    log = _full_run(_new_lake(spark), data_dir, as_of, quarantine=False).run()
     rows = F.when(F.col("layer") == "quality", F.col("failing_rows")).otherwise(F.col("row_count"))
     return log.read().select("layer", "table_name", "status", rows.alias("row_count"))
 
@@ -30,22 +41,52 @@ def end_to_end_quarantine_run(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF
 ) -> DataFrame:
     """Run all layers with failing rows set aside, and return the encounter mart."""
-    lake = _new_lake(spark, data_dir, as_of, quarantine=True)
-    lake.run()
+    lake = _new_lake(spark)
+    _full_run(lake, data_dir, as_of, quarantine=True).run()
     return lake.table("gold", "encounter_summary").read()
 
 
 def restart_with_run_log(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """The log of a run that stops after silver and is then resumed."""
-    lake = _new_lake(spark, data_dir, as_of, quarantine=True)
-    stopped = lake.run(stop_after="silver")
-    return lake.run(stopped.run_id).read().drop("status", "failing_rows")
+    job = _full_run(_new_lake(spark), data_dir, as_of, quarantine=True)
+    stopped = job.run(stop_after="silver")
+    return job.run(stopped.run_id).read().drop("status", "failing_rows", "options")
+
+
+def protected_lake_run(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, trial: bool = True
+) -> DataFrame:
+    """Run all layers with identifiers encrypted from the landing on; return the demographics."""
+    lake = _new_lake(spark, key_for_job(spark, trial))
+    _full_run(lake, data_dir, as_of, quarantine=True).run()
+    return lake.table("gold", "patient_demographics").read()
 
 
 def incremental_lake_run(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Update all layers with each wave of new files, and return the encounter mart."""
-    replay = Replay.of_archive("deliveries", Feed(spark, data_dir).archive)
-    lake = GrowingLake(spark, replay.inbox("deliveries"), work_folder(spark, "lake"), as_of)
+    replay = Replay.of_archive("deliveries", Feed(spark, data_dir).archive, in_order=True)
+    lake = _new_lake(spark)
+    job = DailyRun(replay.inbox("deliveries"), Gate(lake, as_of))
     for _ in replay:
-        lake.update()
+        job.update()
     return lake.table("gold", "encounter_summary").read()
+
+
+def lake_patient_tables_run(
+    spark: SparkSession, data_dir: str, *, snapshot_at: date | datetime = date(2025, 1, 4)
+) -> DataFrame:
+    """Land the deliveries as the daily run does, build the patient tables, and sum them up."""
+    source, lake = Feed(spark, data_dir).unpacked_deliveries(*RESOURCES), _new_lake(spark)
+
+    def land(resource: Resource) -> int:
+        return land_new_lines(lake, read_lines(spark, source, resource), resource, marks={})
+
+    concurrently(spark, land, RESOURCES)
+    return patient_tables.per_patient(patient_tables.build(lake, snapshot_at))
+
+
+def load_rollback(
+    spark: SparkSession, data_dir: str, *, day: date = date(2024, 5, 14), as_of: date = AS_OF
+) -> DataFrame:
+    """Store a lake, withdraw one day's load, and list what that restores or removes."""
+    return roll_back(Feed(spark, data_dir).copied_lake(as_of), day, as_of)

@@ -1,20 +1,23 @@
 """The run log: what each run has finished, when, and with how many rows."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carestrata.operators.versions import latest
+from carestrata.quality.checks import Verdict
+from carestrata.session import concurrently
 from carestrata.sources.files import Folder
 
 WRITTEN, PASSED, FAILED, BLOCKED = "written", "passed", "failed", "blocked"
 
 _SCHEMA = (
     "run_id string, layer string, table_name string, attempt int, status string, "
-    "start_time timestamp, end_time timestamp, row_count bigint, failing_rows bigint"
+    "start_time timestamp, end_time timestamp, row_count bigint, failing_rows bigint, "
+    "options string"
 )
 
 
@@ -25,6 +28,10 @@ class Outcome(NamedTuple):
     row_count: int | None = None
     failing_rows: int | None = None
 
+    @classmethod
+    def of(cls, verdict: Verdict) -> "Outcome":
+        return cls(PASSED if verdict.passed else FAILED, verdict.total_rows, verdict.failing_rows)
+
 
 def read_log(spark: SparkSession, folder: str) -> DataFrame:
     """All entries below a folder: of one run, or of every run of a lake."""
@@ -44,14 +51,22 @@ class RunLog:
         self._folder = Folder(spark, self._path)
         entries = [json.loads(self._folder.read_text(name)) for name in self._folder.names()]
         self.attempt = 1 + max((entry["attempt"] for entry in entries), default=0)
-        self._statuses = {(e["layer"], e["table_name"]): e["status"] for e in entries}
-
-    def step(self, layer: str, table: str, work: Callable[[], Outcome]) -> None:
-        """Do and log a step, unless an earlier attempt finished it."""
-        if self._statuses.get((layer, table)) in (WRITTEN, PASSED):
+        self._earlier = {(entry["layer"], entry["table_name"]): entry for entry in entries}
+        self.failed_tables: list[str] = []
+
+    def layer(
+        self, layer: str, tables: Iterable[str], work: Callable[[str], Outcome], **options
+    ) -> None:
+        """Do and log each table's step, unless an earlier attempt did it with these options."""
+        written = json.dumps(options, default=str, sort_keys=True)
+        concurrently(self._spark, lambda table: self._step(layer, table, work, written), tables)
+
+    def _step(self, layer: str, table: str, work: Callable[[str], Outcome], options: str) -> None:
+        earlier = self._earlier.get((layer, table), {})
+        if earlier.get("status") in (WRITTEN, PASSED) and earlier.get("options") == options:
             return
         started = datetime.now(UTC)
-        outcome = work()
+        outcome = work(table)
         entry = {
             "run_id": self.run_id,
             "layer": layer,
@@ -59,14 +74,12 @@ class RunLog:
             "attempt": self.attempt,
             "start_time": started.isoformat(),
             "end_time": datetime.now(UTC).isoformat(),
+            "options": options,
             **outcome._asdict(),
         }
         self._folder.publish_text(f"{self.attempt:05d}-{layer}-{table}.json", json.dumps(entry))
-        self._statuses[layer, table] = outcome.status
-
-    @property
-    def failed_tables(self) -> list[str]:
-        return sorted(table for (_, table), status in self._statuses.items() if status == FAILED)
+        if outcome.status == FAILED:
+            self.failed_tables.append(table)
 
     def read(self) -> DataFrame:
         """The last entry of each step."""

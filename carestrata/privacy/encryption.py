@@ -1,6 +1,6 @@
-"""Reversible encryption of the identifying columns of landed patients.
+"""Reversible encryption of the identifying columns of landed and silver patients.
 
-Values are encrypted with AES-GCM under a fresh nonce each. The row number and column name are
+Values are encrypted with AES-GCM under a fresh nonce each. The row's key and the column name are
 authenticated with them, so a wrong key and a value moved to another row both fail to decrypt.
 """
 
@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from carestrata.privacy.secrets import secret_column
+from carestrata.privacy.secrets import MissingSecret, secret_column
+from carestrata.settings import ENCRYPTION_KEY
 from carestrata.sources.schemas import PATIENT
+from carestrata.sources.tables import Table
 
 CIPHER_COLUMNS = {
     "name": "name_cipher",
@@ -17,9 +19,18 @@ CIPHER_COLUMNS = {
     "birthDate": "birth_date_cipher",
 }
 
+# The direct identifiers of a silver patient, and their types.
+_SILVER_IDENTIFIERS = {
+    "display_name_fallback": "string",
+    "first_name": "string",
+    "last_name": "string",
+    "birth_date": "date",
+    "mrn": "string",
+}
+
 
-def _cell(column: str) -> Column:
-    return F.concat_ws("/", F.lit(column), F.col("_row_id").cast("string")).cast("binary")
+def _cell(column: str, row_key: str = "_row_id") -> Column:
+    return F.concat_ws("/", F.lit(column), F.col(row_key).cast("string")).cast("binary")
 
 
 def encrypt_identifiers(patients: DataFrame, key: bytes) -> DataFrame:
@@ -43,3 +54,68 @@ def decrypt_identifiers(protected: DataFrame, key: bytes) -> DataFrame:
         return F.from_json(text, StructType([PATIENT.schema[column]]))[column]
 
     return protected.withColumns({column: decrypted(column) for column in CIPHER_COLUMNS})
+
+
+def values_opened_by(protected: DataFrame, key: bytes) -> Column:
+    """How many of a row's encrypted identifiers a key decrypts."""
+    secret = secret_column(protected.sparkSession, key)
+    tried = (F.try_aes_decrypt(c, secret, aad=_cell(name)) for name, c in CIPHER_COLUMNS.items())
+    return sum(value.isNotNull().cast("int") for value in tried)
+
+
+def rotate_key(table: Table, old_key: bytes, new_key: bytes, key_version: int) -> list[str]:
+    """Re-encrypt a table of ``encrypt_identifiers`` under the key of a higher ``key_version``.
+
+    Clear values exist only inside one expression. The table changes in one step, once the new key
+    has opened every stored value, so a wrong old key or a stop leaves it as it was. A repeated call
+    rewrites nothing. Files with old values are removed if this run wrote them. The folders of other
+    runs are returned, and the old key is retired only when they are gone too.
+    """
+    if old_key == new_key:
+        raise ValueError("the new key must differ from the old one")
+    old, new = (secret_column(table.spark, key) for key in (old_key, new_key))
+    rows = table.read()
+    if "key_version" not in rows.columns:
+        rows = rows.withColumn("key_version", F.lit(1))
+    is_due = F.col("key_version") < key_version
+
+    def rotated(column: str) -> Column:
+        clear = F.aes_decrypt(CIPHER_COLUMNS[column], old, aad=_cell(column))
+        again = F.when(is_due, F.aes_encrypt(clear, new, aad=_cell(column)))
+        return again.otherwise(F.col(CIPHER_COLUMNS[column]))
+
+    def check_new_key(written: DataFrame) -> None:
+        stored = sum(F.col(cipher).isNotNull().cast("int") for cipher in CIPHER_COLUMNS.values())
+        if not written.where(values_opened_by(written, new_key) != stored).isEmpty():
+            raise ValueError(f"the new key doesn't open every value of {table.path}")
+
+    if not rows.where(is_due).isEmpty():
+        columns = {cipher: rotated(column) for column, cipher in CIPHER_COLUMNS.items()}
+        rows = rows.withColumns(columns | {"key_version": F.lit(key_version)})
+        table.replace(rows, verify=check_new_key)
+    return table.discard_superseded()
+
+
+def protect_patients(patients: DataFrame, key: bytes) -> DataFrame:
+    """Silver patients with each direct identifier replaced by ``<column>_cipher``."""
+    secret = secret_column(patients.sparkSession, key)
+    ciphers = {
+        name: F.aes_encrypt(F.col(name).cast("string"), secret, aad=_cell(name, PATIENT.key))
+        for name in _SILVER_IDENTIFIERS
+    }
+    return patients.withColumns(ciphers).withColumnsRenamed({n: f"{n}_cipher" for n in ciphers})
+
+
+def open_patients(rows: DataFrame, key: bytes | None) -> DataFrame:
+    """Undo ``protect_patients``. Rows that aren't protected are returned as they are."""
+    names = {f"{name}_cipher": name for name in _SILVER_IDENTIFIERS}
+    if not set(names) <= set(rows.columns):
+        return rows
+    if key is None:
+        raise MissingSecret(ENCRYPTION_KEY)
+    secret = secret_column(rows.sparkSession, key)
+    clear = {
+        name: F.aes_decrypt(name, secret, aad=_cell(name, PATIENT.key)).cast("string").cast(kind)
+        for name, kind in _SILVER_IDENTIFIERS.items()
+    }
+    return rows.withColumnsRenamed(names).withColumns(clear)

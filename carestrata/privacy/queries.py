@@ -1,65 +1,77 @@
-"""Privacy jobs on the tables of a data folder. What they write goes to the work folder."""
+"""Privacy jobs on the tables of a data folder. What they write goes to the work folder.
 
-import logging
-import os
+In a ``trial`` a job makes do without its secret, by a key that ends with it or by a public salt.
+What it returns is then fit for a look and not for keeping.
+"""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carestrata.feed import Feed
-from carestrata.privacy import encryption, pseudonyms, raw_lines, releases, secrets
-from carestrata.settings import ENCRYPTION_KEY, PSEUDONYM_SALT
+from carestrata.operators.columns import on_all_cores
+from carestrata.privacy import encryption, erasure, pseudonyms, raw_lines, releases
+from carestrata.privacy.secrets import key_for_job, salt_for_job
+from carestrata.settings import AS_OF, PREVIOUS_ENCRYPTION_KEY
 from carestrata.sources.ndjson import archived_lines
 from carestrata.sources.schemas import PATIENT
-from carestrata.sources.tables import stored
-
-log = logging.getLogger(__name__)
-
-# Lets the job be tried out without set-up. It is public, so its tokens protect nothing.
-TRIAL_SALT = "demo-salt"
+from carestrata.sources.tables import Table, stored
 
 
-def _key(spark: SparkSession) -> bytes:
-    if key := secrets.encryption_key(spark):
-        return key
-    log.warning("%s is unset: using a one-off key that ends with this job", ENCRYPTION_KEY)
-    return os.urandom(32)
+def _protected_patients(feed: Feed, key: bytes) -> DataFrame:
+    return encryption.encrypt_identifiers(feed.landed(PATIENT).dropDuplicates(["_row_id"]), key)
 
 
-def _salt(spark: SparkSession) -> str:
-    if salt := secrets.pseudonym_salt(spark):
-        return salt
-    log.warning("%s is unset: using the public trial salt", PSEUDONYM_SALT)
-    return TRIAL_SALT
-
-
-def patient_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_pseudonyms(spark: SparkSession, data_dir: str, *, trial: bool = True) -> DataFrame:
     """The patient table with stable tokens in place of direct identifiers."""
-    tokens = pseudonyms.pseudonymise(Feed(spark, data_dir).patients, _salt(spark))
+    tokens = pseudonyms.pseudonymise(Feed(spark, data_dir).patients, salt_for_job(spark, trial))
     return stored(tokens, "patient-pseudonyms")
 
 
-def identifier_encryption(spark: SparkSession, data_dir: str) -> DataFrame:
+def identifier_encryption(spark: SparkSession, data_dir: str, *, trial: bool = True) -> DataFrame:
     """Store landed patients with identifiers encrypted, and read them back with the key."""
-    key, landed = _key(spark), Feed(spark, data_dir).landed(PATIENT).dropDuplicates(["_row_id"])
-    protected = stored(encryption.encrypt_identifiers(landed, key), "protected-patients")
-    columns = encryption.CIPHER_COLUMNS
+    key, columns = key_for_job(spark, trial), encryption.CIPHER_COLUMNS
+    protected = stored(_protected_patients(Feed(spark, data_dir), key), "protected-patients")
     clear = encryption.decrypt_identifiers(protected, key)
     return clear.select("_row_id", "id", *columns.values(), *columns)
 
 
-def raw_line_identifier_protection(spark: SparkSession, data_dir: str) -> DataFrame:
+def encryption_key_rotation(spark: SparkSession, data_dir: str, *, trial: bool = True) -> DataFrame:
+    """Store encrypted patients under the previous key, move them to the new one, and read them."""
+    old_key, new_key = key_for_job(spark, trial, PREVIOUS_ENCRYPTION_KEY), key_for_job(spark, trial)
+    table, columns = Table.scratch(spark, "protected-patients"), encryption.CIPHER_COLUMNS
+    protected = _protected_patients(Feed(spark, data_dir), old_key)
+    table.replace(protected.withColumn("key_version", F.lit(1)))
+    encryption.rotate_key(table, old_key, new_key, key_version=2)
+    clear = encryption.decrypt_identifiers(table.read(), new_key)
+    still_open = encryption.values_opened_by(clear, old_key).alias("old_key_opens")
+    return clear.select("_row_id", "id", "key_version", *columns.values(), *columns, still_open)
+
+
+def raw_line_identifier_protection(
+    spark: SparkSession, data_dir: str, *, trial: bool = True
+) -> DataFrame:
     """The delivered lines as stored for replay, with the identifiers inside them encrypted."""
-    lines = archived_lines(Feed(spark, data_dir).archive)
-    return stored(raw_lines.protect_lines(lines, _key(spark)), "protected-lines")
+    lines = on_all_cores(archived_lines(Feed(spark, data_dir).archive))
+    return stored(raw_lines.protect_lines(lines, key_for_job(spark, trial)), "protected-lines")
 
 
-def research_encounter_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def research_encounter_extract(
+    spark: SparkSession, data_dir: str, *, trial: bool = True
+) -> DataFrame:
     """Encounters for researchers: under pseudonyms, with shifted times and exact intervals."""
-    feed = Feed(spark, data_dir)
-    extract = releases.research_encounters(feed.encounters, feed.patients, _salt(spark))
+    feed, salt = Feed(spark, data_dir), salt_for_job(spark, trial)
+    extract = releases.research_encounters(feed.encounters, feed.patients, salt)
     return stored(extract, "research-encounters")
 
 
+def patient_erasure(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """Store a lake, remove the patients who asked for it, and account for each table's rows."""
+    feed = Feed(spark, data_dir)
+    return erasure.erase(feed.copied_lake(as_of), feed.table("erasure_requests"), as_of).account
+
+
 def publishable_patient_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patient counts by birth year, gender and place, coarsened until none singles anyone out."""
     return releases.publishable_counts(Feed(spark, data_dir).patients)

@@ -1,63 +1,90 @@
 """Encrypting the identifiers inside raw NDJSON lines, so that bronze can keep lines for replay.
 
-The value of every identifying member, at any depth and whatever the file's label, is replaced by
-the text ``"aes-gcm:<Base64>"``. All other bytes stay, so the line is still JSON and decrypts to
-exactly what was sent. A malformed line is encrypted whole, since it could hold anything anywhere.
+Only the values in ``SAFE_MEMBERS`` stay in clear, and only where they have their expected shape.
+Every other value, whatever the file's label, is replaced by the text ``"aes-gcm:<Base64>"``, so a
+field that nobody has thought of is hidden too. All other bytes stay, so the line is still JSON and
+decrypts to exactly what was sent. A malformed line is encrypted whole.
 """
 
 import json
 import re
+from itertools import pairwise
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.functions.documents import is_object
-from carestrata.operators.columns import on_all_cores
+from carestrata.operators.columns import computed_once
 from carestrata.privacy.secrets import secret_column
 from carestrata.session import shipped
 
-# Members that identify a person directly, and free text, in which senders may repeat them.
-IDENTIFYING_MEMBERS = frozenset(
-    ["identifier", "name", "birthdate", "address", "telecom", "contact", "photo", "text", "note"]
-)
+# Record ids, codes, measurements and times of care. None stands for a plain value, and a list for
+# any number of entries of one shape.
+_CODING = dict.fromkeys(["system", "code", "display"])
+_CONCEPT = {"coding": [_CODING]}
+_SAFE_IN_RESOURCE = {
+    **dict.fromkeys(["resourceType", "id", "status", "active", "gender"]),
+    **dict.fromkeys(["effectiveDateTime", "issued"]),
+    **dict.fromkeys(["subject", "encounter"], {"reference": None}),
+    **dict.fromkeys(["type", "category", "interpretation"], [_CONCEPT]),
+    "code": _CONCEPT,
+    "class": _CODING,
+    "valueQuantity": dict.fromkeys(["value", "unit", "system", "code"]),
+    "period": dict.fromkeys(["start", "end"]),
+    "serviceProvider": dict.fromkeys(["reference", "display"]),
+    "link": [{"other": {"reference": None}, "type": None}],
+    "meta": dict.fromkeys(["versionId", "lastUpdated"]),
+}
+SAFE_MEMBERS = _SAFE_IN_RESOURCE | {"contained": [_SAFE_IN_RESOURCE]}
 
 _PREFIX = "aes-gcm:"
 _TOKEN = rf'"{_PREFIX}([A-Za-z0-9+/=]++)"'
-_JSON_STRING = re.compile(r'("(?:[^"\\]++|\\.)*+")([ \t]*:[ \t]*)?')
-
-
-def _may_hold_secrets(line: str) -> bool:
-    """A quick test that most observations and encounters fail."""
-    strings = line.lower().split('"')
-    return "\\" in line or _PREFIX in line or not IDENTIFYING_MEMBERS.isdisjoint(strings)
-
-
-def _split(line: str, malformed: bool) -> list[str]:
-    """A line in pieces that are in turn clear and secret."""
-    if malformed:
-        return ["", line, ""]
-    if not _may_hold_secrets(line):
-        return [line]
-    pieces, clear_from, position = [], 0, 0
-    decoder = json.JSONDecoder(parse_int=float)
-    while found := _JSON_STRING.search(line, position):
-        text, colon = found.groups()
-        position = found.end()
-        if _PREFIX in text:
+_SEPARATORS = re.compile(r"[\s,:]*")
+_UNLISTED = "unlisted"
+
+
+def _safe_pattern(shape: dict | list | None) -> str:
+    """A regular expression for the valid JSON values in which nothing needs to be hidden."""
+    if shape is None:
+        return r'''(?:"(?:[^"\\]++|\\.)*+"|[\w.+-]++)'''
+    if isinstance(shape, list):
+        return rf"(?:null|\[\s*+(?:{_safe_pattern(shape[0])}[\s,]*+)*+\])"
+    members = "|".join(rf'"{name}"[\s:]*+{_safe_pattern(inner)}' for name, inner in shape.items())
+    return rf"(?:null|\{{\s*+(?:(?:{members})[\s,]*+)*+\}})"
+
+
+def _split(line: str) -> list[str]:
+    """A line of one JSON object in pieces that are in turn clear and secret."""
+    decoder, cuts = json.JSONDecoder(parse_int=float), [0]
+
+    def after(end: int) -> int:
+        return _SEPARATORS.match(line, end).end()
+
+    def visit(start: int, shape) -> int:
+        """Note what the value at ``start`` has to hide, and return where the next one starts."""
+        if line[start] != {dict: "{", list: "["}.get(type(shape)):
+            value, end = decoder.raw_decode(line, start)
+            is_plain = shape is None and line[start] not in "{["
             # Text that looks like a token is hidden too, or decryption would take it for one.
-            pieces += [line[clear_from : found.start()], text]
-            clear_from = found.end(1)
-        if colon and decoder.decode(text).lower() in IDENTIFYING_MEMBERS:
-            _, value_end = decoder.raw_decode(line, position)
-            pieces += [line[clear_from:position], line[position:value_end]]
-            clear_from = position = value_end
-    return [*pieces, line[clear_from:]]
+            if not (is_plain or value is None and shape != _UNLISTED) or _PREFIX in line[start:end]:
+                cuts.extend((start, end))
+            return after(end)
+        at = after(start + 1)
+        while line[at] not in "}]":
+            if isinstance(shape, list):
+                at = visit(at, shape[0])
+            else:
+                at = visit(visit(at, None), shape.get(decoder.raw_decode(line, at)[0], _UNLISTED))
+        return after(at + 1)
+
+    visit(after(0), SAFE_MEMBERS)
+    return [line[start:end] for start, end in pairwise([*cuts, len(line)])]
 
 
 @shipped
-def _split_lines(lines: pd.Series, malformed: pd.Series) -> pd.Series:
-    return pd.Series(map(_split, lines, malformed), dtype=object)
+def _split_lines(lines: pd.Series) -> pd.Series:
+    return lines.map(_split, na_action="ignore")
 
 
 def protect_lines(lines: DataFrame, key: bytes) -> DataFrame:
@@ -68,11 +95,14 @@ def protect_lines(lines: DataFrame, key: bytes) -> DataFrame:
         token = F.concat(F.lit(f'"{_PREFIX}'), cipher, F.lit('"'))
         return F.when(place % 2 == 1, token).otherwise(piece)
 
-    split = F.pandas_udf(_split_lines, "array<string>")
+    line, malformed = F.col("_raw"), F.col("_malformed")
+    is_safe = line.rlike(rf"\A\s*+{_safe_pattern(SAFE_MEMBERS)}\s*+\z") & ~line.contains(_PREFIX)
+    # Most lines hold nothing to hide. Python gets a null in their place.
+    split = F.pandas_udf(_split_lines, "array<string>")(F.when(~malformed & ~is_safe, line))
+    whole = F.when(malformed, F.array(F.lit(""), line)).otherwise(F.array(line))
     return (
-        on_all_cores(lines)
-        .withColumn("_malformed", ~is_object(F.col("_raw")))
-        .withColumn("_pieces", split("_raw", "_malformed"))
+        lines.withColumn("_malformed", computed_once(~is_object(line)))
+        .withColumn("_pieces", F.coalesce(split, whole))
         .withColumn("_key", secret_column(lines.sparkSession, key))
         .withColumn("_raw", F.array_join(F.transform("_pieces", protected), ""))
         .withColumn("_protected_values", (F.size("_pieces") / 2).cast("int"))
@@ -89,5 +119,5 @@ def restore_lines(protected: DataFrame, key: bytes) -> DataFrame:
     ciphers = F.regexp_extract_all("_raw", F.lit(_TOKEN))
     pieces = F.zip_with(F.split("_raw", _TOKEN), ciphers, restored)
     keyed = protected.withColumn("_key", secret_column(protected.sparkSession, key))
-    clear = keyed.withColumn("_raw", F.array_join(pieces, ""))
+    clear = keyed.withColumn("_raw", computed_once(F.array_join(pieces, "")))
     return clear.drop("_key", "_malformed", "_protected_values")

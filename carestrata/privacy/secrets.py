@@ -1,5 +1,7 @@
 """Keys and salts, taken from the session's settings and kept out of query plans."""
 
+import logging
+import os
 from base64 import b64decode
 
 from pyspark.sql import Column, SparkSession
@@ -7,23 +9,47 @@ from pyspark.sql import Column, SparkSession
 from carestrata.session import small_frame
 from carestrata.settings import ENCRYPTION_KEY, PSEUDONYM_SALT
 
+log = logging.getLogger(__name__)
+
 _AES_KEY_SIZES = (16, 24, 32)
 
+# Lets a job be tried out without set-up. It is public, so its tokens protect nothing.
+TRIAL_SALT = "demo-salt"
+
+
+class MissingSecret(RuntimeError):
+    """A job needs a key or salt that isn't configured."""
+
+    def __init__(self, setting: str):
+        super().__init__(f"set {setting}")
+
 
-def encryption_key(spark: SparkSession) -> bytes | None:
+def encryption_key(spark: SparkSession, name: str = ENCRYPTION_KEY) -> bytes | None:
     """The configured AES key, if any. The setting holds it in Base64."""
-    setting = spark.conf.get(ENCRYPTION_KEY, None)
+    setting = spark.conf.get(name, None)
     if setting is None:
         return None
     key = b64decode(setting, validate=True)
     if len(key) not in _AES_KEY_SIZES:
-        raise ValueError(f"{ENCRYPTION_KEY} must be 16, 24 or 32 bytes in Base64")
+        raise ValueError(f"{name} must be 16, 24 or 32 bytes in Base64")
     return key
 
 
-def pseudonym_salt(spark: SparkSession) -> str | None:
-    """The configured salt, if any."""
-    return spark.conf.get(PSEUDONYM_SALT, None)
+def _stand_in(name: str, trial: bool, value):
+    if not trial:
+        raise MissingSecret(name)
+    log.warning("%s is unset, so this is a trial whose result must not be kept", name)
+    return value
+
+
+def key_for_job(spark: SparkSession, trial: bool, name: str = ENCRYPTION_KEY) -> bytes:
+    """The configured key. Only a trial may go on without, under a key that ends with it."""
+    return encryption_key(spark, name) or _stand_in(name, trial, os.urandom(32))
+
+
+def salt_for_job(spark: SparkSession, trial: bool) -> str:
+    """The configured salt. Only a trial may go on without, under the public one."""
+    return spark.conf.get(PSEUDONYM_SALT, None) or _stand_in(PSEUDONYM_SALT, trial, TRIAL_SALT)
 
 
 def secret_column(spark: SparkSession, secret: bytes) -> Column:

@@ -6,11 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestrata.privacy.encryption import open_patients
 from carestrata.quality.checks import Suite, Verdict
 from carestrata.quality.suites import suite_for
 from carestrata.session import concurrently, small_frame
+from carestrata.sources.keyed import read_table
 from carestrata.sources.schemas import OBSERVATION, PATIENT, Resource
-from carestrata.sources.tables import read_table
 
 GATED = (PATIENT, OBSERVATION)
 
@@ -22,16 +23,16 @@ class QualityGateError(RuntimeError):
         super().__init__(f"quality gate failed for {', '.join(suites)}")
 
 
-def check_table(spark: SparkSession, silver: str, resource: Resource, as_of: date) -> Verdict:
-    """Run and report the suite of one stored silver table."""
-    verdict = suite_for(resource, as_of).check(read_table(spark, f"{silver}/{resource.table}"))
-    verdict.report()
-    return verdict
+def run(spark: SparkSession, silver: str, as_of: date, key: bytes | None = None) -> list[Verdict]:
+    """Run and report every suite of the gate to its end, whatever the others find."""
 
+    def check(resource: Resource) -> Verdict:
+        rows = open_patients(read_table(spark, f"{silver}/{resource.table}"), key)
+        verdict = suite_for(resource, as_of).check(rows)
+        verdict.report()
+        return verdict
 
-def run(spark: SparkSession, silver: str, as_of: date) -> list[Verdict]:
-    """Run every suite of the gate to its end, whatever the others find."""
-    return concurrently(spark, lambda resource: check_table(spark, silver, resource, as_of), GATED)
+    return concurrently(spark, check, GATED)
 
 
 def enforce(verdicts: Sequence[Verdict]) -> None:

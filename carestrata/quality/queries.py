@@ -1,11 +1,12 @@
 """Quality reports on the tables of a data folder."""
 
+from collections.abc import Collection
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carestrata.feed import Feed
-from carestrata.quality import audits, drift, gate, integrity, outliers, plausibility
+from carestrata.quality import audits, drift, gate, integrity, outliers, plausibility, production
 from carestrata.quality.suites import suite_for
 from carestrata.session import concurrently, small_frame
 from carestrata.settings import AS_OF
@@ -16,6 +17,7 @@ from carestrata.sources.tables import Table
 from carestrata.sources.workspace import work_folder
 
 _FACTS = (OBSERVATION, ENCOUNTER)
+_STRICT_CHECKS = frozenset(production.OPTIONAL_CHECKS) - {"patient_freshness"}
 
 
 def _suite_results(feed: Feed, resource: Resource, as_of: date) -> DataFrame:
@@ -59,6 +61,19 @@ def quality_gate(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) ->
     return gate.summary(spark, gate.run(spark, silver, as_of))
 
 
+def production_quality_gate(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = AS_OF,
+    opted_in: Collection[str] = _STRICT_CHECKS,
+) -> DataFrame:
+    """Store bronze and silver, and gate gold on every production check; freshness only warns."""
+    feed = Feed(spark, data_dir)
+    strict = production.Gate(feed.copied_lake(as_of, marts=()), as_of, opted_in, feed.vital_ranges)
+    return production.check_and_publish(strict)[0]
+
+
 def invalid_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genders and statuses outside their value sets, with counts and an example."""
     feed = Feed(spark, data_dir)
@@ -92,8 +107,11 @@ def silver_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations and encounters whose patient isn't in the patient table."""
     feed = Feed(spark, data_dir)
-    # The ids are taken from all versions, which reads one column and needs no deduplication.
-    patients, *facts = (flatten(feed.landed(kind), kind) for kind in (PATIENT, *_FACTS))
+    # Taking the ids from all landed versions reads one column and needs no deduplication.
+    patients, *facts = (
+        feed.silver(kind) if feed.stored_silver else flatten(feed.landed(kind), kind)
+        for kind in (PATIENT, *_FACTS)
+    )
     unknown_ids = integrity.unknown_patient_ids(facts, patients)
     return integrity.orphans({kind: feed.silver(kind) for kind in _FACTS}, unknown_ids)
 

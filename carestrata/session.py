@@ -56,7 +56,7 @@ APPLICATION_DEFAULTS = {
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all of Spark runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def _set_where_unset(spark: SparkSession, defaults: Mapping[str, str]) -> None:

@@ -16,6 +16,11 @@ DEFAULT_TABLE_FORMAT = "parquet"
 SLICE_ROWS = "spark.carestrata.sliceRows"
 DEFAULT_SLICE_ROWS = 16_384
 
+# A folder of silver tables for named jobs to read in place of deriving them. Whoever sets it
+# answers for its being up to date.
+STORED_SILVER = "spark.carestrata.storedSilver"
+
 # Spark redacts settings with "secret" in their name from its logs.
 PSEUDONYM_SALT = "spark.carestrata.secret.pseudonymSalt"
 ENCRYPTION_KEY = "spark.carestrata.secret.encryptionKey"
+PREVIOUS_ENCRYPTION_KEY = "spark.carestrata.secret.previousEncryptionKey"

@@ -96,6 +96,11 @@ def silver_columns(resource: Resource) -> list[str]:
     return list(_expressions(resource))
 
 
+def silver_column(resource: Resource, name: str) -> Column:
+    """One silver column as an expression over bronze rows."""
+    return _expressions(resource)[name]
+
+
 def content_key(line: Column | str) -> Column:
     """The SHA-256 of a delivered line, which identifies a byte-identical redelivery."""
     return F.sha2(line, 256)

@@ -16,8 +16,9 @@ from carestrata.sources.workspace import staged
 MAX_HOLDERS = 10
 
 
-def _ties(current: DataFrame, max_holders: int) -> DataFrame:
-    """An edge from each holder of a shared identifier to its first holder."""
+def identifier_ties(patients: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
+    """An edge from each bronze patient that holds a shared identifier to its first holder."""
+    current = current_fields(patients, PATIENT, identifier=F.col("identifier"))
     identifier = ["system", "value"]
     held = current.select("patient_id", F.inline(F.array_distinct("identifier")))
     held = held.where(present("system").isNotNull() & present("value").isNotNull())
@@ -33,8 +34,8 @@ def persons(patients: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
 
     ``person_id`` is the least patient id of a group and ``record_count`` the group's size.
     """
-    current = current_fields(patients, PATIENT, identifier=F.col("identifier"))
-    members = connected_components(_ties(current, max_holders)).toDF("patient_id", "person_id")
+    current, ties = current_fields(patients, PATIENT), identifier_ties(patients, max_holders)
+    members = connected_components(ties).toDF("patient_id", "person_id")
     sizes = members.groupBy("person_id").agg((F.count("*") + 1).alias("record_count"))
     roots = sizes.withColumn("patient_id", F.col("person_id"))
     tied = join_skewed(members, sizes, ["person_id"], "inner").unionByName(roots)

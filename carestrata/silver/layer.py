@@ -6,12 +6,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestrata.bronze.stored import read_bronze
 from carestrata.functions.text import present
+from carestrata.privacy.encryption import protect_patients
 from carestrata.session import concurrently, small_frame
 from carestrata.silver.flatten import to_silver
-from carestrata.sources.files import Folder
-from carestrata.sources.schemas import RESOURCES, Resource
-from carestrata.sources.tables import Table, read_table
+from carestrata.sources.schemas import PATIENT, RESOURCES, Resource
+from carestrata.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -26,9 +27,12 @@ class RowAccount(NamedTuple):
     silver_rows: int
 
 
-def rebuild(bronze: DataFrame, resource: Resource, target: Table) -> RowAccount:
-    """Replace a silver table by the latest versions in bronze."""
-    written = target.replace(to_silver(bronze, resource))
+def rebuild(
+    bronze: DataFrame, resource: Resource, target: Table, key: bytes | None = None
+) -> RowAccount:
+    """Replace a silver table by the latest versions in bronze. A key encrypts the identifiers."""
+    rows = to_silver(bronze, resource)
+    written = target.replace(protect_patients(rows, key) if key and resource == PATIENT else rows)
     # A scan of the id column alone. Metrics taken before the shuffle would count retries twice.
     offered, with_id = bronze.agg(F.count("*"), F.count(present("id"))).first()
     account = RowAccount(resource.table, offered, offered - with_id, with_id - written, written)
@@ -36,14 +40,7 @@ def rebuild(bronze: DataFrame, resource: Resource, target: Table) -> RowAccount:
     return account
 
 
-def _read_bronze(spark: SparkSession, bronze: str, resource: Resource) -> DataFrame:
-    landed = f"landed_{resource.table}.parquet"
-    if Folder(spark, bronze).exists(landed):
-        return spark.read.parquet(f"{bronze}/{landed}")
-    return read_table(spark, f"{bronze}/{resource.table}")
-
-
-def run(spark: SparkSession, bronze: str, silver: str) -> DataFrame:
+def run(spark: SparkSession, bronze: str, silver: str, key: bytes | None = None) -> DataFrame:
     """Rebuild all silver tables and return their row accounts.
 
     ``bronze`` is the bronze layer's folder or a data folder of landed tables. Source files are not
@@ -52,7 +49,7 @@ def run(spark: SparkSession, bronze: str, silver: str) -> DataFrame:
 
     def rebuild_table(resource: Resource) -> RowAccount:
         target = Table(spark, f"{silver}/{resource.table}")
-        return rebuild(_read_bronze(spark, bronze, resource), resource, target)
+        return rebuild(read_bronze(spark, bronze, resource, key), resource, target, key)
 
     counts = ", ".join(f"{name} bigint" for name in RowAccount._fields[1:])
     accounts = concurrently(spark, rebuild_table, RESOURCES)

@@ -1,18 +1,21 @@
 """Silver jobs on the tables of a data folder. What they write goes to the work folder."""
 
 from datetime import date, datetime
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carestrata.bronze.ingest import parse_lines
 from carestrata.feed import Feed
 from carestrata.operators.columns import on_all_cores
-from carestrata.silver import children, history, identity, layer, upserts
+from carestrata.session import concurrently
+from carestrata.silver import children, history, identity, layer, master_index, upserts
 from carestrata.silver.flatten import to_silver
+from carestrata.sources.keyed import KeyedTable
 from carestrata.sources.ndjson import archived_lines
 from carestrata.sources.schemas import ENCOUNTER, OBSERVATION, PATIENT, Resource
 from carestrata.sources.tables import Table, stored
-from carestrata.sources.workspace import work_folder
+from carestrata.sources.workspace import cached, work_folder
 
 
 def _rebuilt(feed: Feed, resource: Resource) -> DataFrame:
@@ -53,10 +56,10 @@ def standard_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored patient dimension after the archived deliveries have been merged into it."""
-    feed, table = Feed(spark, data_dir), Table.scratch(spark, "patients")
-    table.replace(feed.patients)
-    upserts.merge_patients(table, _delivered(feed, PATIENT))
-    return table.read()
+    feed, table = Feed(spark, data_dir), KeyedTable.scratch(spark, "patients")
+    with cached(_delivered(feed, PATIENT)) as delivered:
+        concurrently(spark, call, [delivered.count, lambda: table.replace(feed.patients)])
+        return upserts.merge_patients(table, delivered)
 
 
 def observation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,3 +125,10 @@ def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_merge_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record that each merged patient record now stands for."""
     return identity.merge_survivors(Feed(spark, data_dir).landed(PATIENT))
+
+
+def master_patient_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One best record per person, across shared identifiers and merges, with its use of care."""
+    feed = Feed(spark, data_dir)
+    facts = {ENCOUNTER: feed.encounters, OBSERVATION: feed.observations}
+    return master_index.publish(feed.landed(PATIENT), facts, work_folder(spark, "persons"))

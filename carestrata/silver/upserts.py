@@ -7,39 +7,32 @@ from carestrata.functions.times import year_month
 from carestrata.operators.merges import merge
 from carestrata.silver.flatten import EVENT_TIMES, silver_columns
 from carestrata.silver.readings import ENTERED_IN_ERROR
-from carestrata.sources.schemas import ENCOUNTER, OBSERVATION, PATIENT, Resource
+from carestrata.sources.keyed import KeyedTable
+from carestrata.sources.schemas import OBSERVATION, PATIENT, Resource
 from carestrata.sources.tables import Table
-from carestrata.sources.workspace import cached
+from carestrata.sources.workspace import cached, sized
 
-PARTITION_COLUMNS = {PATIENT: "_bucket", OBSERVATION: "year_month", ENCOUNTER: "year_month"}
-PATIENT_BUCKETS = 8
 
+def with_event_month(rows: DataFrame, resource: Resource) -> DataFrame:
+    """Add ``year_month``, by which large tables of facts are partitioned."""
+    return rows.withColumn("year_month", year_month(EVENT_TIMES[resource]))
 
-def with_partition(rows: DataFrame, resource: Resource) -> DataFrame:
-    """Add the partition column of a silver table that takes frequent merges.
 
-    Facts go by month, since most changes concern recent care. Patients have no such order and go
-    by a hash of their id. A large partition is written as many files by many tasks.
-    """
-    if resource == PATIENT:
-        partition = F.pmod(F.xxhash64(PATIENT.key), F.lit(PATIENT_BUCKETS)).cast("int")
-    else:
-        partition = year_month(EVENT_TIMES[resource])
-    return rows.withColumn(PARTITION_COLUMNS[resource], partition)
-
-
-def merge_patients(table: Table, delivered: DataFrame) -> int:
+def merge_patients(table: KeyedTable, delivered: DataFrame) -> DataFrame:
     """Insert new patients and replace known ones whole; nothing is deleted.
 
-    The column ``action`` tells what this merge did to each row: inserted, updated or unchanged.
+    Only rows that differ are written. Returns the merged table, whose added column ``action`` tells
+    what this merge did to each row: inserted, updated or unchanged.
     """
-    row = F.struct(*silver_columns(PATIENT))
-    stored = table.read_or_empty(delivered).select(PATIENT.key, row.alias("old"))
-    both = stored.join(delivered.select(PATIENT.key, row.alias("new")), PATIENT.key, "full")
-    old, new = F.col("old"), F.col("new")
-    action = F.when(old.isNull(), "inserted").when(old != new, "updated").otherwise("unchanged")
-    merged = both.select(F.coalesce(new, old).alias("row"), action.alias("action"))
-    return table.replace(merged.select("row.*", "action"))
+    row, old = F.struct(*silver_columns(PATIENT)), F.col("old")
+    action = F.when(old.isNull(), "inserted").when(old != row, "updated").alias("action")
+    table.base.create(delivered.schema)
+    with sized(delivered):
+        held = table.read(delivered).select(PATIENT.key, row.alias("old"))
+        compared = delivered.join(held, PATIENT.key, "left").select(*delivered.columns, action)
+        table.amend(compared.where(F.col("action").isNotNull()))
+    actions = table.changes.read_last_write().select(PATIENT.key, "action")
+    return table.read().join(actions, PATIENT.key, "left").fillna({"action": "unchanged"})
 
 
 def monthly_observations(observations: DataFrame, from_export: bool) -> DataFrame:
@@ -64,4 +57,4 @@ def merge_observations(table: Table, delivered: DataFrame) -> int:
     """
     with cached(delivered) as changes:
         rows = monthly_observations(changes, from_export=True)
-        return merge(table, [OBSERVATION.key], replaced=changes, rows=rows)
+        return merge(table, OBSERVATION.key, replaced=changes, rows=rows)

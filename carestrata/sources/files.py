@@ -29,12 +29,14 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._store.exists(self._at(name))
 
-    def is_folder(self, name: str) -> bool:
-        return self._store.getFileStatus(self._at(name)).isDirectory()
-
     def create(self, name: str = "") -> None:
         self._store.mkdirs(self._at(name))
 
+    def remove(self, name: str) -> None:
+        """Delete a subfolder that the caller made itself."""
+        if not self._store.delete(self._hadoop_path(self._root, name), True):
+            raise OSError(f"could not remove {self._at(name).toString()}")
+
     def names(self, name: str = "") -> list[str]:
         """The names directly below a subfolder, without hidden files and markers."""
         if not self.exists(name):

@@ -10,13 +10,11 @@ A file holds the kind of resource that is named first on its path below the sour
 ``source_file=<name>``       the files below are the parts of one large file of that name
 """
 
-import re
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.functions.documents import has_content
+from carestrata.session import small_frame
 from carestrata.sources.files import EVERY_FILE, Folder
 from carestrata.sources.schemas import RESOURCES, Resource
 from carestrata.sources.tables import NULL_PARTITION
@@ -58,19 +56,6 @@ def _label_from_path(source: Folder) -> Column:
     return F.coalesce(_folder_text("resource_type"), F.nullif(F.initcap(named), F.lit("")))
 
 
-def _paths_of(resource: Resource, source: Folder, below: str = "") -> Iterator[str]:
-    """The files and whole folders of one kind of resource, relative to the source."""
-    for name in source.names(below):
-        if name.startswith("resource_type="):
-            label = name.removeprefix("resource_type=")
-        else:
-            label = next((named.title() for named in re.findall(_NAMED_KIND, name)), None)
-        if label == resource.label:
-            yield below + name
-        elif label is None and source.is_folder(below + name):
-            yield from _paths_of(resource, source, f"{below}{name}/")
-
-
 def _with_provenance(text: DataFrame, label: Column) -> DataFrame:
     file_name = _unescaped(F.col("_metadata.file_name"))
     delivered_at = F.timestamp_micros(_folder_value("delivered_at").try_cast("bigint"))
@@ -84,12 +69,19 @@ def _with_provenance(text: DataFrame, label: Column) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, source: str, resource: Resource) -> DataFrame:
-    """The non-blank lines of one kind of resource. Fails if nothing in the source names it."""
-    paths = [f"{source}/{path}" for path in _paths_of(resource, Folder(spark, source))]
-    if not paths:
-        raise FileNotFoundError(f"no {resource.label} files in {source}")
-    text = spark.read.text(paths, recursiveFileLookup=True)
-    return _with_provenance(text, F.lit(resource.label))
+    """The non-blank lines of one kind of resource. Fails if nothing in the source names it.
+
+    Spark lists the source, and skips the files of other kinds by their paths.
+    """
+    folder, text = Folder(spark, source), spark.read.text(source, recursiveFileLookup=True)
+    is_wanted = _label_from_path(folder) == resource.label
+    if not folder.exists(f"resource_type={resource.label}") and text.where(is_wanted).isEmpty():
+        # An empty file is a delivery too, but only the listing shows it.
+        listed = [({"file_path": path},) for path in text.inputFiles()]
+        files = small_frame(spark, listed, "_metadata struct<file_path:string>")
+        if files.where(is_wanted).isEmpty():
+            raise FileNotFoundError(f"no {resource.label} files in {source}")
+    return _with_provenance(text.where(is_wanted), F.lit(resource.label))
 
 
 def stream_lines(spark: SparkSession, source: str, **options: str) -> DataFrame:

@@ -98,6 +98,7 @@ ENCOUNTER = Resource(
 )
 
 RESOURCES = (PATIENT, OBSERVATION, ENCOUNTER)
+BY_TABLE = {resource.table: resource for resource in RESOURCES}
 
 INPUT_TABLES = {
     **{f"landed_{resource.table}": resource.landed_schema for resource in RESOURCES},
@@ -109,6 +110,7 @@ INPUT_TABLES = {
         resource_type=TEXT,
         line=TEXT,
     ),
+    "erasure_requests": _struct(request_id=WHOLE, patient_id=TEXT, requested_at=INSTANT),
     "organizations": _struct(org_id=TEXT, org_name=TEXT, parent_id=TEXT),
     "vital_ranges": _struct(loinc_code=TEXT, unit=TEXT, low=REAL, high=REAL),
     "unit_conversions": _struct(

@@ -3,11 +3,11 @@
 Overwriting a Parquet folder deletes the old rows before the new ones exist. Here Spark writes each
 result to a fresh folder, and a small version file, published last, lists the folders to read::
 
-    <table>/data/_table_write=<id>/[<column>=<value>/]part-*.parquet
+    <table>/data/<id>/[<column>=<value>/]part-*.parquet
     <table>/versions/0000000007.json
 
-Nothing is changed or removed afterwards, so a job can read the table that it replaces, and earlier
-versions stay readable. A table has one writer at a time.
+Only the newest version file counts. Files are never changed, so a job can read the table that it
+replaces. A table has one writer at a time.
 """
 
 import json
@@ -29,7 +29,9 @@ log = logging.getLogger(__name__)
 
 # Spark's folder name for a null or empty partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_WRITES = "data/_table_write"
+
+# The folders that this run has made for its writes. It never removes any other.
+_own_folders: set[str] = set()
 
 Partitions = Collection[str | None]
 Marks = Mapping[str, int]
@@ -43,12 +45,16 @@ def quoted(name: str) -> str:
 def _partition_of(folder: str) -> str | None:
     """A folder's partition. An unpartitioned table counts as one null partition."""
     key, _, value = folder.rpartition("=")
-    return None if key == _WRITES or value == NULL_PARTITION else unquote(value)
+    return None if not key or value == NULL_PARTITION else unquote(value)
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. ``marks`` holds how far each named writer had come by then."""
+    """The state of a table.
+
+    ``marks`` holds how far each named writer has come. ``replaced_at`` and ``changed_at`` hold the
+    number of the version that last replaced all rows, and that last changed each folder name.
+    """
 
     number: int = 0
     file_format: str | None = None
@@ -56,7 +62,9 @@ class Version:
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     marks: dict[str, int] = field(default_factory=dict)
-    rows_written: int = 0
+    last_write: list[str] = field(default_factory=list)
+    replaced_at: int = 0
+    changed_at: dict[str, int] = field(default_factory=dict)
 
 
 class Table:
@@ -87,16 +95,22 @@ class Table:
     def schema(self) -> StructType:
         return StructType.fromJson(self.version().schema)
 
-    def version(self, number: int | None = None) -> Version:
-        """A version by its number, or the newest. Version 0 is the time before the first write."""
-        if number is not None:
-            text = self._folder.read_text(self._version_file(number)) if number else "{}"
-            return Version(**json.loads(text))
-        if self._folder.exists(self._version_file(self._newest.number + 1)):
-            newest = self._folder.names("versions")[-1]
-            self._newest = self.version(int(newest.removesuffix(".json")))
+    def version(self) -> Version:
+        """The newest version. Version 0 is the time before the first write."""
+        number, step = self._newest.number, 1
+        # Versions are numbered without gaps, so a few probes replace listing them all.
+        while step:
+            exists = self._folder.exists(self._version_file(number + step))
+            number, step = (number + step, 2 * step) if exists else (number, step // 2)
+        if number > self._newest.number:
+            self._newest = Version(**json.loads(self._folder.read_text(self._version_file(number))))
         return self._newest
 
+    def has_reached(self, marks: Marks) -> bool:
+        """Whether a write with these marks has been made."""
+        made = self.version().marks
+        return bool(marks) and all(name in made and made[name] >= marks[name] for name in marks)
+
     def exists(self) -> bool:
         return self.version().number > 0
 
@@ -108,9 +122,9 @@ class Table:
         if not self.exists():
             self._publish(Version(1, self._file_format(), self.partition_by, schema.jsonValue()))
 
-    def read(self, version: int | None = None, partitions: Partitions | None = None) -> DataFrame:
-        """The rows of a version, by default the newest. Later writes don't affect the result."""
-        state = self.version(version)
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
+        """The rows, of all or some partitions. Later writes don't affect the result."""
+        state = self.version()
         if not state.number:
             raise FileNotFoundError(f"no finished table at {self.path}")
         wanted = [f for f in state.folders if partitions is None or _partition_of(f) in partitions]
@@ -119,12 +133,7 @@ class Table:
     def read_last_write(self) -> DataFrame:
         """The rows that the newest version added."""
         state = self.version()
-        added = sorted(set(state.folders) - set(self.version(state.number - 1).folders))
-        return self._load(added, self.schema, state.file_format)
-
-    def read_or_empty(self, like: DataFrame) -> DataFrame:
-        """The newest rows, or no rows with the columns of ``like`` before the first write."""
-        return self.read() if self.exists() else like.limit(0)
+        return self._load(state.last_write, self.schema, state.file_format)
 
     def partitions_of(self, rows: DataFrame) -> set[str | None]:
         """The names of the partitions that rows belong to."""
@@ -132,8 +141,8 @@ class Table:
 
     def partitions_changed_since(self, version: int) -> set[str | None]:
         """The partitions that have gained, lost or changed rows after a version."""
-        changed = set(self.version(version).folders) ^ set(self.version().folders)
-        return {_partition_of(folder) for folder in changed}
+        changed_at = self.version().changed_at
+        return {_partition_of(name) for name, number in changed_at.items() if number > version}
 
     def replace(self, rows: DataFrame, **options) -> int:
         """Replace all rows and the schema."""
@@ -148,6 +157,21 @@ class Table:
         kept = [f for f in self.version().folders if _partition_of(f) not in partitions]
         return self._commit(rows, kept, **options)
 
+    def discard_superseded(self, everything: bool = False) -> list[str]:
+        """Remove the folders that this run wrote and that the table no longer lists.
+
+        Returns the superseded folders of other runs, which are left to whoever runs the storage.
+        """
+        listed, left = set() if everything else set(self.version().folders), []
+        for write in (f"data/{name}" for name in self._folder.names("data")):
+            parts = {f"{write}/{name}" for name in self._folder.names(write) if "=" in name}
+            for folder in sorted(parts - listed if parts & listed else {write} - listed):
+                if write in _own_folders:
+                    self._folder.remove(folder)
+                else:
+                    left.append(f"{self.path}/{folder}")
+        return left
+
     def _commit(
         self,
         rows: DataFrame,
@@ -164,14 +188,15 @@ class Table:
         can refuse them by raising.
         """
         last, marks, column = self.version(), marks or {}, self.partition_by
-        if marks and all(name in last.marks and last.marks[name] >= marks[name] for name in marks):
+        if self.has_reached(marks):
             return 0
         file_format = self._file_format()
         schema = _widened(last, rows.schema, column) if kept else rows.schema
         if column and not arranged:
             rows = rows.hint("rebalance", column)
 
-        write, seen = f"{_WRITES}={uuid4()}", Observation()
+        write, seen = f"data/{uuid4()}", Observation()
+        _own_folders.add(write)
         counted = rows.observe(seen, F.count("*").alias("rows"))
         counted.write.save(f"{self.path}/{write}", format=file_format, partitionBy=column)
         written = seen.get["rows"]
@@ -182,14 +207,18 @@ class Table:
         if verify:
             verify(self._load(added, schema, file_format))
 
+        number, differing = last.number + 1, set(last.folders) ^ set(kept + added)
+        changed = (folder.rpartition("/")[2] if column else "" for folder in differing)
         state = Version(
-            number=last.number + 1,
+            number=number,
             file_format=file_format,
             partition_by=column,
             schema=schema.jsonValue(),
             folders=kept + added,
             marks={**last.marks, **marks},
-            rows_written=written,
+            last_write=added,
+            replaced_at=last.replaced_at if kept else number,
+            changed_at=last.changed_at | dict.fromkeys(changed, number),
         )
         self._publish(state)
         log.info("wrote %d rows to %s (version %d)", written, self.path, state.number)
@@ -206,8 +235,10 @@ class Table:
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
         paths = [f"{self.path}/{folder}" for folder in folders]
-        rows = self.spark.read.load(paths, file_format, schema, basePath=f"{self.path}/data")
-        return rows.selectExpr(*map(quoted, schema.names))
+        # The option lets Spark find partition folders below several write folders.
+        options = {"basePath": f"{self.path}/data", "ignoreInvalidPartitionPaths": "true"}
+        rows = self.spark.read.load(paths, file_format, schema, **options)
+        return rows if rows.columns == schema.names else rows.select(*map(quoted, schema.names))
 
     @staticmethod
     def _version_file(number: int) -> str:
@@ -226,13 +257,6 @@ def _widened(last: Version, offered: StructType, partition_by: str | None) -> St
     return StructType(list(fields.values()))
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The rows at a path: a versioned table, or plain files that another tool wrote."""
-    if any(map(Folder(spark, path).exists, ("versions", "data"))):
-        return Table(spark, path).read()
-    return spark.read.load(path, format=spark.conf.get(TABLE_FORMAT, DEFAULT_TABLE_FORMAT))
-
-
 def stored(rows: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
     """Write rows to a new table in the work folder, and return them as read back."""
     table = Table.scratch(rows.sparkSession, name, partition_by)

@@ -53,3 +53,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def sized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``cached``, but computed at once, so that Spark knows their size when it plans a join.
+
+    While they are few it then broadcasts them, and a large table on the other side stays put.
+    """
+    with cached(rows):
+        rows.count()
+        yield rows

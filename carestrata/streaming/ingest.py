@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.functions.times import utc_date
-from carestrata.operators.merges import upsert_newer
+from carestrata.operators.merges import append_newer
 from carestrata.privacy.raw_lines import protect_lines
 from carestrata.quality.gate import split_failing
 from carestrata.quality.suites import suite_for
 from carestrata.settings import AS_OF
 from carestrata.silver.flatten import LANDING_ORDER, flatten, versions
-from carestrata.silver.upserts import PARTITION_COLUMNS, with_partition
+from carestrata.silver.upserts import with_event_month
+from carestrata.sources.keyed import KeyedTable
 from carestrata.sources.schemas import OBSERVATION, PATIENT
 from carestrata.sources.tables import Marks, Table
 from carestrata.sources.workspace import cached
@@ -39,19 +40,19 @@ def land_lines(lines: DataFrame, store: str, key: bytes | None = None) -> Table:
     return bronze
 
 
-def upsert_patients(landed: DataFrame, store: str) -> Table:
+def upsert_patients(landed: DataFrame, store: str) -> KeyedTable:
     """Keep each patient's latest version. An older one that arrives late never wins."""
-    patients = Table(landed.sparkSession, f"{store}/patients", PARTITION_COLUMNS[PATIENT])
-    rows = with_partition(versions(landed, PATIENT), PATIENT)
-    patients.create(rows.schema)
-    catch_up(rows, store, lambda new, _: upsert_newer(patients, new, PATIENT.key, LANDING_ORDER))
+    patients = KeyedTable(landed.sparkSession, f"{store}/patients")
+    rows = versions(landed, PATIENT)
+    patients.base.create(rows.schema)
+    catch_up(rows, store, lambda new, _: append_newer(patients, new, LANDING_ORDER))
     return patients
 
 
-def upsert_valid_observations(landed: DataFrame, store: str) -> Table:
+def upsert_valid_observations(landed: DataFrame, store: str) -> KeyedTable:
     """Keep each observation's latest version that passes its suite; quarantine the others."""
     spark = landed.sparkSession
-    observations = Table(spark, f"{store}/observations", PARTITION_COLUMNS[OBSERVATION])
+    observations = KeyedTable(spark, f"{store}/observations", "year_month")
     quarantine = Table(spark, f"{store}/quarantine")
     suite = suite_for(OBSERVATION, AS_OF)
 
@@ -59,9 +60,9 @@ def upsert_valid_observations(landed: DataFrame, store: str) -> Table:
         with cached(increment):
             passing, failing = split_failing(increment, suite.requiring_key())
             quarantine.append(failing, marks=marks)
-            upsert_newer(observations, passing, OBSERVATION.key, LANDING_ORDER)
+            append_newer(observations, passing, LANDING_ORDER)
 
-    rows = with_partition(flatten(landed, OBSERVATION), OBSERVATION)
-    observations.create(rows.schema)
+    rows = with_event_month(flatten(landed, OBSERVATION), OBSERVATION)
+    observations.base.create(rows.schema)
     catch_up(rows, store, take_in)
     return observations

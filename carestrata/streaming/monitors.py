@@ -1,6 +1,6 @@
 """Streams that watch the feed's quality. They are called like the jobs in ``ingest``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.operators.joins import join_skewed, union_all
@@ -8,9 +8,10 @@ from carestrata.quality.checks import is_null, outside
 from carestrata.quality.suites import OBSERVATION_STATUSES
 from carestrata.silver.flatten import flatten
 from carestrata.silver.readings import with_range_check
+from carestrata.sources.keyed import KeyedTable
 from carestrata.sources.schemas import OBSERVATION, PATIENT
 from carestrata.sources.tables import Marks, Table
-from carestrata.sources.workspace import cached
+from carestrata.sources.workspace import cached, sized
 from carestrata.streaming.runner import catch_up
 
 
@@ -34,49 +35,56 @@ def monitor_loads(landed: DataFrame, ranges: DataFrame, store: str) -> Table:
     return verdicts
 
 
-def _waiting_list(early: DataFrame) -> DataFrame:
+def _is_early() -> Column:
+    return F.coalesce(F.col("registered_at") > F.col("_ingest_timestamp"), F.lit(True))
+
+
+def _first_registrations(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("patient_id").agg(F.min("registered_at").alias("registered_at"))
+
+
+def _waiting_list(results: DataFrame) -> DataFrame:
     registered_at = F.min("registered_at")
-    return early.groupBy("patient_id").agg(
+    return results.groupBy("patient_id").agg(
         F.min("_ingest_timestamp").alias("first_seen_at"),
         registered_at.alias("registered_at"),
-        F.count("*").alias("early_rows"),
+        F.count_if(_is_early()).alias("early_rows"),
         F.when(registered_at.isNull(), "waiting").otherwise("resolved").alias("status"),
     )
 
 
-def track_unregistered(observations: DataFrame, patients: DataFrame, store: str) -> Table:
+def track_unregistered(observations: DataFrame, patients: DataFrame, store: str) -> KeyedTable:
     """List the patients whose results landed before their own record, or still wait for it.
 
     A registration can only move to an earlier time, so a result that isn't early now never will
     be. Only early results are kept, which a join of the two streams couldn't do without a limit
-    on how long a record may take.
+    on how long a record may take. An increment revises just the patients that it names.
     """
     spark = observations.sparkSession
     registrations = Table(spark, f"{store}/registrations")
     early = Table(spark, f"{store}/early_results")
-    listed = Table(spark, f"{store}/unregistered_patients")
+    listed = KeyedTable(spark, f"{store}/unregistered_patients")
     result_columns = ["patient_id", "_row_id", "_ingest_timestamp"]
-    registered_at = F.col("registered_at")
-
-    def first_registrations(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("patient_id").agg(F.min(registered_at).alias("registered_at"))
 
     def take_in(increment: DataFrame, marks: Marks) -> None:
-        with cached(increment):
-            records = increment.where(registered_at.isNotNull())
-            registrations.append(first_registrations(records), marks=marks)
-            new = increment.where(registered_at.isNull()).select(*result_columns)
-            results = early.read_or_empty(new).select(*result_columns).union(new)
-            known = first_registrations(registrations.read())
-            matched = join_skewed(results, known, ["patient_id"], "left")
-            is_early = registered_at.isNull() | (registered_at > F.col("_ingest_timestamp"))
-            early.replace(matched.where(is_early).distinct())
-        listed.replace(_waiting_list(early.read()))
+        with cached(increment), sized(_first_registrations(increment)) as named:
+            registrations.append(named.dropna(), marks=marks)
+            known = registrations.read().join(named, "patient_id", "left_semi")
+            known = _first_registrations(known)
+
+            def dated(results: DataFrame) -> DataFrame:
+                return join_skewed(results.select(*result_columns), known, ["patient_id"], "left")
+
+            new = dated(increment.where(F.col("registered_at").isNull())).where(_is_early())
+            early.append(new.select(*result_columns), marks=marks)
+            theirs = early.read().join(named, "patient_id", "left_semi").distinct()
+            with cached(_waiting_list(dated(theirs))) as revised:
+                listed.amend(revised.where("early_rows > 0"), revised.where("early_rows = 0"))
 
     records = flatten(patients, PATIENT).select(
         "patient_id", F.col("_ingest_timestamp").alias("registered_at")
     )
     both = union_all([flatten(observations, OBSERVATION).select(*result_columns), records])
-    listed.create(_waiting_list(both).schema)
+    listed.base.create(_waiting_list(both).schema)
     catch_up(both.dropna(subset=["patient_id"]), store, take_in)
     return listed

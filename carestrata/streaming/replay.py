@@ -5,7 +5,7 @@ The rows are written once, split into waves. The waves then appear in an inbox o
 
 from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.operators.joins import union_all
@@ -17,6 +17,14 @@ from carestrata.sources.workspace import work_folder
 WAVES = 3
 
 
+def _wave_by_time(rows: DataFrame, column: str, waves: int) -> Column:
+    """Waves that follow a timestamp column, each covering an equal span."""
+    at = F.unix_micros(column)
+    first, last = (time or 0 for time in rows.agg(F.min(at), F.max(at)).first())
+    starts = (first + (last - first) * wave // waves for wave in range(1, waves))
+    return sum(((at > start).cast("int") for start in starts), F.lit(0))
+
+
 class Replay:
     """Inboxes, one for each table, that fill wave by wave as the replay is iterated."""
 
@@ -27,11 +35,8 @@ class Replay:
     @classmethod
     def of_landed(cls, tables: Mapping[str, DataFrame], waves: int = WAVES) -> "Replay":
         """Landed tables in the order of landing, each wave covering an equal span of time."""
-        landed_at = F.unix_micros("_ingest_timestamp")
         times = union_all(rows.select("_ingest_timestamp") for rows in tables.values())
-        first, last = (time or 0 for time in times.agg(F.min(landed_at), F.max(landed_at)).first())
-        starts = (first + (last - first) * wave // waves for wave in range(1, waves))
-        wave = sum(((landed_at > start).cast("int") for start in starts), F.lit(0))
+        wave = _wave_by_time(times, "_ingest_timestamp", waves)
         replay = cls(times.sparkSession, waves)
 
         def write_waves(name: str) -> None:
@@ -42,11 +47,14 @@ class Replay:
         return replay
 
     @classmethod
-    def of_archive(cls, name: str, archive: DataFrame, waves: int = WAVES) -> "Replay":
-        """Archived deliveries as NDJSON files, each file arriving whole in one of the waves."""
-        replay = cls(archive.sparkSession, waves)
-        files = archive.withColumn("wave", F.pmod(F.xxhash64("source_file"), F.lit(waves)))
-        unpack_archive(files, f"{replay._path}/pending/{name}", "wave")
+    def of_archive(
+        cls, name: str, archive: DataFrame, waves: int = WAVES, in_order: bool = False
+    ) -> "Replay":
+        """Archived deliveries as whole NDJSON files, arriving in any order or ``in_order``."""
+        replay, wave = cls(archive.sparkSession, waves), F.pmod(F.xxhash64("source_file"), waves)
+        if in_order:
+            wave = _wave_by_time(archive, "delivered_at", waves)
+        unpack_archive(archive.withColumn("wave", wave), f"{replay._path}/pending/{name}", "wave")
         return replay
 
     def inbox(self, name: str) -> str:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 
-def results_of(*names: str, feeds=("sample", "awkward", "empty")):
+def results_of(*names: str, feeds=("sample", "odd", "awkward", "empty")):
     """Run a test with the ``result`` of each named job on each feed."""
     cases = [(name, feed) for name in names for feed in feeds]
     return pytest.mark.parametrize("result", cases, indirect=True, ids="-".join)

@@ -80,11 +80,18 @@ def test_data() -> Path:
 
 
 @pytest.fixture(scope="session", autouse=True)
-def pending_results(request, spark, strained, test_data, tmp_path_factory):
+def pending_results(request, tmp_path_factory):
     """Starts the named jobs that the selected tests need, so they run beside the other tests."""
+    tests = (item for item in request.session.items if "result" in item.fixturenames)
+    wanted = dict.fromkeys(test.callspec.params["result"] for test in tests)
+    if not wanted:
+        yield {}
+        return
+    spark, strained, test_data = map(request.getfixturevalue, ("spark", "strained", "test_data"))
     feeds = {
         "sample": (spark, str(test_data / "sf0.01")),
         "large": (spark, str(test_data / "sf0.1")),
+        "odd": (spark, str(test_data / "odd")),
         "awkward": (strained, write_awkward_feed(tmp_path_factory.mktemp("awkward"))),
         "empty": (spark, write_feed(tmp_path_factory.mktemp("empty"), {}, [])),
     }
@@ -92,11 +99,11 @@ def pending_results(request, spark, strained, test_data, tmp_path_factory):
 
     def run(name: str, feed: str) -> Result:
         session, data_dir = feeds[feed]
+        if not Path(data_dir).exists() and feed == "odd":
+            pytest.skip("the test data have no odd copy")
         frame = queries[name](session, data_dir)
         return Result(name, data_dir, frame.columns, rows_of(frame))
 
-    tests = (item for item in request.session.items if "result" in item.fixturenames)
-    wanted = dict.fromkeys(test.callspec.params["result"] for test in tests)
     # Otherwise each call to the JVM waits 5 ms for a test that is busy comparing rows.
     sys.setswitchinterval(0.0002)
     pool = ThreadPoolExecutor(6)

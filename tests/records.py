@@ -125,6 +125,9 @@ def write_feed(folder: Path, records: dict[Resource, list[dict]], lines: list[tu
         resource_type=TEXT,
         line=TEXT,
     )
+    asking = ["p3", "p3", "p7", "p41", "P1", "p9 ", None] if records else []
+    requests = [(number, key, utc("2024-11-01")) for number, key in enumerate(asking)]
+    write("erasure_requests", requests, request_id=WHOLE, patient_id=TEXT, requested_at=INSTANT)
     write("organizations", _ORGANIZATIONS, org_id=TEXT, org_name=TEXT, parent_id=TEXT)
     write("vital_ranges", _RANGES, loinc_code=TEXT, unit=TEXT, low=REAL, high=REAL)
     conversions = [(code, unit, unit, 1.0, 0.0) for code, unit in _UNITS.items()]

@@ -1,12 +1,14 @@
 """Finding delivered files, and a typed bronze table that grows with them."""
 
-from carestrata.bronze.evolution import append_delivery
+import json
+
+from carestrata.bronze.evolution import OTHER_FIELDS, append_delivery
 from carestrata.operators.joins import union_all
 from carestrata.sources.ndjson import read_lines, stream_lines
 from carestrata.sources.schemas import OBSERVATION, RESOURCES
 from carestrata.sources.tables import Table
 from carestrata.streaming.ingest import land_lines
-from tests.compare import values_of
+from tests.compare import rows_of, values_of
 from tests.records import landed, lines_frame, observation
 
 
@@ -55,3 +57,14 @@ def test_spellings_of_one_field_share_its_column(spark, tmp_path):
     lines = lines_frame(spark, *({name: {"value": n}} for n, name in enumerate(spellings)))
     assert append_delivery(table, 1, lines) == []
     assert values_of(table.read(), "valueQuantity.value") == [(0.0,), (1.0,), (2.0,)]
+
+
+def test_any_field_name_reads_back_as_sent(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.replace(landed(spark, OBSERVATION, observation("old", "p1", "2024")))
+    names = ["_table_write", "_raw", "_document", "_metadata", "it's \\ ${x}", "data"]
+    unnameable = {"": 1, "x" * 300: "long"}
+    append_delivery(table, 1, lines_frame(spark, {name: name for name in names} | unnameable))
+    old, new = sorted(rows_of(table.read()), key=lambda row: row["id"] is None)
+    assert [(old[name], new[name]) for name in names] == [(None, name) for name in names]
+    assert json.loads(new[OTHER_FIELDS]) == {"": "1", "x" * 300: "long"}

@@ -6,14 +6,16 @@ from base64 import b64encode
 import pytest
 from pyspark.sql import functions as F
 
+from carestrata.cli import main
 from carestrata.feed import Feed
 from carestrata.privacy import encryption, pseudonyms, raw_lines, releases, secrets
 from carestrata.settings import ENCRYPTION_KEY
 from carestrata.silver.flatten import to_silver
 from carestrata.sources.ndjson import archived_lines
 from carestrata.sources.schemas import ENCOUNTER, PATIENT
+from carestrata.sources.tables import Table
 from tests.compare import plan_of, rows_of, values_of
-from tests.records import encounter, landed, lines_frame, patient
+from tests.records import encounter, landed, lines_frame, patient, write_feed
 
 KEY, OTHER_KEY = b"k" * 32, b"x" * 32
 SALT = "salt-for-tests"
@@ -74,6 +76,49 @@ def test_identifiers_are_hidden_at_any_depth_and_in_broken_lines(spark):
     assert json.loads(whole["_raw"])["contained"][0]["gender"] == "female"
 
 
+def test_whatever_is_not_known_to_be_safe_is_hidden(spark):
+    leaks = [
+        {"subject": {"reference": "Patient/p1", "display": "Ada Quill"}},
+        {"subject": "Ada Quill"},
+        {"extension": [{"url": "maiden-name", "valueString": "Ada Quill"}]},
+        {"_birthDate": {"extension": [{"valueDateTime": "Ada Quill"}]}},
+        {"valueString": "Ada Quill called"},
+        {"status": {"by": "Ada Quill"}},
+        {"code": {"coding": [{"code": "V1"}, "Ada Quill"], "text": "Ada Quill"}},
+    ]
+    lines = lines_frame(spark, *leaks, encounter("e1", "p1", "2024", None))
+    protected = raw_lines.protect_lines(lines, KEY)
+    *hidden, safe = rows_of(protected)
+    assert all("Ada Quill" not in row["_raw"] and json.loads(row["_raw"]) for row in hidden)
+    assert "Patient/p1" in hidden[0]["_raw"] and safe["_protected_values"] == 0
+    assert values_of(raw_lines.restore_lines(protected, KEY), "*") == values_of(lines, "*")
+
+
+@pytest.mark.parametrize("job", ["raw_line_identifier_protection", "research_encounter_extract"])
+def test_a_result_is_not_stored_without_its_secret(spark, tmp_path, job):
+    with pytest.raises(SystemExit, match="set spark.carestrata.secret"):
+        main(["query", job, f"--data={write_feed(tmp_path, {}, [])}", f"--output={tmp_path}/out"])
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_rotation_is_all_or_nothing_and_leaves_no_old_values(
+    spark, protected, tmp_path, stop_before_publishing
+):
+    table = Table(spark, str(tmp_path / "patients"))
+    table.replace(protected)
+    with pytest.raises(Exception, match="AES_CRYPTO_ERROR"):
+        encryption.rotate_key(table, b"w" * 32, OTHER_KEY, 2)
+    with stop_before_publishing("patients"):
+        encryption.rotate_key(table, KEY, OTHER_KEY, 2)
+    assert encryption.decrypt_identifiers(table.read(), KEY).first().birthDate == "1980-05-17"
+    for _ in range(2):
+        assert encryption.rotate_key(table, KEY, OTHER_KEY, 2) == []
+    assert table.version().number == 2
+    on_disk = spark.read.parquet(f"{table.path}/data", recursiveFileLookup=True)
+    opened = (encryption.values_opened_by(on_disk, key) for key in (KEY, OTHER_KEY))
+    assert on_disk.select(*opened).collect() == [(0, 3)]
+
+
 def test_the_research_extract_keeps_intervals_but_no_true_date(spark):
     stays = [
         encounter("e1", "p1", "2024-01-01", "2024-01-03"),

@@ -1,4 +1,4 @@
-"""Every named job on a realistic, an awkward and an empty feed."""
+"""Every named job on a realistic, an odd, an awkward and an empty feed."""
 
 import json
 import math
@@ -100,7 +100,7 @@ def test_resumed_run_logs_each_table_once_in_order(result):
     assert counts["gold", "encounter_summary"] == len(mart)
 
 
-@results_of("identifier_encryption")
+@results_of("identifier_encryption", "encryption_key_rotation")
 def test_encrypted_identifiers_come_back_exactly(result):
     ciphers = {
         "name_cipher": "name",
@@ -108,6 +108,8 @@ def test_encrypted_identifiers_come_back_exactly(result):
         "birth_date_cipher": "birthDate",
     }
     source = "SELECT DISTINCT _row_id, id, name, identifier, birthDate FROM landed_patients"
+    if result.name == "encryption_key_rotation":
+        source = f"SELECT *, 2 AS key_version, 0 AS old_key_opens FROM ({source})"
     assert_same_rows(_without(result.rows, *ciphers), sql_rows(source, result.data_dir))
     for cipher, clear in ciphers.items():
         assert all((row[cipher] is None) == (row[clear] is None) for row in result.rows)

@@ -6,13 +6,16 @@ from pathlib import Path
 
 import pytest
 
+from carestrata.bronze.ingest import parse_lines
 from carestrata.cli import main
-from carestrata.feed import Feed
 from carestrata.plans.run_log import read_log
 from carestrata.settings import ENCRYPTION_KEY
+from carestrata.silver.flatten import to_silver
+from carestrata.silver.upserts import merge_patients
+from carestrata.sources.keyed import KeyedTable, read_table
 from carestrata.sources.ndjson import read_lines
 from carestrata.sources.schemas import ENCOUNTER, PATIENT
-from carestrata.sources.tables import Table, read_table
+from carestrata.sources.tables import Table
 from tests.compare import values_of
 from tests.records import encounter, landed, observation, patient, write_feed, write_source
 
@@ -69,7 +72,7 @@ def test_the_layers_run_one_by_one(spark, source, lake):
 def test_a_failed_gate_blocks_gold_until_the_rows_are_quarantined(spark, tmp_path, lake):
     patients = [*PATIENTS, patient("p3", born="1899", gender="F")]
     source = write_source(tmp_path / "source", patients, OBSERVATIONS, ENCOUNTERS)
-    command = ["run", f"--source={source}", f"--lake={lake}", AS_OF]
+    command = ["run", f"--source={source}", f"--lake={lake}", "--run-id=same", AS_OF]
     assert main(command) == 1
     assert not (lake / "gold").exists()
 
@@ -137,10 +140,12 @@ def test_deliveries_are_merged_into_stored_tables(spark, source, tmp_path, lake)
         observation("o2", "p2", "2024-03-01", status="entered-in-error"),
     ]
     later = write_source(tmp_path / "later", [patient("p2"), patient("p3")], changed_results)
+    main(["merge-patients", f"--source={source}", f"--table={lake}/patients"])
     for delivery in (source, later):
-        main(["merge-patients", f"--source={delivery}", f"--table={lake}/patients"])
         main(["merge-observations", f"--source={delivery}", f"--table={lake}/results"])
-    actions = dict(values_of(read_table(spark, f"{lake}/patients"), "patient_id", "action"))
+    delivered = to_silver(parse_lines(read_lines(spark, later, PATIENT), PATIENT), PATIENT)
+    merged = merge_patients(KeyedTable(spark, f"{lake}/patients"), delivered)
+    actions = dict(values_of(merged, "patient_id", "action"))
     assert actions == {"p1": "unchanged", "p2": "updated", "p3": "inserted"}
     results = read_table(spark, f"{lake}/results")
     assert values_of(results, "observation_id", "year_month") == [("o1", "2024-02")]
@@ -161,9 +166,9 @@ def test_protected_lines_can_be_replayed(spark, source, lake, monkeypatch):
         assert values_of(read_lines(spark, f"{table}-replay", PATIENT), "*") == delivered
 
 
-def test_a_typed_table_takes_each_delivery_once(spark, tmp_path, lake):
+def test_a_typed_table_takes_each_delivery_once_even_a_late_one(spark, tmp_path, lake):
     source = write_source(tmp_path / "source", [patient("p1", active=True)])
-    for batch_id in (7, 7, 8):
+    for batch_id in (8, 7, 7, 8):
         where = [f"--source={source}", f"--table={lake}"]
         main(["append-typed", "patients", *where, f"--batch-id={batch_id}"])
     stored = read_table(spark, str(lake))
@@ -180,13 +185,13 @@ def test_a_refresh_removes_an_emptied_month_and_can_be_repeated(spark, tmp_path,
         assert _mart(spark, lake) == (refreshed if number else MART)
 
 
-def test_named_jobs_read_silver_once_it_is_stored(spark, tmp_path):
-    data = write_feed(tmp_path, {ENCOUNTER: ENCOUNTERS}, [])
-    derived = values_of(Feed(spark, data).encounters, "*")
+def test_named_jobs_read_stored_silver_only_when_asked(spark, tmp_path, lake):
+    data = write_feed(tmp_path, {PATIENT: PATIENTS[:1], ENCOUNTER: ENCOUNTERS}, [])
     main(["silver", f"--bronze={data}", f"--silver={data}/silver"])
-    stored = Feed(spark, data).encounters
-    assert all("/silver/" in path for path in stored.inputFiles())
-    assert values_of(stored, "*") == derived
+    write_feed(tmp_path, {PATIENT: PATIENTS, ENCOUNTER: ENCOUNTERS}, [])
+    for options, orphans in (([], []), ([f"--silver={data}/silver"], [("visit",)])):
+        main(["query", "orphan_records", f"--data={data}", f"--output={lake}", *options])
+        assert values_of(read_table(spark, str(lake)), "resource_id") == orphans
 
 
 def test_a_named_job_takes_its_date_as_a_parameter(spark, test_data, lake):

@@ -12,8 +12,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from carestrata import cli
+from carestrata.sources.keyed import read_table
 from carestrata.sources.schemas import OBSERVATION
-from carestrata.sources.tables import Table, Version, read_table
+from carestrata.sources.tables import Table, Version
 from carestrata.specs import spec_sql
 from carestrata.streaming.marts import summarise_daily_vitals
 from carestrata.streaming.runner import stream_landed
@@ -61,7 +62,8 @@ def interrupted(spark, feed, tmp_path_factory) -> dict[str, tuple[Path, int]]:
     unstable_stores, past_stops = set(), set()
 
     def stop_once(table: Table, moment: str) -> None:
-        if Path(table.path).parent in unstable_stores and (table.path, moment) not in past_stops:
+        is_unstable = not unstable_stores.isdisjoint(Path(table.path).parents)
+        if is_unstable and (table.path, moment) not in past_stops:
             past_stops.add((table.path, moment))
             raise RuntimeError("the job was stopped")
 

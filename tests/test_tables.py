@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from carestrata.bronze import compaction
 from carestrata.cli import main
-from carestrata.operators.merges import merge, refresh_partitions, upsert_newer
+from carestrata.operators.merges import append_newer, merge, refresh_partitions, upsert_newer
 from carestrata.session import configure, small_frame
 from carestrata.settings import TABLE_FORMAT, WORK_FOLDER
-from carestrata.sources.tables import Table, read_table
+from carestrata.sources.keyed import KeyedTable, read_table
+from carestrata.sources.tables import Table
 from carestrata.sources.workspace import work_folder
 from tests.compare import values_of
 
@@ -48,10 +49,11 @@ def test_an_unpublished_first_write_is_no_table(spark, tmp_path, stop_before_pub
         read_table(spark, str(tmp_path / "new"))
 
 
-def test_a_table_can_replace_itself_and_earlier_versions_stay(table):
+def test_a_table_can_replace_itself_under_a_running_reader(table):
+    earlier = table.read()
     assert table.replace(table.read().where("id <> 'a'").drop("version")) == 2
     assert table.read().columns == ["id", "part"]
-    assert values_of(table.read(version=1), "id", "version") == [("a", 1), ("b", 1), ("c", 1)]
+    assert values_of(earlier, "id", "version") == [("a", 1), ("b", 1), ("c", 1)]
 
 
 def test_a_retried_append_is_taken_once(spark, table):
@@ -79,7 +81,7 @@ def test_the_file_format_is_a_setting(spark, tmp_path):
 def test_a_merge_moves_and_deletes_rows_and_spares_other_partitions(spark, table):
     untouched = _files(table, "x")
     replaced = small_frame(spark, [("b",), ("c",)], "id string")
-    merge(table, ["id"], replaced, small_frame(spark, [("c", "x", 2)], COLUMNS))
+    merge(table, "id", replaced, small_frame(spark, [("c", "x", 2)], COLUMNS))
     assert _content(table) == [("a", "x", 1), ("c", "x", 2)]
     assert untouched < _files(table, "x")
 
@@ -93,6 +95,28 @@ def test_only_newer_versions_are_merged(spark, table):
     assert _files(table, "x") == untouched
 
 
+def test_changes_stand_in_for_their_rows_until_they_are_folded_in(spark, table):
+    keyed, base_files = KeyedTable(spark, table.path), set(table.read().inputFiles())
+    offered = [("a", "z", 0), ("a", "z", 1), ("b", "z", 2), ("b", None, 3), ("d", "z", 0)]
+    offered = small_frame(spark, offered * 2, COLUMNS)
+    assert [append_newer(keyed, offered, ["version"]) for _ in range(2)] == [2, 0]
+    removed = small_frame(spark, [("c",), ("d",)], "id string")
+    keyed.amend(small_frame(spark, [("b", "x", 0)], COLUMNS), removed)
+    assert _content(table) == [("a", "x", 1), ("b", "x", 0)]
+    assert set(table.read().inputFiles()) == base_files
+
+    main(["compact", f"--table={table.path}"])
+    assert keyed.changes.is_empty() and _content(table) == [("a", "x", 1), ("b", "x", 0)]
+
+
+def test_only_the_superseded_folders_of_this_run_are_removed(spark, table):
+    foreign = Path(table.path, "data", "of-an-earlier-run")
+    foreign.mkdir()
+    table.replace_partitions(small_frame(spark, [("d", "x", 1)], COLUMNS), ["x"])
+    assert table.discard_superseded() == [str(foreign)] and foreign.exists()
+    assert len(list(Path(table.path).rglob("*.parquet"))) == len(_content(table)) == 3
+
+
 def test_a_derived_table_catches_up_with_every_change_it_missed(spark, table, tmp_path):
     counts = Table(spark, str(tmp_path / "counts"), "part")
 
