@@ -40,8 +40,10 @@ BLOCKING_KEYS = (
     ("born", "first", "last", "postal"),
 )
 
-# A block is promising if at least this share of its pairs is expected to be one person.
+# A block is promising if at least this share of its pairs is expected to be one person. That
+# is never expected of a very large one, whatever a person in training looked like.
 PROMISING_SHARE = 0.05
+_LARGEST_PROMISING_BLOCK = 256
 
 _SPELLED = ("first", "last", "born", "postal")
 _CODED = ("gender", "city", "state")
@@ -111,6 +113,7 @@ def _judged_blocks(members: DataFrame) -> DataFrame:
     seen = per_class.agg(F.sum("true_pairs").alias("seen_true"), F.sum(pairs).alias("seen"))
     assumed_true = _pair_count(F.least("size", F.lit(most_records or 1)))
     share = (F.zeroifnull("seen_true") + assumed_true) / (F.zeroifnull("seen") + pairs)
+    share = F.when(F.col("size") <= _LARGEST_PROMISING_BLOCK, share).otherwise(0.0)
     return blocks.join(seen, ["key", "size_class"], "left").select(*_BLOCK, share.alias("share"))
 
 
