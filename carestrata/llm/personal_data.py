@@ -20,6 +20,7 @@ from carestrata.llm.private_patterns import KINDS, Span, is_plausible, pattern_s
 from carestrata.llm.span_examples import EXAMPLE_LENGTH, symbols_of, training_batches
 from carestrata.llm.tagger import Tagger, train
 from carestrata.llm.texts import bounds_of, owners_of, sliced
+from carestrata.sources.workspace import staged_and_measured
 
 # A window is a core with a margin on each side. The cores tile the text.
 CORE, MARGIN = 272, 24
@@ -101,7 +102,10 @@ def fit_tagger(
     """
     columns = f"text string, spans array<struct<{_SPAN}>>"
     excerpts = map_batches(labelled.select(text(), "spans"), _cut_excerpts, columns).distinct()
-    sample = excerpts.orderBy(F.xxhash64(F.lit(seed), "text", "spans")).take(max_excerpts)
+    excerpts, count = staged_and_measured(excerpts, "excerpts", F.count("*"))
+    # Without this cut, every task would send as many excerpts as the whole sample has.
+    draw = F.xxhash64(F.lit(seed), "text", "spans") / 2.0**64 + 0.5
+    sample = excerpts.where(draw * count <= 1.1 * max_excerpts).orderBy(draw).take(max_excerpts)
     return train(Tagger.untrained(len(KINDS), seed=seed), training_batches(sample, 32, seed), steps)
 
 
