@@ -63,8 +63,8 @@ def with_new_fields(lines: DataFrame, known: Sequence[str]) -> DataFrame:
     Names that begin with an underscore are the loader's. Like those beyond ``MAX_FIELDS``, such
     fields are found only in the line itself.
     """
-    known = [name.lower() for name in known]
-    has_news = F.exists(F.json_object_keys("_raw"), lambda name: ~F.lower(name).isin(known))
+    has_news = F.size(F.array_except(F.json_object_keys("_raw"), F.lit(list(known)))) > 0
+    known = {name.lower() for name in known}
     spellings, _ = _spellings(lines.where(has_news))
     added = [
         F.coalesce(*(F.col("_texts")[spelling] for spelling in spellings[name])).alias(name)

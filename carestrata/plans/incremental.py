@@ -115,8 +115,8 @@ class DailyRun:
             if mart != "encounter_summary":
                 # Ages move with the date, so the demographics are counted anew.
                 return Outcome(WRITTEN, lake.build_mart(mart, self.gate.as_of))
-            summary.refresh()
-            return Outcome(WRITTEN, summary.mart.read_last_write().count())
+            months = summary.refresh()
+            return Outcome(WRITTEN, summary.mart.read(months).count())
 
         catch_up(stream_lines(lake.spark, self.source, **source_options), lake.path, take_in)
         run_log = log_of(reached := lake.table("bronze", PATIENT.table).version().marks)

@@ -29,6 +29,7 @@ log = logging.getLogger(__name__)
 
 # Spark's folder name for a null or empty partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_REPLACE, _APPEND, _REWRITE = "replace", "append", "rewrite"
 
 # The folders that this run has made for its writes. It never removes any other.
 _own_folders: set[str] = set()
@@ -131,7 +132,7 @@ class Table:
         return self._load(wanted, StructType.fromJson(state.schema), state.file_format)
 
     def read_last_write(self) -> DataFrame:
-        """The rows that the newest version added."""
+        """The rows of the last ``append`` or ``replace``, even if they were compacted since."""
         state = self.version()
         return self._load(state.last_write, self.schema, state.file_format)
 
@@ -146,16 +147,16 @@ class Table:
 
     def replace(self, rows: DataFrame, **options) -> int:
         """Replace all rows and the schema."""
-        return self._commit(rows, kept=[], **options)
+        return self._commit(rows, [], _REPLACE, **options)
 
     def append(self, rows: DataFrame, **options) -> int:
         """Add rows. Columns that only one side has read as null on the other."""
-        return self._commit(rows, kept=self.version().folders, **options)
+        return self._commit(rows, self.version().folders, _APPEND, **options)
 
     def replace_partitions(self, rows: DataFrame, partitions: Partitions, **options) -> int:
         """Empty some partitions and add rows, to those or to others, in one step."""
         kept = [f for f in self.version().folders if _partition_of(f) not in partitions]
-        return self._commit(rows, kept, **options)
+        return self._commit(rows, kept, _REWRITE, **options)
 
     def discard_superseded(self, everything: bool = False) -> list[str]:
         """Remove the folders that this run wrote and that the table no longer lists.
@@ -176,6 +177,7 @@ class Table:
         self,
         rows: DataFrame,
         kept: list[str],
+        mode: str,
         marks: Marks | None = None,
         arranged: bool = False,
         verify: Callable[[DataFrame], None] | None = None,
@@ -216,8 +218,8 @@ class Table:
             schema=schema.jsonValue(),
             folders=kept + added,
             marks={**last.marks, **marks},
-            last_write=added,
-            replaced_at=last.replaced_at if kept else number,
+            last_write=last.last_write if mode == _REWRITE else added,
+            replaced_at=number if mode == _REPLACE else last.replaced_at,
             changed_at=last.changed_at | dict.fromkeys(changed, number),
         )
         self._publish(state)

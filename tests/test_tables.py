@@ -157,6 +157,16 @@ def test_an_unpartitioned_table_is_compacted_as_a_whole(spark, tmp_path):
     assert (len(table.read().inputFiles()), table.read().count()) == (1, 20)
 
 
+def test_compacting_a_base_keeps_its_changes_and_its_last_append(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path))
+    for first in (0, 5):
+        keyed.base.append(spark.range(first, first + 5))
+    keyed.amend(spark.range(10, 11), removed=spark.range(9))
+    assert compaction.compact(keyed.base)
+    assert (sorted(values_of(keyed.read(), "id")), keyed.base.read().count()) == ([(9,), (10,)], 10)
+    assert keyed.base.read_last_write().count() == 5
+
+
 def test_compaction_refuses_files_that_lost_rows(fragmented, monkeypatch):
     monkeypatch.setattr(compaction, "_regrouped", lambda table, *_: table.read().where("id > 9"))
     with pytest.raises(compaction.CompactionError):
