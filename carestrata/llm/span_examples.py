@@ -1,7 +1,7 @@
 """Training batches for the character tagger, drawn from excerpts with labelled spans.
 
-A batch varies its excerpts. A labelled value may be respelled the way people also write it, or give
-way to a harmless look-alike, so the tagger learns more than the spellings that were labelled.
+A batch varies its excerpts. A labelled value may be respelled the way people also write it, give way
+to a harmless look-alike or get a neighbour, so the tagger learns more than was labelled.
 """
 
 import random
@@ -17,7 +17,7 @@ EXAMPLE_LENGTH = 64
 # Forms to fill with random digits (#), non-zero digits (%) and hexadecimal digits (~).
 _OTHER_FORMS = {
     "ip": ("%#.#.#.%", "1##.1##.#.%#", "10.%#.1##.2#"),
-    "card": ("%### #### #### ####", "%###-####-####-####", "%### ###### #####"),
+    "card": ("%### #### #### ####", "%###-####-####-####", "%### ###### #####", "%" * 16),
     "phone": ("(%##) ###-####", "%##-###-####", "%##.###.####", "+%# %# #### ####", "+%##########"),
 }
 _HARMLESS_FORMS = (
@@ -56,17 +56,32 @@ def _respelled(kind: str, value: str, chance: random.Random) -> str:
     return f"{mailbox}{at}{chance.choice(names)}{dot}{chance.choice(_ENDINGS)}"
 
 
+def _tags(kind: str, value: str) -> bytes:
+    first = 2 * KINDS.index(kind) + 1
+    return bytes([first] + [first + 1] * (len(value) - 1))
+
+
+def _varied(kind: str, value: str, chance: random.Random) -> tuple[str, bytes]:
+    draw = chance.random()
+    if draw < 0.2:
+        harmless = _filled(_HARMLESS_FORMS, chance)
+        return harmless, bytes(len(harmless))
+    if draw < 0.55:
+        value = _respelled(kind, value, chance)
+    elif draw < 0.7:
+        other_kind = chance.choice(list(_OTHER_FORMS))
+        other = _filled(_OTHER_FORMS[other_kind], chance)
+        return f"{value} {other}", _tags(kind, value) + bytes(1) + _tags(other_kind, other)
+    return value, _tags(kind, value)
+
+
 def _example(text: str, spans: Sequence[Span], chance: random.Random) -> tuple[bytes, bytes]:
     """The symbols and tags of a varied excerpt, cut to length without cutting a span."""
     symbols, tags, done = b"", b"", 0
     for kind, start, end in spans:
-        value, first, draw = text[start:end], 2 * KINDS.index(kind) + 1, chance.random()
-        if draw < 0.2:
-            value, first = _filled(_HARMLESS_FORMS, chance), 0
-        elif draw < 0.6:
-            value = _respelled(kind, value, chance)
+        value, value_tags = _varied(kind, text[start:end], chance)
         symbols += symbols_of(text[done:start] + value)
-        tags += bytes(start - done) + bytes([first] + [first and first + 1] * (len(value) - 1))
+        tags += bytes(start - done) + value_tags
         done = end
     lead = chance.randrange(8)
     symbols = b" " * lead + symbols + symbols_of(text[done:])

@@ -50,6 +50,7 @@ from carestrata.sources.workspace import staged_and_measured
 _CLAUSE_END = "."
 _WORD_END = " "
 _STEM_LENGTHS = range(4, 9)
+_LONGEST_TERM = 64
 _CLAUSES_AT_ONCE = 4096
 _SLICE_BYTES = 2 << 20
 
@@ -184,7 +185,8 @@ def _texts_per_term(labelled: DataFrame) -> DataFrame:
 
 def _proposals(labelled: DataFrame, word_share: float, stem_share: float, limit: int) -> pa.Table:
     """The terms that mark toxic ``texts``, with the best attested and then the longest first."""
-    toxic = _texts_per_term(labelled.where("label = 1")).where("texts > 1")
+    toxic = _texts_per_term(labelled.where("label = 1"))
+    toxic = toxic.where((F.col("texts") > 1) & (F.length("term") <= _LONGEST_TERM))
     clean = _texts_per_term(labelled.where("label = 0")).withColumnRenamed("texts", "clean")
     share = F.when(F.col("term").endswith(_WORD_END), word_share).otherwise(stem_share)
     terms = toxic.join(clean, "term", "left").fillna(0)
