@@ -21,6 +21,8 @@ LIBRARY_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let cached rows be merged and split by size like any others.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Ten thousand long texts in one batch would be held several times over on their way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
