@@ -92,8 +92,9 @@ def per_worker(spark: SparkSession, build: Callable[..., Built], *arguments) ->
 
 
 def _release_memory() -> None:
-    """Arrow keeps what it has freed. An executor has several workers, most of them idle."""
+    """Allocators keep what has been freed, and an executor keeps idle workers besides busy ones."""
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def map_batches(

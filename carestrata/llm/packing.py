@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from carestrata.llm.frames import doc_id, map_batches, per_worker, text
 from carestrata.llm.texts import bounds_of, bytes_of, owners_of, sliced
-from carestrata.llm.tokens import ENCODER_SLICE_BYTES, Encoder, id_bytes, read_definition
+from carestrata.llm.tokens import Encoder, id_bytes, read_definition
 
 _PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _TYPICAL_BYTES_PER_TOKEN = 4
@@ -50,7 +50,7 @@ class TournamentTree:
 
 def _pieces(docs: DataFrame, encoder, sequence_length: int, id_type: str) -> DataFrame:
     def cut(batches):
-        for batch in sliced(batches, ENCODER_SLICE_BYTES):
+        for batch in sliced(batches):
             ids, bounds = encoder().encode(batch["text"])
             doc_tokens = np.diff(bounds)
             first_pieces = bounds_of(-(-doc_tokens // sequence_length))

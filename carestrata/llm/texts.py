@@ -124,7 +124,7 @@ class Memo:
     Frequent words come early, so they are the ones remembered. The others are computed each time.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 1 << 20):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 1 << 19):
         self._compute, self._capacity = compute, capacity
         self._words = pa.array([], pa.large_string())
         self._results = compute(self._words)

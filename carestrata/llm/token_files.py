@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from carestrata.llm.frames import doc_id, map_batches, per_worker, text
 from carestrata.llm.pfor import BLOCK, decode, encode
 from carestrata.llm.texts import bounds_of, runs, sliced
-from carestrata.llm.tokens import ENCODER_SLICE_BYTES, Encoder, id_bytes, read_definition
+from carestrata.llm.tokens import Encoder, id_bytes, read_definition
 from carestrata.session import small_frame
 
 _SEGMENT = (
@@ -55,7 +55,7 @@ def write_token_files(
 
     def segments(batches):
         offset = 0
-        for batch in sliced(batches, ENCODER_SLICE_BYTES):
+        for batch in sliced(batches):
             ids, bounds = encoder().encode(batch["text"])
             lengths = np.diff(bounds)
             for rows in runs(lengths, segment_tokens):

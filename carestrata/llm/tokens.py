@@ -12,9 +12,6 @@ from tokenizers import Tokenizer
 
 from carestrata.llm.texts import Memo, bounds_of, bytes_of, cut_bytes, text_slices
 
-# Larger slices repeat more of their words.
-ENCODER_SLICE_BYTES = 8 << 20
-
 _SPACE, _LETTER, _PUNCTUATION, _VISIBLE, _WIDE_LEAD = 1, 2, 4, 8, 16
 
 # In UTF-8, the last byte but one of each white space character outside ASCII.

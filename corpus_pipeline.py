@@ -17,37 +17,44 @@ from carestrata.llm.queries import QUALITY_HELD_OUT, TOKENIZER, read_input, trai
 from carestrata.llm.similarity import drop_near_duplicates
 from carestrata.llm.tokens import vocabulary_file
 from carestrata.operators.columns import on_all_cores
+from carestrata.session import configure
 from carestrata.sources.workspace import staged
 
 
+def _spread(docs: DataFrame) -> DataFrame:
+    configure(docs.sparkSession)
+    return on_all_cores(docs)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what scores below 0.5 by the folder's labelled documents. A tie stays.
 
     If the folder has no labels, everything ties.
     """
-    examples = on_all_cores(read_input(spark, sf_dir, "documents"))
+    examples = _spread(read_input(spark, sf_dir, "documents"))
     labels = training_labels(spark, sf_dir, "quality", QUALITY_HELD_OUT)
-    return drop_low_quality(on_all_cores(docs), fit_quality_model(examples, labels))
+    return drop_low_quality(_spread(docs), fit_quality_model(examples, labels))
 
 
 def keep_one_of_each_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of identical texts keep the row with the largest id, and keep it once if it is repeated."""
+    configure(spark)
     return drop_exact_duplicates(docs)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of near duplicates keep the row with the least id, and keep it once if it is repeated."""
-    return drop_near_duplicates(on_all_cores(docs))
+    return drop_near_duplicates(_spread(docs))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more repeats the benchmark. Repeats fare alike."""
-    return drop_contaminated(on_all_cores(docs), read_input(spark, sf_dir, "benchmark"))
+    return drop_contaminated(_spread(docs), read_input(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's pieces in sequences of 1024 tokens, with their ``ids`` and a checksum of them."""
-    pieces = pack_documents(on_all_cores(docs), vocabulary_file(TOKENIZER), 1024, end_id=0)
+    pieces = pack_documents(_spread(docs), vocabulary_file(TOKENIZER), 1024, end_id=0)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
