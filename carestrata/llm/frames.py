@@ -92,11 +92,17 @@ def per_worker(spark: SparkSession, build: Callable[..., Built], *arguments) ->
 
 
 def _release_memory() -> None:
-    """Allocators keep what has been freed, and an executor keeps idle workers besides busy ones."""
+    """Arrow's allocator and numpy's each keep what has been freed, so their peaks would add up."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
 
 
+def _released_between(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch
+        _release_memory()
+
+
 def map_batches(
     rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[Mapping]], columns: str
 ) -> DataFrame:
@@ -105,7 +111,7 @@ def map_batches(
     arrow_schema = to_arrow_schema(schema)
 
     def typed(batches):
-        for result in task(batches):
+        for result in task(_released_between(batches)):
             yield pa.RecordBatch.from_pydict(result, arrow_schema)
         _release_memory()
 

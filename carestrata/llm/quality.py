@@ -55,7 +55,6 @@ _KIND_OF_BYTE = bytes(
 # Shares below about this much all look alike, so that one stray symbol is no outlier.
 _NEGLIGIBLE_SHARE = 0.02
 _LEAST_VARIANCE = 1e-3
-_SLICE_BYTES = 2 << 20
 
 
 def _log_odds(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
@@ -167,7 +166,7 @@ class QualityModel(NamedTuple):
 
 def _add_up_moments(batches):
     moments = np.zeros((2, 1 + len(STATISTICS), 1 + len(STATISTICS)))
-    for batch in sliced(batches, _SLICE_BYTES):
+    for batch in sliced(batches):
         points = np.insert(text_statistics(batch["text"]), 0, 1, axis=1)
         for label in (0, 1):
             members = points[batch["label"].to_numpy() == label]
@@ -195,7 +194,7 @@ def _scored(docs: DataFrame, model: QualityModel) -> DataFrame:
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(model.probabilities(text_statistics(texts)))
 
-    scores = text_function(score, "double", _SLICE_BYTES)(text())
+    scores = text_function(score, "double")(text())
     return docs.select(whole_row(), scores.alias("score"))
 
 

@@ -1,7 +1,7 @@
 """Training batches for the character tagger, drawn from excerpts with labelled spans.
 
-A batch varies its excerpts. A labelled value may be respelled the way people also write it, give way
-to a harmless look-alike or get a neighbour, so the tagger learns more than was labelled.
+A batch varies its excerpts. A labelled value may be respelled the way people also write it, give
+way to a harmless look-alike or get a neighbour, so the tagger learns more than was labelled.
 """
 
 import random

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 # A byte table that turns A-Z into a-z.
 LOWER_CASE = bytes(range(256)).lower()
@@ -131,9 +131,11 @@ class Memo:
 
     def __call__(self, words: pa.Array) -> pa.Array:
         positions = positions_in(words, self._words)
-        unseen = words.filter(positions < 0)
-        positions[positions < 0] = len(self._words) + np.arange(len(unseen))
-        results = pa.concat_arrays([self._results, self._compute(unseen)])
-        if len(results) <= self._capacity:
-            self._words, self._results = pa.concat_arrays([self._words, unseen]), results
-        return results.take(positions)
+        is_new = positions < 0
+        unseen = words.filter(is_new)
+        known, computed = self._results.take(positions[~is_new]), self._compute(unseen)
+        if len(self._words) + len(unseen) <= self._capacity:
+            self._words = pa.concat_arrays([self._words, unseen])
+            self._results = pa.concat_arrays([self._results, computed])
+        places = np.where(is_new, len(known) + np.cumsum(is_new), np.cumsum(~is_new)) - 1
+        return pa.concat_arrays([known, computed]).take(places)

@@ -52,7 +52,6 @@ _WORD_END = " "
 _STEM_LENGTHS = range(4, 9)
 _LONGEST_TERM = 64
 _CLAUSES_AT_ONCE = 4096
-_SLICE_BYTES = 2 << 20
 
 # So many toxic texts must have a term to propose it, and must prefer it to adopt it.
 _LEAST_TEXTS, _LEAST_VOTES = 3, 2
@@ -158,7 +157,7 @@ class ClauseMatcher:
 
 def _clauses(spark: SparkSession, model: ToxicityModel) -> Column:
     matcher = per_worker(spark, ClauseMatcher, model.insults, model.harsh_stems)
-    match = text_function(lambda texts: matcher()(texts), f"array<{_CLAUSE}>", _SLICE_BYTES)
+    match = text_function(lambda texts: matcher()(texts), f"array<{_CLAUSE}>")
     return match(text()).alias("clauses")
 
 
