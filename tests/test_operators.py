@@ -14,7 +14,7 @@ from carestrata.operators.ranks import ranked_values, value_at_rank
 from carestrata.operators.slices import MAX_CUTS, SLICE, Slices
 from carestrata.operators.timelines import Timeline, greatest, least, look_ahead, look_back, total
 from carestrata.session import small_frame
-from tests.compare import rows_of, values_of
+from tests.compare import plan_of, rows_of, values_of
 from tests.records import utc
 
 KEYS = ["hot", "hot", "hot", None, None, "a", "b", "c", "d"]
@@ -66,6 +66,12 @@ def test_as_of_look_ups_split_facts_at_the_asked_time(session, events, look, cou
     assert values_of(answers, "id", "question", "facts") == sorted(expected, key=repr)
 
 
+def test_a_chain_of_scans_reads_its_input_once(strained):
+    timeline = Timeline.of(strained.range(200).withColumn("key", F.lit(0)), ["key"], ["id"])
+    twice = timeline.before(a=total(F.lit(1))).after(b=least(F.col("a")))
+    assert plan_of(twice.before(c=total(F.col("b"))).rows).count("Range (") == 1
+
+
 def test_a_dominant_key_is_spread_even_if_all_its_rows_share_one_instant(strained):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
     rows = strained.range(300_000).withColumns({"key": key, "at": F.lit(0)})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from carestrata.cli import main
 from carestrata.feed import Feed
 from carestrata.privacy import encryption, pseudonyms, raw_lines, releases, secrets
-from carestrata.settings import ENCRYPTION_KEY
+from carestrata.settings import ENCRYPTION_KEY, PREVIOUS_ENCRYPTION_KEY
 from carestrata.silver.flatten import to_silver
 from carestrata.sources.ndjson import archived_lines
 from carestrata.sources.schemas import ENCOUNTER, PATIENT
@@ -102,7 +102,7 @@ def test_a_result_is_not_stored_without_its_secret(spark, tmp_path, job):
 
 
 def test_a_rotation_is_all_or_nothing_and_leaves_no_old_values(
-    spark, protected, tmp_path, stop_before_publishing
+    spark, protected, tmp_path, stop_before_publishing, monkeypatch
 ):
     table = Table(spark, str(tmp_path / "patients"))
     table.replace(protected)
@@ -111,8 +111,10 @@ def test_a_rotation_is_all_or_nothing_and_leaves_no_old_values(
     with stop_before_publishing("patients"):
         encryption.rotate_key(table, KEY, OTHER_KEY, 2)
     assert encryption.decrypt_identifiers(table.read(), KEY).first().birthDate == "1980-05-17"
+    keys = {PREVIOUS_ENCRYPTION_KEY: KEY, ENCRYPTION_KEY: OTHER_KEY}
+    monkeypatch.setattr(secrets, "key_for_job", lambda _, trial, name=ENCRYPTION_KEY: keys[name])
     for _ in range(2):
-        assert encryption.rotate_key(table, KEY, OTHER_KEY, 2) == []
+        assert main(["rotate-key", f"--table={table.path}", "--key-version=2"]) == 0
     assert table.version().number == 2
     on_disk = spark.read.parquet(f"{table.path}/data", recursiveFileLookup=True)
     opened = (encryption.values_opened_by(on_disk, key) for key in (KEY, OTHER_KEY))

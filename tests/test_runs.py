@@ -166,6 +166,22 @@ def test_protected_lines_can_be_replayed(spark, source, lake, monkeypatch):
         assert values_of(read_lines(spark, f"{table}-replay", PATIENT), "*") == delivered
 
 
+def test_an_erasure_is_unfinished_while_folders_of_other_runs_remain(
+    spark, source, tmp_path, lake, monkeypatch
+):
+    # The key is made up for the test.
+    monkeypatch.setattr("carestrata.cli._key", lambda _: b"k" * 16)
+    main(["bronze", f"--source={source}", f"--bronze={lake}/bronze", "--protect"])
+    main(["silver", f"--bronze={lake}/bronze", f"--silver={lake}/silver", "--protect"])
+    (foreign := lake / "silver/patients/data/of-an-earlier-run").mkdir()
+    request = spark.sql("SELECT 1 request_id, 'p2' patient_id, now() requested_at")
+    request.write.parquet(f"{tmp_path}/requests")
+    with pytest.raises(SystemExit, match=foreign.name):
+        main(["erase", f"--lake={lake}", f"--requests={tmp_path}/requests", "--protect"])
+    assert foreign.exists()
+    assert values_of(read_table(spark, f"{lake}/silver/patients"), "patient_id") == [("p1",)]
+
+
 def test_a_typed_table_takes_each_delivery_once_even_a_late_one(spark, tmp_path, lake):
     source = write_source(tmp_path / "source", [patient("p1", active=True)])
     for batch_id in (8, 7, 7, 8):

@@ -305,3 +305,9 @@ def test_jobs_report_what_they_wrote_and_found(spark, test_data, caplog):
     with caplog.at_level(logging.INFO, "carestrata"):
         concurrently(spark, lambda job: named_queries()[job](spark, test_data / "sf0.001"), reports)
     assert [name for name, report in reports.items() if not re.search(report, caplog.text)] == []
+
+
+def test_two_even_weeks_of_history_give_an_even_forecast(job):
+    visits = (encounter(f"e{day}", "p1", f"2024-09-{day}", None) for day in range(17, 31))
+    forecast = values_of(job("encounter_volume_forecast", *visits), "forecast_count")
+    assert [count for (count,) in forecast] == pytest.approx([1] * 28, abs=0.01)
