@@ -1,4 +1,4 @@
-"""Every named job on a realistic, an odd, an awkward and an empty feed."""
+"""Every named job on a realistic, an awkward and an empty feed, and the layers on odd tables."""
 
 import json
 import math
@@ -48,6 +48,11 @@ def test_result_equals_its_sql(result):
     assert_same_rows(result.rows, expected)
 
 
+@results_of(*filter(has_spec, named_queries("bronze", "silver", "quality", "gold")), feeds=["odd"])
+def test_result_equals_its_sql_on_odd_tables(result):
+    test_result_equals_its_sql(result)
+
+
 @results_of("bronze_ingest_patients", "bronze_ingest_observations", "bronze_ingest_encounters")
 def test_bronze_holds_every_line_with_one_ingest_time(result):
     expected = _spec_rows(result.name.replace("bronze_ingest", "parsed"), result)
