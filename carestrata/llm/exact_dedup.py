@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from carestrata.llm.frames import (
     doc_id,
-    key_table,
     map_batches,
     map_groups,
     parallelism,
@@ -29,8 +28,9 @@ from carestrata.llm.frames import (
     whole_row,
 )
 from carestrata.llm.golomb import decode, encode
+from carestrata.llm.lookups import KeyTable
 from carestrata.llm.texts import bounds_of
-from carestrata.operators.joins import join_skewed
+from carestrata.operators.joins import join_skewed, union_all
 from carestrata.sources.workspace import staged
 
 # The fingerprints that one sender sorts, and about as many as one owner receives.
@@ -125,7 +125,9 @@ def _verified(suspects: DataFrame) -> DataFrame:
 
 def _judged(docs: DataFrame, spare_bits: int) -> DataFrame:
     suspects = suspect_ids(docs, spare_bits).withColumn("suspect", F.lit(True))
-    rows = docs.select(whole_row(), doc_id()).join(key_table(suspects, "ids"), "doc_id", "left")
+    suspects = KeyTable(suspects, ["doc_id"], "ids")
+    likely, rest = suspects.sift(docs.select(whole_row(), doc_id()))
+    rows = union_all([likely.join(suspects.rows, "doc_id", "left"), rest])
     is_suspect = F.col("suspect").isNotNull() | F.col("doc_id").isNull()
     unique = rows.where(~is_suspect).select("row", "doc_id", F.lit(1).cast("bigint"), F.lit(True))
     return _verified(rows.where(is_suspect)).union(unique)

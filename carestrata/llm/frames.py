@@ -16,13 +16,9 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 from carestrata.llm.texts import SLICE_BYTES, text_slices
-from carestrata.sources.workspace import staged_and_measured
 
 Built = TypeVar("Built")
 
-# A table of keys is broadcast up to this many rows, and joined by a shuffle beyond.
-MAX_BROADCAST_KEYS = 1_000_000
-
 # The code of this package travels with its tasks, so executors needn't install it.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
@@ -64,20 +60,6 @@ def parallelism(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def key_table(keys: DataFrame, purpose: str) -> DataFrame:
-    """Stage narrow rows for a join with documents, whose texts stay put if the rows are few."""
-    stored, count = staged_and_measured(keys, purpose, F.count("*"))
-    return F.broadcast(stored) if count <= MAX_BROADCAST_KEYS else stored
-
-
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(``text``, ``label``) of the documents that ``labels`` marks with 0 or 1, and not both."""
-    marks = labels.select(doc_id(), F.col("label").cast("int")).where("label IN (0, 1)")
-    agreed = marks.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("top"))
-    agreed = key_table(agreed.where("label = top").drop("top"), "labels")
-    return docs.select(doc_id(), text()).join(agreed, "doc_id").drop("doc_id")
-
-
 def per_worker(spark: SparkSession, build: Callable[..., Built], *arguments) -> Callable[[], Built]:
     """Broadcast plain data of bounded size; each worker builds its object from that only once."""
     shared = spark.sparkContext.broadcast({"arguments": arguments})

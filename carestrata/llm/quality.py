@@ -14,14 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.llm.frames import (
-    labelled_texts,
-    map_batches,
-    text,
-    text_function,
-    unwrapped,
-    whole_row,
-)
+from carestrata.llm.frames import map_batches, text, text_function, unwrapped, whole_row
+from carestrata.llm.lookups import labelled_texts
 from carestrata.llm.texts import Words, bytes_of, lists_of, owners_of, sliced, tally
 
 STATISTICS = (

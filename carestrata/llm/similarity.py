@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 from carestrata.llm.frames import (
     digest,
     doc_id,
-    key_table,
     map_groups,
     text,
     text_function,
     unwrapped,
     whole_row,
 )
+from carestrata.llm.lookups import KeyTable
 from carestrata.llm.minhash import (
     SIGNATURE_TYPE,
     exact_similarities,
@@ -180,8 +180,9 @@ def _links(docs: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFra
     tiles = staged(_pruned(tiles, settings), "tiles")
 
     wanted = nodes.select("node", "copies", *_ROW_KEY).join(tiles, "node", "left_semi")
-    texts = docs.select(doc_id(), digest(), text())
-    texts = join_null_safe(texts, key_table(wanted, "candidates"), _ROW_KEY)
+    wanted = KeyTable(wanted, _ROW_KEY, "candidates")
+    likely, _ = wanted.sift(docs.select(doc_id(), digest(), text()))
+    texts = join_null_safe(likely, wanted.rows, _ROW_KEY)
     texts = texts.select("node", "copies", "text").dropDuplicates(["node"])
     return staged(_verified(tiles.join(texts, "node"), settings), "links")
 
@@ -238,11 +239,11 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     """The rows that ``similarity_classes`` keeps, with their columns unchanged."""
     verdicts = _judged(docs, settings).where("class_size > 1").groupBy(*_ROW_KEY)
     surplus = verdicts.agg(F.max("kept").alias("one_stays"), F.min("kept").alias("all_stay"))
-    surplus = key_table(surplus.where("NOT all_stay"), "near-duplicates")
-    rows = docs.select(whole_row(), doc_id(), digest())
-    kept = join_null_safe(rows, surplus, _ROW_KEY, "left_anti")
-    repeated = surplus.where("one_stays")
+    surplus = KeyTable(surplus.where("NOT all_stay"), _ROW_KEY, "near-duplicates")
+    likely, rest = surplus.sift(docs.select(whole_row(), doc_id(), digest()))
+    kept = join_null_safe(likely, surplus.rows, _ROW_KEY, "left_anti").union(rest)
+    repeated = surplus.rows.where("one_stays")
     if not repeated.isEmpty():
-        once = join_null_safe(rows, repeated, _ROW_KEY, "left_semi").dropDuplicates(_ROW_KEY)
+        once = join_null_safe(likely, repeated, _ROW_KEY, "left_semi").dropDuplicates(_ROW_KEY)
         kept = kept.union(once)
     return unwrapped(kept)

@@ -24,15 +24,8 @@ from carestrata.llm.abuse_grammar import (
     TRIGGERS,
     clause_automaton,
 )
-from carestrata.llm.frames import (
-    labelled_texts,
-    map_batches,
-    per_worker,
-    text,
-    text_function,
-    unwrapped,
-    whole_row,
-)
+from carestrata.llm.frames import map_batches, per_worker, text, text_function, unwrapped, whole_row
+from carestrata.llm.lookups import labelled_texts
 from carestrata.llm.texts import (
     Words,
     bounds_of,
