@@ -90,12 +90,31 @@ def unpruned(values: np.ndarray, pairs: np.ndarray, steps: list[tuple[slice, int
     return np.concatenate(kept, axis=1)
 
 
-def exact_similarities(texts: pa.Array, pairs: np.ndarray, size: int) -> np.ndarray:
-    """The Jaccard similarity of pairs of texts, from their words themselves and not from hashes."""
+def _shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a shingle's number and a text that has it, in ascending order."""
     ids, starts, bounds = _padded(Words.of(texts), size)
     spelled = pa.py_buffer(np.lib.stride_tricks.sliding_window_view(ids, size)[starts])
     spelled = pa.Array.from_buffers(pa.binary(ids.itemsize * size), len(starts), [None, spelled])
-    shingles, rows, _ = tally(spelled.dictionary_encode().indices.to_numpy(), owners_of(bounds))
+    return tally(spelled.dictionary_encode().indices.to_numpy(), owners_of(bounds))[:2]
+
+
+def similarity_floors(texts: pa.Array, is_exemplar: np.ndarray, size: int) -> np.ndarray:
+    """A floor for each text: any two are at least as similar as the lesser of their floors.
+
+    The centre is the set of the c shingles that most exemplars have. If two texts lack m1 and m2 of
+    them and have e1 and e2 others, their similarity is at least (c - m1 - m2) / (c + e1 + e2). That
+    lies between their values of (c - 2m) / (c + 2e), which are the floors.
+    """
+    shingles, rows = _shingle_sets(texts, size)
+    in_centre = 2 * np.bincount(shingles, is_exemplar[rows]) > is_exemplar.sum()
+    centre, shared = in_centre.sum(), np.bincount(rows, in_centre[shingles])
+    missing, extra = centre - shared, np.bincount(rows) - shared
+    return (centre - 2 * missing) / (centre + 2 * extra)
+
+
+def exact_similarities(texts: pa.Array, pairs: np.ndarray, size: int) -> np.ndarray:
+    """The Jaccard similarity of pairs of texts, from their words themselves and not from hashes."""
+    shingles, rows = _shingle_sets(texts, size)
     sizes = np.bincount(rows)
 
     # Only shingles of two or more texts need a bit.

@@ -10,7 +10,9 @@
 4. Texts travel only to tiles where they have a partner left, and are compared exactly there. A tile
    reports each node's number of links and a spanning forest; pairs never leave a task.
 
-No bucket is capped or skipped.
+No bucket is capped or skipped. The texts of buckets that overflow a cell, a crowd, are first
+measured against their common centre. Those near enough to it are proven to link to each other: a
+clique, whose links are counted in linear time. Every other pair goes through the tiles.
 """
 
 from dataclasses import dataclass
@@ -37,15 +39,21 @@ from carestrata.llm.minhash import (
     pruning_steps,
     share_a_band,
     signatures,
+    similarity_floors,
     unpruned,
 )
 from carestrata.llm.texts import bytes_of, cut_bytes
 from carestrata.operators.graphs import connected_components
 from carestrata.operators.joins import join_null_safe, join_skewed
-from carestrata.sources.workspace import staged
+from carestrata.session import small_frame
+from carestrata.sources.workspace import staged, staged_and_measured
 
 _ROW_KEY = ["doc_id", "digest"]
 _TILE = ["low_cell", "high_cell"]
+_CLIQUES = "node long, copies long, clique long"
+
+# So many texts of a crowd vote on its centre.
+_EXEMPLARS = 7
 
 
 @dataclass(frozen=True)
@@ -103,28 +111,94 @@ def _shared_buckets(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
     return join_skewed(entries, shared, ["bucket"], "inner")
 
 
-def _cells(entries: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each candidate's ``cell``: a random part of those whose fullest bucket is the same."""
+def _homes(entries: DataFrame) -> DataFrame:
+    """Each node's fullest bucket as its ``home``, a number that grows with the bucket's members."""
     fullness = F.col("members").cast("decimal(15)") * F.lit(1 << 62) + F.shiftright("bucket", 2)
+    return entries.groupBy("node").agg(F.max(fullness).alias("home"))
+
+
+def _cells(homes: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Add each node's ``cell``: a random part, of bounded size, of those with the same home."""
     weight = F.greatest(F.col("size") / settings.cell_bytes, F.lit(1 / settings.cell_texts))
-    homes = entries.groupBy("node").agg(F.xxhash64(F.max(fullness)).alias("home"))
     homes = homes.join(nodes.select("node", weight.alias("weight")), "node")
     parts = homes.groupBy("home").agg(F.ceil(F.sum("weight")).alias("parts"))
     cell = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("parts")))
-    return join_skewed(homes, parts, ["home"], "inner").select("node", cell.alias("cell"))
+    parted = join_skewed(homes, parts, ["home"], "inner")
+    return parted.withColumn("cell", cell).drop("weight", "parts")
+
+
+def _texts(docs: DataFrame, nodes: DataFrame, chosen: DataFrame) -> DataFrame:
+    """(``node``, ``copies``, ``text``) once for each of the chosen nodes."""
+    wanted = nodes.select("node", "copies", *_ROW_KEY).join(chosen, "node", "left_semi")
+    wanted = KeyTable(wanted, _ROW_KEY, "candidates")
+    likely, _ = wanted.sift(docs.select(doc_id(), digest(), text()))
+    texts = join_null_safe(likely, wanted.rows, _ROW_KEY)
+    return texts.select("node", "copies", "text").dropDuplicates(["node"])
+
+
+def _crowds(overfull: DataFrame) -> DataFrame:
+    """One ``home`` for the nodes of all the buckets that overlap the same fullest bucket."""
+    fullest = F.max("home").alias("home")
+    leads = overfull.join(_homes(overfull), "node").groupBy("bucket").agg(fullest)
+    homes = join_skewed(overfull, leads, ["bucket"], "inner").groupBy("node").agg(fullest)
+    return homes.withColumn("home", F.xxhash64("home", F.lit("crowd")))
+
+
+def _cliques(
+    docs: DataFrame, nodes: DataFrame, overfull: DataFrame, settings: JoinSettings
+) -> DataFrame:
+    """The nodes of each crowd that surely link to each other. Its cells share their exemplars."""
+
+    def near_the_centre(cell: pa.Table) -> dict:
+        texts, is_exemplar = cell["text"].combine_chunks(), cell["is_exemplar"].to_numpy()
+        floors = similarity_floors(texts, is_exemplar, settings.shingle_words)
+        near = cell.drop_columns("text").filter((floors >= settings.threshold) & ~is_exemplar)
+        return {"node": near["node"], "copies": near["copies"], "clique": near["home"]}
+
+    members = _cells(_crowds(overfull), nodes, settings)
+    members = staged(members.join(_texts(docs, nodes, overfull), "node"), "crowds")
+    lots = members.withColumn("lot", F.xxhash64("node", F.lit("exemplar")))
+    drawn = lots.groupBy("home", F.pmod("lot", F.lit(_EXEMPLARS)))
+    drawn = drawn.agg(F.min_by("node", "lot").alias("node"))
+    exemplars = members.drop("cell").join(drawn, "node", "left_semi")
+    exemplars = members.select("home", "cell").distinct().join(exemplars, "home")
+    both = exemplars.withColumn("is_exemplar", F.lit(True))
+    both = both.unionByName(members.withColumn("is_exemplar", F.lit(False)))
+    return staged(map_groups(both, ["cell"], near_the_centre, _CLIQUES), "cliques")
+
+
+def _clique_links(cliques: DataFrame) -> DataFrame:
+    """For each member, the documents that it ``links`` to in its clique, and a ``root``."""
+    totals = cliques.groupBy("clique").agg(
+        F.sum("copies").alias("documents"), F.min("node").alias("root")
+    )
+    links = (F.col("documents") - F.col("copies")).alias("links")
+    return join_skewed(cliques, totals, ["clique"], "inner").select("node", links, "root")
 
 
 def _tiles(entries: DataFrame, cells: DataFrame) -> DataFrame:
-    """Each node once for every cell with which it shares a bucket."""
+    """Each node once for every cell, outside its own clique, with which it shares a bucket.
+
+    The cells of a clique are reached as one block, so a bucket's list doesn't grow with a clique.
+    """
     placed = entries.join(cells, "node")
-    reached = placed.groupBy("bucket").agg(F.collect_set("cell").alias("cells"))
-    others = F.array_distinct(F.flatten(F.collect_list("cells"))).alias("others")
-    visits = join_skewed(placed, reached, ["bucket"], "inner").groupBy("node", "cell").agg(others)
-    return visits.select("node", "cell", F.explode("others").alias("other")).select(
-        "node",
-        "cell",
-        F.least("cell", "other").alias("low_cell"),
-        F.greatest("cell", "other").alias("high_cell"),
+    blocks = F.collect_set(F.coalesce("clique", "cell")).alias("blocks")
+    reached = join_skewed(placed, placed.groupBy("bucket").agg(blocks), ["bucket"], "inner")
+    blocks = F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("blocks")
+    parts = cells.dropna(subset="clique").select("clique", "cell").distinct().toDF("block", "part")
+    other = F.coalesce("part", "block")
+    return (
+        reached.groupBy("node", "cell", "clique")
+        .agg(blocks)
+        .withColumn("block", F.explode("blocks"))
+        .where(~F.col("block").eqNullSafe(F.col("clique")))
+        .join(parts, "block", "left")
+        .select(
+            "node",
+            "cell",
+            F.least("cell", other).alias("low_cell"),
+            F.greatest("cell", other).alias("high_cell"),
+        )
     )
 
 
@@ -143,7 +217,8 @@ def _pruned(tiles: DataFrame, settings: JoinSettings) -> DataFrame:
         bands = values.reshape(len(tile), settings.bands, -1) @ mixers
         low, high = (np.flatnonzero(cells == tile[side][0].as_py()) for side in _TILE)
         candidates = share_a_band(bands[low], bands[high])
-        left, right = np.nonzero(np.triu(candidates, 1) if low[0] == high[0] else candidates)
+        is_one_cell = np.array_equal(low, high)
+        left, right = np.nonzero(np.triu(candidates, 1) if is_one_cell else candidates)
         left, right = unpruned(values, np.stack([low[left], high[right]]), steps)
         partners = np.zeros((len(tile), len(tile)), bool)
         partners[left, right] = True
@@ -174,17 +249,21 @@ def _verified(tiles: DataFrame, settings: JoinSettings) -> DataFrame:
 
 
 def _links(docs: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFrame:
-    entries = staged(_shared_buckets(nodes, settings), "buckets")
-    tiles = _tiles(entries, staged(_cells(entries, nodes, settings), "cells"))
+    is_overfull = F.col("members") > settings.cell_texts
+    entries = _shared_buckets(nodes, settings)
+    entries, overfull = staged_and_measured(entries, "buckets", F.count_if(is_overfull))
+    if overfull:
+        cliques = _cliques(docs, nodes, entries.where(is_overfull), settings)
+    else:
+        cliques = small_frame(docs.sparkSession, [], _CLIQUES)
+
+    homes = _homes(entries).join(cliques.drop("copies"), "node", "left")
+    homes = homes.withColumn("home", F.coalesce("clique", F.xxhash64("home")))
+    tiles = _tiles(entries, staged(_cells(homes, nodes, settings).drop("home"), "cells"))
     tiles = tiles.join(nodes.select("node", "signature"), "node")
     tiles = staged(_pruned(tiles, settings), "tiles")
-
-    wanted = nodes.select("node", "copies", *_ROW_KEY).join(tiles, "node", "left_semi")
-    wanted = KeyTable(wanted, _ROW_KEY, "candidates")
-    likely, _ = wanted.sift(docs.select(doc_id(), digest(), text()))
-    texts = join_null_safe(likely, wanted.rows, _ROW_KEY)
-    texts = texts.select("node", "copies", "text").dropDuplicates(["node"])
-    return staged(_verified(tiles.join(texts, "node"), settings), "links")
+    verified = _verified(tiles.join(_texts(docs, nodes, tiles), "node"), settings)
+    return staged(verified.union(_clique_links(cliques)), "links")
 
 
 def _judged(docs: DataFrame, settings: JoinSettings) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from dataclasses import replace
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from carestrata.llm import golomb, minhash
+from carestrata.llm import golomb, minhash, similarity
 from carestrata.llm.exact_dedup import drop_exact_duplicates, mark_exact_duplicates, suspect_ids
 from carestrata.llm.similarity import JoinSettings, drop_near_duplicates, similarity_classes
 from tests.compare import values_of
@@ -95,6 +96,23 @@ def test_links_and_classes_equal_those_of_all_pairs(spark, cell_texts):
     assert all(row[0] == row[1] for row in kept) and sum(row[3] for row in kept) == len(rows)
 
 
+def test_no_pair_is_less_similar_than_the_lesser_of_its_floors():
+    texts = pa.array([text for _, text in _families()] + ["", "one", "one two"])
+    pairs = np.stack(np.triu_indices(len(texts), 1))
+    exact = minhash.exact_similarities(texts, pairs, 5)
+    for exemplars in (range(7), range(120, 127), range(130, 200, 10), [len(texts) - 3], [0, 150]):
+        floors = minhash.similarity_floors(texts, np.isin(np.arange(len(texts)), exemplars), 5)
+        assert (exact >= floors[pairs].min(axis=0)).all()
+
+
+def test_a_crowd_of_close_copies_is_linked_without_comparing_its_pairs(spark):
+    rows = [(n, _edited(prose(150, 10), [n % 150], f"edit{n % 3_000}")) for n in range(3_300)]
+    with patch.object(similarity, "_pruned", wraps=similarity._pruned) as pruned:
+        found = similarity_classes(documents(spark, rows))
+    assert values_of(found, "class_id", "n_links", "class_size") == [(0, 3_299, 3_300)] * 3_300
+    assert pruned.call_args.args[0].isEmpty()
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     docs = documents(spark, ODD_ROWS)
     for drop, ids in (
