@@ -5,8 +5,12 @@ marks toxic texts, and adopted if it is the best-attested proposal in several of
 out harmless words that merely recur in copies of a toxic text. A word with an adopted stem counts
 as harsh, and as an insult if the labels attest that very word. The other is the logistic curve from
 a text's summed clause weights to a probability.
+
+Every labelled text is read, but a group of copies and near copies counts as one text throughout.
+Otherwise a large group would make its own vocabulary the best-attested of all.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +29,8 @@ from carestrata.llm.abuse_grammar import (
     clause_automaton,
 )
 from carestrata.llm.frames import map_batches, per_worker, text, text_function, unwrapped, whole_row
-from carestrata.llm.lookups import labelled_texts
+from carestrata.llm.lookups import KeyTable, labelled_texts
+from carestrata.llm.similarity import similarity_classes
 from carestrata.llm.texts import (
     Words,
     bounds_of,
@@ -38,7 +43,8 @@ from carestrata.llm.texts import (
     tally,
     translated,
 )
-from carestrata.sources.workspace import staged_and_measured
+from carestrata.operators.joins import join_skewed
+from carestrata.sources.workspace import staged, staged_and_measured
 
 _CLAUSE_END = "."
 _WORD_END = " "
@@ -158,53 +164,91 @@ def _evidence() -> Column:
     return F.log1p(F.aggregate("clauses.weight", F.lit(0.0), lambda total, one: total + one))
 
 
+def _grouped(labelled: DataFrame) -> DataFrame:
+    """Add the ``group`` of near copies with one label, and each text's ``part`` of its weight.
+
+    A text without such copies has a null group and weighs 1.
+    """
+    classes = similarity_classes(labelled).where("class_size > 1")
+    copies = classes.join(labelled.drop("text"), "doc_id")
+    copies = staged(copies.select("doc_id", "label", F.col("class_id").alias("group")), "copies")
+    sizes = copies.groupBy("group", "label").count().where("count > 1")
+    members = join_skewed(copies, sizes, ["group", "label"], "inner").drop("label")
+    members = KeyTable(members, ["doc_id"], "groups")
+    likely, rest = members.sift(labelled)
+    texts = likely.join(members.rows, "doc_id", "left").unionByName(rest, allowMissingColumns=True)
+    # Sums of decimals don't depend on the order of the rows.
+    part = F.coalesce(1 / F.col("count"), F.lit(1)).cast("decimal(19, 18)")
+    return texts.withColumn("part", part).drop("count")
+
+
+def _held_terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
+    """For each kind of term: the distinct pairs of a text and a term's number, and the terms."""
+    words = _words(texts)
+    rows, ids, _ = tally(owners_of(words.bounds), words.ids)
+    for terms in _terms(words.vocabulary):
+        encoded = terms.dictionary_encode()
+        found = encoded.indices.fill_null(-1).to_numpy()[ids]
+        yield *tally(rows[found >= 0], found[found >= 0])[:2], encoded.dictionary
+
+
+def _terms_by(texts: DataFrame, *keys: str) -> DataFrame:
+    """A row for each ``term`` of each text, with the text's integer keys."""
+
+    def spell(batches):
+        for batch in sliced(batches):
+            for rows, found, terms in _held_terms(batch["text"]):
+                yield {"term": terms.take(found)} | {key: batch[key].take(rows) for key in keys}
+
+    columns = ", ".join(["term string", *(f"{key} long" for key in keys)])
+    return map_batches(texts.select("text", *keys), spell, columns)
+
+
 def _texts_per_term(labelled: DataFrame) -> DataFrame:
-    """For each ``term``, the number of ``texts`` that have it."""
+    """For each ``term``, the number of ``texts`` that have it. A group has its members' terms."""
 
     def count(batches):
         for batch in sliced(batches):
-            words = _words(batch["text"])
-            rows, ids, _ = tally(owners_of(words.bounds), words.ids)
-            for terms in _terms(words.vocabulary):
-                encoded = terms.dictionary_encode()
-                found = encoded.indices.fill_null(-1).to_numpy()[ids]
-                texts = np.bincount(tally(rows[found >= 0], found[found >= 0])[1])
-                yield {"term": encoded.dictionary, "texts": texts}
-
-    counted = map_batches(labelled.select("text"), count, "term string, texts long")
+            for _, found, terms in _held_terms(batch["text"]):
+                yield {"term": terms, "texts": np.bincount(found)}
+
+    single = labelled.where("group IS NULL").select("text")
+    counted = map_batches(single, count, "term string, texts long")
+    of_groups = _terms_by(labelled.where("group IS NOT NULL"), "group").distinct()
+    counted = counted.union(of_groups.select("term", F.lit(1)))
     return counted.groupBy("term").agg(F.sum("texts").alias("texts"))
 
 
-def _proposals(labelled: DataFrame, word_share: float, stem_share: float, limit: int) -> pa.Table:
-    """The terms that mark toxic ``texts``, with the best attested and then the longest first."""
+def _proposals(labelled: DataFrame, word_share: float, stem_share: float) -> DataFrame:
+    """All terms that mark toxic ``texts``, with the number of ``clean`` ones that have them."""
     toxic = _texts_per_term(labelled.where("label = 1"))
     toxic = toxic.where((F.col("texts") > 1) & (F.length("term") <= _LONGEST_TERM))
     clean = _texts_per_term(labelled.where("label = 0")).withColumnRenamed("texts", "clean")
     share = F.when(F.col("term").endswith(_WORD_END), word_share).otherwise(stem_share)
     terms = toxic.join(clean, "term", "left").fillna(0)
-    terms = terms.where(F.col("texts") >= share * (F.col("texts") + F.col("clean")))
-    order = (F.desc(F.col("texts") - F.col("clean") / 2), F.desc(F.length("term")), "term")
-    return terms.orderBy(*order).limit(limit).toArrow()
-
-
-def _lexicon(toxic: DataFrame, proposals: pa.Table) -> ToxicityModel:
-    ballot = proposals.filter(pc.field("texts") >= _LEAST_TEXTS)["term"].combine_chunks()
-    listed = toxic.sparkSession.sparkContext.broadcast(ballot)
-
-    def vote(texts: pa.Array) -> pa.Array:
-        words = _words(texts)
-        best = np.full(len(texts), len(listed.value), np.int32)
-        ranks = _first_listed(words.vocabulary, listed.value)[words.ids]
-        np.minimum.at(best, owners_of(words.bounds), ranks)
-        return pa.array(best)
-
-    votes = toxic.groupBy(text_function(vote, "int")("text").alias("rank")).count()
-    chosen = votes.where((F.col("count") >= _LEAST_VOTES) & (F.col("rank") < len(ballot)))
-    adopted = tuple(ballot[rank].as_py() for rank, _ in sorted(chosen.collect()))
-    words = (term for term in proposals["term"].to_pylist() if term.endswith(_WORD_END))
+    return terms.where(F.col("texts") >= share * (F.col("texts") + F.col("clean")))
+
+
+def _adopted(toxic: DataFrame, proposals: DataFrame) -> DataFrame:
+    """The terms with enough votes. A text votes for its best-attested and then longest proposal."""
+    voters = toxic.withColumn("group", F.coalesce("group", "doc_id"))
+    ballot = proposals.where(F.col("texts") >= _LEAST_TEXTS)
+    choices = join_skewed(_terms_by(voters, "doc_id", "group"), ballot, ["term"], "inner")
+    rank = F.struct(F.col("clean") - 2 * F.col("texts"), -F.length("term"), "term")
+    votes = choices.groupBy("doc_id", "group").agg(F.min(rank)["term"].alias("term"))
+    counted = votes.groupBy("term").agg(F.count_distinct("group").alias("votes"))
+    return counted.where(F.col("votes") >= _LEAST_VOTES).select("term")
+
+
+def _lexicon(toxic: DataFrame, proposals: DataFrame) -> ToxicityModel:
+    adopted = staged(_adopted(toxic, proposals), "adopted")
+    is_word = F.col("term").endswith(_WORD_END)
+    terms = F.array("term", *(F.substring("term", 1, length) for length in _STEM_LENGTHS))
+    words = proposals.where(is_word).select("term", F.explode(terms)).toDF("word", "term")
+    insults = words.join(adopted, "term", "left_semi").select("word").distinct()
     return ToxicityModel(
-        insults=tuple(word.removesuffix(_WORD_END) for word in words if word.startswith(adopted)),
-        harsh_stems=tuple(term for term in adopted if not term.endswith(_WORD_END)),
+        insults=tuple(sorted(word.removesuffix(_WORD_END) for (word,) in insults.collect())),
+        harsh_stems=tuple(sorted(stem for (stem,) in adopted.where(~is_word).collect())),
     )
 
 
@@ -227,24 +271,26 @@ def fit_toxicity_model(
     labels: DataFrame,
     word_share: float = 0.9,
     stem_share: float = 0.4,
-    max_terms: int = 20_000,
 ) -> ToxicityModel:
     """Learn from all documents that ``labels`` (``doc_id``, ``label``) marks 1 (toxic) or 0.
 
     Of the texts with a proposed word or stem, at least the given share is toxic. The lexicon
-    chooses among the ``max_terms`` best proposals. Null and contradictory labels are ignored, and
-    equal texts with equal labels count once. Unless there are labels of both kinds, the model is
-    the default: the seed words and a fixed curve.
+    chooses among all proposals. Null and contradictory labels are ignored, and copies or near
+    copies (see ``similarity_classes``) with equal labels count once. Unless there are labels of
+    both kinds, the model is the default: the seed words and a fixed curve.
     """
-    distinct = labelled_texts(docs, labels).distinct()
-    labelled, toxic_share = staged_and_measured(distinct, "labelled", F.avg("label"))
-    if toxic_share in (None, 0, 1):
+    numbered = labelled_texts(docs, labels).withColumn("doc_id", F.monotonically_increasing_id())
+    labelled, mean_label = staged_and_measured(numbered, "labelled", F.avg("label"))
+    if mean_label in (None, 0, 1):
         return ToxicityModel()
+    labelled = _grouped(labelled)
+    texts = dict(labelled.groupBy("label").agg(F.round(F.sum("part")).cast("long")).collect())
+    toxic_share = texts[1] / (texts[0] + texts[1])
     # However many labels are toxic, a term has to do better than chance.
     shares = (max(share, (1 + 2 * toxic_share) / 3) for share in (word_share, stem_share))
-    model = _lexicon(labelled.where("label = 1"), _proposals(labelled, *shares, max_terms))
-    matched = labelled.select("label", _clauses(docs.sparkSession, model))
-    cells = matched.groupBy(F.round(_evidence(), 2), "label").count().collect()
+    model = _lexicon(labelled.where("label = 1"), staged(_proposals(labelled, *shares), "terms"))
+    matched = labelled.select("label", "part", _clauses(docs.sparkSession, model))
+    cells = matched.groupBy(F.round(_evidence(), 2), "label").agg(F.sum("part")).collect()
     intercept, slope = _logistic_curve(np.array(sorted(cells), float))
     return model._replace(intercept=intercept, slope=slope)
 

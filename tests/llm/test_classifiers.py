@@ -138,6 +138,28 @@ def test_insults_of_an_unknown_language_are_learned_but_not_their_bystanders(str
     assert model.harsh_stems == ("grumv",)
 
 
+def _fitted(spark, toxic: list[str]) -> ToxicityModel:
+    texts = [*toxic, *(prose(30, seed, vocabulary=50) for seed in range(60))]
+    known = [(n, int(n < len(toxic))) for n in range(len(texts))]
+    return fit_toxicity_model(documents(spark, list(enumerate(texts))), labels(spark, known))
+
+
+def test_near_copies_of_a_long_toxic_text_count_as_one_text(spark):
+    abusive = [f"{prose(30, 100 + n, vocabulary=50)}. you grumvak" for n in range(5)]
+    long_text = prose(12_000, 1, vocabulary=10**9)
+    model = _fitted(spark, abusive + [f"{long_text} {n}" for n in range(12)])
+    assert (model.insults, model.harsh_stems) == (("grumvak",), ())
+    assert model[2:] == pytest.approx(_fitted(spark, [*abusive, long_text])[2:])
+
+
+def test_an_insult_is_learned_however_many_proposals_outrank_it(spark):
+    """Unlike texts share some 50,000 terms. One of the insult's three texts has a near copy."""
+    words = prose(12_000, 1, vocabulary=10**9).split()
+    shuffled = [" ".join(random.Random(n).sample(words, len(words))) for n in range(4)]
+    abusive = [f"{prose(90, 100 + n, vocabulary=50)} grumvak" for n in range(3)]
+    assert "grumvak" in _fitted(spark, [*shuffled, prose(90, 100, vocabulary=50), *abusive]).insults
+
+
 def test_the_default_toxicity_model_stands_without_labels_of_both_kinds(spark):
     rows = [*ODD_ROWS, (20, f"{prose(50_000, 1)} you idiot")]
     docs = documents(spark, rows)
