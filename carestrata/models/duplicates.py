@@ -8,7 +8,8 @@ people born on one day with one surname are worth a closer look; a million recor
 are not, and neither is a combination that a growing population has made common. All pairs of a
 promising block are candidates. Any other block is split by the fields that it hasn't used: its
 identical profiles collapse to one, the rest are sorted by those fields, and each is compared with
-the one before. So no block is passed over, and none is compared pair by pair.
+the one before. Profiles that are one edit apart in those fields are paired wherever they sort, by a
+join on their one-deletion variants. So no block is passed over, and none is compared pair by pair.
 
 The second stage, a logistic regression, judges the candidates. Their number follows the size of
 the population and not its square.
@@ -134,13 +135,73 @@ def _neighbours(members: DataFrame) -> DataFrame:
     return pairs.select("share", F.least("id", "previous.id"), F.greatest("id", "previous.id"))
 
 
-def _report_uncompared(members: DataFrame) -> None:
-    """Identical profiles that are too many to be one person can't be told apart by any model."""
+def _spelling() -> Column:
+    """A hash that the records of one half share if they agree in all spelled fields."""
+    spelled = F.struct(*(f"fields.{name}" for name in _SPELLED))
+    return F.xxhash64("for_training", F.to_json(spelled)).alias("spelling")
+
+
+def _unused_fields(members: DataFrame) -> DataFrame:
+    """Per block and spelling, each ``value`` that the key leaves out, and the ``other`` if any."""
+
+    def unused(key: tuple[str, ...]) -> Column:
+        values = [F.col("fields")[name] for name in _SPELLED if name not in key]
+        one, other = values + [F.lit(None).cast("string")] * (2 - len(values))
+        orders = ((one, other), (other, one))
+        return F.array(*(F.struct(a.alias("value"), b.alias("other")) for a, b in orders))
+
+    values = F.inline(F.array(*map(unused, BLOCKING_KEYS))[F.col("key")])
+    rows = members.select(F.xxhash64(*_BLOCK).alias("bucket"), "share", _spelling(), values)
+    return rows.dropna(subset="value").distinct()
+
+
+def _split_by_variants(rows: DataFrame, column: str) -> DataFrame:
+    """Each row in a finer ``bucket`` for the column's text, and for it less each one character."""
+    places = F.sequence(F.lit(1), F.length(column) + 1)
+    finer = F.transform(places, lambda n: F.xxhash64("bucket", F.overlay(column, F.lit(""), n, 1)))
+    return rows.withColumn("bucket", F.explode(F.array_distinct(finer)))
+
+
+def _one_edit_pairs(members: DataFrame, compared: DataFrame) -> DataFrame:
+    """All pairs of a block with an edit in one field, and the other within an edit or unknown.
+
+    Values one edit apart share a variant. Buckets are split by both fields before pairs are formed,
+    so two common values that look alike don't pair all their holders.
+    """
+    split = _split_by_variants(_unused_fields(members), "value")
+    split = staged(split.withColumn("value", F.xxhash64("value")), "variants")
+    buckets = split.groupBy("bucket").agg((F.min("value") < F.max("value")).alias("is_mixed"))
+    near = staged(join_skewed(split, buckets.where("is_mixed"), ["bucket"], "left_semi"), "near")
+
+    def paired(left: DataFrame, right: DataFrame) -> DataFrame:
+        both = left.alias("a").join(right.alias("b"), "bucket").where("a.value <> b.value")
+        ends = ("a.spelling", "b.spelling")
+        return both.select("a.share", F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+
+    finer = _split_by_variants(near, "other")
+    pairs = paired(finer, finer).union(paired(near.where("other IS NULL"), near)).distinct()
+    for end in ("low", "high"):
+        pairs = pairs.join(compared.select("spelling", "id").toDF(end, f"{end}_id"), end)
+    return pairs.select("share", F.least("low_id", "high_id"), F.greatest("low_id", "high_id"))
+
+
+def _compared_records(members: DataFrame) -> DataFrame:
+    """The ``id`` and ``spelling`` of the records to compare. The number of the others is logged.
+
+    Identical profiles that are too many to be one person can't be told apart by any model, so one
+    of them stands for all.
+    """
     best = members.groupBy("patient_id", "for_training", "fields").agg(F.max("share").alias("best"))
-    alike = best.where(F.col("best") < PROMISING_SHARE).groupBy("for_training", "fields").count()
-    (records,) = alike.agg(F.zeroifnull(F.sum(F.col("count") - 1))).first()
+    apart = F.when(F.col("best") >= PROMISING_SHARE, F.col("patient_id"))
+    alike = best.groupBy("for_training", "fields", apart).agg(
+        F.min("patient_id").alias("id"), (F.count("*") - 1).alias("others")
+    )
+    compared, records = staged_and_measured(
+        alike.select("id", _spelling(), "others"), "compared", F.zeroifnull(F.sum("others"))
+    )
     level = logging.WARNING if records else logging.INFO
     log.log(level, "%d records are uncompared: too many others equal them in every field", records)
+    return compared
 
 
 def _comparisons() -> dict[str, Column]:
@@ -159,9 +220,9 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
     """The pairs worth a closer look, with their comparison ``features``."""
     members = _block_members(records)
     members = staged(join_skewed(members, _judged_blocks(members), _BLOCK, "inner"), "blocked")
-    _report_uncompared(members)
     is_promising = F.col("share") >= PROMISING_SHARE
     pairs = _all_pairs(members.where(is_promising)).union(_neighbours(members.where(~is_promising)))
+    pairs = pairs.union(_one_edit_pairs(members.where(~is_promising), _compared_records(members)))
     pairs = pairs.groupBy("patient_id_a", "patient_id_b").agg(F.max("share").alias("share"))
     for side in "ab":
         record = records.select("patient_id", F.struct("*")).toDF(f"patient_id_{side}", side)

@@ -97,3 +97,30 @@ def test_a_duplicate_inside_a_large_block_is_found(spark, caplog):
     pairs = duplicates.candidate_pairs(duplicates.profiles(patients, rows.drop("first_name")))
     assert values_of(pairs, "patient_id_a", "patient_id_b") == [("anna", "twin")]
     assert "198 records are uncompared" in caplog.text
+
+
+def test_one_edit_pairs_of_a_large_block_are_found_wherever_they_sort(spark):
+    """The patients are made up for the test. All share their surname, birth date and city."""
+    names = {f"p{n}": (md5(b"%d" % n).hexdigest(), "11111") for n in range(900)}
+    names |= {"anna1": ("Annabel", "11111"), "anna2": ("Ennabel", "11111")}
+    names |= {"anna3": ("Annabel", "11111")}
+    names |= {"cut1": ("Adelia", "11111"), "cut2": ("Delia", "11111")}
+    names |= {"gap1": ("Carla", "11111"), "gap2": ("Karla", None)}
+    names |= {"two1": ("Bruno", "11111"), "two2": ("Pruno", "91111")}
+    names |= {"far1": ("Dieter", "11111"), "off2": ("Pieter", "22222")}
+    rows = small_frame(
+        spark,
+        [(key, key if key[0] == "p" else key[:-1], *values) for key, values in names.items()],
+        "patient_id string, person_id string, first_name string, postal_code string",
+    )
+    same = dict.fromkeys(["last_name", "gender", "city", "state"], F.lit("same"))
+    patients = rows.drop("person_id").withColumns(same | {"birth_date": F.lit(CUTOFF)})
+    records = duplicates.profiles(patients, rows.select("patient_id", "person_id"))
+    assert values_of(duplicates.candidate_pairs(records), "patient_id_a", "patient_id_b") == [
+        ("anna1", "anna2"),
+        ("anna1", "anna3"),
+        ("anna2", "anna3"),
+        ("cut1", "cut2"),
+        ("gap1", "gap2"),
+        ("two1", "two2"),
+    ]
