@@ -27,11 +27,12 @@ def merge_patients(table: KeyedTable, delivered: DataFrame) -> DataFrame:
     row, old = F.struct(*silver_columns(PATIENT)), F.col("old")
     action = F.when(old.isNull(), "inserted").when(old != row, "updated").alias("action")
     table.base.create(delivered.schema)
+    before = table.changes.version().number
     with sized(delivered):
         held = table.read(delivered).select(PATIENT.key, row.alias("old"))
         compared = delivered.join(held, PATIENT.key, "left").select(*delivered.columns, action)
         table.amend(compared.where(F.col("action").isNotNull()))
-    actions = table.changes.read_last_write().select(PATIENT.key, "action")
+    actions = table.read_changed_since(before).select(PATIENT.key, "action")
     return table.read().join(actions, PATIENT.key, "left").fillna({"action": "unchanged"})
 
 

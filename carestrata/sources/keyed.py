@@ -49,6 +49,10 @@ class KeyedTable:
         changes = self.changes
         return _standing(changes.read()) if changes.exists() else self.base.read()
 
+    def read_changed_since(self, version: int) -> DataFrame:
+        """The rows inserted or replaced after a version of ``changes``, by their own numbers."""
+        return _standing(self.changes.read().where(F.col("_change") >= version))
+
     def replace(self, rows: DataFrame) -> int:
         return self.base.replace(rows)
 

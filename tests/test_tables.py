@@ -109,6 +109,18 @@ def test_changes_stand_in_for_their_rows_until_they_are_folded_in(spark, table):
     assert keyed.changes.is_empty() and _content(table) == [("a", "x", 1), ("b", "x", 0)]
 
 
+def test_the_last_change_is_found_after_its_files_are_gone(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path))
+    keyed.amend(spark.range(5))
+    before = keyed.changes.version().number
+    keyed.amend(spark.range(4, 6), removed=spark.range(1))
+    assert compaction.compact(keyed.changes) and not keyed.discard_superseded()
+    assert values_of(keyed.read_changed_since(before), "*") == [(4,), (5,)]
+    before = keyed.changes.version().number
+    keyed.amend(spark.range(1).where("id < 0"))
+    assert keyed.read_changed_since(before).isEmpty()
+
+
 def test_only_the_superseded_folders_of_this_run_are_removed(spark, table):
     foreign = Path(table.path, "data", "of-an-earlier-run")
     foreign.mkdir()
