@@ -6,8 +6,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.operators.joins import join_null_safe
-from carestrata.session import small_frame
 from carestrata.sources.tables import Table
 
 TARGET_FILE_BYTES = 256 * 1024**2
@@ -41,23 +39,14 @@ def layouts(table: Table) -> Layouts:
     return {name: Layout(*figures) for name, *figures in totals.collect()}
 
 
-def _regrouped(table: Table, crowded: Layouts, target_bytes: int) -> DataFrame:
-    """The rows of some partitions, each partition spread over as many tasks as it needs files."""
-    plan, files = [], 0
-    for name, layout in crowded.items():
-        plan.append((name, files, layout.files_needed(target_bytes)))
-        files += layout.files_needed(target_bytes)
-    plan = small_frame(table.spark, plan, "_partition string, _first_file int, _files int")
-    full_files = sum(layout.size_bytes for layout in crowded.values()) / target_bytes
-    tasks = min(files, max(ceil(full_files), table.spark.sparkContext.defaultParallelism))
-
-    rows = table.read(partitions=crowded)
+def _regrouped(table: Table, partition: str | None, files: int) -> DataFrame:
+    """The rows of a partition, spread over as many tasks as it needs files."""
+    rows = table.read(partitions=[partition])
+    if files == 1:
+        return rows.coalesce(1)
     # Where a row was read is the same in a retry, and spreads even identical rows.
     origin = F.xxhash64("_metadata.file_path", "_metadata.file_block_start", rows[0])
-    placed = rows.withColumns({"_origin": origin, "_partition": table.partition_name})
-    task = ((F.col("_first_file") + F.pmod("_origin", "_files")) % tasks).cast("int")
-    regrouped = join_null_safe(placed, plan, ["_partition"]).repartitionById(tasks, task)
-    return regrouped.drop("_origin", *plan.columns)
+    return rows.repartitionById(files, F.pmod(origin, F.lit(files)).cast("int"))
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Layouts:
@@ -72,12 +61,14 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Layouts:
         if layout.files > layout.files_needed(target_bytes)
     }
 
+    def rows_of(partition: str | None) -> DataFrame:
+        return _regrouped(table, partition, crowded[partition].files_needed(target_bytes))
+
     def check_counts(rewritten: DataFrame) -> None:
         counts = rewritten.groupBy(table.partition_name).count()
         if dict(counts.collect()) != {name: layout.rows for name, layout in crowded.items()}:
             raise CompactionError(f"row counts of {table.path} changed in compaction")
 
     if crowded:
-        rows = _regrouped(table, crowded, target_bytes)
-        table.replace_partitions(rows, crowded, arranged=True, verify=check_counts)
+        table.rewrite_partitions(rows_of, crowded, verify=check_counts)
     return crowded

@@ -1,6 +1,7 @@
 """Bronze jobs on the tables of a data folder. What they write goes to the work folder."""
 
 from datetime import date
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from carestrata.bronze import append, compaction, drift, evolution, ingest, quarantine
 from carestrata.feed import Feed
 from carestrata.functions.times import utc_date
+from carestrata.operators.joins import join_null_safe
 from carestrata.session import small_frame
 from carestrata.sources.ndjson import archived_lines
 from carestrata.sources.schemas import ENCOUNTER, OBSERVATION, PATIENT, RESOURCES, Resource
@@ -16,6 +18,8 @@ from carestrata.sources.workspace import work_folder
 
 # How many loader tasks share each block of a source file, each of them leaving a file of its own.
 _LOADERS = 3
+# A loader sorts its rows by date in memory, so a larger table gets more loaders of about this size.
+_LOADER_ROWS = 250_000
 
 
 def _ingested(feed: Feed, resource: Resource) -> DataFrame:
@@ -77,17 +81,37 @@ def export_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def _dealt_to_loaders(landed: DataFrame, loader_rows: int) -> DataFrame:
+    """Landed rows with their ingest date. Each date goes to a run of tasks that fits its size."""
+    spark = landed.sparkSession
+    rows = landed.withColumn("ingest_date", utc_date("_ingest_timestamp"))
+    fewest, runs, total = max(spark.sparkContext.defaultParallelism, _LOADERS), [], 0
+    for day, count in rows.groupBy("ingest_date").count().collect():
+        runs.append((day, total // loader_rows, max(fewest, ceil(count / loader_rows))))
+        total += count
+    runs = small_frame(spark, runs, "ingest_date date, _first_task int, _tasks int")
+    tasks = max(fewest, ceil(total / loader_rows))
+
+    block = F.hash("_source_file", "_metadata.file_path", "_metadata.file_block_start")
+    # The id's low 33 bits count a task's rows; by them a long block moves on to further loaders.
+    turn = F.floor(F.monotonically_increasing_id() % 2**33 / loader_rows)
+    loader = block.cast("bigint") + turn * _LOADERS + F.pmod("_row_id", F.lit(_LOADERS))
+    placed = join_null_safe(rows.withColumn("_loader", loader), F.broadcast(runs), ["ingest_date"])
+    task = ((F.col("_first_task") + F.pmod("_loader", "_tasks")) % tasks).cast("int")
+    return placed.repartitionById(tasks, task).drop("_loader", "_first_task", "_tasks")
+
+
 def bronze_compaction(
-    spark: SparkSession, data_dir: str, *, target_bytes: int = compaction.TARGET_FILE_BYTES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target_bytes: int = compaction.TARGET_FILE_BYTES,
+    loader_rows: int = _LOADER_ROWS,
 ) -> DataFrame:
     """Store observations by ingest date as parallel loaders do, then compact each date's files."""
     landed = Feed(spark, data_dir).landed_in_full(OBSERVATION)
     table = Table.scratch(spark, "bronze-observations", "ingest_date")
-    tasks = max(spark.sparkContext.defaultParallelism, _LOADERS)
-    block = F.hash("_source_file", "_metadata.file_path", "_metadata.file_block_start")
-    loader = block.cast("bigint") + F.pmod("_row_id", F.lit(_LOADERS))
-    loaded = landed.repartitionById(tasks, F.pmod(loader, F.lit(tasks)).cast("int"))
-    table.replace(loaded.withColumn("ingest_date", utc_date("_ingest_timestamp")), arranged=True)
+    table.replace(_dealt_to_loaders(landed, loader_rows), arranged=True)
 
     rewritten = compaction.compact(table, target_bytes)
     earlier = [(date.fromisoformat(day), layout.files) for day, layout in rewritten.items()]

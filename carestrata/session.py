@@ -86,10 +86,13 @@ def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    job: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int | None = None,
 ) -> list[Result]:
     """Run independent Spark jobs side by side, so that a small one doesn't idle the cluster."""
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
 

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from carestrata.session import concurrently
 from carestrata.settings import DEFAULT_TABLE_FORMAT, TABLE_FORMAT
 from carestrata.sources.files import Folder
 from carestrata.sources.workspace import work_folder
@@ -49,6 +50,12 @@ def _partition_of(folder: str) -> str | None:
     return None if not key or value == NULL_PARTITION else unquote(value)
 
 
+def _new_folder() -> str:
+    write = f"data/{uuid4()}"
+    _own_folders.add(write)
+    return write
+
+
 @dataclass(frozen=True)
 class Version:
     """The state of a table.
@@ -158,6 +165,33 @@ class Table:
         kept = [f for f in self.version().folders if _partition_of(f) not in partitions]
         return self._commit(rows, kept, _REWRITE, **options)
 
+    def rewrite_partitions(
+        self,
+        rows_of: Callable[[str | None], DataFrame],
+        partitions: Partitions,
+        verify: Callable[[DataFrame], None],
+    ) -> None:
+        """Give some stored partitions new files, one for each task of ``rows_of``, in one step.
+
+        Each partition goes straight to its folder, which spares its tasks the sort of all their
+        rows that a partitioned write starts with. ``verify`` can refuse the new files by raising.
+        """
+        last, column, write = self.version(), self.partition_by, _new_folder()
+        names = {_partition_of(folder): folder.rpartition("/")[2] for folder in last.folders}
+
+        def save(partition: str | None) -> str:
+            rows, folder = rows_of(partition), write
+            if column:
+                rows, folder = rows.drop(column), f"{write}/{names[partition]}"
+            rows.write.save(f"{self.path}/{folder}", format=last.file_format)
+            return folder
+
+        cores = self.spark.sparkContext.defaultParallelism
+        added = concurrently(self.spark, save, partitions, at_once=cores)
+        verify(self._load(added, self.schema, last.file_format))
+        kept = [f for f in last.folders if _partition_of(f) not in partitions]
+        self._publish(self._successor(last, self.schema, kept, added, _REWRITE, {}))
+
     def discard_superseded(self, everything: bool = False) -> list[str]:
         """Remove the folders that this run wrote and that the table no longer lists.
 
@@ -197,8 +231,7 @@ class Table:
         if column and not arranged:
             rows = rows.hint("rebalance", column)
 
-        write, seen = f"data/{uuid4()}", Observation()
-        _own_folders.add(write)
+        write, seen = _new_folder(), Observation()
         counted = rows.observe(seen, F.count("*").alias("rows"))
         counted.write.save(f"{self.path}/{write}", format=file_format, partitionBy=column)
         written = seen.get["rows"]
@@ -209,11 +242,26 @@ class Table:
         if verify:
             verify(self._load(added, schema, file_format))
 
+        state = self._successor(last, schema, kept, added, mode, marks)
+        self._publish(state)
+        log.info("wrote %d rows to %s (version %d)", written, self.path, state.number)
+        return written
+
+    def _successor(
+        self,
+        last: Version,
+        schema: StructType,
+        kept: list[str],
+        added: list[str],
+        mode: str,
+        marks: Marks,
+    ) -> Version:
+        column = self.partition_by
         number, differing = last.number + 1, set(last.folders) ^ set(kept + added)
         changed = (folder.rpartition("/")[2] if column else "" for folder in differing)
-        state = Version(
+        return Version(
             number=number,
-            file_format=file_format,
+            file_format=self._file_format(),
             partition_by=column,
             schema=schema.jsonValue(),
             folders=kept + added,
@@ -222,9 +270,6 @@ class Table:
             replaced_at=number if mode == _REPLACE else last.replaced_at,
             changed_at=last.changed_at | dict.fromkeys(changed, number),
         )
-        self._publish(state)
-        log.info("wrote %d rows to %s (version %d)", written, self.path, state.number)
-        return written
 
     def _publish(self, state: Version) -> None:
         self._folder.publish_text(self._version_file(state.number), json.dumps(asdict(state)))
