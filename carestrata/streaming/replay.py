@@ -4,6 +4,7 @@ The rows are written once, split into waves. The waves then appear in an inbox o
 """
 
 from collections.abc import Iterator, Mapping
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +18,22 @@ from carestrata.sources.workspace import work_folder
 WAVES = 3
 
 
-def _wave_by_time(rows: DataFrame, column: str, waves: int) -> Column:
-    """Waves that follow a timestamp column, each covering an equal span."""
+def _spans(rows: DataFrame, column: str, waves: int) -> list[Column]:
+    """For each of some equal spans of a timestamp column, whether a row lies in it."""
     at = F.unix_micros(column)
     first, last = (time or 0 for time in rows.agg(F.min(at), F.max(at)).first())
-    starts = (first + (last - first) * wave // waves for wave in range(1, waves))
-    return sum(((at > start).cast("int") for start in starts), F.lit(0))
+    ends = [first + (last - first) * (wave + 1) // waves for wave in range(waves)]
+    starts = [first, *(end + 1 for end in ends[:-1])]
+    return [
+        F.col(column).between(F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(end)))
+        for start, end in zip(starts, ends, strict=True)
+    ]
+
+
+def _wave_by_time(rows: DataFrame, column: str, waves: int) -> Column:
+    """Waves that follow a timestamp column, each covering an equal span."""
+    spans = _spans(rows, column, waves)
+    return F.coalesce(*(F.when(span, wave) for wave, span in enumerate(spans)))
 
 
 class Replay:
@@ -34,16 +45,22 @@ class Replay:
 
     @classmethod
     def of_landed(cls, tables: Mapping[str, DataFrame], waves: int = WAVES) -> "Replay":
-        """Landed tables in the order of landing, each wave covering an equal span of time."""
+        """Landed tables in the order of landing, each wave covering an equal span of time.
+
+        Each wave has a write of its own, through which rows just pass. One write partitioned by
+        wave would make every task sort all of its rows in memory.
+        """
         times = union_all(rows.select("_ingest_timestamp") for rows in tables.values())
-        wave = _wave_by_time(times, "_ingest_timestamp", waves)
+        spans = _spans(times, "_ingest_timestamp", waves)
         replay = cls(times.sparkSession, waves)
 
-        def write_waves(name: str) -> None:
-            rows = tables[name].withColumn("wave", wave)
-            rows.write.partitionBy("wave").parquet(f"{replay._path}/pending/{name}")
+        def write_wave(part: tuple[str, int]) -> None:
+            name, wave = part
+            rows = tables[name].where(spans[wave])
+            if not rows.isEmpty():
+                rows.write.parquet(f"{replay._path}/pending/{name}/wave={wave}")
 
-        concurrently(times.sparkSession, write_waves, tables)
+        concurrently(times.sparkSession, write_wave, product(tables, range(waves)))
         return replay
 
     @classmethod

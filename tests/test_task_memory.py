@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from carestrata.bronze import compaction, queries
 from carestrata.sources.tables import Table
+from carestrata.streaming.replay import Replay
 from tests.compare import values_of
 
 ROW_BYTES = 4_000
@@ -63,3 +64,23 @@ def test_a_larger_table_is_stored_by_more_loaders(spark, tmp_path):
     days = values_of(reports[0], "row_count", "distinct_row_ids", "files_before", "files_after")
     assert sum(count for count, *_ in days) == rows
     assert all(count == ids and before > after == 1 for count, ids, before, after in days)
+
+
+def _replay(spark: SparkSession, **tables: DataFrame) -> tuple[int, dict[str, list[list[int]]]]:
+    """The task memory that laying tables out takes, and each inbox's row ids after every wave."""
+    made, arrived = [], {name: [] for name in tables}
+    memory = _task_memory(spark, lambda: made.append(Replay.of_landed(tables)))
+    for _ in made[0]:
+        for name, rows in tables.items():
+            reader = spark.read.schema(rows.schema).option("recursiveFileLookup", "true")
+            ids = values_of(reader.parquet(made[0].inbox(name)), "_row_id")
+            arrived[name].append(sorted(row_id for (row_id,) in ids))
+    return memory, arrived
+
+
+def test_a_replay_delivers_rows_in_landing_order_without_holding_them(spark):
+    memory, arrived = _replay(spark, observations=_wide_rows(spark, 4_000, days=4))
+    assert memory < 500 * ROW_BYTES
+    assert arrived["observations"] == [
+        [row for row in range(4_000) if row < 2_000 or row % 4 <= day] for day in (1, 2, 3)
+    ]
