@@ -84,3 +84,9 @@ def test_a_replay_delivers_rows_in_landing_order_without_holding_them(spark):
     assert arrived["observations"] == [
         [row for row in range(4_000) if row < 2_000 or row % 4 <= day] for day in (1, 2, 3)
     ]
+
+
+def test_one_large_load_is_replayed_once_without_holding_it(spark):
+    memory, arrived = _replay(spark, observations=_wide_rows(spark, 4_000, days=1))
+    assert memory < 500 * ROW_BYTES
+    assert arrived["observations"] == [list(range(4_000))] * 3
