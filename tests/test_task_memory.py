@@ -90,3 +90,11 @@ def test_one_large_load_is_replayed_once_without_holding_it(spark):
     memory, arrived = _replay(spark, observations=_wide_rows(spark, 4_000, days=1))
     assert memory < 500 * ROW_BYTES
     assert arrived["observations"] == [list(range(4_000))] * 3
+
+
+def test_two_tables_are_replayed_on_one_clock_without_holding_either(spark):
+    observations, patients = _wide_rows(spark, 4_000, days=10), _wide_rows(spark, 4_000, days=4)
+    memory, arrived = _replay(spark, observations=observations, patients=patients)
+    assert memory < 500 * ROW_BYTES
+    assert [len(ids) for ids in arrived["observations"]] == [2_800, 3_400, 4_000]
+    assert arrived["patients"] == [list(range(4_000))] * 3
