@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.operators.columns import computed_once
+from carestrata.settings import DEFAULT_SLICE_ROWS, SLICE_ROWS
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -37,3 +38,17 @@ def join_skewed(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: s
     """
     rekeyed = per_key.withColumn(keys[0], computed_once(F.col(keys[0])))
     return rows.join(rekeyed, list(keys), how)
+
+
+def join_crowded(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
+    """An inner join to a table with one row per key, which leaves a crowded key's rows in place.
+
+    Spark splits a join partition only by its compressed size, and millions of narrow rows stay
+    below that. Here keys with more than ``SLICE_ROWS`` rows are joined by broadcast, which is safe
+    since few keys can have that many. Both sides are read repeatedly, so cache or store them.
+    """
+    limit = int(rows.sparkSession.conf.get(SLICE_ROWS, str(DEFAULT_SLICE_ROWS)))
+    counts = rows.groupBy(key).count().join(per_key, key, "left_semi")
+    crowded = F.broadcast(counts.where(F.col("count") > limit).select(key))
+    in_place = rows.join(F.broadcast(per_key.join(crowded, key, "left_semi")), key)
+    return in_place.unionByName(rows.join(crowded, key, "left_anti").join(per_key, key))

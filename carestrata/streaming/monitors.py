@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.operators.joins import join_skewed, union_all
+from carestrata.operators.joins import join_crowded, union_all
 from carestrata.quality.checks import is_null, outside
 from carestrata.quality.suites import OBSERVATION_STATUSES
 from carestrata.silver.flatten import flatten
@@ -58,7 +58,8 @@ def track_unregistered(observations: DataFrame, patients: DataFrame, store: str)
 
     A registration can only move to an earlier time, so a result that isn't early now never will
     be. Only early results are kept, which a join of the two streams couldn't do without a limit
-    on how long a record may take. An increment revises just the patients that it names.
+    on how long a record may take. An increment revises just the patients that it names. The
+    results of a shared record, which may be much of the feed, never meet in one task.
     """
     spark = observations.sparkSession
     registrations = Table(spark, f"{store}/registrations")
@@ -66,20 +67,20 @@ def track_unregistered(observations: DataFrame, patients: DataFrame, store: str)
     listed = KeyedTable(spark, f"{store}/unregistered_patients")
     result_columns = ["patient_id", "_row_id", "_ingest_timestamp"]
 
+    def revise(results: DataFrame, known: DataFrame, marks: Marks) -> None:
+        new = join_crowded(results, known, "patient_id").where(_is_early())
+        early.append(new.select(*result_columns), marks=marks)
+        theirs = join_crowded(early.read(), known, "patient_id").distinct()
+        with cached(_waiting_list(theirs)) as revised:
+            listed.amend(revised.where("early_rows > 0"), revised.where("early_rows = 0"))
+
     def take_in(increment: DataFrame, marks: Marks) -> None:
         with cached(increment), sized(_first_registrations(increment)) as named:
             registrations.append(named.dropna(), marks=marks)
-            known = registrations.read().join(named, "patient_id", "left_semi")
-            known = _first_registrations(known)
-
-            def dated(results: DataFrame) -> DataFrame:
-                return join_skewed(results.select(*result_columns), known, ["patient_id"], "left")
-
-            new = dated(increment.where(F.col("registered_at").isNull())).where(_is_early())
-            early.append(new.select(*result_columns), marks=marks)
-            theirs = early.read().join(named, "patient_id", "left_semi").distinct()
-            with cached(_waiting_list(dated(theirs))) as revised:
-                listed.amend(revised.where("early_rows > 0"), revised.where("early_rows = 0"))
+            stored = registrations.read().join(named, "patient_id", "left_semi")
+            results = increment.where(F.col("registered_at").isNull()).select(*result_columns)
+            with sized(_first_registrations(stored.unionByName(named))) as known:
+                revise(results, known, marks)
 
     records = flatten(patients, PATIENT).select(
         "patient_id", F.col("_ingest_timestamp").alias("registered_at")

@@ -7,15 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.bronze import compaction, queries
+from carestrata.session import configure
+from carestrata.sources.schemas import OBSERVATION, PATIENT
 from carestrata.sources.tables import Table
+from carestrata.streaming import monitors
 from carestrata.streaming.replay import Replay
 from tests.compare import values_of
+from tests.records import landed, observation, patient
 
 ROW_BYTES = 4_000
 
 
-def _task_memory(spark: SparkSession, work: Callable[[], object]) -> int:
-    """The most bytes that a task took for sorting, joining or grouping the rows that it wrote."""
+def _task_memory(spark: SparkSession, work: Callable[[], object], every_task: bool = False) -> int:
+    """The most bytes that a task took for sorting, joining or grouping the rows that it wrote.
+
+    With ``every_task``, those that only shuffle or cache their rows count too.
+    """
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -26,8 +33,8 @@ def _task_memory(spark: SparkSession, work: Callable[[], object]) -> int:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = filter(None, map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)))
     stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
-    writes = [stage for stage in map(store.lastStageAttempt, stages) if stage.outputRecords()]
-    lists = (store.taskList(s.stageId(), s.attemptId(), s.numTasks()) for s in writes)
+    counted = [s for s in map(store.lastStageAttempt, stages) if every_task or s.outputRecords()]
+    lists = (store.taskList(s.stageId(), s.attemptId(), s.numTasks()) for s in counted)
     tasks = (tasks.apply(place) for tasks in lists for place in range(tasks.size()))
     return max(task.taskMetrics().get().peakExecutionMemory() for task in tasks)
 
@@ -98,3 +105,36 @@ def test_two_tables_are_replayed_on_one_clock_without_holding_either(spark):
     assert memory < 500 * ROW_BYTES
     assert [len(ids) for ids in arrived["observations"]] == [2_800, 3_400, 4_000]
     assert arrived["patients"] == [list(range(4_000))] * 3
+
+
+def test_no_task_holds_all_results_of_a_patient_who_waits_for_a_record(
+    spark, tmp_path, monkeypatch
+):
+    session, count = configure(spark.newSession()), 200_000
+    # Spark plans as for large tables: it finds nothing small enough to broadcast or to merge.
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    # A stream has a job group of its own, so the increments run here, where they can be measured.
+    monkeypatch.setattr(monitors, "catch_up", lambda rows, _, sink: sink(rows, {}))
+
+    def results(subject: str, rows: int) -> DataFrame:
+        one = landed(session, OBSERVATION, observation("o1", subject, "2024-01-01"))
+        numbers = session.range(rows, numPartitions=8).toDF("_row_id")
+        many = numbers.crossJoin(F.broadcast(one.drop("_row_id")))
+        return many.withColumn("_ingest_timestamp", F.timestamp_seconds("_row_id"))
+
+    record = landed(session, PATIENT, patient("shared"), at="1970-01-02")
+    first = results("shared", count).union(results("shared", 100)).union(results("rare", 3))
+    lists = []
+
+    def track() -> None:
+        for increment in ((first, record.limit(0)), (results("shared", 10), record)):
+            listed = monitors.track_unregistered(*increment, str(tmp_path)).read()
+            lists.append(values_of(listed, "patient_id", "early_rows", "status"))
+
+    memory = _task_memory(session, track, every_task=True)
+    assert lists == [
+        [("rare", 3, "waiting"), ("shared", count, "waiting")],
+        [("rare", 3, "waiting"), ("shared", 86_400, "resolved")],
+    ]
+    assert memory < 100 * count
